@@ -28,7 +28,8 @@ def title_matches(title: Column, pattern: Column) -> Column:
 def fold_case(text: Column) -> Column:
     """A form of ``text`` that is the same for any two texts that a pattern takes as equal."""
     combining_dot = F.lit("\u0307")
-    return F.replace(F.upper(F.lower(text)), combining_dot, F.lit(""))
+    # Lower-casing a dotted capital I leaves its dot behind, yet patterns take it for a plain i.
+    return F.upper(F.replace(F.lower(text), combining_dot, F.lit("")))
 
 
 def required_literals(pattern: Column) -> Column:

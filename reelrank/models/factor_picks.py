@@ -9,15 +9,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import comparable
 from reelrank.models.factors import FactorModel, dot
-from reelrank.operators.partitioning import bucket_of, count_up_to, lookup, spread
+from reelrank.operators.arrays import BLOCK_SCORES, TIE_MARGIN, best_per_row, flat, owners
+from reelrank.operators.partitioning import bucket_of, count_up_to, in_cells, lookup, task_count
 from reelrank.operators.ranking import number_rows, top_k
-from reelrank.operators.similarity.cell import BLOCK_SCORES, TIE_MARGIN, best_per_row
 from reelrank.sources.storage import materialize
 
 _USERS_PER_CELL = 5000
@@ -80,26 +79,26 @@ def _score_visits(visits: DataFrame, movies: DataFrame, ratings: DataFrame, k: i
         .groupBy("user_id", "shard")
         .agg(F.collect_list("movie_id").alias("rated"))
     )
-    loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / _USERS_PER_CELL).alias("copies"))
-    visitors = lookup(visits.join(rated, ["user_id", "shard"], "left"), loads, "shard").withColumn(
-        "copy", bucket_of(F.col("copies"), "user_id").cast("long") + 1
+    # One row per shard: how many cells its visitors need, and the number of the first.
+    loads = (
+        visits.groupBy("shard")
+        .agg(F.ceil(F.count("*") / _USERS_PER_CELL).alias("cells"))
+        .withColumn("first", F.sum("cells").over(Window.orderBy("shard")) - F.col("cells"))
     )
-    shelves = count_up_to(F.col("copies"), lookup(movies, loads, "shard"), "copy")
+    visitors = lookup(visits.join(rated, ["user_id", "shard"], "left"), loads, "shard")
+    shelves = count_up_to(F.col("cells"), lookup(movies, loads, "shard"), "copy")
 
-    def cells(rows: DataFrame, *columns: str):
-        names = ("shard", "copy", "bias", "factors", *columns)
-        renamed = rows.select(*(F.col(name).alias(name) for name in names))
-        return spread(renamed, "shard", "copy").groupBy("shard", "copy")
+    def placed(rows: DataFrame, offset: Column, *columns: str) -> DataFrame:
+        cell = (F.col("first") + offset).cast("int").alias("cell")
+        return rows.select(cell, "bias", "factors", *columns)
 
-    return (
-        cells(visitors, "user_id", "rated")
-        .cogroup(cells(shelves, "movie_id"))
-        .applyInArrow(
-            lambda left, right: _score_cell(left, right, k),
-            "user_id long, movie_id long, score double",
-        )
-        .withColumn("score", comparable("score"))
-    )
+    return in_cells(
+        placed(visitors, bucket_of(F.col("cells"), "user_id"), "user_id", "rated"),
+        placed(shelves, F.col("copy") - 1, "movie_id"),
+        lambda left, right: _score_cell(left, right, k),
+        "user_id long, movie_id long, score double",
+        task_count(visits),
+    ).withColumn("score", comparable("score"))
 
 
 def _score_cell(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
@@ -112,9 +111,7 @@ def _score_cell(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
         own_biases, own_factors = _parameters(block)
         scores = own_factors @ factors.T
         scores += biases
-        rated = block["rated"].combine_chunks()
-        rated_columns = np.searchsorted(movie_ids, rated.flatten().to_numpy())
-        scores[pc.list_parent_indices(rated).to_numpy(), rated_columns] = -np.inf
+        scores[owners(block["rated"]), np.searchsorted(movie_ids, flat(block["rated"]))] = -np.inf
         rows, columns = best_per_row(scores, np.full(len(scores), -np.inf), movie_ids, k)
         user_ids = block["user_id"].to_numpy()[rows]
         found.append((user_ids, movie_ids[columns], scores[rows, columns] + own_biases[rows]))
@@ -122,5 +119,4 @@ def _score_cell(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
 
 
 def _parameters(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    factors = pc.list_flatten(side["factors"]).to_numpy().reshape(side.num_rows, -1)
-    return side["bias"].to_numpy(), factors
+    return side["bias"].to_numpy(), flat(side["factors"]).reshape(side.num_rows, -1)

@@ -4,19 +4,21 @@ Centres are as wide as the vocabulary, so they are a table like the postings and
 join. ``pyspark.ml.clustering.KMeans`` would keep them as dense vectors in one process.
 """
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first, comparable
-from reelrank.operators.partitioning import bucket_of, lookup
+from reelrank.operators.partitioning import bucket_of, lookup, lookup_stored
 from reelrank.operators.ranking import first_per_key
-from reelrank.operators.similarity.vectors import Vectors
+from reelrank.operators.tfidf import TextIndex
 from reelrank.sources.storage import materialize
 
 _MAX_STEPS = 20
-_MIN_GAIN = 0.03
+_MIN_GAIN = 0.04
 _MIN_SETTLED = 0.95
 # One vector in this many sits a step out, which stops two groups from swapping places forever.
 _RESTING = 6
@@ -24,102 +26,137 @@ _RESTING = 6
 
 @dataclass(frozen=True)
 class Themes:
-    """``members`` is ``(item, cluster_id, cosine)``; ``centres`` is ``(cluster_id, term, weight)``."""
+    """``members``: ``(row_order, cluster_id, cosine)``. ``centres``: ``(cluster_id, term, weight)``."""
 
     members: DataFrame
     centres: DataFrame
 
 
-def fit_themes(vectors: Vectors, k: int) -> Themes:
-    """Split whole unit vectors into at most ``k`` clusters. Copies always stay together.
+def fit_themes(index: TextIndex, k: int) -> Themes:
+    """Split the documents that have terms into at most ``k`` clusters. Copies stay together.
 
     A sparse vector is always close to a centre that it is part of, so plain k-means hardly moves.
     Vectors are therefore first compared with their own centre *without themselves*, for as long as
     the mean cosine gains from it. Plain steps follow until nearly all are nearest to their own.
     """
+    vectors = index.vectors
     copies = vectors.members.groupBy(F.col("original").alias("item")).agg(F.count("*").alias("n"))
-    entries = materialize(
-        vectors.distinct.select("item", F.inline(F.arrays_zip("features", "weights"))).toDF(
-            "item", "term", "weight"
-        )
-    )
-    state = _Clustering.of(entries, copies.withColumn("cluster_id", bucket_of(k, "item")), k)
+    shared = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
+    groups = vectors.distinct.select("item", shared.alias("shared")).join(copies, "item")
+    entries = vectors.distinct.select("item", F.inline(F.arrays_zip("features", "weights")))
+    state = _Clustering(entries, materialize(groups.withColumn("cluster_id", bucket_of(k, "item"))), k)
+
     for step in range(_MAX_STEPS):
         resting = bucket_of(_RESTING, "item", F.lit(step)) == 0
-        choice = F.when(resting, F.col("cluster_id")).otherwise(F.col("nearest_without_self"))
-        moved = _Clustering.of(entries, state.vectors.withColumn("cluster_id", choice), k)
-        gained = moved.total_cosine > state.total_cosine * (1 + _MIN_GAIN)
-        state = max(state, moved, key=lambda clustering: clustering.total_cosine)
-        if state is not moved or (step > 0 and not gained):
+        moved = state.move(F.when(resting, F.col("cluster_id")).otherwise(F.col("best_by_others")))
+        if moved.total_cosine <= state.total_cosine:
+            break
+        gain, state = moved.total_cosine / state.total_cosine - 1, moved
+        if step > 0 and gain < _MIN_GAIN:
             break
     for _ in range(_MAX_STEPS):
         if state.settled_share() >= _MIN_SETTLED:
             break
-        state = _Clustering.of(entries, state.vectors.withColumn("cluster_id", F.col("nearest")), k)
-    originals = state.vectors.select(F.col("item").alias("original"), "cluster_id", "cosine")
-    return Themes(lookup(vectors.members, originals, "original").drop("original"), state.centres)
-
-
-def assign_themes(vectors: Vectors, centres: DataFrame) -> DataFrame:
-    """``(item, cluster_id, cosine)``: each item's nearest centre, if it shares a term with any."""
-    entries = vectors.of_every_item().select("item", F.inline(F.arrays_zip("features", "weights")))
-    cosines = (
-        lookup(entries.toDF("item", "term", "own_weight"), centres, "term")
-        .groupBy("item", "cluster_id")
-        .agg(F.sum(F.col("own_weight") * F.col("weight")).alias("cosine"))
+        state = state.move(F.col("nearest"))
+
+    originals = state.choices.select(F.col("item").alias("original"), "cluster_id", "cosine")
+    members = lookup_stored(vectors.members, originals, "original").select(
+        F.col("item").alias("row_order"), "cluster_id", "cosine"
     )
-    return first_per_key(cosines, ["item"], best_first("cosine", "cluster_id"))
+    weight = F.sum("weight") / F.lit(state.lengths)[F.col("cluster_id")]
+    sums = index.weights.join(members, "row_order").groupBy("cluster_id", "term")
+    return Themes(members, sums.agg(weight.alias("weight")))
 
 
-@dataclass(frozen=True)
+def assign_themes(texts: DataFrame, index: TextIndex, centres: DataFrame) -> DataFrame:
+    """``(key, cluster_id)``: the nearest centre of each ``(key, text)`` that has a known term."""
+    key = texts.columns[0]
+    known = lookup(index.analyzer.count_terms(texts), centres.join(index.vocabulary, "term"), "term")
+    product = F.col("term_count") * F.col("idf") * F.col("weight")
+    scores = known.groupBy(key, "cluster_id").agg(F.sum(product).alias("score"))
+    return first_per_key(scores, [key], best_first("score", "cluster_id")).drop("score")
+
+
+@dataclass(frozen=True, eq=False)
 class _Clustering:
-    """One assignment of the distinct vectors, its centres, and where each vector would move."""
+    """One assignment of the distinct vectors to clusters.
 
-    vectors: DataFrame
-    centres: DataFrame
-    total_cosine: float
-
-    @classmethod
-    def of(cls, entries: DataFrame, assignment: DataFrame, k: int) -> "_Clustering":
-        assignment = materialize(assignment.select("item", "n", "cluster_id"))
-        sums = materialize(
-            entries.join(assignment, "item")
-            .groupBy("term", "cluster_id")
-            .agg(F.sum(F.col("n") * F.col("weight")).alias("sum"))
+    ``entries`` holds only the terms that documents share. In ``groups`` a vector stands for ``n``
+    documents, and ``shared`` is the part of each one's squared length that those terms make up.
+    """
+
+    entries: DataFrame
+    groups: DataFrame
+    k: int
+
+    @cached_property
+    def sums(self) -> DataFrame:
+        """For each term, its total weight in every cluster."""
+        return materialize(
+            self.entries.join(self.groups, "item")
+            .groupBy("features")
+            .agg(*self._per_cluster("sum(if(cluster_id = {0}, n * weights, 0)) AS sum_{0}"))
         )
-        measured = dict(sums.groupBy("cluster_id").agg(F.sqrt(F.sum(F.col("sum") ** 2))).collect())
-        lengths = F.lit([measured.get(cluster, 0.0) for cluster in range(k)])
+
+    @cached_property
+    def lengths(self) -> list[float]:
+        """The length of each cluster's summed vector."""
+        unshared = self.groups.select(*self._per_cluster("if(cluster_id = {0}, n * (1 - shared), 0)"))
+        squares = self.sums.select(*self._per_cluster("sum_{0} * sum_{0} AS square_{0}"))
+        totals = squares.union(unshared).agg(*self._per_cluster("sum(square_{0})")).first()
+        return [math.sqrt(total or 0.0) for total in totals]
+
+    @property
+    def total_cosine(self) -> float:
+        """The sum of all documents' cosines with their own centres."""
+        return sum(self.lengths)
+
+    @cached_property
+    def choices(self) -> DataFrame:
+        """``groups`` with their ``cosine``, their ``nearest`` cluster and ``best_by_others``."""
         dots = (
-            lookup(entries, sums.withColumnRenamed("cluster_id", "other"), "term")
-            .groupBy("item", "other")
-            .agg(F.sum(F.col("weight") * F.col("sum")).alias("dot"))
+            lookup_stored(self.entries, self.sums, "features")
+            .groupBy("item")
+            .agg(F.array(*self._per_cluster("sum(weights * sum_{0})")).alias("dots"))
         )
-        centres = sums.select(
-            "cluster_id", "term", (F.col("sum") / lengths[F.col("cluster_id")]).alias("weight")
+        n, own, shared = F.col("n").cast("double"), F.col("cluster_id"), F.col("shared")
+        lengths = F.lit(self.lengths)
+        to_all = F.coalesce("dots", F.array_repeat(F.lit(0.0), self.k))
+        to_rest = to_all[own] - n * shared
+        rest_squared = lengths[own] ** 2 - 2 * n * to_rest - n * n * shared - n * (1 - shared)
+        # A vector that is alone in its cluster stays there.
+        by_others = F.when(rest_squared > 0.5, to_rest / F.sqrt(rest_squared)).otherwise(1.0)
+        cosine = (to_all[own] + 1 - shared) / lengths[own]
+        elsewhere = F.transform(
+            to_all, lambda dot, c: F.when(c != own, comparable(F.try_divide(dot, lengths[c])))
         )
-        choices = _choices(dots.join(assignment, "item"), lengths[F.col("other")])
-        return cls(choices, centres, sum(measured.values()))
+
+        def best(own_score: Column) -> Column:
+            rival = F.array_max("elsewhere")
+            other = F.array_position("elsewhere", rival).cast("int") - 1
+            return F.when(rival > comparable(own_score), other).otherwise(own)
+
+        return materialize(
+            self.groups.join(dots, "item", "left")
+            .withColumn("elsewhere", elsewhere)
+            .select(
+                *self.groups.columns,
+                cosine.alias("cosine"),
+                best(cosine).alias("nearest"),
+                best(by_others).alias("best_by_others"),
+            )
+        )
+
+    def move(self, cluster: Column) -> "_Clustering":
+        """The clustering in which each row of :attr:`choices` is in ``cluster``."""
+        groups = self.choices.withColumn("cluster_id", cluster).select(*self.groups.columns)
+        return _Clustering(self.entries, groups, self.k)
 
     def settled_share(self) -> float:
-        """The share of items that have no centre nearer than their own."""
+        """The share of documents that have no centre nearer than their own."""
         settled = (F.col("nearest") == F.col("cluster_id")).cast("long") * F.col("n")
-        share = self.vectors.agg(F.sum(settled) / F.sum("n")).first()[0]
+        share = self.choices.agg(F.sum(settled) / F.sum("n")).first()[0]
         return 1.0 if share is None else share
 
-
-def _choices(dots: DataFrame, length: Column) -> DataFrame:
-    """From each vector's ``dot`` with every ``other`` cluster's sum to its nearest clusters."""
-    n, dot, is_own = F.col("n"), F.col("dot"), F.col("other") == F.col("cluster_id")
-    rest_squared = length * length - 2 * n * dot + n.cast("double") * n
-    # A vector that is alone in its cluster stays there.
-    without_self = F.when(rest_squared > 0.5, (dot - n) / F.sqrt(rest_squared)).otherwise(1.0)
-    cosine = dot / length
-
-    def best(score: Column) -> Column:
-        return F.max(F.struct(comparable(score), is_own, "other"))["other"]
-
-    return dots.groupBy("item", "n", "cluster_id").agg(
-        F.max(F.when(is_own, cosine)).alias("cosine"),
-        best(cosine).alias("nearest"),
-        best(F.when(is_own, without_self).otherwise(cosine)).alias("nearest_without_self"),
-    )
+    def _per_cluster(self, expression: str) -> list[Column]:
+        return [F.expr(expression.format(cluster)) for cluster in range(self.k)]

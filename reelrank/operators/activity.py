@@ -85,12 +85,9 @@ def follow_up_counts(
     )
 
 
-def user_slots(
-    events: DataFrame, time: str, shifts: list[int], period: timedelta = FOLLOW_UP_PERIOD
-) -> DataFrame:
-    """Repeat each event with ``slot``, the number of its ``period``, moved by each shift."""
-    slot, _ = _slot_and_offset(F.col(time), period)
-    return events.withColumn("slot", F.explode(F.array(*(slot + shift for shift in shifts))))
+def follow_up_slot(time: Column) -> Column:
+    """The number of the period that holds ``time``; a request counts votes in it and the next."""
+    return _slot_and_offset(time, FOLLOW_UP_PERIOD)[0]
 
 
 def _count_steps(votes: DataFrame, period: timedelta) -> DataFrame:

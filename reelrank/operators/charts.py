@@ -115,13 +115,9 @@ def answer_genres(requests: DataFrame, charts: DataFrame) -> DataFrame:
 def priors_by_genre(typed: DataFrame, percentile: float = GENRE_VOTE_PERCENTILE) -> DataFrame:
     """Each genre's ``n_entries``, untruncated vote threshold ``m`` and mean whole rating ``c``."""
     entries = _whole_rating_entries(typed)
-    thresholds = exact_quantiles(entries, "vote_count", {"m": percentile}, ["genre"])
-    means = entries.groupBy("genre").agg(
-        F.count("*").alias("n_entries"), F.avg("vote_average").alias("c")
-    )
-    return means.join(thresholds, "genre").select(
-        "genre", "n_entries", comparable("m").alias("m"), "c"
-    )
+    also = [F.count("*").alias("n_entries"), F.avg("vote_average").alias("c")]
+    priors = exact_quantiles(entries, "vote_count", {"m": percentile}, ["genre"], also)
+    return priors.select("genre", "n_entries", comparable("m").alias("m"), "c")
 
 
 def local_genre_charts(
@@ -201,10 +197,9 @@ def chart_movement(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _prior_row(typed: DataFrame, percentiles: dict[str, float]) -> DataFrame:
     """One row with a whole-numbered vote threshold per percentile and the mean rating ``c``."""
-    return exact_quantiles(typed, "vote_count", percentiles).select(
-        *(truncate_int(comparable(name)).alias(name) for name in percentiles),
-        typed.agg(F.avg("vote_average")).scalar().alias("c"),
-    )
+    mean = F.avg("vote_average").alias("c")
+    priors = exact_quantiles(typed, "vote_count", percentiles, also=[mean])
+    return priors.select(*(truncate_int(comparable(name)).alias(name) for name in percentiles), "c")
 
 
 def _score(m: Column, c: Column) -> Column:

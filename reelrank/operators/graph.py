@@ -46,18 +46,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     steps = materialize(
         nodes.join(shares.toDF("node", "target", "share"), "node", "left").fillna({"share": 1.0})
     )
+    has_dead_ends = not steps.filter(F.col("target").isNull()).isEmpty()
     # A node's score is the part that all nodes have, plus its damped inflow.
-    base = 1 / n_nodes
+    base, extra = 1 / n_nodes, damping * F.coalesce("inflow", F.lit(0.0))
     inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    extra = damping * F.coalesce("inflow", F.lit(0.0))
-    for _ in range(iterations):
-        inflow = materialize(
-            steps.join(inflow, "node", "left")
+    for iteration in range(1, iterations + 1):
+        inflow = (
+            steps.join(inflow.hint("shuffle_hash"), "node", "left")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum((base + extra) * F.col("share")).alias("inflow"))
         )
-        stranded = inflow.filter(F.col("node").isNull()).first()
-        base = (1 - damping + damping * (stranded.inflow if stranded else 0.0)) / n_nodes
+        if has_dead_ends or iteration % _STORE_EVERY == 0:
+            inflow = materialize(inflow)
+        stranded = inflow.filter(F.col("node").isNull()).first().inflow if has_dead_ends else 0.0
+        base = (1 - damping + damping * stranded) / n_nodes
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("in_degree"))
     return (
         nodes.join(incoming, "node", "left")

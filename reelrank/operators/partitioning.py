@@ -1,8 +1,13 @@
 """Keeping work evenly spread when keys are hot or inputs are small."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.session import ship_package
+
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
@@ -10,13 +15,19 @@ def lookup(facts: DataFrame, details: DataFrame, on, how: str = "inner") -> Data
     """Join ``facts``, in which one key may dominate, to ``details``, which has few rows per key.
 
     Adaptive execution broadcasts ``details`` if it measures small, and otherwise splits the hot
-    partitions of ``facts``. It splits only if both sides come straight from a shuffle, hence the
-    rebalance, and by default not if the next step groups by the join key, hence the setting.
+    partitions of ``facts``. It cannot split next to an aggregate or window on the join key, so
+    ``details`` first gets a shuffle of its own.
     """
+    return lookup_stored(facts, details.hint("rebalance"), on, how)
+
+
+def lookup_stored(facts: DataFrame, details: DataFrame, on, how: str = "inner") -> DataFrame:
+    """:func:`lookup` for ``details`` that are read straight from a table."""
+    # By default Spark leaves a hot partition whole if the next step groups by the join key.
     settings = facts.sparkSession.conf
     if settings.get(_FORCE_SKEW_SPLIT, None) is None:
         settings.set(_FORCE_SKEW_SPLIT, "true")
-    return facts.join(details.hint("rebalance"), on, how)
+    return facts.join(details, on, how)
 
 
 def task_count(rows: DataFrame) -> int:
@@ -37,6 +48,28 @@ def widen(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def in_cells(
+    left: DataFrame,
+    right: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    tasks: int,
+) -> DataFrame:
+    """Run ``work`` on the rows of both sides that have the same ``cell``, for every cell.
+
+    The caller keeps cells to a bounded size. They are dealt to ``tasks`` in turn, since hashing a
+    few large cells would leave some tasks with several and others with none.
+    """
+
+    def cells(side: DataFrame):
+        # Fresh column identities keep the sides apart when both derive from one table.
+        renamed = side.select(*(F.col(name).alias(name) for name in side.columns))
+        return renamed.repartitionById(tasks, "cell").groupBy("cell")
+
+    ship_package(left.sparkSession.sparkContext)
+    return cells(left).cogroup(cells(right)).applyInArrow(work, schema)
+
+
 def bucket_of(buckets: Column | int, *keys: Column | str) -> Column:
     """A number below ``buckets`` that depends only on ``keys``, so retried tasks agree on it."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -80,16 +80,15 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def summarize(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
-    values = _stacked(table, columns)
-    moments = values.groupBy("column_name").agg(
+    moments = (
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    quartiles = exact_quantiles(values, "value", QUARTILES, ["column_name"])
-    return moments.join(quartiles, "column_name", "left").select(
+    values = _stacked(table, columns)
+    return exact_quantiles(values, "value", QUARTILES, ["column_name"], moments).select(
         "column_name", "n", "mean", "stddev", "min_value", *QUARTILES, "max_value"
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.partitioning import lookup
@@ -15,6 +15,7 @@ def exact_quantiles(
     column: str,
     levels: dict[str, float],
     by: Sequence[str] = (),
+    also: Sequence[Column] = (),
     accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """One row per ``by``, or one in all, with each of ``levels`` under its name. Nulls are skipped.
@@ -22,25 +23,24 @@ def exact_quantiles(
     ``percentile`` alone holds all of a group's distinct values in one task. Here a sketch first
     brackets each quantile, and values outside the bracket are moved to its ends. That leaves the
     quantile as it was, and only a few parts in ``accuracy`` of the values distinct.
-    """
-    value = F.col("_value")
-    values = rows.select(*by, F.col(column).cast("double").alias("_value"))
-    values = values.filter(value.isNotNull())
 
+    The aggregates in ``also`` are computed in the same pass.
+    """
+    value = F.col(column).cast("double")
     margin = 3 / accuracy
     ends = [min(max(p + side, 0.0), 1.0) for p in levels.values() for side in (-margin, margin)]
     # In a smaller group the margin is less than one row, and there is no need for a bracket.
     bracket = F.when(F.count(value) > accuracy, F.percentile_approx(value, ends, accuracy))
-    brackets = values.groupBy(*by).agg(bracket.alias("_ends"))
+    brackets = rows.groupBy(*by).agg(bracket.alias("_ends"))
     if by:
-        bracketed = lookup(values, brackets, list(by))
+        bracketed = lookup(rows, brackets, list(by))
     else:
-        bracketed = values.withColumn("_ends", brackets.scalar())
+        bracketed = rows.withColumn("_ends", brackets.scalar())
 
-    def quantile(place: int, level: float):
+    def quantile(place: int, level: float) -> Column:
         low, high = F.col("_ends")[2 * place], F.col("_ends")[2 * place + 1]
-        return F.percentile(F.least(F.greatest(value, low), high), level)
+        clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
+        return F.percentile(clamped, level)
 
-    return bracketed.groupBy(*by).agg(
-        *(quantile(place, level).alias(name) for place, (name, level) in enumerate(levels.items()))
-    )
+    quantiles = (quantile(place, p).alias(name) for place, (name, p) in enumerate(levels.items()))
+    return bracketed.groupBy(*by).agg(*quantiles, *also)

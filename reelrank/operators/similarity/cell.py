@@ -4,16 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.functions.scoring import SCORE_PLACES
+from reelrank.operators.arrays import BLOCK_SCORES, TIE_MARGIN, best_per_row, flat, owners
 
 MATCH_SCHEMA = "seed long, neighbor long, cosine double"
 
-# Scores this close may be equal once rounded, so no cut is made between them.
-TIE_MARGIN = 2 * 10.0**-SCORE_PLACES
-
-# Probes are scored in blocks whose score matrix fits the processor's cache.
-BLOCK_SCORES = 1 << 17
-
 
 def score_cell(probes: pa.Table, targets: pa.Table, k: int | None) -> pa.Table:
     """Each probe's ``k`` best targets, or all of them, that reach the probe's ``floor``."""
@@ -32,66 +26,37 @@ class _InvertedIndex:
     """For each feature, the targets that hold it and their weights."""
 
     def __init__(self, targets: pa.Table):
-        features, weights, rows, _ = _flatten(targets)
-        self.n_targets = targets.num_rows
-        self.features = pc.unique(features)
-        codes = self._encode(features)
-        order = np.argsort(codes, kind="stable")
-        self.rows, self.weights = rows[order], weights[order]
-        self.starts = np.searchsorted(codes[order], np.arange(len(self.features) + 1))
+        encoded = pc.list_flatten(targets["features"]).combine_chunks().dictionary_encode()
+        order = np.argsort(encoded.indices.to_numpy())
+        self.n_targets, self.features = targets.num_rows, encoded.dictionary
+        self.rows = owners(targets["weights"])[order]
+        self.weights = flat(targets["weights"])[order]
+        # The last list is empty and stands for every feature that no target holds.
+        self.sizes = np.bincount(encoded.indices.to_numpy(), minlength=len(self.features) + 1)
+        self.ends = np.cumsum(self.sizes)
 
     def score_blocks(self, probes: pa.Table):
         """Yield the number of a block's first probe, and its probes-by-targets dot products."""
-        features, weights, rows, passive = _flatten(probes)
-        codes = self._encode(features)
-        codes, weights, rows, passive = (a[codes >= 0] for a in (codes, weights, rows, passive))
-        step = max(1, BLOCK_SCORES // self.n_targets)
-        for first in range(0, probes.num_rows, step):
-            height = min(step, probes.num_rows - first)
-            block = np.arange(*np.searchsorted(rows, [first, first + height]))
-            linking, extra = block[~passive[block]], block[passive[block]]
-            scores = self._dot(height, rows[linking] - first, codes[linking], weights[linking])
-            if extra.size:
-                added = self._dot(height, rows[extra] - first, codes[extra], weights[extra])
-                scores += added * (scores > 0)
+        known = pc.index_in(pc.list_flatten(probes["features"]), self.features)
+        lists, weights = known.fill_null(len(self.features)).to_numpy(), flat(probes["weights"])
+        edges = np.searchsorted(owners(probes["weights"]), np.arange(probes.num_rows + 1))
+        first_passive = edges[1:] - probes["n_passive"].to_numpy()
+        block = np.empty((max(1, BLOCK_SCORES // self.n_targets), self.n_targets))
+        for first in range(0, probes.num_rows, len(block)):
+            scores = block[: probes.num_rows - first]
+            for probe, row in enumerate(scores, first):
+                start, middle, end = edges[probe], first_passive[probe], edges[probe + 1]
+                row[:] = self._dot(lists[start:middle], weights[start:middle])
+                if middle < end:
+                    row += self._dot(lists[middle:end], weights[middle:end]) * (row > 0)
             yield first, scores
 
-    def _encode(self, features: pa.ChunkedArray) -> np.ndarray:
-        return pc.index_in(features, self.features).fill_null(-1).to_numpy()
-
-    def _dot(self, height: int, rows, codes, weights) -> np.ndarray:
-        if not codes.size:
-            return np.zeros((height, self.n_targets))
-        starts, ends = self.starts[codes], self.starts[codes + 1]
-        spans = list(map(slice, starts.tolist(), ends.tolist()))
-        places = np.concatenate([self.rows[span] for span in spans])
-        places += np.repeat(rows * self.n_targets, ends - starts)
+    def _dot(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray | float:
+        if not lists.size:
+            return 0.0
+        ends, sizes = self.ends[lists], self.sizes[lists]
+        spans = list(map(slice, (ends - sizes).tolist(), ends.tolist()))
         products = np.concatenate([self.weights[span] for span in spans])
-        products *= np.repeat(weights, ends - starts)
-        return np.bincount(places, products, height * self.n_targets).reshape(height, -1)
-
-
-def _flatten(vectors: pa.Table):
-    """The feature, weight, row number and passivity of every entry."""
-    sizes = pc.list_value_length(vectors["weights"]).to_numpy()
-    rows = np.repeat(np.arange(vectors.num_rows), sizes)
-    first_passive = np.cumsum(sizes) - vectors["n_passive"].to_numpy()
-    passive = np.arange(rows.size) >= first_passive[rows]
-    weights = pc.list_flatten(vectors["weights"]).to_numpy()
-    return pc.list_flatten(vectors["features"]), weights, rows, passive
-
-
-def best_per_row(scores: np.ndarray, limits: np.ndarray, items: np.ndarray, k: int | None):
-    """The places of each row's ``k`` best scores above its limit; ties go to the lowest item."""
-    height, width = scores.shape
-    if k is not None and width > k:
-        # The k-th largest of some column groups' maxima is a cheap bound on the k-th best score.
-        groups = min(width, 32 * k)
-        maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
-        limits = np.maximum(limits, np.partition(maxima, -k, axis=1)[:, -k] - TIE_MARGIN)
-    rows, columns = np.divmod(np.flatnonzero(scores > limits[:, None]), width)
-    if k is None:
-        return rows, columns
-    order = np.lexsort((items[columns], -np.round(scores[rows, columns], SCORE_PLACES), rows))
-    best = order[np.arange(rows.size) - np.searchsorted(rows, rows) < k]
-    return rows[best], columns[best]
+        products *= weights.repeat(sizes)
+        targets = np.concatenate([self.rows[span] for span in spans])
+        return np.bincount(targets, products, self.n_targets)

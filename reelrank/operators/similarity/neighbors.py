@@ -48,8 +48,11 @@ def nearest_of_all(
     lowest = items.toDF("item").orderBy("item").limit(k).agg(F.sort_array(F.collect_list("item")))
     unrelated = F.array_except("lowest", "related.neighbor")
     zeros = F.transform(unrelated, lambda item: _match(item, F.lit(0.0)))
-    rows = (items if seeds is None else seeds).toDF("seed").join(lists, "seed", "left")
-    rows = rows.withColumns({"related": related, "lowest": lowest.scalar()})
+    rows = (
+        spread((items if seeds is None else seeds).toDF("seed"), "seed")
+        .join(lists.hint("merge"), "seed", "left")
+        .withColumns({"related": related, "lowest": lowest.scalar()})
+    )
     return _unpack(rows, F.concat(F.col("related"), zeros), k)
 
 

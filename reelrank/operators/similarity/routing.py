@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first
-from reelrank.operators.partitioning import bucket_of, count_up_to, lookup, task_count
+from reelrank.operators.arrays import TIE_MARGIN
+from reelrank.operators.partitioning import bucket_of, count_up_to, in_cells, lookup, task_count
 from reelrank.operators.ranking import top_k
-from reelrank.operators.similarity.cell import MATCH_SCHEMA, TIE_MARGIN, score_cell
+from reelrank.operators.similarity.cell import MATCH_SCHEMA, score_cell
 from reelrank.operators.similarity.vectors import Vectors
 from reelrank.sources.storage import materialize
 
@@ -53,18 +54,14 @@ def match_vectors(
     return _route_by_feature(probes, targets, k, floor, limits)
 
 
-def score_cells(probes: DataFrame, targets: DataFrame, k: int | None, tasks: int) -> DataFrame:
-    """Score the probes and targets that have the same ``cell``, dealing cells evenly to tasks."""
-
-    def cells(vectors: DataFrame, *more: str):
-        needed = ("cell", "item", "features", "weights", "n_passive", *more)
-        renamed = vectors.select(*(F.col(name).alias(name) for name in needed))
-        return renamed.repartitionById(tasks, "cell").groupBy("cell")
-
-    return (
-        cells(probes, "floor")
-        .cogroup(cells(targets))
-        .applyInArrow(lambda left, right: score_cell(left, right, k), MATCH_SCHEMA)
+def _score_cells(probes: DataFrame, targets: DataFrame, k: int | None, tasks: int) -> DataFrame:
+    vector = ("cell", "item", "features", "weights")
+    return in_cells(
+        probes.select(*vector, "n_passive", "floor"),
+        targets.select(*vector),
+        lambda left, right: score_cell(left, right, k),
+        MATCH_SCHEMA,
+        tasks,
     )
 
 
@@ -81,7 +78,7 @@ def _copy_to_shards(
     own_slice, own_shard = bucket_of(slices, "item") * shards, bucket_of(shards, "item")
     probe_cells = F.sequence(own_slice, own_slice + shards - 1)
     target_cells = F.sequence(own_shard, F.lit(slices * shards - 1), F.lit(shards))
-    return score_cells(
+    return _score_cells(
         probes.distinct.withColumns({"floor": F.lit(floor), "cell": F.explode(probe_cells)}),
         targets.distinct.withColumn("cell", F.explode(target_cells)),
         k,
@@ -111,7 +108,7 @@ def _route_by_feature(
         visits, residents, cells = _assign_cells(
             visitors.filter(in_pass), target_tails.filter(in_pass), limits
         )
-        matches = score_cells(
+        matches = _score_cells(
             _cut_tails(visits, probes),
             _cut_tails(residents, targets),
             k,

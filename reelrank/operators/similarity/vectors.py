@@ -34,11 +34,6 @@ class Vectors:
         """The members that are not their own original."""
         return self.members.filter(F.col("item") != F.col("original"))
 
-    def of_every_item(self) -> DataFrame:
-        """The rows of ``distinct``, repeated for each copy."""
-        originals = self.distinct.withColumnRenamed("item", "original")
-        return lookup(self.members, originals, "original").drop("original")
-
     def subset(self, items: DataFrame) -> "Vectors":
         """Only the members named in the single column of ``items``."""
         members = self.members.join(items.toDF("item"), "item", "left_semi")
@@ -46,35 +41,32 @@ class Vectors:
         return Vectors(self.distinct.join(originals, "item", "left_semi"), members)
 
 
-def pack_vectors(postings: DataFrame, min_frequency: int = 1) -> Vectors:
+def pack_vectors(postings: DataFrame, normalize: bool = True) -> Vectors:
     """Pack ``(item, feature, weight, frequency)`` rows with positive weights into unit vectors.
 
     ``frequency`` is the number of searchable items that hold the feature. An optional ``passive``
     column marks features that add to a pair's cosine but cannot make a pair on their own.
 
-    Features below ``min_frequency`` count towards a vector's length and are then left out. Pass 2
-    to compare items with each other: no cosine between two items changes, and items that differ
-    only in features of their own become copies.
+    A null ``feature`` is one that nothing else will hold. It only adds to its vector's length, so
+    items that differ in no other way become copies. Turn ``normalize`` off for postings that are
+    already part of unit vectors.
     """
     passive = F.col("passive") if "passive" in postings.columns else F.lit(False)
     entry = F.struct(passive.alias("passive"), "frequency", "feature", "weight")
+    entries = F.sort_array(F.collect_list(F.when(F.col("feature").isNotNull(), entry)))
     # Summing in sorted order gives equal items the same length to the last bit.
-    squares = F.aggregate("entries.weight", F.lit(0.0), lambda total, w: total + w * w)
+    squares = F.sort_array(F.collect_list(F.col("weight") * F.col("weight")))
+    length = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     fingerprint = F.struct(F.xxhash64("features", "weights"), F.xxhash64("weights", "features"))
     packed = materialize(
         postings.groupBy("item")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(
-            "item",
-            F.sqrt(squares).alias("length"),
-            F.filter("entries", lambda e: e.frequency >= min_frequency).alias("kept"),
-        )
+        .agg(entries.alias("entries"), (length if normalize else F.lit(1.0)).alias("length"))
         .select(
             "item",
-            F.col("kept.feature").alias("features"),
-            F.transform("kept.weight", lambda w: w / F.col("length")).alias("weights"),
-            F.col("kept.frequency").alias("frequencies"),
-            F.size(F.array_remove("kept.passive", False)).alias("n_passive"),
+            F.col("entries.feature").alias("features"),
+            F.transform("entries.weight", lambda w: w / F.col("length")).alias("weights"),
+            F.col("entries.frequency").alias("frequencies"),
+            F.size(F.array_remove("entries.passive", False)).alias("n_passive"),
         )
         .withColumn("fingerprint", fingerprint)
     )

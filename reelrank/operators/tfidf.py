@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import remove_stop_words, stem, tokenize, word_ngrams
-from reelrank.operators.partitioning import lookup, spread
+from reelrank.operators.partitioning import lookup, lookup_stored, spread
+from reelrank.operators.similarity.neighbors import search
 from reelrank.operators.similarity.vectors import Vectors, pack_vectors
 from reelrank.sources.storage import is_finished, materialize, write_table
 
@@ -27,22 +28,24 @@ class Analyzer:
     stemmed: bool = False
     pairs: bool = True
 
-    def terms(self, text: Column) -> Column:
-        """The words of ``text`` followed by their adjacent pairs, repeats included."""
-        tokens = remove_stop_words(tokenize(text), self.stop_words)
+    @cached_property
+    def terms(self) -> Column:
+        """The words of the column ``text`` followed by their adjacent pairs, repeats included."""
+        tokens = remove_stop_words(tokenize(F.col("text")), self.stop_words)
         return word_ngrams(stem(tokens) if self.stemmed else tokens, 1, 2 if self.pairs else 1)
 
     def count_terms(self, texts: DataFrame) -> DataFrame:
         """From ``(key, text)`` with unique keys to ``(key, term, term_count)``."""
-        key, text = texts.columns
+        key = texts.columns[0]
         # Shuffling whole texts by their key is cheaper than shuffling the terms to count them.
-        terms = spread(texts, key).select(key, F.explode(self.terms(F.col(text))).alias("term"))
+        terms = spread(texts.toDF(key, "text"), key).withColumn("term", F.explode(self.terms))
         return terms.groupBy(key, "term").agg(F.count("*").alias("term_count"))
 
-
-def document_frequencies(counts: DataFrame) -> DataFrame:
-    """``(term, df)``: how many documents hold each term."""
-    return counts.groupBy("term").agg(F.count("*").alias("df"))
+    def document_frequencies(self, texts: DataFrame) -> DataFrame:
+        """From ``(key, text, times)`` to ``(term, df)``; each text counts that many ``times``."""
+        spread_texts = spread(texts.toDF("key", "text", "times"), "key")
+        terms = spread_texts.withColumn("term", F.explode(F.array_distinct(self.terms)))
+        return terms.groupBy("term").agg(F.sum("times").alias("df"))
 
 
 def idf(n_docs: int) -> Column:
@@ -54,26 +57,13 @@ def idf(n_docs: int) -> Column:
 class TextIndex:
     """A corpus and the model fitted on it.
 
-    ``corpus`` has one row per document, keyed by ``row_order``. ``vocabulary`` is
-    ``(term, df, idf)``, and ``postings`` is ``(row_order, term, term_count, df)``.
+    ``corpus`` has one row per document, with a unique ``row_order`` and a ``description``.
+    Everything else is derived from it on first use, or read from ``folder`` for a saved index.
     """
 
-    analyzer: Analyzer
     corpus: DataFrame
-    n_docs: int
-    vocabulary: DataFrame
-    postings: DataFrame
-
-    @classmethod
-    def fit(cls, corpus: DataFrame, analyzer: Analyzer) -> "TextIndex":
-        """Fit on the ``description`` of each row. Rows without terms count as documents."""
-        n_docs = corpus.count()
-        counts = materialize(analyzer.count_terms(corpus.select("row_order", "description")))
-        frequencies = document_frequencies(counts)
-        # Most terms occur once, and leaving them out of the join makes its far side much smaller.
-        shared = frequencies.filter(F.col("df") > 1)
-        postings = lookup(counts, shared, "term", "left").fillna({"df": 1})
-        return cls(analyzer, corpus, n_docs, frequencies.withColumn("idf", idf(n_docs)), postings)
+    analyzer: Analyzer
+    folder: str | None = None
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -84,19 +74,15 @@ class TextIndex:
     def load(cls, spark: SparkSession, folder: str) -> "TextIndex":
         """Read an index that :meth:`save` wrote."""
         summary = spark.read.parquet(f"{folder}/summary").first()
-        return cls(
-            Analyzer(tuple(summary.stop_words), summary.stemmed, summary.pairs),
-            spark.read.parquet(f"{folder}/corpus"),
-            summary.n_docs,
-            spark.read.parquet(f"{folder}/vocabulary"),
-            spark.read.parquet(f"{folder}/weights"),
-        )
+        analyzer = Analyzer(tuple(summary.stop_words), summary.stemmed, summary.pairs)
+        return cls(spark.read.parquet(f"{folder}/corpus"), analyzer, folder)
 
     def save(self, folder: str) -> "TextIndex":
         """Write the corpus, weights and model under ``folder`` and return the stored index."""
         corpus = write_table(self.corpus, f"{folder}/corpus")
-        weights = write_table(self.weights, f"{folder}/weights")
-        return TextIndex(self.analyzer, corpus, self.n_docs, self.save_model(folder), weights)
+        write_table(self.weights, f"{folder}/weights")
+        self.save_model(folder)
+        return TextIndex(corpus, self.analyzer, folder)
 
     def save_model(self, folder: str) -> DataFrame:
         """Write what weighing new text needs, ending with ``summary``; return the vocabulary."""
@@ -111,42 +97,66 @@ class TextIndex:
         write_table(summary, f"{folder}/summary")
         return vocabulary
 
+    @cached_property
+    def n_docs(self) -> int:
+        """The number of documents, those without terms included."""
+        return self.corpus.count()
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """``(term, df, idf)`` for every term, however rare or common."""
+        if self.folder:
+            return self.corpus.sparkSession.read.parquet(f"{self.folder}/vocabulary")
+        return self._frequencies.withColumn("idf", idf(self.n_docs))
+
     @property
     def shape(self) -> DataFrame:
         """One row: ``n_docs`` and ``n_terms``, the size of the document-term matrix."""
         return _shape(self.n_docs, self.vocabulary)
 
-    @property
+    @cached_property
     def weights(self) -> DataFrame:
-        """``postings`` with each term's ``weight`` in its document's unit vector."""
-        if "weight" in self.postings.columns:
-            return self.postings
-        raw = self._raw_weight()
+        """``(row_order, term, term_count, df, term_id, weight)``: the documents' unit vectors.
+
+        Only terms that several documents hold have a ``term_id``.
+        """
+        if self.folder:
+            return self.corpus.sparkSession.read.parquet(f"{self.folder}/weights")
+        # Most terms occur once, and leaving them out of the join makes its far side much smaller.
+        shared = self._frequencies.filter(F.col("df") > 1)
+        numbered = materialize(shared.withColumn("term_id", F.monotonically_increasing_id()))
+        counts = self.analyzer.count_terms(self.corpus.select("row_order", "description"))
+        postings = lookup_stored(counts, numbered, "term", "left").fillna({"df": 1})
+        raw = self._raw_weight
         length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("row_order")))
-        return self.postings.withColumn("weight", raw / length)
+        return postings.withColumn("weight", raw / length)
 
     @cached_property
     def vectors(self) -> Vectors:
-        """The documents' vectors for comparing them with each other."""
-        return self._pack(self.postings, "row_order", min_frequency=2)
+        """The documents' vectors, for comparing them with each other."""
+        return pack_vectors(_postings(self.weights, "row_order", "term_id", self._raw_weight))
 
-    @cached_property
-    def searchable_vectors(self) -> Vectors:
-        """The documents' vectors for comparing them with :meth:`vectorize` results."""
-        return self._pack(self.postings, "row_order", min_frequency=1)
+    def search(self, texts: DataFrame, k: int) -> DataFrame:
+        """``(seed, rank, neighbor, cosine)``: the ``k`` best documents for each ``(key, text)``.
 
-    def vectorize(self, texts: DataFrame) -> Vectors:
-        """The vectors of ``(key, text)`` rows under this model; unknown terms are dropped."""
-        known = lookup(self.analyzer.count_terms(texts), self.vocabulary, "term")
-        return self._pack(known, texts.columns[0], min_frequency=1)
+        The texts are weighed under this model, which they do not change; unknown terms are dropped.
+        """
+        asked = materialize(self.analyzer.count_terms(texts))
+        hits = materialize(lookup(self.weights, asked.select("term").distinct(), "term", "left_semi"))
+        known = lookup(asked, hits.select("term", "df").distinct(), "term")
+        queries = _postings(known, texts.columns[0], "term", self._raw_weight)
+        documents = _postings(hits, "row_order", "term", F.col("weight"))
+        return search(pack_vectors(queries), pack_vectors(documents, normalize=False), k)
 
+    @property
+    def _frequencies(self) -> DataFrame:
+        texts = self.corpus.select("row_order", "description", F.lit(1))
+        return self.analyzer.document_frequencies(texts)
+
+    @property
     def _raw_weight(self) -> Column:
         return F.col("term_count") * idf(self.n_docs)
 
-    def _pack(self, postings: DataFrame, key: str, min_frequency: int) -> Vectors:
-        entries = postings.select(key, "term", self._raw_weight(), "df")
-        return pack_vectors(entries.toDF("item", "feature", "weight", "frequency"), min_frequency)
-
 
 def frequent_terms(texts: DataFrame, analyzer: Analyzer, share: float, error: float) -> DataFrame:
     """``(term, df_estimate)`` for the terms that at least ``share`` of ``(key, text)`` rows hold.
@@ -162,10 +172,9 @@ def frequent_terms(texts: DataFrame, analyzer: Analyzer, share: float, error: fl
             common = counted.filter(pc.greater(counted.field("counts"), error * batch.num_rows))
             yield pa.record_batch(common.flatten(), names=["term", "n"])
 
-    key, text = texts.columns
     return (
-        spread(texts, key)
-        .select(F.array_distinct(analyzer.terms(F.col(text))).alias("terms"))
+        spread(texts.toDF("key", "text"), "key")
+        .select(F.array_distinct(analyzer.terms).alias("terms"))
         .mapInArrow(count_batches, "term string, n long")
         .groupBy("term")
         .agg(F.sum("n").alias("df_estimate"))
@@ -173,5 +182,9 @@ def frequent_terms(texts: DataFrame, analyzer: Analyzer, share: float, error: fl
     )
 
 
+def _postings(terms: DataFrame, key: str, feature: str, weight: Column) -> DataFrame:
+    return terms.select(key, feature, weight, "df").toDF("item", "feature", "weight", "frequency")
+
+
 def _shape(n_docs: int, vocabulary: DataFrame) -> DataFrame:
     return vocabulary.agg(F.lit(n_docs).cast("long").alias("n_docs"), F.count("*").alias("n_terms"))

@@ -78,7 +78,7 @@ class Inputs:
     @cached_property
     def text_index(self) -> TextIndex:
         """The text model of the corpus."""
-        return TextIndex.fit(materialize(self.corpus), self.analyzer)
+        return TextIndex(materialize(self.corpus), self.analyzer)
 
     def stored_text_index(self, folder: str) -> TextIndex:
         """The text model saved in ``folder``, after saving :attr:`text_index` if there is none."""

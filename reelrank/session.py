@@ -1,5 +1,11 @@
-"""The Spark session that the command line uses."""
+"""Setting up a Spark application for the library."""
 
+import tempfile
+import zipfile
+from functools import cache
+from pathlib import Path
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +26,20 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     """Start or join a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+@cache
+def ship_package(context: SparkContext) -> tempfile.TemporaryDirectory:
+    """Make this package importable in tasks, also on executors where it is not installed.
+
+    Spark serves the archive to every executor that starts, so its folder is held until exit.
+    """
+    package, folder = Path(__file__).parent, tempfile.TemporaryDirectory(prefix="reelrank-")
+    # A package that is no folder was itself imported from an archive that Spark distributes.
+    if package.is_dir():
+        path = f"{folder.name}/{package.name}-tasks.zip"
+        with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        context.addPyFile(path)
+    return folder

@@ -13,7 +13,6 @@ from reelrank.operators.catalog import (
 from reelrank.operators.charts import film_chart
 from reelrank.operators.partitioning import lookup
 from reelrank.operators.recommend import CANDIDATES
-from reelrank.operators.similarity.neighbors import search
 from reelrank.operators.updates import StoredCatalog
 from reelrank.plans.inputs import Inputs
 from reelrank.sources.commits import AppendTable
@@ -113,10 +112,8 @@ def stream_new_film_neighbors(
 
     def place(updates: DataFrame, version: int) -> None:
         new = lookup(updates, index.corpus.select("id").distinct(), "id", "left_anti")
-        queries = index.vectorize(new.select("update_id", "description"))
-        nearest = search(queries, index.searchable_vectors, CANDIDATES)
-        ids = updates.select("update_id", "id")
-        neighbors.commit(version, nearest.withColumnRenamed("seed", "update_id").join(ids, "update_id"))
+        nearest = index.search(new.select("update_id", "description"), CANDIDATES)
+        neighbors.commit(version, nearest.join(updates, F.col("seed") == F.col("update_id")))
 
     arrivals = stream_table(spark, data_dir, "metadata_updates", files_per_batch)
     present = drop_invalid_ids(typed_catalog(arrivals)).filter(~F.col("removed").eqNullSafe(True))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from reelrank.operators.activity import (
     SESSION_GAP,
     follow_up_counts,
+    follow_up_slot,
     interval,
     merge_sessions,
-    user_slots,
 )
 from reelrank.operators.charts import answer_genres
 from reelrank.operators.partitioning import lookup
@@ -37,10 +37,10 @@ _SESSION_SCHEMA = (
     "user_id long, started_at timestamp_ntz, ended_at timestamp_ntz, "
     "n_genre_requests long, n_title_requests long"
 )
-_REQUEST_SCHEMA = (
-    "user_id long, slot long, request_id long, genre string, requested_at timestamp_ntz"
+_EVENT_SCHEMA = (
+    "user_id long, slot long, request_id long, genre string, requested_at timestamp_ntz, "
+    "movie_id long, rated_at timestamp_ntz"
 )
-_VOTE_SCHEMA = "user_id long, slot long, movie_id long, rated_at timestamp_ntz"
 _FOLLOW_UP_SCHEMA = "request_id long, user_id long, n_rated long, n_followed long"
 
 
@@ -133,27 +133,28 @@ def stream_request_follow_up(
 ) -> DataFrame:
     """For each genre request, how many movies its user rated within a day, and how many it showed.
 
-    Keeps ``requests``, ``votes`` and ``counts`` under ``request_follow_up``. A batch recounts its
-    own requests and the earlier ones that its votes can belong to.
+    Keeps the ``events`` of both streams and the ``counts`` under ``request_follow_up``. A batch
+    recounts only its own requests and the earlier ones that its votes can belong to.
     """
     folder = f"{output_folder(spark, output_dir)}/request_follow_up"
     charted = write_once(spark, f"{folder}/charted_movies", lambda: _charted_movies(spark, data_dir))
-    requests = AppendTable(spark, f"{folder}/requests", _REQUEST_SCHEMA)
-    votes = AppendTable(spark, f"{folder}/votes", _VOTE_SCHEMA)
+    events = AppendTable(spark, f"{folder}/events", _EVENT_SCHEMA)
     counts = KeyedTable(spark, f"{folder}/counts", _FOLLOW_UP_SCHEMA, ["request_id"])
+    is_vote = F.col("request_id").isNull()
 
     def recount(arrived: DataFrame, version: int) -> None:
-        is_vote = F.col("request_id").isNull()
-        asked = requests.commit(version, user_slots(arrived.filter(~is_vote), "requested_at", [0]))
-        voted = votes.commit(version, user_slots(arrived.filter(is_vote), "rated_at", [0]))
-        touched = user_slots(voted, "rated_at", [-1, 0]).unionByName(asked, True)
-        due = materialize(_in_slots_of(requests.read(), touched))
-        relevant = _in_slots_of(votes.read(), user_slots(due, "requested_at", [0, 1]))
+        # Files are roughly in order of time, so this filter skips nearly all of the old ones.
+        recent = events.read().filter(F.col("slot") >= arrived.agg(F.min("slot") - 1).first()[0])
+        asked = recent.filter(~is_vote)
+        due = materialize(_near(asked, _near(arrived, asked, [0, 1]), [-1, 0]))
+        relevant = _near(recent.filter(is_vote), due, [0, 1])
         counts.commit(version, follow_up_counts(due, relevant, charted))
 
     asking = _new_requests(spark, data_dir, "genre_requests", files_per_batch, named_users=True)
     voting = stream_table(spark, data_dir, "ratings", files_per_batch).filter(is_valid_vote())
-    drain(asking.unionByName(voting, allowMissingColumns=True), folder, recount)
+    both = asking.unionByName(voting, allowMissingColumns=True)
+    slot = follow_up_slot(F.coalesce("requested_at", "rated_at"))
+    drain(both.withColumn("slot", slot), folder, recount, log=events)
     return counts.read()
 
 
@@ -178,8 +179,8 @@ def _charted_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(movies, charted, "row_order").drop("row_order")
 
 
-def _in_slots_of(events: DataFrame, others: DataFrame) -> DataFrame:
-    """The stored ``events`` with the user and slot of one of ``others``; old files are skipped."""
-    recent = events.filter(F.col("slot") >= others.agg(F.min("slot")).first()[0])
-    keys = ["user_id", "slot"]
-    return lookup(recent, others.select(*keys).distinct(), keys, "left_semi")
+def _near(events: DataFrame, anchors: DataFrame, shifts: list[int]) -> DataFrame:
+    """The ``events`` whose slot is one of ``shifts`` away from an anchor of the same user."""
+    shifted = F.explode(F.array(*(F.col("slot") + shift for shift in shifts))).alias("slot")
+    slots = anchors.select("user_id", shifted).distinct()
+    return lookup(events, slots, ["user_id", "slot"], "left_semi")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from reelrank.sources.commits import AppendTable
 from reelrank.sources.storage import scratch_folder
 
 
@@ -12,20 +13,25 @@ def drain(
     folder: str,
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    log: AppendTable | None = None,
 ) -> None:
     """Pass each new batch of ``stream`` to ``handle`` with its version, which counts from 1.
 
     Progress and state are kept in ``folder/progress``. After a failure the last batch comes again
     with the same rows and version, so ``handle`` must commit its tables under that version.
+    The batches themselves are kept in ``log``, or else only in the scratch folder.
     """
     spark = stream.sparkSession
+    log = log or AppendTable(spark, scratch_folder(spark), stream.schema.toDDL())
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if log.has(version):
+            # A replayed batch must run all the same, or the stream's state would not advance.
+            batch.write.format("noop").mode("overwrite").save()
         # Storing the batch runs its stateful steps once. Reading it back through the outer session
         # restores adaptive execution, which Spark turns off inside a stateful stream.
-        path = scratch_folder(spark)
-        batch.write.parquet(path)
-        handle(spark.read.schema(batch.schema).parquet(path), batch_id + 1)
+        handle(log.commit(version, batch), version)
 
     (
         stream.writeStream.foreachBatch(on_batch)

@@ -14,6 +14,8 @@ TEST_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
+    # The tests run many short queries, which do not repay the optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
 }
 
 
@@ -32,8 +34,9 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("reelrank tests", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    shared_folder = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("reelrank tests", TEST_SETTINGS | shared_folder)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -7,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from reelrank.sources.schemas import TABLES
 
@@ -35,6 +38,31 @@ def tuples(result) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def assert_close(result, expected: list[tuple], tolerance: float = 1e-9) -> None:
+    """A DataFrame's sorted rows are ``expected``, but for noise in the doubles."""
+    assert tuples(result) == [pytest.approx(row, abs=tolerance) for row in expected]
+
+
+def plan_of(result) -> str:
+    """A DataFrame's physical plan; the adapted one if it has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    """Use other session settings for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     """The rows of an input table."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
