@@ -60,6 +60,11 @@ def parse_record_list(text: Column, fields: dict[str, type]) -> Column:
     return F.when(is_record_list(text), F.arrays_zip(*columns))
 
 
+def parse_record(text: Column, fields: dict[str, type]) -> Column:
+    """Like :func:`parse_record_list`, for a text that is one record without a list around it."""
+    return F.get(parse_record_list(F.concat(F.lit("["), text, F.lit("]")), fields), 0)
+
+
 def record_names(text: Column) -> Column:
     """The text ``name`` of every record, in order; empty if ``text`` is no record list."""
     names = F.array_compact(_field_values(text, "name", str))

@@ -15,7 +15,7 @@ def weighted_rating(votes: Column, rating: Column, m: Column, c: Column) -> Colu
 def comparable(score: Column | str) -> Column:
     """``score`` without the noise in its last bits."""
     value, scale = F.col(score) if isinstance(score, str) else score, 10.0**SCORE_PLACES
-    # ``round`` goes through a decimal string for every row, which costs more than sorting it.
+    # ``F.round()`` goes through a decimal string for every row, which is slower than the sort.
     return F.when(F.abs(value) < 2**52 / scale, F.rint(value * scale) / scale).otherwise(value)
 
 

@@ -93,7 +93,8 @@ class LinearModel:
         coefficients = self.pipeline.stages[-1].coefficients.toArray().tolist()
         n = len(NUMERIC_FEATURES)
         parts = F.zip_with(vector_to_array("features"), F.lit(coefficients), lambda x, c: x * c)
-        of_genres = F.aggregate(F.slice("parts", n + 1, _GENRE_BUCKETS), F.lit(0.0), lambda a, b: a + b)
+        genre_parts = F.slice("parts", n + 1, _GENRE_BUCKETS)
+        of_genres = F.aggregate(genre_parts, F.lit(0.0), lambda total, part: total + part)
         place = F.col("place")
         return (
             self.pipeline.transform(films)

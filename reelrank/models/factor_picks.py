@@ -115,7 +115,9 @@ def _score_cell(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
         rows, columns = best_per_row(scores, np.full(len(scores), -np.inf), movie_ids, k)
         user_ids = block["user_id"].to_numpy()[rows]
         found.append((user_ids, movie_ids[columns], scores[rows, columns] + own_biases[rows]))
-    return pa.table([np.concatenate(part) for part in zip(*found)], ["user_id", "movie_id", "score"])
+    return pa.table(
+        [np.concatenate(part) for part in zip(*found)], ["user_id", "movie_id", "score"]
+    )
 
 
 def _parameters(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -32,9 +32,12 @@ class GenreClassifier:
         of all words. A word then says nothing about a genre in which it never occurs.
         """
         share = 1 / F.size(F.array_distinct("genres"))
-        labels = by_genre(films.filter(F.size("genres") > 0).select("id", "genres", share.alias("n")))
+        labelled = films.filter(F.size("genres") > 0)
+        labels = by_genre(labelled.select("id", "genres", share.alias("n")))
         words = Analyzer(stop_words, pairs=False).count_terms(films.select("id", "description"))
-        uses = materialize(words.join(labels, "id").groupBy("term", "genre").agg(F.sum("n").alias("n")))
+        uses = materialize(
+            words.join(labels, "id").groupBy("term", "genre").agg(F.sum("n").alias("n"))
+        )
         sizes = uses.groupBy("genre").agg(F.sum("n").alias("n_words"))
         expected = smoothing * F.col("n_words") / uses.agg(F.sum("n")).scalar()
         return cls(

@@ -26,7 +26,7 @@ _RESTING = 6
 
 @dataclass(frozen=True)
 class Themes:
-    """``members``: ``(row_order, cluster_id, cosine)``. ``centres``: ``(cluster_id, term, weight)``."""
+    """The tables ``(row_order, cluster_id, cosine)`` and ``(cluster_id, term, weight)``."""
 
     members: DataFrame
     centres: DataFrame
@@ -44,7 +44,8 @@ def fit_themes(index: TextIndex, k: int) -> Themes:
     shared = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
     groups = vectors.distinct.select("item", shared.alias("shared")).join(copies, "item")
     entries = vectors.distinct.select("item", F.inline(F.arrays_zip("features", "weights")))
-    state = _Clustering(entries, materialize(groups.withColumn("cluster_id", bucket_of(k, "item"))), k)
+    dealt_at_random = materialize(groups.withColumn("cluster_id", bucket_of(k, "item")))
+    state = _Clustering(entries, dealt_at_random, k)
 
     for step in range(_MAX_STEPS):
         resting = bucket_of(_RESTING, "item", F.lit(step)) == 0
@@ -71,7 +72,8 @@ def fit_themes(index: TextIndex, k: int) -> Themes:
 def assign_themes(texts: DataFrame, index: TextIndex, centres: DataFrame) -> DataFrame:
     """``(key, cluster_id)``: the nearest centre of each ``(key, text)`` that has a known term."""
     key = texts.columns[0]
-    known = lookup(index.analyzer.count_terms(texts), centres.join(index.vocabulary, "term"), "term")
+    terms = index.analyzer.count_terms(texts)
+    known = lookup(terms, centres.join(index.vocabulary, "term"), "term")
     product = F.col("term_count") * F.col("idf") * F.col("weight")
     scores = known.groupBy(key, "cluster_id").agg(F.sum(product).alias("score"))
     return first_per_key(scores, [key], best_first("score", "cluster_id")).drop("score")
@@ -101,7 +103,9 @@ class _Clustering:
     @cached_property
     def lengths(self) -> list[float]:
         """The length of each cluster's summed vector."""
-        unshared = self.groups.select(*self._per_cluster("if(cluster_id = {0}, n * (1 - shared), 0)"))
+        unshared = self.groups.select(
+            *self._per_cluster("if(cluster_id = {0}, n * (1 - shared), 0)")
+        )
         squares = self.sums.select(*self._per_cluster("sum_{0} * sum_{0} AS square_{0}"))
         totals = squares.union(unshared).agg(*self._per_cluster("sum(square_{0})")).first()
         return [math.sqrt(total or 0.0) for total in totals]

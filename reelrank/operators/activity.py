@@ -130,7 +130,8 @@ def _slot_and_offset(time: Column, length: timedelta) -> tuple[Column, Column]:
     """Which stretch of ``length`` a time falls in, and how many microseconds into it."""
     day = F.to_date(time)
     seconds = (time - day.cast("timestamp_ntz")).cast("decimal(11, 6)")
-    micros = F.unix_date(day) * F.lit(_in_micros(timedelta(days=1))) + (seconds * 10**6).cast("long")
+    midnight = F.unix_date(day) * F.lit(_in_micros(timedelta(days=1)))
+    micros = midnight + (seconds * 10**6).cast("long")
     offset = F.pmod(micros, F.lit(_in_micros(length)))
     return F.call_function("div", micros - offset, F.lit(_in_micros(length))), offset
 

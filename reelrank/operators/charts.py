@@ -24,6 +24,17 @@ GENRE_VOTE_PERCENTILE = 0.85
 CHART_LENGTH = 250
 GENRE_CHART_LENGTH = 20
 
+CHART_COLUMNS = (
+    "row_order",
+    "title",
+    "year",
+    "genres",
+    "popularity",
+    "vote_average",
+    "vote_count",
+    "weighted_rating",
+)
+
 # The bar charts: one overall, a short one for each featured genre and a long one for every genre.
 OVERALL_BARS = 15
 FEATURED_BARS = 10
@@ -60,6 +71,11 @@ def score_catalog(raw: DataFrame, percentile: float = VOTE_PERCENTILE) -> DataFr
     return score_films(typed_catalog(filter_min_votes(raw, priors.m or 0)), priors)
 
 
+def chart_columns(scored: DataFrame) -> DataFrame:
+    """What a chart shows of each scored row."""
+    return scored.select(*CHART_COLUMNS)
+
+
 def chart(
     scored: DataFrame, k: int = CHART_LENGTH, by: Sequence[str] = (), key: str = "row_order"
 ) -> DataFrame:
@@ -93,13 +109,13 @@ def decade_charts(scored: DataFrame, k: int = GENRE_CHART_LENGTH) -> DataFrame:
     )
 
 
-def bar_charts(scored: DataFrame) -> DataFrame:
+def bar_charts(scored: DataFrame, featured: Sequence[str] = FEATURED_GENRES) -> DataFrame:
     """The rows behind every bar chart, each under its ``chart`` name."""
     genre = F.col("genre")
-    featured = genre.isin(*FEATURED_GENRES) & (F.col("rank") <= FEATURED_BARS)
+    is_featured = genre.isin(*featured) & (F.col("rank") <= FEATURED_BARS)
     names = F.array(
         F.concat(F.lit(f"top{GENRE_CHART_LENGTH}:"), genre),
-        F.when(featured, F.concat(F.lit(f"top{FEATURED_BARS}:"), genre)),
+        F.when(is_featured, F.concat(F.lit(f"top{FEATURED_BARS}:"), genre)),
     )
     bars = ("rank", "row_order", "title", "weighted_rating")
     overall = chart(scored, OVERALL_BARS).select(F.lit("overall").alias("chart"), *bars)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.session import ship_package
+from reelrank.sources.storage import ship_package
 
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -30,11 +30,15 @@ def lookup_stored(facts: DataFrame, details: DataFrame, on, how: str = "inner")
     return facts.join(details, on, how)
 
 
+def core_count(rows: DataFrame) -> int:
+    """How many tasks the cluster runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks a compute-heavy step should have, however few bytes its input is."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    chosen = rows.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(chosen or 1), core_count(rows))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -44,7 +48,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def widen(scan: DataFrame) -> DataFrame:
     """Spread a table scan that has fewer partitions than there are cores; leave a larger one."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(scan)
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
@@ -66,7 +70,7 @@ def in_cells(
         renamed = side.select(*(F.col(name).alias(name) for name in side.columns))
         return renamed.repartitionById(tasks, "cell").groupBy("cell")
 
-    ship_package(left.sparkSession.sparkContext)
+    ship_package(left.sparkSession)
     return cells(left).cogroup(cells(right)).applyInArrow(work, schema)
 
 

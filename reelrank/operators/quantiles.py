@@ -33,7 +33,7 @@ def exact_quantiles(
     bracket = F.when(F.count(value) > accuracy, F.percentile_approx(value, ends, accuracy))
     brackets = rows.groupBy(*by).agg(bracket.alias("_ends"))
     if by:
-        bracketed = lookup(rows, brackets, list(by))
+        bracketed = lookup(rows, brackets, list(by), "left")
     else:
         bracketed = rows.withColumn("_ends", brackets.scalar())
 

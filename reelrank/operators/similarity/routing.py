@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first
 from reelrank.operators.arrays import TIE_MARGIN
-from reelrank.operators.partitioning import bucket_of, count_up_to, in_cells, lookup, task_count
+from reelrank.operators.partitioning import (
+    bucket_of,
+    core_count,
+    count_up_to,
+    in_cells,
+    lookup,
+    lookup_stored,
+    task_count,
+)
 from reelrank.operators.ranking import top_k
 from reelrank.operators.similarity.cell import MATCH_SCHEMA, score_cell
 from reelrank.operators.similarity.vectors import Vectors
@@ -71,7 +79,7 @@ def _copy_to_shards(
     shards = max(1, math.ceil(targets.size.entries / limits.shard_entries))
     slices = max(1, math.ceil(probes.size.entries / limits.shard_entries))
     # Cut the probes further, if there are enough of them, until the cells fill whole waves.
-    wave = task_count(probes.distinct)
+    wave = core_count(probes.distinct)
     filling = math.ceil(shards * slices / wave) * wave // shards
     slices = max(slices, min(filling, probes.size.vectors // _MIN_PROBES_PER_CELL))
 
@@ -98,32 +106,26 @@ def _route_by_feature(
     """
     target_tails = _tails(targets)
     probe_tails = target_tails if probes is targets else _tails(probes)
-    commonest = probe_tails.agg(F.max("frequency")).first()[0] or 0
-    found = probes.distinct.sparkSession.createDataFrame([], MATCH_SCHEMA)
+    commonest = probe_tails.agg(F.max("frequency")).first()[0] or 1
     visitors = probe_tails.withColumn("floor", F.lit(floor))
-    done = 0
+    best, done = None, 0
     while done < commonest:
         upto = commonest if k is None else max(done, 1) * limits.frequency_step
         in_pass = F.col("frequency").between(done + 1, upto)
-        visits, residents, cells = _assign_cells(
+        visits, residents, tasks = _assign_cells(
             visitors.filter(in_pass), target_tails.filter(in_pass), limits
         )
-        matches = _score_cells(
-            _cut_tails(visits, probes),
-            _cut_tails(residents, targets),
-            k,
-            tasks=max(task_count(visits), cells * limits.piece_entries // limits.shard_entries),
-        )
-        found = found.union(matches).groupBy("seed", "neighbor").agg(F.max("cosine").alias("cosine"))
-        if k is not None:
-            best = materialize(top_k(found, k, best_first("cosine", "neighbor"), ["seed"]))
-            kth = best.filter(F.col("rank") == k).select(F.col("seed").alias("item"), "cosine")
-            visitors = probe_tails.join(kth, "item", "left").withColumn(
-                "floor", F.greatest("cosine", F.lit(floor))
-            )
-            found = best.drop("rank")
-        done = upto
-    return found
+        found = _score_cells(_cut_tails(visits, probes), _cut_tails(residents, targets), k, tasks)
+        if best is not None:
+            found = found.union(best.drop("rank"))
+        found = found.groupBy("seed", "neighbor").agg(F.max("cosine").alias("cosine"))
+        if k is None:
+            return found
+        best, done = materialize(top_k(found, k, best_first("cosine", "neighbor"), ["seed"])), upto
+        kth = best.filter(F.col("rank") == k).select(F.col("seed").alias("item"), "cosine")
+        raised = F.greatest("cosine", F.lit(floor))
+        visitors = probe_tails.join(kth, "item", "left").withColumn("floor", raised)
+    return best.drop("rank")
 
 
 def _tails(vectors: Vectors) -> DataFrame:
@@ -158,7 +160,8 @@ def _assign_cells(
     """Give each target tail a cell, and each probe tail the cells that can reach its floor.
 
     A feature's list is laid out by band and cut into pieces; pieces are hashed into groups, so
-    that short lists share one. A group that many probes visit is copied to several cells.
+    that short lists share one. A group that many probes visit is copied to several cells. The
+    result is the probes' cells, the targets' cells and the number of tasks that they call for.
     """
     band, edges = F.col("band"), F.col("edges")
     banded = target_tails.withColumn("band", _band(F.col("reach")))
@@ -172,18 +175,35 @@ def _assign_cells(
 
     offset = edges[band] + F.pmod(F.xxhash64("item"), edges[band + 1] - edges[band])
     piece = F.floor(offset / limits.piece_entries) + 1
-    residents = longest_tails(lookup(banded, lists, "feature").withColumn("piece", piece))
+    residents = longest_tails(lookup_stored(banded, lists, "feature").withColumn("piece", piece))
 
     least_reach = (F.col("floor") - TIE_MARGIN) / F.col("reach")
     depth = F.ceil(edges[_band(least_reach) + 1] / limits.piece_entries)
-    hopeful = lookup(probe_tails.filter(least_reach <= 1), lists, "feature").filter(depth > 0)
-    visits = materialize(longest_tails(count_up_to(depth, hopeful, "piece"), "floor"))
-
-    loads = visits.groupBy("group").agg(F.ceil(F.sum("size") / limits.shard_entries).alias("n"))
-    cell = F.hash("group", F.col("copy").cast("long"))
-    visits = lookup(visits, loads, "group").withColumn("copy", bucket_of(F.col("n"), "item") + 1)
-    residents = count_up_to(F.col("n"), lookup(residents, loads, "group"), "copy")
-    return visits.withColumn("cell", cell), residents.withColumn("cell", cell), groups
+    hopeful = lookup_stored(probe_tails.filter(least_reach <= 1), lists, "feature")
+    pieces = count_up_to(depth, hopeful.filter(depth > 0), "piece")
+    visits = materialize(longest_tails(pieces, "floor"))
+    residents = lookup(residents, visits.select("group").distinct(), "group", "left_semi")
+
+    # A group's first cell has the group's number. Further cells are numbered on from there, in a
+    # window that has fewer rows than the step has tasks.
+    extra, copy = F.col("extra"), F.col("copy")
+    busy = materialize(
+        visits.groupBy("group")
+        .agg(F.floor(F.sum("size") / limits.shard_entries).alias("extra"))
+        .filter(extra > 0)
+        .withColumn("end", groups + F.sum(extra).over(Window.orderBy("group")))
+    )
+    visits, residents = (
+        lookup_stored(side, busy, "group", "left").fillna({"extra": 0})
+        for side in (visits, residents)
+    )
+    cell = F.when(copy > extra, F.col("group")).otherwise(F.col("end") - copy).cast("int")
+    n_extra = busy.agg(F.sum(extra)).first()[0] or 0
+    return (
+        visits.withColumn("copy", bucket_of(extra + 1, "item") + 1).withColumn("cell", cell),
+        count_up_to(extra + 1, residents, "copy").withColumn("cell", cell),
+        max(task_count(visits), groups * limits.piece_entries // limits.shard_entries + n_extra),
+    )
 
 
 def _cut_tails(placed: DataFrame, vectors: Vectors) -> DataFrame:

@@ -142,7 +142,8 @@ class TextIndex:
         The texts are weighed under this model, which they do not change; unknown terms are dropped.
         """
         asked = materialize(self.analyzer.count_terms(texts))
-        hits = materialize(lookup(self.weights, asked.select("term").distinct(), "term", "left_semi"))
+        wanted = asked.select("term").distinct()
+        hits = materialize(lookup(self.weights, wanted, "term", "left_semi"))
         known = lookup(asked, hits.select("term", "df").distinct(), "term")
         queries = _postings(known, texts.columns[0], "term", self._raw_weight)
         documents = _postings(hits, "row_order", "term", F.col("weight"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from reelrank.operators import charts
 from reelrank.operators.catalog import distinct_films, filter_genre
 from reelrank.operators.charts import (
+    CHART_COLUMNS,
     CHART_LENGTH,
+    FEATURED_GENRES,
     GENRE_CHART_LENGTH,
     GENRE_VOTE_PERCENTILE,
     VOTE_PERCENTILE,
@@ -17,20 +19,15 @@ from reelrank.operators.profiling import count_where
 from reelrank.operators.ratings import REGULAR_VOTER_RATINGS, by_regular_voters, vote_totals
 from reelrank.operators.updates import apply_changes, latest_changes
 from reelrank.plans.inputs import Inputs
-from reelrank.sources.storage import materialize, output_folder, write_sorted, write_table
+from reelrank.sources.storage import (
+    materialize,
+    output_folder,
+    write_folders,
+    write_sorted,
+    write_table,
+)
 from reelrank.sources.tables import read_table
 
-CHART_COLUMNS = (
-    "rank",
-    "row_order",
-    "title",
-    "year",
-    "genres",
-    "popularity",
-    "vote_average",
-    "vote_count",
-    "weighted_rating",
-)
 RANKING_COLUMNS = ("row_order", "title", "year", "genres", "weighted_rating")
 GENRE_ANSWER_COLUMNS = ("request_id", "rank", "row_order", "title", "year")
 
@@ -43,7 +40,7 @@ def top_chart(
     k: int = CHART_LENGTH,
 ) -> DataFrame:
     """The ``k`` best films among those whose votes reach the catalog's ``percentile``."""
-    return charts.chart(_scored(spark, data_dir, percentile), k).select(*CHART_COLUMNS)
+    return charts.chart(_scored(spark, data_dir, percentile), k).select("rank", *CHART_COLUMNS)
 
 
 def full_ranking(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -109,10 +106,19 @@ def answer_genre_requests(
     return write_sorted(answers.select(*GENRE_ANSWER_COLUMNS), path, "request_id", "rank")
 
 
-def chart_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the rows behind every bar chart to ``charts``, one folder per chart."""
-    bars = charts.bar_charts(_scored(spark, data_dir))
-    return write_table(bars, f"{output_folder(spark, output_dir)}/charts", partition_by="chart")
+def chart_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    featured: Sequence[str] = FEATURED_GENRES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the rows behind every bar chart to ``charts``, one folder per chart.
+
+    There is an overall chart, a long one for every genre and a short one for ``featured`` genres.
+    """
+    bars = charts.bar_charts(_scored(spark, data_dir), featured)
+    return write_folders(bars, f"{output_folder(spark, output_dir)}/charts", "chart")
 
 
 def genre_priors(
@@ -126,11 +132,13 @@ def genre_local_chart(
     spark: SparkSession,
     data_dir: str,
     *,
+    genre: str | None = None,
     percentile: float = GENRE_VOTE_PERCENTILE,
     k: int = CHART_LENGTH,
 ) -> DataFrame:
-    """The ``k`` best films of every genre under that genre's own priors and whole ratings."""
-    return charts.local_genre_charts(Inputs(spark, data_dir).catalog, percentile, k).select(
+    """The ``k`` best films of one or every genre, under its own priors and with whole ratings."""
+    best = charts.local_genre_charts(Inputs(spark, data_dir).catalog, percentile, k)
+    return (best if genre is None else best.filter(F.col("genre") == genre)).select(
         "genre",
         "rank",
         "row_order",

@@ -59,7 +59,9 @@ CHART_THRESHOLD_SWEEP = statement(
     ranked AS (
       SELECT percentile, row_order, {place(score(), "row_order", "percentile")} AS rank
       FROM catalog, thresholds WHERE vote_count >= m AND vote_average IS NOT NULL)""",
-    "usual AS (SELECT row_order, true AS is_usual FROM ranked WHERE percentile = 95 AND rank <= 250)",
+    """
+    usual AS (
+      SELECT row_order, true AS is_usual FROM ranked WHERE percentile = 95 AND rank <= 250)""",
     """
     SELECT percentile, m, count(rank) AS n_qualified, arg_min(row_order, rank) AS best_row_order,
       (count(is_usual) FILTER (rank <= 250))::INTEGER AS n_shared

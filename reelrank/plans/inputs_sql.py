@@ -12,7 +12,8 @@ def statement(*parts: str) -> str:
 
 def integer(text: str) -> str:
     """The integer in a text."""
-    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN try_cast({text} AS BIGINT) END"
+    form = " *[+-]?[0-9]+ *"
+    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN try_cast({text} AS BIGINT) END"
 
 
 def finite(value: str) -> str:
@@ -43,7 +44,8 @@ def records(text: str) -> str:
         ',\s*([\]}])', '\1', 'g')"""
     tokens = rf"""regexp_extract_all({text}, $$'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+|.$$)"""
     json = f"""array_to_string(list_transform({tokens}, lambda token:
-        CASE WHEN length(token) > 1 AND token[1] IN ('''', '"') THEN {quoted} ELSE {bare} END), '')"""
+        CASE WHEN length(token) > 1 AND token[1] IN ('''', '"')
+        THEN {quoted} ELSE {bare} END), '')"""
     return f"""list_transform([try_cast({json} AS JSON)], lambda parsed: CASE
         WHEN json_type(parsed) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(parsed, '$[*]'))
         THEN json_extract(parsed, '$[*]') END)[1]"""

@@ -1,6 +1,15 @@
 """What the jobs in ``insights`` return, as DuckDB SQL."""
 
-from reelrank.plans.inputs_sql import CATALOG, CORPUS, RECOMMENDATIONS, TEXT_INDEX, place, statement
+from reelrank.plans.inputs_sql import (
+    CATALOG,
+    CORPUS,
+    RECOMMENDATIONS,
+    TEXT_INDEX,
+    integer_field,
+    place,
+    records,
+    statement,
+)
 
 _LISTS = (CATALOG, CORPUS, TEXT_INDEX, RECOMMENDATIONS)
 
@@ -54,6 +63,24 @@ NEIGHBOR_GENRE_AGREEMENT = statement(
     WHERE seed <> neighbor AND a.genres <> [] AND b.genres <> [] GROUP BY sim_rank""",
 )
 
+SERIES_RECALL = statement(
+    *_LISTS,
+    f"""
+    members AS (
+      SELECT row_order, {integer_field("series[1]", "id")} AS series_id
+      FROM (SELECT *, {records("'[' || belongs_to_collection || ']'")} AS series FROM corpus))""",
+    """
+    hits AS (
+      SELECT seed AS row_order, min(sim_rank) AS best_rank
+      FROM candidates JOIN members a ON a.row_order = seed JOIN members b ON b.row_order = neighbor
+      WHERE seed <> neighbor AND cosine > 0 AND a.series_id = b.series_id GROUP BY seed)""",
+    """
+    SELECT series_id, count(*) AS n_films, count(best_rank) AS n_found,
+      avg(best_rank) AS mean_best_rank
+    FROM members LEFT JOIN hits USING (row_order)
+    WHERE series_id IS NOT NULL GROUP BY series_id HAVING n_films > 1""",
+)
+
 GENRE_TOP_TERMS = statement(
     *_LISTS,
     """

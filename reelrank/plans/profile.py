@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from reelrank.functions.parsing import safe_int, safe_number
 from reelrank.functions.records import record_names
 from reelrank.operators import profiling
+from reelrank.operators.charts import chart_columns, score_films
 from reelrank.operators.ratings import genre_audience
 from reelrank.operators.tfidf import frequent_terms
+from reelrank.plans.ingest import clean_rows
 from reelrank.plans.inputs import Inputs
 from reelrank.sources.storage import materialize
 from reelrank.sources.tables import read_table
@@ -29,6 +31,24 @@ def preview_catalog(spark: SparkSession, data_dir: str, *, n: int | None = 30) -
     )
 
 
+def vote_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's vote count in source order, which shows where the much-voted films lie."""
+    votes = Inputs(spark, data_dir).catalog.select("row_order", "vote_count")
+    return profiling.preview(votes, None).select("position", "row_order", "vote_count")
+
+
+def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and columns the catalog has at each stage on the way to the recommenders."""
+    inputs = Inputs(spark, data_dir)
+    stages = {
+        "raw_catalog": inputs.raw_catalog,
+        "clean_catalog": clean_rows(inputs),
+        "qualified": chart_columns(score_films(inputs.catalog, inputs.priors)),
+        "corpus": inputs.corpus,
+    }
+    return profiling.table_shapes(stages, "stage")
+
+
 def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw catalog column's type and number of values, beside the number of rows."""
     raw = read_table(spark, data_dir, "movies_metadata")

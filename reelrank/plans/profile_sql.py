@@ -1,6 +1,15 @@
 """What the exact jobs in ``profile`` return, as DuckDB SQL."""
 
-from reelrank.plans.inputs_sql import CATALOG, finite, integer, names, records, statement, whole
+from reelrank.plans.inputs_sql import (
+    CATALOG,
+    CORPUS,
+    finite,
+    integer,
+    names,
+    records,
+    statement,
+    whole,
+)
 from reelrank.sources.schemas import CATALOG_COLUMNS
 
 _NUMBERS = ("revenue", "runtime", "vote_average", "vote_count")
@@ -18,6 +27,23 @@ SELECT (row_number() OVER (ORDER BY row_order) - 1)::INTEGER AS position, row_or
   {names("genres")} AS genres, release_date, vote_count
 FROM movies_metadata QUALIFY position < 30"""
 
+VOTE_COUNT_SERIES = statement(
+    CATALOG,
+    """
+    SELECT row_number() OVER (ORDER BY row_order) - 1 AS position, row_order, vote_count
+    FROM catalog""",
+)
+
+STAGE_SHAPES = statement(
+    CATALOG,
+    CORPUS,
+    """
+    SELECT 'raw_catalog' AS stage, count(*) AS n_rows, 24 AS n_cols FROM catalog
+    UNION ALL SELECT 'clean_catalog', count(id), 10 FROM catalog
+    UNION ALL SELECT 'qualified', count(*), 8 FROM ranking
+    UNION ALL SELECT 'corpus', count(*), 8 FROM corpus""",
+)
+
 PROFILE_CATALOG = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {number} AS column_no, '{kind}' AS data_type,

@@ -4,10 +4,17 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.charts import answer_genres, chart, genre_charts, score_films
+from reelrank.operators.charts import (
+    CHART_COLUMNS,
+    answer_genres,
+    chart,
+    chart_columns,
+    genre_charts,
+    score_films,
+)
 from reelrank.operators.profiling import table_shapes
 from reelrank.operators.recommend import answer_titles
-from reelrank.plans.charts import CHART_COLUMNS, GENRE_ANSWER_COLUMNS, ranking_rows
+from reelrank.plans.charts import GENRE_ANSWER_COLUMNS, ranking_rows
 from reelrank.plans.ingest import clean_rows, invalid_id_rows
 from reelrank.plans.inputs import Inputs
 from reelrank.plans.recommendations import TITLE_ANSWER_COLUMNS
@@ -32,7 +39,7 @@ def rebuild_all_outputs(
 
     @cache
     def scored() -> DataFrame:
-        return materialize(score_films(inputs.catalog, inputs.priors).select(*CHART_COLUMNS[1:]))
+        return materialize(chart_columns(score_films(inputs.catalog, inputs.priors)))
 
     def genre_answers() -> DataFrame:
         answers = answer_genres(inputs.requests("genre_requests"), written["top_by_genre"])
@@ -46,7 +53,7 @@ def rebuild_all_outputs(
         "clean_catalog": lambda: clean_rows(inputs),
         "invalid_id_rows": lambda: invalid_id_rows(spark, data_dir),
         "full_ranking": lambda: ranking_rows(scored()).orderBy("rank"),
-        "top_chart": lambda: chart(scored()).select(*CHART_COLUMNS),
+        "top_chart": lambda: chart(scored()).select("rank", *CHART_COLUMNS),
         "top_by_genre": lambda: genre_charts(scored()),
         "linked_corpus": lambda: corpus_rows(inputs.corpus),
         "fit_vocabulary": lambda: inputs.text_index.vocabulary,

@@ -15,6 +15,8 @@ from reelrank.plans.inputs_sql import (
 )
 
 _INDEX = (CATALOG, CORPUS, TEXT_INDEX)
+_IS_LEAD = f"{integer_field('entry', 'order')} < 3"
+_IS_DIRECTOR = f"{text_field('entry', 'job')} = 'Director'"
 
 
 def _features(table: str, column: str, condition: str = "true") -> str:
@@ -60,8 +62,8 @@ CREDITS_SIMILAR_ITEMS = statement(
       SELECT *, count(*) OVER (PARTITION BY id) AS size FROM (
         SELECT id, 'genre' AS kind, unnest(genres) AS feature FROM films
         UNION {_features("movie_keywords", "keywords")}
-        UNION {_features("movie_credits", "cast_list", integer_field("entry", "order") + " < 3")}
-        UNION {_features("movie_credits", "crew_list", text_field("entry", "job") + " = 'Director'")}
+        UNION {_features("movie_credits", "cast_list", _IS_LEAD)}
+        UNION {_features("movie_credits", "crew_list", _IS_DIRECTOR)}
       ) WHERE feature IS NOT NULL AND {IS_LINKED} AND id IN (SELECT id FROM films))""",
     """
     pairs AS (

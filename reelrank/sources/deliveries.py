@@ -6,11 +6,13 @@ binds columns by position, so records are matched to their own file's header her
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import safe_int, safe_number, truncated_number
 from reelrank.sources.schemas import CATALOG_COLUMNS, ddl
+from reelrank.sources.storage import list_folder
 
 # Field values that mean "missing".
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
@@ -87,6 +89,25 @@ def read_links(spark: SparkSession, path: str) -> DataFrame:
     return links.withColumn("tmdb_id", F.col("tmdb_id").cast("double"))
 
 
+def import_csv_files(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
+    """Make new input tables from ``movies_metadata.csv`` and ``links_small.csv``.
+
+    The stop list is ``stop_words.txt``, one word per line, or else Spark's English list.
+    """
+    if "stop_words.txt" in list_folder(spark, csv_dir):
+        words = spark.read.text(f"{csv_dir}/stop_words.txt").select(F.lower(F.trim("value")))
+    else:
+        english = StopWordsRemover.loadDefaultStopWords("english")
+        words = spark.range(1).select(F.explode(F.lit(english)))
+    tables = {
+        "movies_metadata": read_catalog(spark, f"{csv_dir}/movies_metadata.csv"),
+        "links_small": read_links(spark, f"{csv_dir}/links_small.csv"),
+        "stop_words": words.toDF("word").distinct(),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def _read_csv(
     spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool
 ) -> DataFrame:

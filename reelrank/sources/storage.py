@@ -1,8 +1,12 @@
 """Result tables and intermediate tables, all of them Parquet on shared storage."""
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Callable
+from contextlib import closing
 from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -14,7 +18,18 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     """Make ``rows`` the whole content of the table at ``path`` and return it as read back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_folders(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Write a table with one folder for each value of a text ``column``.
+
+    Folders are named by a short ASCII form and a hash of the value, which itself stays in the
+    files. No file system can then refuse a name, alter it or merge it with one of another case.
+    """
+    readable = F.left(F.regexp_replace(column, "[^A-Za-z0-9]+", "-"), F.lit(60))
+    name = F.concat_ws("-", readable, F.hex(F.xxhash64(column)))
+    return write_table(rows.withColumn("folder", name), path, "folder").drop("folder")
 
 
 def write_sorted(rows: DataFrame, path: str, *keys: str) -> DataFrame:
@@ -71,6 +86,23 @@ def ensure_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(scratch_folder(spark))
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in tasks, also on executors where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    name = f"{package.name}-tasks.zip"
+    # A package that is no folder was itself imported from an archive that Spark distributes.
+    if not package.is_dir() or any(file.endswith(name) for file in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    file_system, path = _locate(context, f"{scratch_folder(spark)}/{name}")
+    with closing(file_system.create(path)) as stream:
+        stream.write(content.getvalue())
+    context.addPyFile(file_system.makeQualified(path).toString())
+
+
 @cache
 def _application_folder(context: SparkContext, shared_folder: str) -> str:
     """Make this application's own sub-folder, the only thing that is removed when it ends."""

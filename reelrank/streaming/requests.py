@@ -137,7 +137,9 @@ def stream_request_follow_up(
     recounts only its own requests and the earlier ones that its votes can belong to.
     """
     folder = f"{output_folder(spark, output_dir)}/request_follow_up"
-    charted = write_once(spark, f"{folder}/charted_movies", lambda: _charted_movies(spark, data_dir))
+    charted = write_once(
+        spark, f"{folder}/charted_movies", lambda: _charted_movies(spark, data_dir)
+    )
     events = AppendTable(spark, f"{folder}/events", _EVENT_SCHEMA)
     counts = KeyedTable(spark, f"{folder}/counts", _FOLLOW_UP_SCHEMA, ["request_id"])
     is_vote = F.col("request_id").isNull()

@@ -41,8 +41,9 @@ PATTERNS = [
 def build() -> dict[str, list[dict]]:
     """The rows of every input table."""
     rng = random.Random(5)
+    odd_links = [None, NAN, INF, 1e30, 3.0]
     links = [
-        {"movie_id": n, "tmdb_id": rng.choice([None, NAN, INF, 1e30, 3.0]) if n % 9 == 8 else n + 0.7}
+        {"movie_id": n, "tmdb_id": rng.choice(odd_links) if n % 9 == 8 else n + 0.7}
         for n in range(N_FILMS - 10)
     ]
     return {
@@ -54,7 +55,9 @@ def build() -> dict[str, list[dict]]:
         "movie_credits": [_credits(rng) for _ in range(70)],
         "movie_keywords": [_keywords(rng) for _ in range(70)],
         "ratings": _with_repeats(rng, [_vote(rng) for _ in range(900)]),
-        "genre_requests": _requests(rng, "genre", ["Drama", "Crime", "crime", "Mélo", "", None, "x"]),
+        "genre_requests": _requests(
+            rng, "genre", ["Drama", "Crime", "crime", "Mélo", "", None, "x"]
+        ),
         "title_requests": _requests(rng, "pattern", PATTERNS),
         "stop_words": [{"word": "the"}, {"word": "and"}],
     }
@@ -80,7 +83,9 @@ def _film(rng: random.Random, n: int) -> dict:
         "title": TITLES[n] if n < len(TITLES) else f"Film {n % 40}",
         "genres": rng.choice(GENRE_LISTS),
         "release_date": rng.choice(DATES),
-        "overview": rng.choice([prose] * 4 + ["Same story."] * 3 + [f"own{n} story", "the", "", None]),
+        "overview": rng.choice(
+            [prose] * 4 + ["Same story."] * 3 + [f"own{n} story", "the", "", None]
+        ),
         "tagline": rng.choice([None, None, None, "bird", " fox"]),
         "popularity": rng.choice(["1.5", " 2e-3 ", "1,5", "NaN", "1e999", ".5", "7d", None]),
         "vote_average": rng.choice([0.0, 5.5, 7.9, 7.9, 8.2, 10.0, NAN, INF, None]),
@@ -95,6 +100,7 @@ def _catalog_row(rng: random.Random, n: int) -> dict:
         "revenue": rng.choice([800.0, 90000.0, 3000.5, 0.0, NAN, None]),
         "runtime": rng.choice([90.0, -INF, None]),
         "production_companies": rng.choice(GENRE_LISTS),
+        "belongs_to_collection": [None, "{'id': 1}", "{'id': 2, 'x': None}", "0.5"][n % 4],
     }
 
 
@@ -111,7 +117,9 @@ def _credits(rng: random.Random) -> dict:
         return {"id": rng.choice([*range(8), None, "4"]), "name": rng.choice(["Ann", "Émil", None])}
 
     cast = [person() | {"order": rng.choice([0, 1, 2, 3, None])} for _ in range(rng.randrange(4))]
-    crew = [person() | {"job": rng.choice(["Director", "director", "Actor", None])} for _ in range(2)]
+    crew = [
+        person() | {"job": rng.choice(["Director", "director", "Actor", None])} for _ in range(2)
+    ]
     return {
         "id": rng.choice([str(rng.randrange(70)), str(rng.randrange(70)), "3", "x"]),
         "cast_list": rng.choice([repr(cast), repr(cast), repr(cast)[:-3], None]),
@@ -132,7 +140,9 @@ def _moment(rng: random.Random) -> datetime:
 def _vote(rng: random.Random) -> dict:
     return {
         "user_id": rng.choice([0, rng.randrange(6), rng.randrange(40)]),
-        "movie_id": rng.choice([1, rng.randrange(20), rng.randrange(N_FILMS), rng.randrange(N_FILMS)]),
+        "movie_id": rng.choice(
+            [1, rng.randrange(20), rng.randrange(N_FILMS), rng.randrange(N_FILMS)]
+        ),
         "rating": rng.choice([0.5, 2.0, 3.5, 4.0, 4.5, 5.0] * 3 + [None, NAN, 0.0, 7.0]),
         "rated_at": _moment(rng),
     }
@@ -157,17 +167,20 @@ def _with_repeats(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _deliveries() -> list[dict]:
-    files = [
-        ("metadata", '\ufeffid,title,overview\r\n1,"A, ""B""","two\r\nlines"\r\n\r\n2,NA,"null"\r\n'),
-        ("metadata", '\nnote,vote_count,"id",Title\nx,3, 7 ,t,surplus\ny\n,,1997-08-20\n"",c:\\\n'),
-        ("metadata", 'title,id\n5" disk,8\n#hash,9\n   \n""\nlone\rreturn,10'),
-        ("metadata", "id,title\n"),
-        ("metadata", ""),
-        ("metadata", None),
-        ("links", "movieId,imdbId,tmdbId\n1,007,12.0\n 2 ,x,-3.9\n3\n4,4,1e3,9\n5,5,NaN\n6.0,6,1e30\n"),
-        ("links", '\ufeff"tmdbId","movieId"\r\n"9007199254740993","1"\r\n'),
-        ("other", "id\n1\n"),
+    catalogs = [
+        '\ufeffid,title,overview\r\n1,"A, ""B""","two\r\nlines"\r\n\r\n2,NA,"null"\r\n',
+        '\nnote,vote_count,"id",Title\nx,3, 7 ,t,surplus\ny\n,,1997-08-20\n"",c:\\\n',
+        'title,id\n5" disk,8\n#hash,9\n   \n""\nlone\rreturn,10',
+        "id,title\n",
+        "",
+        None,
+    ]
+    links = [
+        "movieId,imdbId,tmdbId\n1,007,12.0\n 2 ,x,-3.9\n3\n4,4,1e3,9\n5,5,NaN\n6.0,6,1e30\n",
+        '\ufeff"tmdbId","movieId"\r\n"9007199254740993","1"\r\n',
     ]
+    files = [*(("metadata", text) for text in catalogs), *(("links", text) for text in links)]
+    files.append(("other", "id\n1\n"))
     return [
         {"file_id": n, "kind": kind, "file_name": f"{kind}_{n % 4}.csv", "content": content}
         for n, (kind, content) in enumerate(files)

@@ -34,7 +34,9 @@ def test_genre_audience(spark, data_dir):
       SELECT user_id, strftime(rated_at, '%Y-%m') AS month, unnest(list_distinct(genres)) AS genre
       FROM votes JOIN movie_films USING (movie_id))
     GROUP BY genre, ROLLUP (month)"""
-    exact = run_sql(data_dir, sql.statement(sql.CATALOG, sql.MOVIE_FILMS, sql.STANDING_RATINGS, query))
+    exact = run_sql(
+        data_dir, sql.statement(sql.CATALOG, sql.MOVIE_FILMS, sql.STANDING_RATINGS, query)
+    )
     found = {row[:2]: row for row in profile.approx_genre_audience(spark, data_dir).collect()}
     assert len(found) == exact.num_rows
     for truth in exact.to_pylist():
@@ -47,7 +49,9 @@ def test_frequent_terms(spark, data_dir):
     query = "SELECT term, df, (SELECT count(*) FROM corpus) AS n FROM vocabulary"
     exact = run_sql(data_dir, sql.statement(sql.CATALOG, sql.WHOLE_CORPUS, sql.TEXT_INDEX, query))
     for share, error in ((0.01, 0.001), (0.05, 0.03)):
-        found = dict(profile.approx_frequent_terms(spark, data_dir, share=share, error=error).collect())
+        found = dict(
+            profile.approx_frequent_terms(spark, data_dir, share=share, error=error).collect()
+        )
         assert found.keys() <= set(exact["term"].to_pylist())
         for term, df, n in zip(*exact.to_pydict().values()):
             if term in found:
@@ -59,7 +63,9 @@ def test_frequent_terms(spark, data_dir):
 def test_stemming_relates_inflected_descriptions(spark, tmp_path):
     texts = ["Spies hiding stories", "A spy hides a story", "Something else"]
     tables = {
-        "movies_metadata": [{"row_order": n, "id": str(n), "overview": t} for n, t in enumerate(texts)],
+        "movies_metadata": [
+            {"row_order": n, "id": str(n), "overview": t} for n, t in enumerate(texts)
+        ],
         "links_small": [{"movie_id": n, "tmdb_id": n} for n in range(3)],
     }
     found = similarity.stemmed_neighbors(spark, awkward_tables.write(tmp_path, tables))

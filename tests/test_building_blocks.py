@@ -18,11 +18,10 @@ from tests.helpers import configured, frame, plan_of, tuples
 @pytest.mark.parametrize("k", [3, 1200])
 def test_top_k_with_a_hot_group(spark, k):
     rows = spark.range(6000).select(F.least(F.col("id") % 9, F.lit(2)).alias("group"), "id")
-    expected = [
-        (group, value, rank)
-        for group in range(3)
-        for rank, value in enumerate([n for n in range(5999, -1, -1) if min(n % 9, 2) == group][:k], 1)
-    ]
+    expected = []
+    for group in range(3):
+        falling = [n for n in range(5999, -1, -1) if min(n % 9, 2) == group]
+        expected += [(group, n, rank) for rank, n in enumerate(falling[:k], 1)]
     assert tuples(top_k(rows, k, [F.desc("id")], ["group"])) == sorted(expected)
 
 
@@ -59,11 +58,14 @@ def test_quantiles_are_exact_with_and_without_a_bracket(spark, accuracy):
         for name, values in groups.items()
     }
     overall = np.quantile(np.concatenate(list(groups.values())), list(levels.values()))
-    assert list(exact_quantiles(table, "value", levels, accuracy=accuracy).first()) == pytest.approx(overall)
+    ungrouped = exact_quantiles(table, "value", levels, accuracy=accuracy)
+    assert list(ungrouped.first()) == pytest.approx(overall)
 
 
 def test_count_up_to(spark):
-    counted = count_up_to(F.col("last"), frame(spark, "last bigint", [(1,), (3,), (7,)]), "n", page=3)
+    counted = count_up_to(
+        F.col("last"), frame(spark, "last bigint", [(1,), (3,), (7,)]), "n", page=3
+    )
     assert tuples(counted) == [(last, n + 1) for last in (1, 3, 7) for n in range(last)]
 
 
@@ -83,7 +85,9 @@ def test_lookup_splits_a_hot_key_even_between_aggregates(spark):
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(st.integers(1, 4), st.sampled_from([1, 5, 1024, 2500]), st.integers(1, 40), st.integers(2, 999))
+@given(
+    st.integers(1, 4), st.sampled_from([1, 5, 1024, 2500]), st.integers(1, 40), st.integers(2, 999)
+)
 def test_best_per_row_equals_a_full_sort(height, width, k, levels):
     rng = np.random.default_rng(levels)
     exact = rng.integers(-1, levels, (height, width)) / levels

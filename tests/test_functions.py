@@ -37,7 +37,9 @@ def test_safe_number(spark):
 
 
 def test_truncation(spark):
-    cases = {7.9: 7, -7.9: -7, NAN: None, INF: None, 2.0**63: None, -(2.0**63): -(2**63), None: None}
+    cases = {
+        7.9: 7, -7.9: -7, NAN: None, INF: None, 2.0**63: None, -(2.0**63): -(2**63), None: None
+    }
     check(spark, parsing.truncate_int, cases, "double")
     texts = {"12.0": 12, "-0.9": 0, ".5": 0, "1e3": 1000, "9007199254740993.5": 9007199254740993}
     check(spark, parsing.truncated_number, texts | dict.fromkeys(["x", "1e30", "9" * 22, None]))
@@ -52,7 +54,9 @@ def test_release_year(spark):
 def test_weighted_rating(spark):
     rows = [(1000, 8.5, 1000), (0, 8.5, 10), (5, 8.5, 0), (0, 8.5, 0), (2**62, 8.5, 2**62)]
     score = scoring.weighted_rating(F.col("v"), F.col("r"), F.col("m"), F.lit(7.08))
-    scores = [row[0] for row in frame(spark, "v bigint, r double, m bigint", rows).select(score).collect()]
+    scores = [
+        row[0] for row in frame(spark, "v bigint, r double, m bigint", rows).select(score).collect()
+    ]
     assert scores == pytest.approx([7.79, 7.08, 8.5, None, 7.79])
 
 
@@ -85,10 +89,13 @@ def test_unreadable_record_lists(spark):
 
 def test_a_very_long_record_list_is_read(spark):
     listed = repr([{"id": n, "name": "it's \"x\"" * 20} for n in range(20_000)])
-    assert apply(spark, lambda c: F.size(records.record_names(c)), [listed, listed[:-1]]) == [20_000, 0]
+    assert apply(
+        spark, lambda c: F.size(records.record_names(c)), [listed, listed[:-1]]
+    ) == [20_000, 0]
 
 
-SCALARS = st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.floats(0, 1e20) | st.text()
+LONGS = st.integers(-(2**63), 2**63 - 1)
+SCALARS = st.none() | st.booleans() | LONGS | st.floats(0, 1e20) | st.text()
 KEYS = st.sampled_from(["id", "name"]) | st.text()
 RECORD_LISTS = st.lists(st.dictionaries(KEYS, SCALARS, max_size=3), max_size=3)
 
@@ -98,13 +105,11 @@ RECORD_LISTS = st.lists(st.dictionaries(KEYS, SCALARS, max_size=3), max_size=3)
 def test_record_lists_read_as_python_reads_them(spark, lists):
     fields = {"id": int, "name": str}
     texts = [repr(listed) for listed in lists]
-    expected = [
-        [
-            tuple(record[key] if type(record.get(key)) is kind else None for key, kind in fields.items())
-            for record in ast.literal_eval(listed)
-        ]
-        for listed in texts
-    ]
+
+    def wanted(record: dict) -> tuple:
+        return tuple(record[k] if type(record.get(k)) is fields[k] else None for k in fields)
+
+    expected = [[wanted(record) for record in ast.literal_eval(listed)] for listed in texts]
     assert apply(spark, lambda c: records.parse_record_list(c, fields), texts) == expected
 
 
@@ -129,7 +134,9 @@ def test_pairs_span_dropped_words(spark):
     def terms(column):
         return text.word_ngrams(text.remove_stop_words(text.tokenize(column), ["and", "the"]))
 
-    cases = {"Fox and the fox, dog": ["fox", "fox", "dog", "fox fox", "fox dog"], "the fox": ["fox"]}
+    cases = {
+        "Fox and the fox, dog": ["fox", "fox", "dog", "fox fox", "fox dog"], "the fox": ["fox"]
+    }
     check(spark, terms, cases | {"the": []})
     longer = {"aa bb cc": ["aa bb", "bb cc", "aa bb cc"], "aa": []}
     check(spark, lambda column: text.word_ngrams(text.tokenize(column), 2, 3), longer)
@@ -165,7 +172,9 @@ def test_required_literals(spark):
 @pytest.mark.filterwarnings("ignore::FutureWarning")
 def test_required_literals_never_rule_out_a_match(spark):
     rng = random.Random(3)
-    pieces = [*"aabbcİıß", *"()|?*+.^$[]", "{0}", "{1,2}", r"\|", r"\(", "(?:", "(?!", "[^", "(?<=a)"]
+    pieces = [
+        *"aabbcİıß", *"()|?*+.^$[]", "{0}", "{1,2}", r"\|", r"\(", "(?:", "(?!", "[^", "(?<=a)"
+    ]
     typed = {"".join(rng.choices(pieces, k=rng.randrange(1, 8))) for _ in range(4000)}
     titles = ["".join(rng.choices("AbcabiİẞΣ|(]", k=rng.randrange(6))) for _ in range(60)]
     pattern, title = F.col("pattern"), F.col("title")

@@ -10,7 +10,9 @@ from tests.helpers import assert_close, frame, tuples
 
 
 def tables(spark, nodes, edges):
-    return frame(spark, "node bigint", zip(nodes)), frame(spark, "source bigint, target bigint", edges)
+    return frame(spark, "node bigint", zip(nodes)), frame(
+        spark, "source bigint, target bigint", edges
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):

@@ -1,4 +1,4 @@
-"""The learned models: complete and valid predictions always, and accurate ones given enough data."""
+"""The learned models: always complete and valid, and accurate given enough data."""
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,8 @@ IS_HELD_OUT = """count(*) OVER (PARTITION BY user_id) >= 5
 
 BOX_OFFICE = f"""
 SELECT id, year, revenue, revenue >= {sql.integer("budget")} AS success FROM films
-WHERE year IS NOT NULL AND {sql.integer("budget")} > 0 AND {sql.finite("revenue")} > 0 ORDER BY id"""
+WHERE year IS NOT NULL AND {sql.integer("budget")} > 0 AND {sql.finite("revenue")} > 0
+ORDER BY id"""
 
 
 def select(data_dir: str, *parts: str) -> pd.DataFrame:
@@ -77,7 +78,9 @@ def test_factor_top_picks(spark, data_dir):
     ratings = select(data_dir, "SELECT * FROM standing")
     movies = ratings.groupby("movie_id").rating.agg(["size", "mean"]).query("size >= 20")
     unrated = len(movies) - ratings.movie_id.isin(movies.index).groupby(ratings.user_id).sum()
-    assert dict(picks.groupby("user_id").movie_id.nunique()) == dict(unrated[unrated > 0].clip(0, 10))
+    assert dict(
+        picks.groupby("user_id").movie_id.nunique()
+    ) == dict(unrated[unrated > 0].clip(0, 10))
     assert picks.merge(ratings, on=["user_id", "movie_id"]).empty
     assert not (picks.groupby("user_id").score.diff() > 0).any()
     if len(unrated) >= 1000:
@@ -101,7 +104,9 @@ def test_hybrid_title_requests(spark, data_dir):
     ratings = select(data_dir, "SELECT * FROM standing JOIN movie_films USING (movie_id)")
     known = rows.merge(ratings, on=["user_id", "row_order"])
     if len(known) >= 100:
-        assert rmse(known.prediction, known.rating) <= 0.85 * rmse(ratings.rating.mean(), known.rating)
+        assert rmse(known.prediction, known.rating) <= 0.85 * rmse(
+            ratings.rating.mean(), known.rating
+        )
 
 
 def test_revenue_prediction(spark, data_dir):
@@ -120,7 +125,9 @@ def test_success_prediction(spark, data_dir, tmp_path):
     assert np.array_equal(result.sort_values("id")[["id", "success"]], films[["id", "success"]])
     assert result.probability.between(0, 1).all()
     if len(result) >= 100:
-        wins, flops = (result.probability[result.success == won].to_numpy() for won in (True, False))
+        wins, flops = (
+            result.probability[result.success == won].to_numpy() for won in (True, False)
+        )
         auc = np.mean(np.sign(wins[:, None] - flops)) / 2 + 0.5
         assert auc >= 0.7
         reported = pd.read_parquet(tmp_path / "success_model/evaluation").auc[0]
@@ -134,7 +141,9 @@ def test_box_office_models_survive_saving_and_a_single_training_film(spark, tmp_
     ]
     data_dir = awkward_tables.write(tmp_path, {"movies_metadata": films})
     features = box_office_films(Inputs(spark, data_dir).catalog)
-    for kind, column, value in ((RevenueModel, "predicted_revenue", 50), (SuccessModel, "probability", 0)):
+    for kind, column, value in (
+        (RevenueModel, "predicted_revenue", 50), (SuccessModel, "probability", 0)
+    ):
         kind.fit(features.filter("year = 2000")).save(f"{tmp_path}/{column}")
         predicted = kind.load(f"{tmp_path}/{column}").predict(features.filter("year = 2020"))
         assert predicted.first()[column] == pytest.approx(value)
@@ -161,7 +170,9 @@ def test_feature_influence_finds_what_drives_revenue(spark, tmp_path):
         | {"budget": str(budgets[n]), "vote_count": votes[n], "revenue": budgets[n] * votes[n] / 50}
         for n in range(400)
     ]
-    result = learning.feature_influence(spark, awkward_tables.write(tmp_path, {"movies_metadata": films}))
+    result = learning.feature_influence(
+        spark, awkward_tables.write(tmp_path, {"movies_metadata": films})
+    )
     assert tuples(result.filter("influence > 0.3").select("target", "rank", "feature")) == [
         ("revenue", 1, "log_budget"),
         ("revenue", 2, "log_votes"),
@@ -176,16 +187,22 @@ def test_genre_prediction(spark, data_dir):
     assert list(result.id) == list(films.id[~teaches])
     assert list(result.has_genres) == [len(genres) > 0 for genres in films.genres[~teaches]]
     assert result.predicted_genre.isin(films.genres[teaches].explode()).all()
-    hits = [guess in genres for guess, genres in zip(result.predicted_genre, films.genres[~teaches])]
+    hits = [
+        guess in genres for guess, genres in zip(result.predicted_genre, films.genres[~teaches])
+    ]
     if result.has_genres.sum() >= 200:
         assert sum(hits) >= 0.75 * result.has_genres.sum()
 
 
 def test_a_saved_genre_classifier_falls_back_on_the_commonest_genre(spark, tmp_path):
-    films = [(1, ["Space"], "rocket moon orbit"), (2, ["Farm"], "cow barn"), (3, ["Farm"], "hay cow")]
+    films = [
+        (1, ["Space"], "rocket moon orbit"), (2, ["Farm"], "cow barn"), (3, ["Farm"], "hay cow")
+    ]
     training = frame(spark, "id bigint, genres array<string>, description string", films)
     GenreClassifier.fit(training, stop_words=(), smoothing=1).save(tmp_path)
-    asked = frame(spark, "id bigint, description string", [(1, "MOON rocket"), (2, "unheard"), (3, "")])
+    asked = frame(
+        spark, "id bigint, description string", [(1, "MOON rocket"), (2, "unheard"), (3, "")]
+    )
     predicted = GenreClassifier.load(spark, tmp_path).predict(asked).drop("description")
     assert tuples(predicted) == [(1, "Space"), (2, "Farm"), (3, "Farm")]
 
@@ -214,5 +231,7 @@ def test_description_clusters(spark, data_dir, tmp_path):
 
     index = Inputs(spark, data_dir).text_index
     centres = spark.read.parquet(f"{tmp_path}/theme_centres")
-    assigned = tuples(assign_themes(index.corpus.select("row_order", "description"), index, centres))
+    assigned = tuples(
+        assign_themes(index.corpus.select("row_order", "description"), index, centres)
+    )
     assert np.allclose(found[assigned], found.groupby("row_order").max())

@@ -19,7 +19,9 @@ PLANS = pytest.mark.parametrize(
     "limits",
     [
         pytest.param(Limits(shard_entries=400), id="shards"),
-        pytest.param(Limits(300, max_copied_shards=0, piece_entries=40, frequency_step=16), id="routed"),
+        pytest.param(
+            Limits(300, max_copied_shards=0, piece_entries=40, frequency_step=16), id="routed"
+        ),
     ],
 )
 
@@ -39,8 +41,9 @@ class Collection:
         self.vectors = self.pack(spark, self.items, least_frequency=2)
 
     def pack(self, spark, items, least_frequency):
+        features = {word: word for word, n in self.frequency.items() if n >= least_frequency}
         rows = [
-            (item, word if self.frequency[word] >= least_frequency else None, n, self.frequency[word], word in PASSIVE)
+            (item, features.get(word), n, self.frequency[word], word in PASSIVE)
             for item, words in items.items()
             for word, n in words.items()
         ]
@@ -99,7 +102,9 @@ def test_nearest_of_all_for_some_seeds(spark, collection, limits):
 
 @PLANS
 def test_search_with_outside_queries(spark, collection, limits):
-    queries = {n: Counter([f"w{n % 7}", f"w{n % 3}"]) for n in range(30)} | {30: Counter(["own 902"])}
+    queries = {
+        n: Counter([f"w{n % 7}", f"w{n % 3}"]) for n in range(30)
+    } | {30: Counter(["own 902"])}
     expected = []
     for seed, words in queries.items():
         expected += best(seed, {item: c for item, c in collection.row(words).items() if c > 0})

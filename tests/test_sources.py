@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -59,7 +60,9 @@ def test_metadata_deliveries(spark, data_dir, tmp_path):
 
 def test_link_deliveries(spark, data_dir, tmp_path):
     expected = {}
-    for key, (movie, other, film) in python_records(data_dir, "links", deliveries.LINK_COLUMNS).items():
+    for key, (movie, other, film) in python_records(
+        data_dir, "links", deliveries.LINK_COLUMNS
+    ).items():
         film_id = as_integer(film, r" *[+-]?[0-9]+\.?[0-9]*([eE][+-]?[0-9]+)? *")
         expected[key] = (as_integer(movie), as_integer(other), film_id, film_id is not None)
     assert by_record(ingest_links_csv(spark, data_dir, output_dir=tmp_path)) == expected
@@ -71,8 +74,9 @@ def test_streamed_deliveries_agree_with_their_ledger(spark, data_dir, tmp_path):
     records = python_records(data_dir, "metadata", ["id"])
     accepted = {key for key, (raw_id,) in records.items() if as_integer(raw_id) is not None}
     groups = (set(records), accepted, set(records) - accepted)
+    counts = [Counter(file_id for file_id, _ in group) for group in groups]
     expected = [
-        (file["file_id"], file["file_name"], *(sum(k[0] == file["file_id"] for k in g) for g in groups))
+        (file["file_id"], file["file_name"], *(count[file["file_id"]] for count in counts))
         for file in stored_rows(data_dir, "export_files")
         if file["kind"] == "metadata"
     ]
@@ -83,7 +87,9 @@ def test_streamed_deliveries_agree_with_their_ledger(spark, data_dir, tmp_path):
 
 def test_a_broken_file_does_not_affect_the_others(spark):
     files = [(1, 'id,id,title\n1,2,"never closed\n3,4,"x"y"z\n'), (2, "id,title\n5,Fine\n")]
-    parsed = deliveries.parse_deliveries(frame(spark, "file_id bigint, content string", files), ["id"])
+    parsed = deliveries.parse_deliveries(
+        frame(spark, "file_id bigint, content string", files), ["id"]
+    )
     assert (2, 1, "5") in tuples(parsed)
 
 
@@ -101,8 +107,12 @@ def test_csv_files_load_in_the_shape_of_the_input_tables(spark, tmp_path):
 
 
 def test_a_wrong_schema_is_reported_in_full(spark, tmp_path):
-    frame(spark, "movie_id string, imdb_id bigint", []).write.parquet(f"{tmp_path}/links_full.parquet")
-    with pytest.raises(SchemaError, match="movie_id should be bigint but is string; tmdb_id .* missing"):
+    frame(
+        spark, "movie_id string, imdb_id bigint", []
+    ).write.parquet(f"{tmp_path}/links_full.parquet")
+    with pytest.raises(
+        SchemaError, match="movie_id should be bigint but is string; tmdb_id .* missing"
+    ):
         read_table(spark, tmp_path, "links_full")
 
 

@@ -1,7 +1,5 @@
 """What the jobs leave on disk, and what happens when they run again."""
 
-from urllib.parse import unquote
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,8 +15,10 @@ from tests.test_jobs_match_sql import SQL
 
 
 def test_clean_and_quarantined_rows_make_up_the_catalog(spark, awkward_dir, empty_dir, tmp_path):
-    clean = tuples(ingest.clean_catalog(spark, awkward_dir, output_dir=tmp_path).select("row_order"))
-    rest = [row for row in stored_rows(awkward_dir, "movies_metadata") if (row["row_order"],) not in clean]
+    cleaned = ingest.clean_catalog(spark, awkward_dir, output_dir=tmp_path)
+    kept = {row.row_order for row in cleaned.collect()}
+    raw = stored_rows(awkward_dir, "movies_metadata")
+    rest = [row for row in raw if row["row_order"] not in kept]
     quarantined = spark.read.parquet(f"{tmp_path}/quarantined_rows").select("row_order", "id")
     assert tuples(quarantined) == sorted((row["row_order"], row["id"]) for row in rest)
 
@@ -34,9 +34,11 @@ def test_invalid_votes_are_quarantined(spark, awkward_dir, tmp_path):
 
 
 def test_each_chart_has_a_folder_and_a_rerun_replaces_them(spark, awkward_dir, empty_dir, tmp_path):
-    names = {row.chart for row in charts.chart_export(spark, awkward_dir, output_dir=tmp_path).collect()}
-    assert "top20:Kid's / None: 50%" in names
-    assert {unquote(path.name) for path in tmp_path.glob("charts/chart=*")} == {f"chart={n}" for n in names}
+    exported = charts.chart_export(spark, awkward_dir, output_dir=tmp_path)
+    names = sorted({row.chart for row in exported.collect()})
+    assert {"top20:Kid's / None: 50%", "top20:Mélo", "top20:crime", "top20:Crime"} <= set(names)
+    folders = (pq.read_table(folder) for folder in tmp_path.glob("charts/*/"))
+    assert sorted(rows["chart"].unique().to_pylist() for rows in folders) == [[n] for n in names]
     assert charts.chart_export(spark, empty_dir, output_dir=tmp_path).isEmpty()
 
 
@@ -58,16 +60,22 @@ def test_merging_the_same_updates_again_changes_nothing(spark, awkward_dir, tmp_
 
 def test_a_vocabulary_refreshed_in_steps_equals_one_refreshed_at_once(spark, awkward_dir, tmp_path):
     tables = awkward_tables.build()
-    earlier_dir = awkward_tables.write(tmp_path, tables | {"metadata_updates": tables["metadata_updates"][:30]})
+    earlier_dir = awkward_tables.write(
+        tmp_path, tables | {"metadata_updates": tables["metadata_updates"][:30]}
+    )
     for data_dir in (earlier_dir, awkward_dir, awkward_dir):
         drift = ingest.vocabulary_refresh(spark, data_dir, output_dir=tmp_path)
     assert_same_table(drift.toArrow(), run_sql(awkward_dir, SQL["vocabulary_refresh"]))
     n_docs = f"SELECT count(*) AS n_docs FROM updated_films WHERE {IS_LINKED}"
     stored = spark.read.parquet(f"{tmp_path}/corpus_vocabulary/document_count/version=3")
-    assert_same_table(stored.toArrow(), run_sql(awkward_dir, statement(CATALOG, UPDATED_FILMS, n_docs)))
+    assert_same_table(
+        stored.toArrow(), run_sql(awkward_dir, statement(CATALOG, UPDATED_FILMS, n_docs))
+    )
 
 
-def test_a_stopped_rebuild_resumes_without_redoing_tables(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_rebuild_resumes_without_redoing_tables(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     def fail_half_way(rows, path, write=storage.write_table):
         if path.endswith("/fit_vocabulary"):
             (tmp_path / "fit_vocabulary").mkdir()
@@ -81,7 +89,9 @@ def test_a_stopped_rebuild_resumes_without_redoing_tables(spark, awkward_dir, tm
     finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/_SUCCESS")}
 
     shapes = tuples(rebuild.rebuild_all_outputs(spark, awkward_dir, output_dir=tmp_path))
-    assert len(finished) == 6 and all(path.stat().st_mtime_ns == at for path, at in finished.items())
+    assert len(finished) == 6 and all(
+        path.stat().st_mtime_ns == at for path, at in finished.items()
+    )
     assert len(shapes) == 10
     for name, n_rows, n_cols in shapes:
         expected = run_sql(awkward_dir, SQL[name])
@@ -98,11 +108,21 @@ def test_a_rebuild_checks_all_inputs_before_it_writes(spark, tmp_path):
 
 
 def test_the_command_line_runs_a_job(spark, awkward_dir, tmp_path, capsys):
-    main(["genre_chart", awkward_dir, "--genre", "Drama", "--k", "2", "--save", f"{tmp_path}/chart"])
+    main(
+        ["genre_chart", awkward_dir, "--genre", "Drama", "--k", "2", "--save", f"{tmp_path}/chart"]
+    )
     assert "weighted_rating" in capsys.readouterr().out
     assert tuples(spark.read.parquet(f"{tmp_path}/chart").select("rank")) == [(1,), (2,)]
 
 
+def test_imported_csv_files_feed_the_jobs(spark, tmp_path):
+    (tmp_path / "movies_metadata.csv").write_text("id,overview\n1,The red fox\n2,Unlinked\n")
+    (tmp_path / "links_small.csv").write_text("movieId,imdbId,tmdbId\n7,8,1.0\n")
+    main(["import_csv", str(tmp_path), f"{tmp_path}/tables"])
+    vocabulary = JOBS["fit_vocabulary"](spark, f"{tmp_path}/tables")
+    assert tuples(vocabulary.select("term")) == [("fox",), ("red",), ("red fox",)]
+
+
 def test_the_command_line_offers_every_job_and_parameter():
     parser = build_parser()
     assert all(name in parser.format_help() for name in JOBS)

@@ -22,7 +22,9 @@ def edit_distance(a: str, b: str, most: int = 2) -> int:
 def nearest_by_scan(pattern: str | None, corpus: list[tuple]) -> tuple:
     typed = (pattern or "").lower().strip(" ")
     known = ((row, title, (title or "").lower().strip(" ")) for row, title in corpus)
-    found = [(edit_distance(typed, text), row, title) for row, title, text in known if typed and text]
+    found = [
+        (edit_distance(typed, text), row, title) for row, title, text in known if typed and text
+    ]
     distance, row, title = min(found, default=(3, None, None))
     return (row, title, distance) if distance <= 2 else (None, None, None)
 
@@ -39,15 +41,21 @@ def test_requests_resolve_to_their_first_match(spark, monkeypatch):
     names = [" ".join(rng.choices(words, k=rng.randrange(5))) for _ in range(300)]
     corpus = list(zip(rng.sample(range(999), 301), [*names, None]))
     patterns = [name[rng.randrange(4) :].swapcase() for name in names[:60]]
-    patterns += ["", ".", "^$", "^(the )?night$", "zz|ÉTÉ of", "ii.*ii.*ii", r"a\+b [o-p]f", r"\bof\b"]
-    patterns += ["extraordinarily extraordinarily night", "trains?$", "q", "(", None, "*", "ii", "ii"]
+    patterns += [
+        "", ".", "^$", "^(the )?night$", "zz|ÉTÉ of", "ii.*ii.*ii", r"a\+b [o-p]f", r"\bof\b"
+    ]
+    patterns += [
+        "extraordinarily extraordinarily night", "trains?$", "q", "(", None, "*", "ii", "ii"
+    ]
 
     def by_scan(pattern):
         try:
             compiled = re.compile(pattern, re.IGNORECASE)
         except (re.error, TypeError):
             return ("invalid_pattern", None, None)
-        hits = [(row, title) for row, title in corpus if title is not None and compiled.search(title)]
+        hits = [
+            (row, title) for row, title in corpus if title is not None and compiled.search(title)
+        ]
         return ("ok", *min(hits)) if hits else ("not_found", None, None)
 
     resolved = search(spark, titles.resolve_requests, patterns, corpus)
@@ -74,7 +82,11 @@ def test_every_title_within_two_edits_is_found(spark):
 
 
 def test_fuzzy_title_search(spark, data_dir):
-    corpus = [(row["row_order"], row["title"]) for row in run_sql(data_dir, LINKED_CORPUS).to_pylist()]
-    requests = {row["request_id"]: row["pattern"] for row in stored_rows(data_dir, "title_requests")}
+    corpus = [
+        (row["row_order"], row["title"]) for row in run_sql(data_dir, LINKED_CORPUS).to_pylist()
+    ]
+    requests = {
+        row["request_id"]: row["pattern"] for row in stored_rows(data_dir, "title_requests")
+    }
     expected = [(n, *nearest_by_scan(requests[n], corpus)) for n in sorted(requests)]
     assert tuples(fuzzy_title_search(spark, data_dir)) == expected
