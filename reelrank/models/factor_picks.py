@@ -6,6 +6,7 @@ first shard, and against a later one only if its bound beats the user's k-th bes
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.scoring import comparable
 from reelrank.models.factors import FactorModel, dot
 from reelrank.operators.arrays import BLOCK_SCORES, TIE_MARGIN, best_per_row, flat, owners
-from reelrank.operators.partitioning import bucket_of, count_up_to, in_cells, lookup, task_count
+from reelrank.operators.cells import Blocks, in_cells
+from reelrank.operators.partitioning import bucket_of, count_up_to, lookup, task_count
 from reelrank.operators.ranking import number_rows, top_k
 from reelrank.sources.storage import materialize
 
@@ -95,14 +97,13 @@ def _score_visits(visits: DataFrame, movies: DataFrame, ratings: DataFrame, k: i
     return in_cells(
         placed(visitors, bucket_of(F.col("cells"), "user_id"), "user_id", "rated"),
         placed(shelves, F.col("copy") - 1, "movie_id"),
-        lambda left, right: _score_cell(left, right, k),
+        partial(_score_cell, k=k),
         "user_id long, movie_id long, score double",
         task_count(visits),
     ).withColumn("score", comparable("score"))
 
 
-def _score_cell(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+def _score_cell(users: pa.Table, movies: pa.Table, k: int) -> Blocks:
     movies = movies.sort_by("movie_id")
     movie_ids, biases, factors = movies["movie_id"].to_numpy(), *_parameters(movies)
     step = math.ceil(BLOCK_SCORES / movies.num_rows)
@@ -114,10 +115,7 @@ def _score_cell(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
         scores[owners(block["rated"]), np.searchsorted(movie_ids, flat(block["rated"]))] = -np.inf
         rows, columns = best_per_row(scores, np.full(len(scores), -np.inf), movie_ids, k)
         user_ids = block["user_id"].to_numpy()[rows]
-        found.append((user_ids, movie_ids[columns], scores[rows, columns] + own_biases[rows]))
-    return pa.table(
-        [np.concatenate(part) for part in zip(*found)], ["user_id", "movie_id", "score"]
-    )
+        yield user_ids, movie_ids[columns], scores[rows, columns] + own_biases[rows]
 
 
 def _parameters(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:

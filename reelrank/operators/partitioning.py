@@ -1,13 +1,8 @@
 """Keeping work evenly spread when keys are hot or inputs are small."""
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.sources.storage import ship_package
-
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
@@ -52,28 +47,6 @@ def widen(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def in_cells(
-    left: DataFrame,
-    right: DataFrame,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    tasks: int,
-) -> DataFrame:
-    """Run ``work`` on the rows of both sides that have the same ``cell``, for every cell.
-
-    The caller keeps cells to a bounded size. They are dealt to ``tasks`` in turn, since hashing a
-    few large cells would leave some tasks with several and others with none.
-    """
-
-    def cells(side: DataFrame):
-        # Fresh column identities keep the sides apart when both derive from one table.
-        renamed = side.select(*(F.col(name).alias(name) for name in side.columns))
-        return renamed.repartitionById(tasks, "cell").groupBy("cell")
-
-    ship_package(left.sparkSession)
-    return cells(left).cogroup(cells(right)).applyInArrow(work, schema)
-
-
 def bucket_of(buckets: Column | int, *keys: Column | str) -> Column:
     """A number below ``buckets`` that depends only on ``keys``, so retried tasks agree on it."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -116,16 +116,17 @@ def summarize_approximately(table: DataFrame, columns: Sequence[str]) -> DataFra
 def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every ordered pair of columns, over the rows that have both."""
 
-    def measure(a: Column, b: Column) -> Column:
-        both = a.isNotNull() & b.isNotNull()
-        # ``corr`` raises on a constant column in ANSI mode.
-        spreads = F.stddev_pop(F.when(both, a)) * F.stddev_pop(F.when(both, b))
-        ratio = F.try_divide(F.covar_pop(a, b), spreads)
-        clamped = F.when(F.abs(ratio) > 1 - 1e-14, F.signum(ratio)).otherwise(ratio)
-        return F.struct(F.count_if(both).alias("n_rows"), clamped.alias("corr"))
+    def measure(a: str, b: str) -> Column:
+        # ``corr`` raises on a constant column in ANSI mode, or sees noise where there is no spread.
+        both = f"FILTER (WHERE `{a}` + `{b}` IS NOT NULL)"
+        vary = " AND ".join(f"min(`{name}`) {both} < max(`{name}`) {both}" for name in (a, b))
+        spreads = f"stddev_pop(`{a}`) {both} * stddev_pop(`{b}`) {both}"
+        ratio = "1" if a == b else f"try_divide(covar_pop(`{a}`, `{b}`), {spreads})"
+        corr = f"if({vary}, least(greatest({ratio}, -1D), 1D), NULL)"
+        return F.expr(f"named_struct('n_rows', count(*) {both}, 'corr', {corr})")
 
     pairs = list(combinations_with_replacement(sorted(columns), 2))
-    measures = F.array(*(measure(F.col(a), F.col(b)) for a, b in pairs))
+    measures = F.array(*(measure(a, b) for a, b in pairs))
     cells = (
         F.struct(
             F.lit(a).alias("col_a"),

@@ -1,25 +1,53 @@
 """Scoring one cell: a bounded set of probe vectors against a bounded set of target vectors."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelrank.functions.scoring import SCORE_PLACES
 from reelrank.operators.arrays import BLOCK_SCORES, TIE_MARGIN, best_per_row, flat, owners
+from reelrank.operators.cells import Blocks
 
 MATCH_SCHEMA = "seed long, neighbor long, cosine double"
 
 
-def score_cell(probes: pa.Table, targets: pa.Table, k: int | None) -> pa.Table:
-    """Each probe's ``k`` best targets, or all of them, that reach the probe's ``floor``."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if probes.num_rows and targets.num_rows:
-        index = _InvertedIndex(targets)
-        seeds, neighbors = probes["item"].to_numpy(), targets["item"].to_numpy()
-        limits = np.maximum(probes["floor"].to_numpy() - TIE_MARGIN, 0)
-        for first, scores in index.score_blocks(probes):
-            rows, columns = best_per_row(scores, limits[first : first + len(scores)], neighbors, k)
-            found.append((seeds[first + rows], neighbors[columns], scores[rows, columns]))
-    return pa.table([np.concatenate(part) for part in zip(*found)], ["seed", "neighbor", "cosine"])
+@dataclass(frozen=True)
+class Wanted:
+    """Which of the pairs with a positive cosine a search is after."""
+
+    k: int | None = None
+    """Only each probe's ``k`` best."""
+    floor: float = 0.0
+    """Only those whose rounded cosine is at least this."""
+    spanning: bool = False
+    """Only enough pairs to connect the same vectors. Their cosines are then meaningless."""
+
+
+def score_cell(probes: pa.Table, targets: pa.Table, wanted: Wanted) -> Blocks:
+    """The wanted pairs in one cell. A probe may bring a higher ``floor`` of its own."""
+    seeds, neighbors = probes["item"].to_numpy(), targets["item"].to_numpy()
+    lowest = max(wanted.floor - 0.5 * 10.0**-SCORE_PLACES, 0.0)
+    limits = np.maximum(probes["floor"].to_numpy() - TIE_MARGIN, lowest)
+    stand_ins = np.arange(targets.num_rows)
+    for first, scores in _InvertedIndex(targets).score_blocks(probes):
+        rows, columns = best_per_row(scores, limits[first:][: len(scores)], neighbors, wanted.k)
+        if wanted.spanning and rows.size:
+            rows, columns = _new_connections(rows, columns, stand_ins)
+        yield seeds[first + rows], neighbors[columns], scores[rows, columns]
+
+
+def _new_connections(rows: np.ndarray, columns: np.ndarray, stand_ins: np.ndarray):
+    """Pair each row with only the stand-ins of its columns, which then share one of those.
+
+    A column is always connected to its stand-in by earlier pairs, so nothing is disconnected.
+    """
+    reached = []
+    for matched in np.split(columns, np.flatnonzero(np.diff(rows)) + 1):
+        reached.append(np.unique(stand_ins[matched]))
+        stand_ins[matched] = reached[-1][0]
+    return np.repeat(np.unique(rows), [len(part) for part in reached]), np.concatenate(reached)
 
 
 class _InvertedIndex:

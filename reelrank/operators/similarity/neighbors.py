@@ -6,25 +6,28 @@ from pyspark.sql import functions as F
 from reelrank.functions.scoring import comparable
 from reelrank.operators.partitioning import lookup, spread
 from reelrank.operators.ranking import top_k
-from reelrank.operators.similarity.routing import Limits, match_vectors
+from reelrank.operators.similarity.cell import Wanted
+from reelrank.operators.similarity.routing import DEFAULT_LIMITS, Limits, match_vectors
 from reelrank.operators.similarity.vectors import Vectors
 from reelrank.sources.storage import materialize
 
 
-def search(queries: Vectors, targets: Vectors, k: int, limits: Limits = Limits()) -> DataFrame:
+def search(
+    queries: Vectors, targets: Vectors, k: int, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """``(seed, rank, neighbor, cosine)``: each query's ``k`` best targets of positive cosine."""
-    matches = match_vectors(queries, targets, k, 0.0, limits)
+    matches = match_vectors(queries, targets, Wanted(k), limits)
     return _unpack(_match_lists(matches, queries, targets, k), F.col("matches"), k)
 
 
 def nearest_others(
-    vectors: Vectors, k: int, min_cosine: float = 0.0, limits: Limits = Limits()
+    vectors: Vectors, k: int, min_cosine: float = 0.0, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """``(seed, rank, neighbor, cosine)``: each item's ``k`` best other items of positive cosine.
 
     Neighbours below ``min_cosine`` are not looked for, which saves most of a large search.
     """
-    matches = match_vectors(vectors, vectors, k + 1, float(min_cosine), limits)
+    matches = match_vectors(vectors, vectors, Wanted(k + 1, min_cosine), limits)
     return _unpack(_match_lists(matches, vectors, vectors, k + 1), _others(), k)
 
 
@@ -33,7 +36,7 @@ def nearest_of_all(
     items: DataFrame,
     k: int,
     seeds: DataFrame | None = None,
-    limits: Limits = Limits(),
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """``(seed, rank, neighbor, cosine)``: the top ``k`` of each seed's whole similarity row.
 
@@ -42,7 +45,7 @@ def nearest_of_all(
     ``seeds`` is a table with one column of distinct items; without it every item is a seed.
     """
     probes = vectors if seeds is None else vectors.subset(seeds)
-    lists = _match_lists(match_vectors(probes, vectors, k, 0.0, limits), probes, vectors, k)
+    lists = _match_lists(match_vectors(probes, vectors, Wanted(k), limits), probes, vectors, k)
     itself = F.array(_match(F.col("seed"), F.lit(1.0)))
     related = F.coalesce(F.sort_array(F.concat(itself, _others())), F.array())
     lowest = items.toDF("item").orderBy("item").limit(k).agg(F.sort_array(F.collect_list("item")))
@@ -56,9 +59,10 @@ def nearest_of_all(
     return _unpack(rows, F.concat(F.col("related"), zeros), k)
 
 
-def pairs_above(vectors: Vectors, min_cosine: float, limits: Limits = Limits()) -> DataFrame:
+def pairs_above(vectors: Vectors, min_cosine: float, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """``(seed, neighbor, cosine)`` for every ordered pair of items that reaches ``min_cosine``."""
-    pairs = _original_pairs(vectors, min_cosine, limits)
+    # An original paired with itself stands for any two of its copies.
+    pairs = match_vectors(vectors, vectors, Wanted(floor=min_cosine), limits)
     for side in ("seed", "neighbor"):
         members = vectors.members.withColumnRenamed("item", side)
         pairs = spread(pairs, "seed", "neighbor").withColumnRenamed(side, "original")
@@ -67,22 +71,21 @@ def pairs_above(vectors: Vectors, min_cosine: float, limits: Limits = Limits())
     return pairs.filter(F.col("seed") != F.col("neighbor")).union(diagonal)
 
 
-def spanning_pairs(vectors: Vectors, min_cosine: float, limits: Limits = Limits()) -> DataFrame:
+def spanning_pairs(
+    vectors: Vectors, min_cosine: float, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """``(seed, neighbor)`` pairs that connect the same items as :func:`pairs_above` does.
 
-    A copy is paired only with its original, so a group of n copies gives n pairs and not n².
+    A copy is paired only with its original, and a cell leaves out pairs that it has already
+    connected. A group of n equal or nearly equal vectors thus gives about n pairs and not n².
     """
-    pairs = materialize(_original_pairs(vectors, min_cosine, limits).select("seed", "neighbor"))
+    matches = match_vectors(vectors, vectors, Wanted(floor=min_cosine, spanning=True), limits)
+    pairs = materialize(matches.select("seed", "neighbor"))
+    # Vectors that differ in features of their own are copies, yet need not be close to each other.
     paired = pairs.select(F.col("seed").alias("original")).distinct()
     return pairs.union(lookup(vectors.copies, paired, "original", "left_semi"))
 
 
-def _original_pairs(vectors: Vectors, min_cosine: float, limits: Limits) -> DataFrame:
-    """Pairs of originals; one paired with itself stands for any two of its copies."""
-    matches = match_vectors(vectors, vectors, None, float(min_cosine), limits)
-    return matches.filter(comparable("cosine") >= min_cosine)
-
-
 def _match(neighbor: Column, cosine: Column) -> Column:
     """A match as a struct whose natural order is best first."""
     order = F.lit(0.0) - comparable(cosine)

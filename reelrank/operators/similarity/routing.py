@@ -7,23 +7,24 @@ from the long lists of common features (the L2 bound of Anastasiu and Karypis, I
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first
 from reelrank.operators.arrays import TIE_MARGIN
+from reelrank.operators.cells import in_cells
 from reelrank.operators.partitioning import (
     bucket_of,
     core_count,
     count_up_to,
-    in_cells,
     lookup,
     lookup_stored,
     task_count,
 )
 from reelrank.operators.ranking import top_k
-from reelrank.operators.similarity.cell import MATCH_SCHEMA, score_cell
+from reelrank.operators.similarity.cell import MATCH_SCHEMA, Wanted, score_cell
 from reelrank.operators.similarity.vectors import Vectors
 from reelrank.sources.storage import materialize
 
@@ -41,7 +42,7 @@ class Limits:
 
     shard_entries: int = 3_000_000
     """What one task holds of either side."""
-    max_copied_shards: int = 32
+    max_copied_shards: int = 16
     """A side of up to this many shards is small enough to copy."""
     piece_entries: int = 100_000
     """The pieces into which a feature's list is cut when routing by feature."""
@@ -49,33 +50,21 @@ class Limits:
     """Each pass takes features up to this many times as frequent as the pass before."""
 
 
-def match_vectors(
-    probes: Vectors, targets: Vectors, k: int | None, floor: float, limits: Limits
-) -> DataFrame:
-    """``(seed, neighbor, cosine)`` between originals, for positive cosines from about ``floor``.
+DEFAULT_LIMITS = Limits()
+
+
+def match_vectors(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> DataFrame:
+    """``(seed, neighbor, cosine)`` for the wanted pairs of originals.
 
-    With ``k`` the result holds each seed's ``k`` best and a bounded number of others.
+    Beside a seed's ``k`` best, the result may hold a bounded number of its other pairs.
     """
     smaller_side = min(probes.size.entries, targets.size.entries)
     if smaller_side <= limits.max_copied_shards * limits.shard_entries:
-        return _copy_to_shards(probes, targets, k, floor, limits)
-    return _route_by_feature(probes, targets, k, floor, limits)
-
-
-def _score_cells(probes: DataFrame, targets: DataFrame, k: int | None, tasks: int) -> DataFrame:
-    vector = ("cell", "item", "features", "weights")
-    return in_cells(
-        probes.select(*vector, "n_passive", "floor"),
-        targets.select(*vector),
-        lambda left, right: score_cell(left, right, k),
-        MATCH_SCHEMA,
-        tasks,
-    )
+        return _copy_to_shards(probes, targets, wanted, limits)
+    return _route_by_feature(probes, targets, wanted, limits)
 
 
-def _copy_to_shards(
-    probes: Vectors, targets: Vectors, k: int | None, floor: float, limits: Limits
-) -> DataFrame:
+def _copy_to_shards(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> DataFrame:
     shards = max(1, math.ceil(targets.size.entries / limits.shard_entries))
     slices = max(1, math.ceil(probes.size.entries / limits.shard_entries))
     # Cut the probes further, if there are enough of them, until the cells fill whole waves.
@@ -84,18 +73,23 @@ def _copy_to_shards(
     slices = max(slices, min(filling, probes.size.vectors // _MIN_PROBES_PER_CELL))
 
     own_slice, own_shard = bucket_of(slices, "item") * shards, bucket_of(shards, "item")
-    probe_cells = F.sequence(own_slice, own_slice + shards - 1)
-    target_cells = F.sequence(own_shard, F.lit(slices * shards - 1), F.lit(shards))
-    return _score_cells(
-        probes.distinct.withColumns({"floor": F.lit(floor), "cell": F.explode(probe_cells)}),
-        targets.distinct.withColumn("cell", F.explode(target_cells)),
-        k,
+    probe_cells = F.explode(F.sequence(own_slice, own_slice + shards - 1))
+    target_cells = F.explode(F.sequence(own_shard, F.lit(slices * shards - 1), F.lit(shards)))
+    found = _score_cells(
+        probes.distinct.withColumns({"floor": F.lit(float(wanted.floor)), "cell": probe_cells}),
+        targets.distinct.withColumn("cell", target_cells),
+        wanted,
         tasks=slices * shards,
     )
+    if wanted.k is None or shards <= limits.max_copied_shards:
+        return found
+    # A seed has k matches from every shard, so many shards are merged in two levels.
+    merged = _best(found, wanted.k, bucket_of(math.isqrt(shards), "neighbor"))
+    return _best(merged, wanted.k).drop("rank")
 
 
 def _route_by_feature(
-    probes: Vectors, targets: Vectors, k: int | None, floor: float, limits: Limits
+    probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits
 ) -> DataFrame:
     """Meet each pair under its rarest shared feature, going from rare features to common ones.
 
@@ -106,30 +100,32 @@ def _route_by_feature(
     """
     target_tails = _tails(targets)
     probe_tails = target_tails if probes is targets else _tails(probes)
-    commonest = probe_tails.agg(F.max("frequency")).first()[0] or 1
-    visitors = probe_tails.withColumn("floor", F.lit(floor))
-    best, done = None, 0
+    floor = F.lit(float(wanted.floor))
+
+    def search(visitors: DataFrame, in_pass: Column) -> DataFrame:
+        placed = _group_by_piece(visitors.filter(in_pass), target_tails.filter(in_pass), limits)
+        visits, residents, tasks = _split_busy_groups(*placed, limits)
+        return _score_cells(_cut(visits, probes), _cut(residents, targets), wanted, tasks)
+
+    if wanted.k is None:
+        return _whole_cosines(search(probe_tails.withColumn("floor", floor), F.lit(True)))
+
+    frequency, done = F.col("frequency"), limits.frequency_step
+    found = search(probe_tails.withColumn("floor", floor), frequency <= done)
+    commonest = probe_tails.agg(F.max(frequency)).first()[0] or 0
     while done < commonest:
-        upto = commonest if k is None else max(done, 1) * limits.frequency_step
-        in_pass = F.col("frequency").between(done + 1, upto)
-        visits, residents, tasks = _assign_cells(
-            visitors.filter(in_pass), target_tails.filter(in_pass), limits
+        best = materialize(_best(_whole_cosines(found), wanted.k))
+        kth = best.filter(F.col("rank") == wanted.k).select(F.col("seed").alias("item"), "cosine")
+        raised = probe_tails.join(kth, "item", "left").withColumn(
+            "floor", F.greatest("cosine", floor)
         )
-        found = _score_cells(_cut_tails(visits, probes), _cut_tails(residents, targets), k, tasks)
-        if best is not None:
-            found = found.union(best.drop("rank"))
-        found = found.groupBy("seed", "neighbor").agg(F.max("cosine").alias("cosine"))
-        if k is None:
-            return found
-        best, done = materialize(top_k(found, k, best_first("cosine", "neighbor"), ["seed"])), upto
-        kth = best.filter(F.col("rank") == k).select(F.col("seed").alias("item"), "cosine")
-        raised = F.greatest("cosine", F.lit(floor))
-        visitors = probe_tails.join(kth, "item", "left").withColumn("floor", raised)
-    return best.drop("rank")
+        in_pass = frequency.between(done + 1, done * limits.frequency_step)
+        found, done = search(raised, in_pass).union(best.drop("rank")), done * limits.frequency_step
+    return _best(_whole_cosines(found), wanted.k).drop("rank")
 
 
 def _tails(vectors: Vectors) -> DataFrame:
-    """The ``place``, ``size`` and ``reach`` of each vector's tail at each linking feature."""
+    """The ``size`` and ``reach`` of each vector's tail at each feature that is not passive."""
     entries = vectors.distinct.select(
         "item",
         "n_passive",
@@ -139,7 +135,6 @@ def _tails(vectors: Vectors) -> DataFrame:
     onwards = Window.partitionBy("item").orderBy(F.desc("place"))
     tails = entries.select(
         "item",
-        "place",
         "n_passive",
         F.col("entry.features").alias("feature"),
         F.col("entry.frequencies").alias("frequency"),
@@ -149,19 +144,13 @@ def _tails(vectors: Vectors) -> DataFrame:
     return materialize(tails.filter(F.col("size") > F.col("n_passive")).drop("n_passive"))
 
 
-def _band(reach: Column) -> Column:
-    steps = F.floor(F.log(_BAND_RATIO, F.least(reach, F.lit(1.0))))
-    return F.least(steps, F.lit(_BANDS - 1)).cast("int")
-
-
-def _assign_cells(
+def _group_by_piece(
     probe_tails: DataFrame, target_tails: DataFrame, limits: Limits
 ) -> tuple[DataFrame, DataFrame, int]:
-    """Give each target tail a cell, and each probe tail the cells that can reach its floor.
+    """The groups that each probe must visit, the groups each target is in, and how many there are.
 
-    A feature's list is laid out by band and cut into pieces; pieces are hashed into groups, so
-    that short lists share one. A group that many probes visit is copied to several cells. The
-    result is the probes' cells, the targets' cells and the number of tasks that they call for.
+    A feature's list of targets is laid out by band and cut into pieces, and a probe visits the
+    pieces that can reach its floor. Pieces are hashed into groups, so that short lists share one.
     """
     band, edges = F.col("band"), F.col("edges")
     banded = target_tails.withColumn("band", _band(F.col("reach")))
@@ -173,19 +162,27 @@ def _assign_cells(
         group = bucket_of(groups, "feature", F.col("piece").cast("long")).alias("group")
         return pieces.groupBy("item", group, *keys).agg(F.max("size").alias("size"))
 
-    offset = edges[band] + F.pmod(F.xxhash64("item"), edges[band + 1] - edges[band])
-    piece = F.floor(offset / limits.piece_entries) + 1
-    residents = longest_tails(lookup_stored(banded, lists, "feature").withColumn("piece", piece))
-
     least_reach = (F.col("floor") - TIE_MARGIN) / F.col("reach")
     depth = F.ceil(edges[_band(least_reach) + 1] / limits.piece_entries)
     hopeful = lookup_stored(probe_tails.filter(least_reach <= 1), lists, "feature")
     pieces = count_up_to(depth, hopeful.filter(depth > 0), "piece")
     visits = materialize(longest_tails(pieces, "floor"))
-    residents = lookup(residents, visits.select("group").distinct(), "group", "left_semi")
 
-    # A group's first cell has the group's number. Further cells are numbered on from there, in a
-    # window that has fewer rows than the step has tasks.
+    offset = edges[band] + F.pmod(F.xxhash64("item"), edges[band + 1] - edges[band])
+    piece = F.floor(offset / limits.piece_entries) + 1
+    residents = longest_tails(lookup_stored(banded, lists, "feature").withColumn("piece", piece))
+    visited = lookup(residents, visits.select("group").distinct(), "group", "left_semi")
+    return visits, visited, groups
+
+
+def _split_busy_groups(
+    visits: DataFrame, residents: DataFrame, groups: int, limits: Limits
+) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with their ``cell``, and the number of tasks that they call for.
+
+    A group is one cell of the same number, unless its visitors need further cells, each with a
+    copy of its residents. Those are numbered in a window with fewer rows than there are tasks.
+    """
     extra, copy = F.col("extra"), F.col("copy")
     busy = materialize(
         visits.groupBy("group")
@@ -206,8 +203,28 @@ def _assign_cells(
     )
 
 
-def _cut_tails(placed: DataFrame, vectors: Vectors) -> DataFrame:
+def _band(reach: Column) -> Column:
+    """The band of a reach; the last one for a reach that is not positive."""
+    steps = F.floor(F.log(_BAND_RATIO, F.least(reach, F.lit(1.0))))
+    return F.least(steps, F.lit(_BANDS - 1)).cast("int")
+
+
+def _cut(placed: DataFrame, vectors: Vectors) -> DataFrame:
     size = F.col("size")
     return placed.join(vectors.distinct, "item").withColumns(
         {name: F.slice(name, -size, size) for name in ("features", "weights")}
     )
+
+
+def _score_cells(probes: DataFrame, targets: DataFrame, wanted: Wanted, tasks: int) -> DataFrame:
+    vector = ("cell", "item", "features", "weights")
+    probes, targets = probes.select(*vector, "n_passive", "floor"), targets.select(*vector)
+    return in_cells(probes, targets, partial(score_cell, wanted=wanted), MATCH_SCHEMA, tasks)
+
+
+def _whole_cosines(found: DataFrame) -> DataFrame:
+    return found.groupBy("seed", "neighbor").agg(F.max("cosine").alias("cosine"))
+
+
+def _best(found: DataFrame, k: int, *within: Column) -> DataFrame:
+    return top_k(found, k, best_first("cosine", "neighbor"), ["seed", *within])

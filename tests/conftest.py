@@ -25,6 +25,9 @@ def pytest_addoption(parser):
         default="sf0.01",
         help="comma-separated folders under TEST_DATA_DIR, 'awkward' or 'empty', to run jobs on",
     )
+    parser.addoption(
+        "--spark-conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -34,9 +37,10 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, pytestconfig):
+    chosen = dict(setting.split("=", 1) for setting in pytestconfig.getoption("--spark-conf"))
     shared_folder = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
-    session = build_session("reelrank tests", TEST_SETTINGS | shared_folder)
+    session = build_session("reelrank tests", TEST_SETTINGS | shared_folder | chosen)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -15,15 +15,9 @@ K = 5
 PASSIVE = {"genre 0", "genre 1"}
 WITHOUT_VECTOR = [-5, 2, 10_000]
 
-PLANS = pytest.mark.parametrize(
-    "limits",
-    [
-        pytest.param(Limits(shard_entries=400), id="shards"),
-        pytest.param(
-            Limits(300, max_copied_shards=0, piece_entries=40, frequency_step=16), id="routed"
-        ),
-    ],
-)
+SHARDED = Limits(shard_entries=400)
+ROUTED = Limits(shard_entries=300, max_copied_shards=0, piece_entries=40, frequency_step=16)
+PLANS = pytest.mark.parametrize("limits", [SHARDED, ROUTED], ids=["sharded", "routed"])
 
 
 class Collection:
@@ -100,7 +94,7 @@ def test_nearest_of_all_for_some_seeds(spark, collection, limits):
     assert_close(neighbors.nearest_of_all(collection.vectors, items, K, chosen, limits), expected)
 
 
-@PLANS
+@pytest.mark.parametrize("limits", [Limits(shard_entries=60, max_copied_shards=2), ROUTED])
 def test_search_with_outside_queries(spark, collection, limits):
     queries = {
         n: Counter([f"w{n % 7}", f"w{n % 3}"]) for n in range(30)
@@ -124,7 +118,22 @@ def test_pairs_above(collection, limits, min_cosine):
     assert_close(neighbors.pairs_above(collection.vectors, min_cosine, limits), expected)
 
 
-def test_spanning_pairs_are_few_and_leave_unlike_near_copies_apart(collection):
-    pairs = tuples(neighbors.spanning_pairs(collection.vectors, 0.9))
-    assert len(pairs) < 2 * len(collection.items)
-    assert all(collection.row(collection.items[a])[b] >= 0.9 - 1e-9 for a, b in pairs)
+@PLANS
+@pytest.mark.parametrize("min_cosine", [0.1, 0.7])
+def test_spanning_pairs_are_few_and_connect_the_same_items(collection, limits, min_cosine):
+    def groups(pairs) -> set[frozenset]:
+        group_of = {item: frozenset([item]) for item in collection.items}
+        for a, b in pairs:
+            if b not in group_of[a]:
+                group_of |= dict.fromkeys(group_of[a] | group_of[b], group_of[a] | group_of[b])
+        return set(group_of.values())
+
+    all_pairs = [
+        (seed, item)
+        for seed, words in collection.items.items()
+        for item, cosine in collection.row(words).items()
+        if round(cosine, 9) >= min_cosine
+    ]
+    pairs = tuples(neighbors.spanning_pairs(collection.vectors, min_cosine, limits))
+    assert groups(pairs) == groups(all_pairs)
+    assert len(pairs) < len(all_pairs) / 10

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelrank.operators import catalog, charts, recommend
+from reelrank.operators import catalog, charts, profiling, recommend
 from reelrank.operators.tfidf import Analyzer, TextIndex
 from reelrank.operators.titles import resolve_title
 from reelrank.plans.recommendations import similar_items
@@ -81,6 +81,12 @@ def test_the_first_match_beats_a_later_exact_one(raw_catalog):
     assert resolve_title(raw_catalog, "alpha") == 0
 
 
+def test_a_constant_column_has_no_correlation(spark):
+    rows = spark.range(1000, numPartitions=7).selectExpr("id", "-2 * id AS falling", "7.9D AS flat")
+    found = profiling.correlations(rows, rows.columns).filter("col_a = 'id'")
+    assert_close(found.select("col_b", "corr"), [("falling", -1.0), ("flat", None), ("id", 1.0)])
+
+
 def test_weights(index):
     expected = [("dog", 0.419182), ("fox", 0.280731), ("fox red", 0.419182), ("red", 0.561462)]
     expected += [("red dog", 0.419182), ("red fox", 0.280731)]
