@@ -19,8 +19,11 @@ from reelrank.operators.partitioning import lookup
 from reelrank.operators.quantiles import exact_quantiles
 from reelrank.operators.ranking import number_rows, top_k
 
+# The share of films that one must match in votes to enter the overall chart, and a genre's own.
 VOTE_PERCENTILE = 0.95
 GENRE_VOTE_PERCENTILE = 0.85
+
+# The lengths of the overall chart and of a genre's part of the overall ranking.
 CHART_LENGTH = 250
 GENRE_CHART_LENGTH = 20
 

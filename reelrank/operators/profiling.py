@@ -1,6 +1,7 @@
 """Summaries and audits of a loaded catalog."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from reelrank.operators.ranking import number_rows, top_k
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
-SKETCH_BITS = 14
+_SKETCH_BITS = 14
 
 # Two rows of one id are the same version if these raw values agree.
 VERSION_COLUMNS = (
@@ -39,12 +40,10 @@ def table_shape(table: DataFrame) -> DataFrame:
 
 def table_shapes(tables: dict[str, DataFrame], label: str) -> DataFrame:
     """The :func:`table_shape` of each table, with its name in the column ``label``."""
-    first, *others = (
+    shapes = (
         table_shape(table).select(F.lit(name).alias(label), "*") for name, table in tables.items()
     )
-    for shape in others:
-        first = first.unionByName(shape)
-    return first
+    return reduce(DataFrame.union, shapes)
 
 
 def count_where(table: DataFrame, conditions: dict[str, Column]) -> DataFrame:
@@ -97,7 +96,7 @@ def summarize_approximately(table: DataFrame, columns: Sequence[str]) -> DataFra
     """Exact count and extremes, and sketched quantiles and distinct counts, in one pass."""
     levels = QUARTILES | {"q95": 0.95}
     value = F.col("value")
-    distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+    distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
     sketched = (
         _stacked(table, columns)
         .groupBy("column_name")

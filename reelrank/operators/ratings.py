@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import by_genre
 from reelrank.operators.partitioning import lookup
-from reelrank.operators.profiling import SKETCH_BITS
 from reelrank.sources.storage import materialize
 
+# The rating scale, and the rating from which a user likes a movie.
 MIN_RATING = 0.5
 MAX_RATING = 5.0
 LIKED_RATING = 4.0
+
+# The ratings a user needs to be a regular voter, and to have one held out for testing.
 REGULAR_VOTER_RATINGS = 20
 HOLDOUT_RATINGS = 5
 
+# A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
+_SKETCH_BITS = 14
+
 
 def is_valid_vote() -> Column:
     """Whether a row's rating is on the scale; false for null and NaN."""
@@ -80,7 +85,7 @@ def genre_audience(votes: DataFrame, films: DataFrame) -> DataFrame:
     monthly = (
         by_genre(lookup(votes.filter(is_valid_vote()), films, "movie_id"))
         .groupBy("genre", month)
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("voters"))
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("voters"))
     )
     periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
     return (

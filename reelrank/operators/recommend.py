@@ -15,6 +15,7 @@ from reelrank.operators.tfidf import TextIndex
 from reelrank.operators.titles import resolve_requests
 from reelrank.sources.storage import materialize
 
+# The nearest descriptions considered, the vote percentile among them to pass, and the films listed.
 CANDIDATES = 30
 CANDIDATE_VOTE_PERCENTILE = 0.6
 LIST_LENGTH = 10

@@ -68,17 +68,24 @@ class TextIndex:
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether a :meth:`save` to ``folder`` has finished."""
-        return is_finished(spark, f"{folder}/summary")
+        summary = f"{folder}/summary"
+        return is_finished(spark, summary) and not spark.read.parquet(summary).isEmpty()
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TextIndex":
         """Read an index that :meth:`save` wrote."""
+        if not cls.is_saved(spark, folder):
+            raise FileNotFoundError(f"{folder} holds no finished text index")
         summary = spark.read.parquet(f"{folder}/summary").first()
         analyzer = Analyzer(tuple(summary.stop_words), summary.stemmed, summary.pairs)
         return cls(spark.read.parquet(f"{folder}/corpus"), analyzer, folder)
 
     def save(self, folder: str) -> "TextIndex":
         """Write the corpus, weights and model under ``folder`` and return the stored index."""
+        spark = self.corpus.sparkSession
+        if self.is_saved(spark, folder):
+            # Until the new summary is there, a mix of old and new tables must not pass as an index.
+            write_table(spark.range(0), f"{folder}/summary")
         corpus = write_table(self.corpus, f"{folder}/corpus")
         write_table(self.weights, f"{folder}/weights")
         self.save_model(folder)

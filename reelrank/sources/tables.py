@@ -1,7 +1,5 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.sources.schemas import TABLES, check_schema, ddl
@@ -26,8 +24,7 @@ def stream_table(
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # A plain path must be a folder, whereas a glob may also match a single file.
-    literal_dir = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(f"{literal_dir}/{name}.{{parquet}}")
+    return reader.parquet(f"{data_dir}/{name}.{{parquet}}")
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:

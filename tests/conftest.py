@@ -14,7 +14,10 @@ TEST_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    # The tests run many short queries, which do not repay the optimizing compiler.
+    # The rest cuts the fixed cost of a query, since the tests run thousands of tiny ones.
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
 }
 
@@ -33,15 +36,18 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
         names = metafunc.config.getoption("--data-sets").split(",")
+        if metafunc.definition.get_closest_marker("also_awkward") and "awkward" not in names:
+            names.append("awkward")
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, pytestconfig):
     chosen = dict(setting.split("=", 1) for setting in pytestconfig.getoption("--spark-conf"))
-    shared_folder = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
-    session = build_session("reelrank tests", TEST_SETTINGS | shared_folder | chosen)
+    session = build_session("reelrank tests", TEST_SETTINGS | chosen)
     session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

@@ -1,12 +1,15 @@
 """The sketched reports stay within their stated errors of the exact values."""
 
 import numpy as np
+import pytest
 
 from reelrank.plans import inputs_sql as sql
 from reelrank.plans import profile, similarity
 from tests import awkward_tables
 from tests.helpers import assert_close, run_sql
 
+pytestmark = pytest.mark.also_awkward
+
 
 def test_numeric_sketches(spark, data_dir):
     columns = f"{sql.integer('budget')} AS budget, {sql.number('popularity')} AS popularity"

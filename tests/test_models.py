@@ -45,6 +45,7 @@ def check_held_out_ratings(data_dir: str, result: pd.DataFrame, columns) -> None
         assert rmse(result.prediction, result.rating) <= 0.8 * baseline
 
 
+@pytest.mark.also_awkward
 def test_factor_rating_model(spark, data_dir, tmp_path):
     result = learning.factor_rating_model(spark, data_dir, output_dir=tmp_path)
     check_held_out_ratings(data_dir, result.toPandas(), ["prediction"])
@@ -109,6 +110,7 @@ def test_hybrid_title_requests(spark, data_dir):
         )
 
 
+@pytest.mark.also_awkward
 def test_revenue_prediction(spark, data_dir):
     films = select(data_dir, BOX_OFFICE)
     result = learning.revenue_prediction(spark, data_dir).toPandas().sort_values("id")
@@ -119,6 +121,7 @@ def test_revenue_prediction(spark, data_dir):
         assert rmse(np.log(result.predicted_revenue), truth) <= 0.6 * rmse(mean, truth)
 
 
+@pytest.mark.also_awkward
 def test_success_prediction(spark, data_dir, tmp_path):
     films = select(data_dir, BOX_OFFICE).query("year >= 2015")
     result = learning.success_prediction(spark, data_dir, output_dir=tmp_path).toPandas()
@@ -180,6 +183,7 @@ def test_feature_influence_finds_what_drives_revenue(spark, tmp_path):
     ]
 
 
+@pytest.mark.also_awkward
 def test_genre_prediction(spark, data_dir):
     films = select(data_dir, "SELECT * FROM films WHERE overview IS NOT NULL ORDER BY id")
     teaches = (films.genres.map(len) > 0) & (films.year < 2015)
@@ -207,6 +211,7 @@ def test_a_saved_genre_classifier_falls_back_on_the_commonest_genre(spark, tmp_p
     assert tuples(predicted) == [(1, "Space"), (2, "Farm"), (3, "Farm")]
 
 
+@pytest.mark.also_awkward
 def test_description_clusters(spark, data_dir, tmp_path):
     weights = run_sql(data_dir, BUILD_TEXT_INDEX).to_pandas()
     result = learning.description_clusters(spark, data_dir, output_dir=tmp_path).toPandas()

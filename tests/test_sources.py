@@ -19,6 +19,8 @@ from reelrank.sources.tables import read_table
 from reelrank.streaming.catalog import stream_metadata_files
 from tests.helpers import frame, stored_rows, tuples
 
+pytestmark = pytest.mark.also_awkward
+
 
 def python_records(data_dir: str, kind: str, columns) -> dict[tuple, tuple]:
     """The deliveries as Python's CSV reader splits them, by file and record number."""
@@ -117,7 +119,7 @@ def test_a_wrong_schema_is_reported_in_full(spark, tmp_path):
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     stored = storage.materialize(spark.range(3))
     assert all(shared in file for file in stored.inputFiles())
     assert tuples(stored) == [(0,), (1,), (2,)]

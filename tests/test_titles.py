@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from reelrank.operators import titles
 from reelrank.plans.recommendations import fuzzy_title_search
 from reelrank.plans.similarity_sql import LINKED_CORPUS
@@ -81,6 +83,7 @@ def test_every_title_within_two_edits_is_found(spark):
     assert tuples(found.select("request_id", "row_order", "title", "distance")) == expected
 
 
+@pytest.mark.also_awkward
 def test_fuzzy_title_search(spark, data_dir):
     corpus = [
         (row["row_order"], row["title"]) for row in run_sql(data_dir, LINKED_CORPUS).to_pylist()

@@ -1,5 +1,7 @@
 """Small cases whose numbers were worked out by hand."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from reelrank.operators import catalog, charts, profiling, recommend
@@ -110,6 +112,15 @@ def test_a_saved_index_answers_like_a_fresh_one(spark, index, tmp_path):
     assert_close(found, [(7, 1, 1, 1.0), (7, 2, 4, 1.0), (7, 3, 0, 0.648321)], 1e-6)
 
 
+def test_a_half_replaced_index_does_not_load(spark, index, tmp_path, monkeypatch):
+    index.save(tmp_path)
+    monkeypatch.setattr(TextIndex, "save_model", Mock(side_effect=OSError("made-up failure")))
+    with pytest.raises(OSError, match="made-up"):
+        index.save(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        TextIndex.load(spark, tmp_path)
+
+
 def test_reranking_uses_whole_ratings_and_the_catalogs_priors(spark, forty_equal_films):
     films = [27, 23, 19, 22, 26, 30, 21, 25, 29, 20]
     scores = [7.653125, 7.63, 7.603571, 7.250847, 7.234921, 7.220896, 6.893103, 6.835484, 6.784848]
