@@ -5,7 +5,6 @@ first shard, and against a later one only if its bound beats the user's k-th bes
 (the length pruning of Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
 """
 
-import math
 from functools import partial
 
 import numpy as np
@@ -15,13 +14,14 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import comparable
 from reelrank.models.factors import FactorModel, dot
-from reelrank.operators.arrays import BLOCK_SCORES, TIE_MARGIN, best_per_row, flat, owners
+from reelrank.operators.arrays import TIE_MARGIN, best_in_row, flat, owners
 from reelrank.operators.cells import Blocks, in_cells
 from reelrank.operators.partitioning import bucket_of, count_up_to, lookup, task_count
 from reelrank.operators.ranking import number_rows, top_k
 from reelrank.sources.storage import materialize
 
-_USERS_PER_CELL = 5000
+_USERS_PER_CELL = 3000
+_USERS_PER_BLOCK = 16
 
 
 def top_unrated(
@@ -106,16 +106,15 @@ def _score_visits(visits: DataFrame, movies: DataFrame, ratings: DataFrame, k: i
 def _score_cell(users: pa.Table, movies: pa.Table, k: int) -> Blocks:
     movies = movies.sort_by("movie_id")
     movie_ids, biases, factors = movies["movie_id"].to_numpy(), *_parameters(movies)
-    step = math.ceil(BLOCK_SCORES / movies.num_rows)
-    for first in range(0, users.num_rows, step):
-        block = users.slice(first, step)
+    for first in range(0, users.num_rows, _USERS_PER_BLOCK):
+        block = users.slice(first, _USERS_PER_BLOCK)
         own_biases, own_factors = _parameters(block)
         scores = own_factors @ factors.T
         scores += biases
         scores[owners(block["rated"]), np.searchsorted(movie_ids, flat(block["rated"]))] = -np.inf
-        rows, columns = best_per_row(scores, np.full(len(scores), -np.inf), movie_ids, k)
-        user_ids = block["user_id"].to_numpy()[rows]
-        yield user_ids, movie_ids[columns], scores[rows, columns] + own_biases[rows]
+        for user_id, bias, row in zip(block["user_id"].to_numpy(), own_biases, scores):
+            best = best_in_row(row, -np.inf, movie_ids, k)
+            yield user_id.repeat(best.size), movie_ids[best], row[best] + bias
 
 
 def _parameters(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -9,9 +9,6 @@ from reelrank.functions.scoring import SCORE_PLACES
 # Scores this close may be equal once rounded, so no cut is made between them.
 TIE_MARGIN = 2 * 10.0**-SCORE_PLACES
 
-# Score matrices are built in blocks of this many cells, so that they stay in the processor's cache.
-BLOCK_SCORES = 1 << 18
-
 
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of all ``lists``, end to end."""
@@ -20,7 +17,7 @@ def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def owners(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """For each element of :func:`flat`, the number of the list it came from."""
-    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+    sizes = pc.list_value_length(lists).to_numpy()
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
@@ -59,22 +56,15 @@ def best_per_group(groups: np.ndarray, scores: np.ndarray, items: np.ndarray, k:
     return near[order[places_in_group(groups[near]) < k]]
 
 
-def best_per_row(scores: np.ndarray, limits: np.ndarray, items: np.ndarray, k: int | None):
-    """The rows and columns of each row's ``k`` best scores above its limit, or of all of them."""
-    height, width = scores.shape
-    # Columns are dealt into lanes. Only lanes with a high maximum are searched, and the k-th
-    # highest maximum is a bound on the k-th best score.
-    lanes = min(width, max(1024, 8 * (k or 0)))
-    rest = width % lanes
-    maxima = scores[:, : width - rest].reshape(height, -1, lanes).max(axis=1)
-    maxima[:, :rest] = np.maximum(maxima[:, :rest], scores[:, width - rest :])
-    if k is not None and lanes > k:
-        limits = np.maximum(limits, np.partition(maxima, -k, axis=1)[:, -k] - TIE_MARGIN)
-    rows, first_columns = np.nonzero(maxima > limits[:, None])
-    columns = first_columns[:, None] + np.arange(0, width, lanes)
-    high = (scores[rows[:, None], columns % width] > limits[rows, None]) & (columns < width)
-    rows, columns = np.repeat(rows, high.sum(axis=1)), columns[high]
-    if k is None:
-        return rows, columns
-    best = best_per_group(rows, scores[rows, columns], items[columns], k)
-    return rows[best], columns[best]
+def best_in_row(scores: np.ndarray, limit: float, items: np.ndarray, k: int | None) -> np.ndarray:
+    """The indices of the scores above ``limit``, or of the ``k`` best of them, in any order."""
+    if k is not None and scores.size > k:
+        # Deal the scores into lanes: the k-th highest lane maximum bounds the k-th best score.
+        lanes = min(scores.size, 16 * k)
+        maxima = scores[: scores.size // lanes * lanes].reshape(-1, lanes).max(axis=0)
+        maxima.partition(-k)
+        limit = max(limit, maxima[-k] - TIE_MARGIN)
+    (high,) = (scores > limit).nonzero()
+    if k is None or high.size <= k:
+        return high
+    return high[np.lexsort((items[high], -scores[high].round(SCORE_PLACES)))[:k]]

@@ -41,9 +41,13 @@ def in_cells(
             yield from _batches(work(ours, theirs), names)
 
     ship_package(left.sparkSession)
+    rows = left.withColumn("_is_left", F.lit(True)).unionByName(
+        right.withColumn("_is_left", F.lit(False)), allowMissingColumns=True
+    )
+    # Spark takes quadratic time to turn a run of null arrays into Arrow, so they are sent empty.
+    arrays = [name for name, data_type in rows.dtypes if data_type.startswith("array")]
     return (
-        left.withColumn("_is_left", F.lit(True))
-        .unionByName(right.withColumn("_is_left", F.lit(False)), allowMissingColumns=True)
+        rows.withColumns({name: F.coalesce(name, F.array()) for name in arrays})
         .repartitionById(tasks, "cell")
         .groupBy("cell")
         .applyInArrow(run, schema)

@@ -1,5 +1,6 @@
 """Scoring one cell: a bounded set of probe vectors against a bounded set of target vectors."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelrank.functions.scoring import SCORE_PLACES
-from reelrank.operators.arrays import BLOCK_SCORES, TIE_MARGIN, best_per_row, flat, owners
+from reelrank.operators.arrays import TIE_MARGIN, best_in_row, flat, owners
 from reelrank.operators.cells import Blocks
 
 MATCH_SCHEMA = "seed long, neighbor long, cosine double"
@@ -30,24 +31,15 @@ def score_cell(probes: pa.Table, targets: pa.Table, wanted: Wanted) -> Blocks:
     seeds, neighbors = probes["item"].to_numpy(), targets["item"].to_numpy()
     lowest = max(wanted.floor - 0.5 * 10.0**-SCORE_PLACES, 0.0)
     limits = np.maximum(probes["floor"].to_numpy() - TIE_MARGIN, lowest)
+    # Each target is connected to its stand-in by earlier pairs, so pairing with that one is enough.
     stand_ins = np.arange(targets.num_rows)
-    for first, scores in _InvertedIndex(targets).score_blocks(probes):
-        rows, columns = best_per_row(scores, limits[first:][: len(scores)], neighbors, wanted.k)
-        if wanted.spanning and rows.size:
-            rows, columns = _new_connections(rows, columns, stand_ins)
-        yield seeds[first + rows], neighbors[columns], scores[rows, columns]
-
-
-def _new_connections(rows: np.ndarray, columns: np.ndarray, stand_ins: np.ndarray):
-    """Pair each row with only the stand-ins of its columns, which then share one of those.
-
-    A column is always connected to its stand-in by earlier pairs, so nothing is disconnected.
-    """
-    reached = []
-    for matched in np.split(columns, np.flatnonzero(np.diff(rows)) + 1):
-        reached.append(np.unique(stand_ins[matched]))
-        stand_ins[matched] = reached[-1][0]
-    return np.repeat(np.unique(rows), [len(part) for part in reached]), np.concatenate(reached)
+    for seed, limit, scores in zip(seeds, limits, _InvertedIndex(targets).score(probes)):
+        matched = best_in_row(scores, limit, neighbors, wanted.k)
+        if wanted.spanning and matched.size:
+            reached = np.unique(stand_ins[matched])
+            stand_ins[matched] = reached[0]
+            matched = reached
+        yield seed.repeat(matched.size), neighbors[matched], scores[matched]
 
 
 class _InvertedIndex:
@@ -57,34 +49,32 @@ class _InvertedIndex:
         encoded = pc.list_flatten(targets["features"]).combine_chunks().dictionary_encode()
         order = np.argsort(encoded.indices.to_numpy())
         self.n_targets, self.features = targets.num_rows, encoded.dictionary
-        self.rows = owners(targets["weights"])[order]
+        self.rows = owners(targets["weights"]).astype(np.int32)[order]
         self.weights = flat(targets["weights"])[order]
         # The last list is empty and stands for every feature that no target holds.
         self.sizes = np.bincount(encoded.indices.to_numpy(), minlength=len(self.features) + 1)
         self.ends = np.cumsum(self.sizes)
 
-    def score_blocks(self, probes: pa.Table):
-        """Yield the number of a block's first probe, and its probes-by-targets dot products."""
+    def score(self, probes: pa.Table) -> Iterator[np.ndarray]:
+        """Yield each probe's dot products with all targets, in one array that is used again."""
         known = pc.index_in(pc.list_flatten(probes["features"]), self.features)
         lists, weights = known.fill_null(len(self.features)).to_numpy(), flat(probes["weights"])
         edges = np.searchsorted(owners(probes["weights"]), np.arange(probes.num_rows + 1))
         first_passive = edges[1:] - probes["n_passive"].to_numpy()
-        block = np.empty((max(1, BLOCK_SCORES // self.n_targets), self.n_targets))
-        for first in range(0, probes.num_rows, len(block)):
-            scores = block[: probes.num_rows - first]
-            for probe, row in enumerate(scores, first):
-                start, middle, end = edges[probe], first_passive[probe], edges[probe + 1]
-                row[:] = self._dot(lists[start:middle], weights[start:middle])
-                if middle < end:
-                    row += self._dot(lists[middle:end], weights[middle:end]) * (row > 0)
-            yield first, scores
-
-    def _dot(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray | float:
-        if not lists.size:
-            return 0.0
-        ends, sizes = self.ends[lists], self.sizes[lists]
-        spans = list(map(slice, (ends - sizes).tolist(), ends.tolist()))
-        products = np.concatenate([self.weights[span] for span in spans])
-        products *= weights.repeat(sizes)
-        targets = np.concatenate([self.rows[span] for span in spans])
-        return np.bincount(targets, products, self.n_targets)
+        scores = np.empty(self.n_targets)
+        for start, middle, end in zip(edges, first_passive, edges[1:]):
+            scores.fill(0)
+            self._add(scores, lists[start:middle], weights[start:middle])
+            if middle < end:
+                is_linked = scores > 0
+                self._add(scores, lists[middle:end], weights[middle:end])
+                scores *= is_linked
+            yield scores
+
+    def _add(self, scores: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> None:
+        if lists.size:
+            ends, sizes = self.ends[lists], self.sizes[lists]
+            spans = list(map(slice, (ends - sizes).tolist(), ends.tolist()))
+            products = np.concatenate([self.weights[span] for span in spans])
+            products *= weights.repeat(sizes)
+            np.add.at(scores, np.concatenate([self.rows[span] for span in spans]), products)

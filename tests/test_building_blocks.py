@@ -85,15 +85,17 @@ def test_lookup_splits_a_hot_key_even_between_aggregates(spark):
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(
-    st.integers(1, 4), st.sampled_from([1, 5, 1024, 2500]), st.integers(1, 40), st.integers(2, 999)
-)
-def test_best_per_row_equals_a_full_sort(height, width, k, levels):
+@given(st.sampled_from([1, 5, 640, 2500]), st.integers(1, 40), st.integers(2, 999))
+def test_best_scores_equal_a_full_sort(width, k, levels):
     rng = np.random.default_rng(levels)
-    exact = rng.integers(-1, levels, (height, width)) / levels
-    items, limits = rng.permutation(width), rng.choice([-np.inf, 1e-9, 0.7071], height)
-    noise = rng.uniform(-1e-16, 1e-16, exact.shape)
-    rows, columns = arrays.best_per_row(exact + noise, limits, items, k)
-    for row, scores in enumerate(exact):
-        above = np.flatnonzero(scores > limits[row])
-        assert list(columns[rows == row]) == sorted(above, key=lambda c: (-scores[c], items[c]))[:k]
+    exact = rng.integers(-1, levels, width) / levels
+    noisy, items = exact + rng.uniform(-1e-16, 1e-16, width), rng.permutation(width)
+
+    def by_sorting(chosen: np.ndarray) -> list[int]:
+        return sorted(np.flatnonzero(chosen), key=lambda i: (-exact[i], items[i]))[:k]
+
+    for limit in (-np.inf, 1e-9, 0.7071):
+        assert set(arrays.best_in_row(noisy, limit, items, k)) == set(by_sorting(exact > limit))
+    groups = np.sort(rng.choice([1, 2, 7], width))
+    expected = [index for group in (1, 2, 7) for index in by_sorting(groups == group)]
+    assert list(arrays.best_per_group(groups, noisy, items, k)) == expected
