@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SHUFFLE_WIDTHS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
@@ -32,8 +36,8 @@ def core_count(rows: DataFrame) -> int:
 
 def task_count(rows: DataFrame) -> int:
     """How many tasks a compute-heavy step should have, however few bytes its input is."""
-    chosen = rows.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(chosen or 1), core_count(rows))
+    chosen = (rows.sparkSession.conf.get(setting, None) for setting in _SHUFFLE_WIDTHS)
+    return max(core_count(rows), *(int(width or 1) for width in chosen))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -52,9 +56,17 @@ def bucket_of(buckets: Column | int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def count_up_to(last: Column, rows: DataFrame, name: str, page: int = 4096) -> DataFrame:
-    """Repeat each row with ``name`` counting from 1 to ``last``, without one array that long."""
-    first = F.col("_page_start")
-    pages = rows.withColumn("_page_start", F.explode(F.sequence(F.lit(1), last, F.lit(page))))
-    numbers = F.sequence(first, F.least(first + page - 1, last))
-    return pages.withColumn(name, F.explode(numbers)).drop("_page_start")
+def page_of(pages: Column, key: str) -> Column:
+    """The one of a split group's ``pages``, counted from 1, in which ``key`` puts a row."""
+    return F.pmod(F.xxhash64(key), pages) + 1
+
+
+def count_up_to(last: Column, rows: DataFrame, name: str, stride: int = 4096) -> DataFrame:
+    """Repeat each row with ``name`` counting from 1 to ``last``, without one array that long.
+
+    Together with :func:`page_of` on the other side, this salts a join.
+    """
+    first = F.col("_first")
+    strides = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(stride))))
+    numbers = F.sequence(first, F.least(first + stride - 1, last))
+    return strides.withColumn(name, F.explode(numbers)).drop("_first")

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import comparable
-from reelrank.operators.partitioning import lookup, spread
+from reelrank.operators.partitioning import count_up_to, lookup, page_of, spread
 from reelrank.operators.ranking import top_k
 from reelrank.operators.similarity.cell import Wanted
 from reelrank.operators.similarity.routing import DEFAULT_LIMITS, Limits, match_vectors
 from reelrank.operators.similarity.vectors import Vectors
 from reelrank.sources.storage import materialize
 
+_COPIES_PER_PAGE = 100
+
 
 def search(
     queries: Vectors, targets: Vectors, k: int, limits: Limits = DEFAULT_LIMITS
@@ -25,7 +27,7 @@ def nearest_others(
 ) -> DataFrame:
     """``(seed, rank, neighbor, cosine)``: each item's ``k`` best other items of positive cosine.
 
-    Neighbours below ``min_cosine`` are not looked for, which saves most of a large search.
+    Neighbours below ``min_cosine`` are not looked for.
     """
     matches = match_vectors(vectors, vectors, Wanted(k + 1, min_cosine), limits)
     return _unpack(_match_lists(matches, vectors, vectors, k + 1), _others(), k)
@@ -64,9 +66,7 @@ def pairs_above(vectors: Vectors, min_cosine: float, limits: Limits = DEFAULT_LI
     # An original paired with itself stands for any two of its copies.
     pairs = match_vectors(vectors, vectors, Wanted(floor=min_cosine), limits)
     for side in ("seed", "neighbor"):
-        members = vectors.members.withColumnRenamed("item", side)
-        pairs = spread(pairs, "seed", "neighbor").withColumnRenamed(side, "original")
-        pairs = lookup(pairs, members, "original").select("seed", "neighbor", "cosine")
+        pairs = _for_each_member(pairs, side, vectors)
     diagonal = vectors.members.select("item", "item", F.lit(1.0)).filter(F.lit(min_cosine <= 1))
     return pairs.filter(F.col("seed") != F.col("neighbor")).union(diagonal)
 
@@ -86,6 +86,22 @@ def spanning_pairs(
     return pairs.union(lookup(vectors.copies, paired, "original", "left_semi"))
 
 
+def _for_each_member(pairs: DataFrame, side: str, vectors: Vectors) -> DataFrame:
+    """Repeat each pair for every member of its ``side``, a page of a large group at a time."""
+    pages = F.coalesce("pages", F.lit(1))
+    large = (
+        vectors.copies.groupBy("original")
+        .agg(F.ceil(F.count("*") / _COPIES_PER_PAGE).alias("pages"))
+        .filter(pages > 1)
+    )
+    members = lookup(vectors.members, large, "original", "left").select(
+        "original", page_of(pages, "item").alias("page"), F.col("item").alias(side)
+    )
+    sized = lookup(pairs.withColumnRenamed(side, "original"), large, "original", "left")
+    paged = spread(count_up_to(pages, sized, "page"), "original", "page")
+    return paged.join(members.hint("merge"), ["original", "page"]).select(*pairs.columns)
+
+
 def _match(neighbor: Column, cosine: Column) -> Column:
     """A match as a struct whose natural order is best first."""
     order = F.lit(0.0) - comparable(cosine)

@@ -21,6 +21,7 @@ from reelrank.operators.partitioning import (
     count_up_to,
     lookup,
     lookup_stored,
+    page_of,
     task_count,
 )
 from reelrank.operators.ranking import top_k
@@ -197,7 +198,7 @@ def _split_busy_groups(
     cell = F.when(copy > extra, F.col("group")).otherwise(F.col("end") - copy).cast("int")
     n_extra = busy.agg(F.sum(extra)).first()[0] or 0
     return (
-        visits.withColumn("copy", bucket_of(extra + 1, "item") + 1).withColumn("cell", cell),
+        visits.withColumn("copy", page_of(extra + 1, "item")).withColumn("cell", cell),
         count_up_to(extra + 1, residents, "copy").withColumn("cell", cell),
         max(task_count(visits), groups * limits.piece_entries // limits.shard_entries + n_extra),
     )

@@ -14,7 +14,7 @@ from reelrank.functions.patterns import (
     required_literals,
     title_matches,
 )
-from reelrank.operators.partitioning import bucket_of, count_up_to, lookup, spread
+from reelrank.operators.partitioning import count_up_to, lookup, page_of, spread
 from reelrank.sources.storage import materialize
 
 # Titles are indexed by their substrings of these lengths. Every title has the empty one.
@@ -114,7 +114,7 @@ def _possible_matches(patterns: DataFrame, titles: DataFrame) -> DataFrame:
     salted_titles = (
         lookup(holders, keys.select("gram", "salts").distinct(), "gram")
         .join(titles, "row_order")
-        .withColumn("salt", bucket_of(F.col("salts"), "row_order").cast("long") + 1)
+        .withColumn("salt", page_of(F.col("salts"), "row_order"))
     )
     # With the patterns on the streamed side, each is compiled once for a whole run of titles.
     salted_patterns = spread(count_up_to(F.col("salts"), keys, "salt"), "gram", "salt")

@@ -7,12 +7,15 @@ from collections.abc import Callable
 from contextlib import closing
 from functools import cache
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SHIPPING = Lock()
+
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path`` and return it as read back."""
@@ -90,17 +93,22 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, also on executors where it is not installed."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     name = f"{package.name}-tasks.zip"
-    # A package that is no folder was itself imported from an archive that Spark distributes.
-    if not package.is_dir() or any(file.endswith(name) for file in context.listFiles):
-        return
+    with _SHIPPING:
+        # A package that is no folder was itself imported from an archive that Spark distributes.
+        if not package.is_dir() or any(file.endswith(name) for file in context.listFiles):
+            return
+        file_system, path = _locate(context, f"{scratch_folder(spark)}/{name}")
+        with closing(file_system.create(path)) as stream:
+            stream.write(_zipped(package))
+        context.addPyFile(file_system.makeQualified(path).toString())
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
-    file_system, path = _locate(context, f"{scratch_folder(spark)}/{name}")
-    with closing(file_system.create(path)) as stream:
-        stream.write(content.getvalue())
-    context.addPyFile(file_system.makeQualified(path).toString())
+    return content.getvalue()
 
 
 @cache

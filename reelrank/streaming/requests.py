@@ -131,7 +131,7 @@ def stream_request_follow_up(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """For each genre request, how many movies its user rated within a day, and how many it showed.
+    """For each genre request, the movies its user rated within a day, and those from its answer.
 
     Keeps the ``events`` of both streams and the ``counts`` under ``request_follow_up``. A batch
     recounts only its own requests and the earlier ones that its votes can belong to.
@@ -148,7 +148,8 @@ def stream_request_follow_up(
         # Files are roughly in order of time, so this filter skips nearly all of the old ones.
         recent = events.read().filter(F.col("slot") >= arrived.agg(F.min("slot") - 1).first()[0])
         asked = recent.filter(~is_vote)
-        due = materialize(_near(asked, _near(arrived, asked, [0, 1]), [-1, 0]))
+        news = _near(arrived, asked, [0, 1])
+        due = materialize(_near(asked, news, [-1, 0]))
         relevant = _near(recent.filter(is_vote), due, [0, 1])
         counts.commit(version, follow_up_counts(due, relevant, charted))
 

@@ -1,6 +1,7 @@
 """The session and the data sets that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -69,3 +70,37 @@ def data_dir(request) -> str:
     if request.param in ("awkward", "empty"):
         return request.getfixturevalue(f"{request.param}_dir")
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+
+
+@pytest.fixture(scope="module")
+def start_once():
+    """Start a call in a thread unless its key has been started; return its future.
+
+    A job on tiny tables leaves most cores idle, so running several at once saves much time.
+    """
+    futures = {}
+
+    def start(key, function, *arguments):
+        if key not in futures:
+            futures[key] = pool.submit(function, *arguments)
+        return futures[key]
+
+    pool = ThreadPoolExecutor(5)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def for_this_name(request, start_once):
+    """Call ``check(name)`` for this test, and start it for the test's other selected names."""
+
+    def without_name(item) -> dict:
+        return item.callspec.params | {"name": None}
+
+    def run(check):
+        for item in (item for item in request.session.items if item.function is request.function):
+            if without_name(item) == without_name(request.node):
+                start_once(item.nodeid, check, item.callspec.params["name"])
+        start_once(request.node.nodeid, check).result()
+
+    return run

@@ -64,7 +64,7 @@ def test_quantiles_are_exact_with_and_without_a_bracket(spark, accuracy):
 
 def test_count_up_to(spark):
     counted = count_up_to(
-        F.col("last"), frame(spark, "last bigint", [(1,), (3,), (7,)]), "n", page=3
+        F.col("last"), frame(spark, "last bigint", [(1,), (3,), (7,)]), "n", stride=3
     )
     assert tuples(counted) == [(last, n + 1) for last in (1, 3, 7) for n in range(last)]
 

@@ -9,8 +9,6 @@ from reelrank.jobs import JOBS
 from reelrank.streaming import results_sql
 from tests.helpers import assert_same_table, run_sql
 
-READ_RAW_VALUES = ("reelrank.plans.ingest", "reelrank.plans.profile", "reelrank.plans.charts")
-
 STREAM_SQL = {
     "stream_top_chart": results_sql.UPDATED_TOP_CHART,
     "stream_new_film_neighbors": results_sql.NEW_FILM_NEIGHBORS,
@@ -34,12 +32,10 @@ def sql_beside(job) -> str | None:
 SQL = {name: sql_beside(job) for name, job in JOBS.items() if sql_beside(job)} | STREAM_SQL
 
 
+@pytest.mark.also_awkward
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, SQL[name])
-    assert_same_table(JOBS[name](spark, data_dir).toArrow(), expected)
-
+def test_job_matches_its_sql(spark, data_dir, name, for_this_name):
+    def check(job: str) -> None:
+        assert_same_table(JOBS[job](spark, data_dir).toArrow(), run_sql(data_dir, SQL[job]))
 
-@pytest.mark.parametrize("name", [name for name in SQL if JOBS[name].__module__ in READ_RAW_VALUES])
-def test_job_matches_its_sql_on_odd_values(spark, awkward_dir, name):
-    test_job_matches_its_sql(spark, awkward_dir, name)
+    for_this_name(check)

@@ -1,5 +1,8 @@
 """The learned models: always complete and valid, and accurate given enough data."""
 
+from concurrent.futures import Future
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -16,6 +19,19 @@ from reelrank.plans.similarity_sql import BUILD_TEXT_INDEX
 from tests import awkward_tables
 from tests.helpers import assert_same_table, frame, run_sql, tuples
 
+pytestmark = pytest.mark.also_awkward
+
+LEARNING_JOBS = (
+    "ensemble_rating_model",
+    "hybrid_title_requests",
+    "factor_top_picks",
+    "factor_rating_model",
+    "description_clusters",
+    "genre_prediction",
+    "revenue_prediction",
+    "success_prediction",
+)
+
 TABLES = (sql.CATALOG, sql.CORPUS, sql.TEXT_INDEX, sql.MOVIE_FILMS, sql.STANDING_RATINGS)
 
 IS_HELD_OUT = """count(*) OVER (PARTITION BY user_id) >= 5
@@ -27,6 +43,21 @@ WHERE year IS NOT NULL AND {sql.integer("budget")} > 0 AND {sql.finite("revenue"
 ORDER BY id"""
 
 
+@pytest.fixture
+def output_dir(data_dir, tmp_path_factory) -> Path:
+    return tmp_path_factory.getbasetemp() / "models" / Path(data_dir).name
+
+
+@pytest.fixture
+def results(spark, data_dir, output_dir, start_once) -> dict[str, Future]:
+    """Every learning job's result on one data set; all are started at the first request."""
+
+    def run(name: str):
+        return getattr(learning, name)(spark, data_dir, output_dir=output_dir)
+
+    return {name: start_once((name, data_dir), run, name) for name in LEARNING_JOBS}
+
+
 def select(data_dir: str, *parts: str) -> pd.DataFrame:
     return run_sql(data_dir, sql.statement(*TABLES, *parts)).to_pandas()
 
@@ -45,22 +76,21 @@ def check_held_out_ratings(data_dir: str, result: pd.DataFrame, columns) -> None
         assert rmse(result.prediction, result.rating) <= 0.8 * baseline
 
 
-@pytest.mark.also_awkward
-def test_factor_rating_model(spark, data_dir, tmp_path):
-    result = learning.factor_rating_model(spark, data_dir, output_dir=tmp_path)
+def test_factor_rating_model(spark, data_dir, results, output_dir):
+    result = results["factor_rating_model"].result()
     check_held_out_ratings(data_dir, result.toPandas(), ["prediction"])
-    loaded = FactorModel.load(spark, f"{tmp_path}/factor_rating_model")
+    loaded = FactorModel.load(spark, f"{output_dir}/factor_rating_model")
     assert_same_table(loaded.predict(result.drop("prediction")).toArrow(), result.toArrow())
 
 
-def test_ensemble_rating_model(spark, data_dir, tmp_path):
-    result = learning.ensemble_rating_model(spark, data_dir, output_dir=tmp_path).toPandas()
+def test_ensemble_rating_model(data_dir, results, output_dir):
+    result = results["ensemble_rating_model"].result().toPandas()
     check_held_out_ratings(data_dir, result, [*COMPONENTS, "prediction"])
-    weights = pd.read_parquet(tmp_path / "ensemble_rating_model/weights").iloc[0]
+    weights = pd.read_parquet(output_dir / "ensemble_rating_model/weights").iloc[0]
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
     assert np.allclose(result[weights.index].to_numpy(float) @ weights, result.prediction)
     if len(result) >= 1000:
-        report = pd.read_parquet(tmp_path / "ensemble_rating_model/evaluation")
+        report = pd.read_parquet(output_dir / "ensemble_rating_model/evaluation")
         errors = report.set_index("predictor").rmse
         assert errors.prediction == pytest.approx(rmse(result.prediction, result.rating))
         assert errors.prediction <= 1.02 * errors[list(COMPONENTS)].min()
@@ -74,8 +104,8 @@ def test_blend_weights_stay_on_the_simplex(spark):
     assert weights == pytest.approx({"high": 0.75, "low": 0.25, "wild": 0}, abs=1e-6)
 
 
-def test_factor_top_picks(spark, data_dir):
-    picks = learning.factor_top_picks(spark, data_dir).toPandas().sort_values(["user_id", "rank"])
+def test_factor_top_picks(data_dir, results):
+    picks = results["factor_top_picks"].result().toPandas().sort_values(["user_id", "rank"])
     ratings = select(data_dir, "SELECT * FROM standing")
     movies = ratings.groupby("movie_id").rating.agg(["size", "mean"]).query("size >= 20")
     unrated = len(movies) - ratings.movie_id.isin(movies.index).groupby(ratings.user_id).sum()
@@ -89,8 +119,8 @@ def test_factor_top_picks(spark, data_dir):
         assert picks[picks["rank"] == 1].movie_id.value_counts(normalize=True).max() <= 0.8
 
 
-def test_hybrid_title_requests(spark, data_dir):
-    result = learning.hybrid_title_requests(spark, data_dir).toArrow()
+def test_hybrid_title_requests(data_dir, results):
+    result = results["hybrid_title_requests"].result().toArrow()
     columns = ["request_id", "row_order", "user_id", "seed", "cosine"]
     offers = f"""
     SELECT {", ".join(columns)}
@@ -110,10 +140,9 @@ def test_hybrid_title_requests(spark, data_dir):
         )
 
 
-@pytest.mark.also_awkward
-def test_revenue_prediction(spark, data_dir):
+def test_revenue_prediction(data_dir, results):
     films = select(data_dir, BOX_OFFICE)
-    result = learning.revenue_prediction(spark, data_dir).toPandas().sort_values("id")
+    result = results["revenue_prediction"].result().toPandas().sort_values("id")
     assert np.array_equal(result[["id", "revenue"]], films[films.year >= 2015][["id", "revenue"]])
     assert result.predicted_revenue.between(0, np.inf, inclusive="neither").all()
     if len(result) >= 100:
@@ -121,10 +150,9 @@ def test_revenue_prediction(spark, data_dir):
         assert rmse(np.log(result.predicted_revenue), truth) <= 0.6 * rmse(mean, truth)
 
 
-@pytest.mark.also_awkward
-def test_success_prediction(spark, data_dir, tmp_path):
+def test_success_prediction(data_dir, results, output_dir):
     films = select(data_dir, BOX_OFFICE).query("year >= 2015")
-    result = learning.success_prediction(spark, data_dir, output_dir=tmp_path).toPandas()
+    result = results["success_prediction"].result().toPandas()
     assert np.array_equal(result.sort_values("id")[["id", "success"]], films[["id", "success"]])
     assert result.probability.between(0, 1).all()
     if len(result) >= 100:
@@ -133,7 +161,7 @@ def test_success_prediction(spark, data_dir, tmp_path):
         )
         auc = np.mean(np.sign(wins[:, None] - flops)) / 2 + 0.5
         assert auc >= 0.7
-        reported = pd.read_parquet(tmp_path / "success_model/evaluation").auc[0]
+        reported = pd.read_parquet(output_dir / "success_model/evaluation").auc[0]
         assert reported == pytest.approx(auc, abs=1e-3)
 
 
@@ -183,11 +211,10 @@ def test_feature_influence_finds_what_drives_revenue(spark, tmp_path):
     ]
 
 
-@pytest.mark.also_awkward
-def test_genre_prediction(spark, data_dir):
+def test_genre_prediction(data_dir, results):
     films = select(data_dir, "SELECT * FROM films WHERE overview IS NOT NULL ORDER BY id")
     teaches = (films.genres.map(len) > 0) & (films.year < 2015)
-    result = learning.genre_prediction(spark, data_dir).toPandas().sort_values("id")
+    result = results["genre_prediction"].result().toPandas().sort_values("id")
     assert list(result.id) == list(films.id[~teaches])
     assert list(result.has_genres) == [len(genres) > 0 for genres in films.genres[~teaches]]
     assert result.predicted_genre.isin(films.genres[teaches].explode()).all()
@@ -211,10 +238,9 @@ def test_a_saved_genre_classifier_falls_back_on_the_commonest_genre(spark, tmp_p
     assert tuples(predicted) == [(1, "Space"), (2, "Farm"), (3, "Farm")]
 
 
-@pytest.mark.also_awkward
-def test_description_clusters(spark, data_dir, tmp_path):
+def test_description_clusters(spark, data_dir, results, output_dir):
     weights = run_sql(data_dir, BUILD_TEXT_INDEX).to_pandas()
-    result = learning.description_clusters(spark, data_dir, output_dir=tmp_path).toPandas()
+    result = results["description_clusters"].result().toPandas()
     result = result.set_index("row_order").sort_index()
     assert list(result.index) == sorted(set(weights.row_order))
     assert result.cluster_id.between(0, 19).all()
@@ -235,7 +261,7 @@ def test_description_clusters(spark, data_dir, tmp_path):
         assert result.cosine.mean() > 1.05 * cosines(dealt)[list(dealt.items())].mean()
 
     index = Inputs(spark, data_dir).text_index
-    centres = spark.read.parquet(f"{tmp_path}/theme_centres")
+    centres = spark.read.parquet(f"{output_dir}/theme_centres")
     assigned = tuples(
         assign_themes(index.corpus.select("row_order", "description"), index, centres)
     )

@@ -108,7 +108,8 @@ def test_search_with_outside_queries(spark, collection, limits):
 
 @PLANS
 @pytest.mark.parametrize("min_cosine", [0, 0.5])
-def test_pairs_above(collection, limits, min_cosine):
+def test_pairs_above(collection, limits, min_cosine, monkeypatch):
+    monkeypatch.setattr(neighbors, "_COPIES_PER_PAGE", 7)
     expected = [
         (seed, item, cosine)
         for seed, words in collection.items.items()

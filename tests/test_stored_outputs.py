@@ -33,10 +33,13 @@ def test_invalid_votes_are_quarantined(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantined_votes").count() == n_invalid > 0
 
 
-def test_each_chart_has_a_folder_and_a_rerun_replaces_them(spark, awkward_dir, empty_dir, tmp_path):
-    exported = charts.chart_export(spark, awkward_dir, output_dir=tmp_path)
+def test_each_chart_has_a_folder_and_a_rerun_replaces_them(spark, empty_dir, tmp_path):
+    genres = ["Kid's / None: 50%", "Mélo", "Mèlo", "crime", "Crime", "", "long " * 99]
+    film = {"row_order": 1, "genres": repr([{"name": name} for name in genres]), "vote_average": 7}
+    data_dir = awkward_tables.write(tmp_path, {"movies_metadata": [film]})
+    exported = charts.chart_export(spark, data_dir, output_dir=tmp_path)
     names = sorted({row.chart for row in exported.collect()})
-    assert {"top20:Kid's / None: 50%", "top20:Mélo", "top20:crime", "top20:Crime"} <= set(names)
+    assert set(names) == {"overall", "top10:Crime", *(f"top20:{name}" for name in genres)}
     folders = (pq.read_table(folder) for folder in tmp_path.glob("charts/*/"))
     assert sorted(rows["chart"].unique().to_pylist() for rows in folders) == [[n] for n in names]
     assert charts.chart_export(spark, empty_dir, output_dir=tmp_path).isEmpty()
