@@ -3,7 +3,8 @@
 Both searches join on a key that every true match must share, then test only the joined pairs.
 """
 
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from reelrank.functions.patterns import (
     required_literals,
     title_matches,
 )
-from reelrank.operators.partitioning import count_up_to, lookup, page_of, spread
+from reelrank.operators.partitioning import count_up_to, lookup, lookup_stored, page_of, spread
 from reelrank.sources.storage import materialize
 
 # Titles are indexed by their substrings of these lengths. Every title has the empty one.
@@ -25,6 +26,7 @@ _TITLES_PER_SALT = 2000
 
 MAX_EDITS = 2
 _SEGMENTS = 6
+_TITLES_PER_KEY = 500
 
 
 def matching_titles(catalog: DataFrame, pattern: str) -> DataFrame:
@@ -72,11 +74,9 @@ def nearest_titles(requests: DataFrame, corpus: DataFrame) -> DataFrame:
         .filter(F.col("known") != "")
     )
     is_exact = F.col("typed") == F.col("known")
-    misspelt = spread(typed.join(titles, is_exact, "left_anti"), "typed")
-    near = _typed_keys(misspelt).join(_title_keys(spread(titles, "known")).hint("merge"), "key")
     distance = F.levenshtein("typed", "known", MAX_EDITS)
     best = (
-        near.drop("key")
+        _possibly_near(typed.join(titles, is_exact, "left_anti"), titles)
         .unionByName(typed.join(titles, is_exact))
         .withColumn("distance", distance)
         .filter(F.col("distance") >= 0)
@@ -150,34 +150,56 @@ def _pattern_grams(patterns: DataFrame) -> DataFrame:
     )
 
 
-def _title_keys(titles: DataFrame) -> DataFrame:
-    return _with_edit_keys(titles, F.col("known"), [(0, 0)])
+def _possibly_near(typed: DataFrame, titles: DataFrame) -> DataFrame:
+    """Pair each typed text with the titles that it shares an edit key with.
 
-
-def _typed_keys(typed: DataFrame) -> DataFrame:
-    changes = [(first, second) for first in (-1, 0, 1) for second in (-1, 0, 1)]
-    return _with_edit_keys(typed, F.col("typed"), changes)
+    Many titles share a key if they differ only in the ``rest`` that it leaves out, as in a long
+    numbered series. Both edits must then lie in that rest, so it is keyed again in the same way.
+    """
+    typed = typed.withColumns({"key": F.lit(0), "rest": F.col("typed")})
+    titles = titles.withColumns({"key": F.lit(0), "rest": F.col("known")})
+    pairs = []
+    while True:
+        typed = _with_edit_keys(spread(typed, "typed", "key"), list(product((-1, 0, 1), repeat=2)))
+        titles = _with_edit_keys(spread(titles, "known", "key"), [(0, 0)])
+        sizes = titles.filter(F.length("rest") > MAX_EDITS).groupBy("key").count()
+        crowded = materialize(sizes.filter(F.col("count") > _TITLES_PER_KEY).select("key"))
+        few = lookup_stored(titles, crowded, "key", "left_anti").withColumnRenamed("rest", "other")
+        met = spread(typed, "key").join(few.hint("merge"), "key")
+        close = met.filter(F.levenshtein("rest", "other", MAX_EDITS) >= 0)
+        pairs.append(close.drop("key", "rest", "other"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, pairs)
+        typed, titles = (
+            materialize(lookup_stored(side, crowded, "key", "left_semi").distinct())
+            for side in (typed, titles)
+        )
 
 
-def _with_edit_keys(rows: DataFrame, text: Column, changes: list[tuple[int, int]]) -> DataFrame:
-    """Repeat each row with every ``key`` that it may share with a title two edits away.
+def _with_edit_keys(rows: DataFrame, changes: list[tuple[int, int]]) -> DataFrame:
+    """Repeat each row with every ``key`` that its ``rest`` may share with a title's two edits away.
 
     Cut a title into equal segments: two edits leave all but two of them intact. A key is the
-    title's length and what remains without a certain two. ``changes`` lists by how many
-    characters ``text`` may be longer than the title in the first and in the second of them.
+    title's length and what remains without a certain two, which become the new ``rest``.
+    ``changes`` lists by how many characters a row may be longer than the title in each of them.
     """
     ways = ", ".join(
         f"named_struct('i', {i}, 'j', {j}, 'shift', {first}, 'growth', {first + second})"
         for i, j in combinations(range(_SEGMENTS), MAX_EDITS)
         for first, second in changes
     )
-    i, j, shift, growth = (F.col(name) for name in ("i", "j", "shift", "growth"))
+    text, i, j, shift, growth = (F.col(name) for name in ("rest", "i", "j", "shift", "growth"))
     title_length = F.length(text) - growth
 
     def cut(segment: Column) -> Column:
         return (segment * title_length / _SEGMENTS).cast("int")
 
+    def left_out(segment: Column, before: Column, after: Column) -> Column:
+        start = cut(segment) + before
+        return text.substr(start + 1, cut(segment + 1) + after - start)
+
     key = F.xxhash64(
+        "key",
         title_length,
         i,
         j,
@@ -185,6 +207,6 @@ def _with_edit_keys(rows: DataFrame, text: Column, changes: list[tuple[int, int]
         text.substr(cut(i + 1) + shift + 1, cut(j) - cut(i + 1)),
         F.right(text, title_length - cut(j + 1)),
     )
-    return rows.select("*", F.inline(F.expr(f"array({ways})"))).select(
-        *rows.columns, key.alias("key")
-    )
+    rest = F.concat(left_out(i, F.lit(0), shift), left_out(j, shift, growth))
+    keyed = rows.select("*", F.inline(F.expr(f"array({ways})")))
+    return keyed.withColumns({"key": key, "rest": rest}).select(*rows.columns)

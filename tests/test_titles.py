@@ -65,7 +65,9 @@ def test_requests_resolve_to_their_first_match(spark, monkeypatch):
     assert tuples(resolved.select("request_id", "status", "seed", "title")) == expected
 
 
-def test_every_title_within_two_edits_is_found(spark):
+@pytest.mark.parametrize("titles_per_key", [0, 300])
+def test_every_title_within_two_edits_is_found(spark, monkeypatch, titles_per_key):
+    monkeypatch.setattr(titles, "_TITLES_PER_KEY", titles_per_key)
     rng = random.Random(7)
     letters = "abÉ🎬 "
 
