@@ -1,8 +1,9 @@
 """Linear models of a film's revenue and of whether it earns back its budget."""
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -72,7 +73,7 @@ class LinearModel:
     pipeline: PipelineModel | None
 
     @classmethod
-    def load(cls, path: str):
+    def load(cls, path: str) -> Self:
         """Read a model that :meth:`save` wrote."""
         return cls(PipelineModel.load(path))
 
@@ -120,7 +121,7 @@ class RevenueModel(LinearModel):
     """An elastic-net regression of the logarithm of revenue."""
 
     @classmethod
-    def fit(cls, films: DataFrame) -> "RevenueModel":
+    def fit(cls, films: DataFrame) -> Self:
         """Fit to stored :func:`box_office_films`."""
         regression = LinearRegression(labelCol="log_revenue", regParam=0.05, elasticNetParam=0.5)
         return cls(_fit_pipeline(films, regression))
@@ -135,7 +136,7 @@ class SuccessModel(LinearModel):
     """An elastic-net logistic regression of whether revenue reaches the budget."""
 
     @classmethod
-    def fit(cls, films: DataFrame) -> "SuccessModel":
+    def fit(cls, films: DataFrame) -> Self:
         """Fit to stored :func:`box_office_films`."""
         regression = LogisticRegression(regParam=0.03, elasticNetParam=0.5, maxIter=25, tol=1e-4)
         labelled = films.withColumn("label", F.col("success").cast("double"))
@@ -146,7 +147,7 @@ class SuccessModel(LinearModel):
         return self._apply(films, "probability", vector_to_array("probability")[1], F.lit(0.5))
 
 
-def _fit_pipeline(films: DataFrame, estimator) -> PipelineModel | None:
+def _fit_pipeline(films: DataFrame, estimator: Estimator) -> PipelineModel | None:
     n_films, *n_values = films.agg(F.count("*"), *map(F.count, NUMERIC_FEATURES)).first()
     if not n_films:
         return None

@@ -16,7 +16,13 @@ from reelrank.functions.scoring import comparable
 from reelrank.models.factors import FactorModel, dot
 from reelrank.operators.arrays import TIE_MARGIN, best_in_row, flat, owners
 from reelrank.operators.cells import Blocks, in_cells
-from reelrank.operators.partitioning import bucket_of, count_up_to, lookup, task_count
+from reelrank.operators.partitioning import (
+    bucket_of,
+    count_up_to,
+    lookup,
+    lookup_stored,
+    task_count,
+)
 from reelrank.operators.ranking import number_rows, top_k
 from reelrank.sources.storage import materialize
 
@@ -59,7 +65,7 @@ def _hopeful_visits(users: DataFrame, movies: DataFrame, typical: float) -> Data
     shards = movies.filter(F.col("shard") > 0).groupBy("shard").agg(*maxima)
     length, to_beat = F.col("length"), F.col("to_beat")
 
-    def may_beat(shard):
+    def may_beat(shard: Column) -> Column:
         beyond_typical = F.greatest(length - typical, F.lit(0.0))
         bound = F.col("bias") + F.least(
             shard["bias"] + length * shard["length"],
@@ -67,6 +73,7 @@ def _hopeful_visits(users: DataFrame, movies: DataFrame, typical: float) -> Data
         )
         return to_beat.isNull() | (bound >= to_beat - TIE_MARGIN)
 
+    # The list has three numbers per shard of thousands of movies, so every task can hold it.
     return (
         users.withColumn("shards", shards.agg(F.collect_list(F.struct(*shards.columns))).scalar())
         .withColumn("shard", F.explode(F.filter("shards", may_beat)["shard"]))
@@ -77,7 +84,7 @@ def _hopeful_visits(users: DataFrame, movies: DataFrame, typical: float) -> Data
 def _score_visits(visits: DataFrame, movies: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
     """The ``k`` best unrated movies of each ``(user_id, shard)``, in cells of bounded size."""
     rated = (
-        lookup(ratings, movies.select("movie_id", "shard"), "movie_id")
+        lookup_stored(ratings, movies.select("movie_id", "shard"), "movie_id")
         .groupBy("user_id", "shard")
         .agg(F.collect_list("movie_id").alias("rated"))
     )

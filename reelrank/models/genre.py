@@ -4,14 +4,16 @@ The model is a table of the word-genre combinations that occur, so neither the v
 list of genres has to fit one process.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first
 from reelrank.operators.catalog import by_genre
-from reelrank.operators.partitioning import lookup
+from reelrank.operators.partitioning import lookup, lookup_stored
 from reelrank.operators.ranking import first_per_key
 from reelrank.operators.tfidf import Analyzer
 from reelrank.sources.storage import materialize, write_table
@@ -25,7 +27,7 @@ class GenreClassifier:
     evidence: DataFrame
 
     @classmethod
-    def fit(cls, films: DataFrame, stop_words, smoothing: float = 10.0) -> "GenreClassifier":
+    def fit(cls, films: DataFrame, stop_words: Collection[str], smoothing: float = 10.0) -> Self:
         """Fit to ``(id, genres, description)``. A film's genres share it equally.
 
         Every word is smoothed with ``smoothing`` further uses, dealt to the genres by their share
@@ -48,11 +50,11 @@ class GenreClassifier:
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "GenreClassifier":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that :meth:`save` wrote."""
         return cls(spark.read.parquet(f"{folder}/priors"), spark.read.parquet(f"{folder}/evidence"))
 
-    def save(self, folder: str) -> "GenreClassifier":
+    def save(self, folder: str) -> Self:
         """Write the model under ``folder`` and return the stored model."""
         return GenreClassifier(
             write_table(self.priors, f"{folder}/priors"),
@@ -64,7 +66,7 @@ class GenreClassifier:
         words = Analyzer(pairs=False).count_terms(films.select("id", "description"))
         # Of the genres that no word speaks for, only the commonest can win.
         commonest = self.priors.orderBy(*best_first("weight", "genre")).limit(1).select("genre")
-        votes = lookup(words, self.evidence, "term").select("id", "genre", "weight")
+        votes = lookup_stored(words, self.evidence, "term").select("id", "genre", "weight")
         totals = (
             votes.union(films.select("id", commonest.scalar(), F.lit(0.0)))
             .groupBy("id", "genre")

@@ -7,6 +7,7 @@ join. ``pyspark.ml.clustering.KMeans`` would keep them as dense vectors in one p
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,7 +152,7 @@ class _Clustering:
             )
         )
 
-    def move(self, cluster: Column) -> "_Clustering":
+    def move(self, cluster: Column) -> Self:
         """The clustering in which each row of :attr:`choices` is in ``cluster``."""
         groups = self.choices.withColumn("cluster_id", cluster).select(*self.groups.columns)
         return _Clustering(self.entries, groups, self.k)

@@ -21,7 +21,7 @@ def lookup(facts: DataFrame, details: DataFrame, on, how: str = "inner") -> Data
 
 
 def lookup_stored(facts: DataFrame, details: DataFrame, on, how: str = "inner") -> DataFrame:
-    """:func:`lookup` for ``details`` that are read straight from a table."""
+    """:func:`lookup` without the extra shuffle, for ``details`` that come from a stored table."""
     # By default Spark leaves a hot partition whole if the next step groups by the join key.
     settings = facts.sparkSession.conf
     if settings.get(_FORCE_SKEW_SPLIT, None) is None:

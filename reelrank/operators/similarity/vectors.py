@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ class Vectors:
         """The members that are not their own original."""
         return self.members.filter(F.col("item") != F.col("original"))
 
-    def subset(self, items: DataFrame) -> "Vectors":
+    def subset(self, items: DataFrame) -> Self:
         """Only the members named in the single column of ``items``."""
         members = self.members.join(items.toDF("item"), "item", "left_semi")
         originals = members.select(F.col("original").alias("item")).distinct()

@@ -7,6 +7,7 @@ vocabulary in one process and whose IDF gives a term in every document no weight
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -72,7 +73,7 @@ class TextIndex:
         return is_finished(spark, summary) and not spark.read.parquet(summary).isEmpty()
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TextIndex":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read an index that :meth:`save` wrote."""
         if not cls.is_saved(spark, folder):
             raise FileNotFoundError(f"{folder} holds no finished text index")
@@ -80,7 +81,7 @@ class TextIndex:
         analyzer = Analyzer(tuple(summary.stop_words), summary.stemmed, summary.pairs)
         return cls(spark.read.parquet(f"{folder}/corpus"), analyzer, folder)
 
-    def save(self, folder: str) -> "TextIndex":
+    def save(self, folder: str) -> Self:
         """Write the corpus, weights and model under ``folder`` and return the stored index."""
         spark = self.corpus.sparkSession
         if self.is_saved(spark, folder):

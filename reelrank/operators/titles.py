@@ -94,7 +94,7 @@ def _distinct_titles(corpus: DataFrame) -> DataFrame:
 
 def _possible_matches(patterns: DataFrame, titles: DataFrame) -> DataFrame:
     """Pair each alternative of a pattern with the titles that hold its rarest required text."""
-    choices = _pattern_grams(patterns)
+    choices = _pattern_grams(spread(patterns, "pattern"))
     holders = materialize(
         lookup(_title_grams(titles), choices.select("gram").distinct(), "gram", "left_semi")
     )

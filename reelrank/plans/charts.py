@@ -101,7 +101,7 @@ def answer_genre_requests(
 ) -> DataFrame:
     """Answer every typed genre request with that genre's chart. Writes ``genre_answers``."""
     requests = Inputs(spark, data_dir).requests("genre_requests")
-    answers = charts.answer_genres(requests, top_by_genre(spark, data_dir))
+    answers = charts.answer_genres(requests, materialize(top_by_genre(spark, data_dir)))
     path = f"{output_folder(spark, output_dir)}/genre_answers"
     return write_sorted(answers.select(*GENRE_ANSWER_COLUMNS), path, "request_id", "rank")
 

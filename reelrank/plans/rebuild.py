@@ -20,6 +20,7 @@ from reelrank.plans.inputs import Inputs
 from reelrank.plans.recommendations import TITLE_ANSWER_COLUMNS
 from reelrank.plans.similarity import WEIGHT_COLUMNS, corpus_rows
 from reelrank.sources.storage import materialize, output_folder, write_once
+from reelrank.sources.tables import fingerprint
 
 INPUT_TABLES = ("movies_metadata", "links_small", "stop_words", "genre_requests", "title_requests")
 
@@ -31,11 +32,14 @@ def rebuild_all_outputs(
 
     All inputs are checked before anything is written. A table that an earlier run finished in
     ``output_dir`` is kept and an unfinished one is written again, so a stopped run resumes where
-    it was. New input therefore needs a new folder.
+    it was. A folder that was begun with other input files is refused.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     for name in INPUT_TABLES:
         inputs.table(name)
+    current = fingerprint(spark, data_dir, INPUT_TABLES)
+    if write_once(spark, f"{folder}/built_from", lambda: current).first() != current.first():
+        raise ValueError(f"{folder} was built from other input files; choose a new output_dir")
 
     @cache
     def scored() -> DataFrame:

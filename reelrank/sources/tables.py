@@ -1,6 +1,9 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.sources.schemas import TABLES, check_schema, ddl
 
@@ -27,6 +30,13 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{name}.{{parquet}}")
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """One row that changes whenever a file of the named tables does. No content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([f"{data_dir}/{name}.parquet" for name in names])
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files"))
+
+
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
     """The stop list. It becomes a constant in query plans, so its length is checked."""
     rows = read_table(spark, data_dir, "stop_words").take(MAX_STOP_WORDS + 1)

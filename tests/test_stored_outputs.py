@@ -92,15 +92,17 @@ def test_a_stopped_rebuild_resumes_without_redoing_tables(
     finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/_SUCCESS")}
 
     shapes = tuples(rebuild.rebuild_all_outputs(spark, awkward_dir, output_dir=tmp_path))
-    assert len(finished) == 6 and all(
-        path.stat().st_mtime_ns == at for path, at in finished.items()
-    )
+    assert len({path.parent.name for path in finished} & SQL.keys()) == 6
+    assert all(path.stat().st_mtime_ns == at for path, at in finished.items())
     assert len(shapes) == 10
     for name, n_rows, n_cols in shapes:
         expected = run_sql(awkward_dir, SQL[name])
         assert (n_rows, n_cols) == expected.shape
         assert_same_table(spark.read.parquet(f"{tmp_path}/{name}").toArrow(), expected)
 
+    with pytest.raises(ValueError, match="other input files"):
+        rebuild.rebuild_all_outputs(spark, awkward_tables.write(tmp_path, {}), output_dir=tmp_path)
+
 
 def test_a_rebuild_checks_all_inputs_before_it_writes(spark, tmp_path):
     data_dir = awkward_tables.write(tmp_path, {})
@@ -111,9 +113,8 @@ def test_a_rebuild_checks_all_inputs_before_it_writes(spark, tmp_path):
 
 
 def test_the_command_line_runs_a_job(spark, awkward_dir, tmp_path, capsys):
-    main(
-        ["genre_chart", awkward_dir, "--genre", "Drama", "--k", "2", "--save", f"{tmp_path}/chart"]
-    )
+    options = ["--genre", "Drama", "--k", "2", "--save", f"{tmp_path}/chart"]
+    main(["genre_chart", awkward_dir, *options])
     assert "weighted_rating" in capsys.readouterr().out
     assert tuples(spark.read.parquet(f"{tmp_path}/chart").select("rank")) == [(1,), (2,)]
 
