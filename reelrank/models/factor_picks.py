@@ -20,7 +20,6 @@ from reelrank.operators.partitioning import (
     bucket_of,
     count_up_to,
     lookup,
-    lookup_stored,
     task_count,
 )
 from reelrank.operators.ranking import number_rows, top_k
@@ -84,7 +83,7 @@ def _hopeful_visits(users: DataFrame, movies: DataFrame, typical: float) -> Data
 def _score_visits(visits: DataFrame, movies: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
     """The ``k`` best unrated movies of each ``(user_id, shard)``, in cells of bounded size."""
     rated = (
-        lookup_stored(ratings, movies.select("movie_id", "shard"), "movie_id")
+        ratings.join(movies.select("movie_id", "shard"), "movie_id")
         .groupBy("user_id", "shard")
         .agg(F.collect_list("movie_id").alias("rated"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first
 from reelrank.operators.catalog import by_genre
-from reelrank.operators.partitioning import lookup, lookup_stored
+from reelrank.operators.partitioning import lookup
 from reelrank.operators.ranking import first_per_key
 from reelrank.operators.tfidf import Analyzer
 from reelrank.sources.storage import materialize, write_table
@@ -66,7 +66,7 @@ class GenreClassifier:
         words = Analyzer(pairs=False).count_terms(films.select("id", "description"))
         # Of the genres that no word speaks for, only the commonest can win.
         commonest = self.priors.orderBy(*best_first("weight", "genre")).limit(1).select("genre")
-        votes = lookup_stored(words, self.evidence, "term").select("id", "genre", "weight")
+        votes = words.join(self.evidence, "term").select("id", "genre", "weight")
         totals = (
             votes.union(films.select("id", commonest.scalar(), F.lit(0.0)))
             .groupBy("id", "genre")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.models.factors import FactorModel
-from reelrank.operators.partitioning import lookup, lookup_stored
+from reelrank.operators.partitioning import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.recommend import CANDIDATES, find_candidates
 from reelrank.operators.tfidf import TextIndex
@@ -26,7 +26,7 @@ def personalize(resolved: DataFrame, index: TextIndex, film_model: FactorModel)
     found = materialize(resolved.select("request_id", "user_id", "seed").dropna(subset="seed"))
     candidates = find_candidates(index, seeds=found.select("seed").distinct())
     ids = index.corpus.select("row_order", F.col("id").alias("movie_id"))
-    offers = lookup_stored(candidates.withColumnRenamed("neighbor", "row_order"), ids, "row_order")
+    offers = candidates.withColumnRenamed("neighbor", "row_order").join(ids, "row_order")
     predicted = film_model.predict(lookup(found, offers, "seed"))
     return top_k(predicted, CANDIDATES, [F.desc("prediction"), "row_order"], ["request_id"]).select(
         "request_id", "row_order", "user_id", "seed", "cosine", "prediction", "rank"

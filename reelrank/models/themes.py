@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first, comparable
-from reelrank.operators.partitioning import bucket_of, lookup, lookup_stored
+from reelrank.operators.partitioning import bucket_of, lookup
 from reelrank.operators.ranking import first_per_key
 from reelrank.operators.tfidf import TextIndex
 from reelrank.sources.storage import materialize
@@ -62,7 +62,7 @@ def fit_themes(index: TextIndex, k: int) -> Themes:
         state = state.move(F.col("nearest"))
 
     originals = state.choices.select(F.col("item").alias("original"), "cluster_id", "cosine")
-    members = lookup_stored(vectors.members, originals, "original").select(
+    members = vectors.members.join(originals, "original").select(
         F.col("item").alias("row_order"), "cluster_id", "cosine"
     )
     weight = F.sum("weight") / F.lit(state.lengths)[F.col("cluster_id")]
@@ -120,7 +120,7 @@ class _Clustering:
     def choices(self) -> DataFrame:
         """``groups`` with their ``cosine``, their ``nearest`` cluster and ``best_by_others``."""
         dots = (
-            lookup_stored(self.entries, self.sums, "features")
+            self.entries.join(self.sums, "features")
             .groupBy("item")
             .agg(F.array(*self._per_cluster("sum(weights * sum_{0})")).alias("dots"))
         )

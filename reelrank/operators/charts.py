@@ -15,7 +15,7 @@ from reelrank.operators.catalog import (
     genre_entries,
     typed_catalog,
 )
-from reelrank.operators.partitioning import lookup, lookup_stored, spread
+from reelrank.operators.partitioning import lookup, spread
 from reelrank.operators.quantiles import exact_quantiles
 from reelrank.operators.ranking import number_rows, top_k
 
@@ -128,7 +128,7 @@ def bar_charts(scored: DataFrame, featured: Sequence[str] = FEATURED_GENRES) ->
 
 def answer_genres(requests: DataFrame, charts: DataFrame) -> DataFrame:
     """Each request with its genre's stored chart, or with one empty row if there is none."""
-    return lookup_stored(spread(requests, "request_id"), charts, "genre", "left")
+    return spread(requests, "request_id").join(charts, "genre", "left")
 
 
 def priors_by_genre(typed: DataFrame, percentile: float = GENRE_VOTE_PERCENTILE) -> DataFrame:

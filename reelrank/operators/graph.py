@@ -15,8 +15,8 @@ from reelrank.sources.storage import materialize
 _STORE_EVERY = 5
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, component, size)``, where a component is named after its lowest node.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for each node that is connected to a lower one; ``root`` is the lowest.
 
     Alternating large-star and small-star steps (Kiveris et al., SoCC 2014) turn every component
     into a star around that node. Even a long chain takes only about log n of them.
@@ -25,9 +25,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ends = (F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
     links = materialize(edges.select(*ends).filter(high != low).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    labelled = nodes.join(links.toDF("node", "low"), "node", "left").select(
-        "node", F.coalesce("low", "node").alias("component")
+        links = materialize(_small_star(_large_star(links)), replacing=links)
+    return links.toDF("node", "root")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, component, size)``, where a component is named after its lowest node."""
+    labelled = nodes.join(component_roots(edges), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("component")
     )
     sizes = labelled.groupBy("component").agg(F.count("*").alias("size"))
     return lookup(labelled, sizes, "component").select("node", "component", "size")
@@ -49,7 +54,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     has_dead_ends = not steps.filter(F.col("target").isNull()).isEmpty()
     # A node's score is the part that all nodes have, plus its damped inflow.
     base, extra = 1 / n_nodes, damping * F.coalesce("inflow", F.lit(0.0))
-    inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
+    inflow = stored = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     for iteration in range(1, iterations + 1):
         inflow = (
             steps.join(inflow.hint("shuffle_hash"), "node", "left")
@@ -57,7 +62,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
             .agg(F.sum((base + extra) * F.col("share")).alias("inflow"))
         )
         if has_dead_ends or iteration % _STORE_EVERY == 0:
-            inflow = materialize(inflow)
+            inflow = stored = materialize(inflow, replacing=stored)
         stranded = inflow.filter(F.col("node").isNull()).first().inflow if has_dead_ends else 0.0
         base = (1 - damping + damping * stranded) / n_nodes
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("in_degree"))
@@ -76,7 +81,7 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     frontier = materialize(starts.select("node", F.lit(0), "node").toDF("node", "hops", "origin"))
-    reached = frontier
+    reached = stored = frontier
     for hops in count(1):
         frontier = materialize(
             edges.join(frontier.withColumnRenamed("node", "source"), "source")
@@ -88,7 +93,7 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
             return reached
         reached = reached.unionByName(frontier)
         if hops % _STORE_EVERY == 0:
-            reached = materialize(reached)
+            reached = stored = materialize(reached, replacing=stored)
 
 
 def _lowest_neighbors(links: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ _SHUFFLE_WIDTHS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
 )
-_FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_MAX_BROADCAST_BYTES = 48 << 20
+# What a hash table needs for a row of a few numbers.
+_ROW_BYTES = 96
 
 
 def lookup(facts: DataFrame, details: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -17,16 +19,19 @@ def lookup(facts: DataFrame, details: DataFrame, on, how: str = "inner") -> Data
     partitions of ``facts``. It cannot split next to an aggregate or window on the join key, so
     ``details`` first gets a shuffle of its own.
     """
-    return lookup_stored(facts, details.hint("rebalance"), on, how)
+    return facts.join(details.hint("rebalance"), on, how)
 
 
-def lookup_stored(facts: DataFrame, details: DataFrame, on, how: str = "inner") -> DataFrame:
-    """:func:`lookup` without the extra shuffle, for ``details`` that come from a stored table."""
-    # By default Spark leaves a hot partition whole if the next step groups by the join key.
-    settings = facts.sparkSession.conf
-    if settings.get(_FORCE_SKEW_SPLIT, None) is None:
-        settings.set(_FORCE_SKEW_SPLIT, "true")
-    return facts.join(details, on, how)
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers and strings for broadcast, if it measures small.
+
+    Adaptive execution would find that out only after shuffling the other side, which is the cost
+    to avoid when that side holds whole texts. A larger table is left to a shuffle join.
+    """
+    texts = (name for name, data_type in table.dtypes if data_type in ("string", "binary"))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(_ROW_BYTES))
+    (total,) = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return F.broadcast(table) if total <= _MAX_BROADCAST_BYTES else table
 
 
 def core_count(rows: DataFrame) -> int:

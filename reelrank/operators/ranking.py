@@ -43,11 +43,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     before it. They are stored in between because range boundaries come from a sample, which a
     second evaluation need not repeat.
     """
-    ranged = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
-        )
-    )
+    ranged = _stored_ranges(rows, order)
     # One row per range, so this window and this broadcast are bounded by the partition count.
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("n"), F.min("_counter").alias("first"))
     rows_before = F.sum("n").over(Window.orderBy("_range")) - F.col("n")
@@ -55,3 +51,24 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return ranged.join(F.broadcast(shifts), "_range").select(
         *rows.columns, (F.col("_counter") + F.col("_shift")).alias(name)
     )
+
+
+def running_total(rows: DataFrame, order: Order, amount: Column, name: str) -> DataFrame:
+    """Add as ``name`` the sum of ``amount`` over all earlier rows in ``order``, in parallel.
+
+    It works range by range, like :func:`number_rows`.
+    """
+    ranged = _stored_ranges(rows, order)
+    # One row per range, so this window and this broadcast are bounded by the partition count.
+    sums = ranged.groupBy("_range").agg(F.sum(amount).alias("sum"))
+    earlier_ranges = F.sum("sum").over(Window.orderBy("_range")) - F.col("sum")
+    shifts = sums.select("_range", earlier_ranges.alias("_shift"))
+    earlier_rows = F.sum(amount).over(Window.partitionBy("_range").orderBy("_counter")) - amount
+    return ranged.join(F.broadcast(shifts), "_range").select(
+        *rows.columns, (earlier_rows + F.col("_shift")).alias(name)
+    )
+
+
+def _stored_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    places = {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(places))

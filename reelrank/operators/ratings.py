@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import by_genre
-from reelrank.operators.partitioning import lookup, lookup_stored
+from reelrank.operators.partitioning import lookup
 from reelrank.sources.storage import materialize
 
 # The rating scale, and the rating from which a user likes a movie.
@@ -83,7 +83,7 @@ def genre_audience(votes: DataFrame, films: DataFrame) -> DataFrame:
     """
     month = F.trunc(F.to_date("rated_at"), "month").alias("month")
     monthly = (
-        by_genre(lookup_stored(votes.filter(is_valid_vote()), films, "movie_id"))
+        by_genre(votes.filter(is_valid_vote()).join(films, "movie_id"))
         .groupBy("genre", month)
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("voters"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.parsing import truncate_int
 from reelrank.functions.scoring import best_first, comparable, weighted_rating
 from reelrank.operators.charts import Priors, chart
-from reelrank.operators.partitioning import lookup, lookup_stored
+from reelrank.operators.partitioning import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.similarity.neighbors import nearest_of_all
 from reelrank.operators.tfidf import TextIndex
@@ -28,7 +28,7 @@ def cosine_rows(index: TextIndex, seeds: Sequence[int]) -> DataFrame:
     """``(seed, neighbor, cosine)`` for a few given seeds and every corpus row, zeros included."""
     weights = index.weights.select("row_order", "term", "weight")
     chosen = weights.filter(F.col("row_order").isin(*seeds)).toDF("seed", "term", "seed_weight")
-    products = lookup_stored(weights, materialize(chosen), "term").select(
+    products = weights.join(materialize(chosen), "term").select(
         "seed", "row_order", (F.col("seed_weight") * F.col("weight")).alias("product")
     )
     each_seed = F.explode(F.lit(list(seeds)).cast("array<long>"))
@@ -58,7 +58,7 @@ def find_candidates(
 def attach_attributes(candidates: DataFrame, corpus: DataFrame) -> DataFrame:
     """Turn each ``neighbor`` into a ``row_order`` with its title, votes, rating and year."""
     films = corpus.select("row_order", "title", "vote_count", "vote_average", "year")
-    return lookup_stored(candidates.withColumnRenamed("neighbor", "row_order"), films, "row_order")
+    return candidates.withColumnRenamed("neighbor", "row_order").join(films, "row_order")
 
 
 def with_local_priors(

@@ -20,7 +20,6 @@ from reelrank.operators.partitioning import (
     core_count,
     count_up_to,
     lookup,
-    lookup_stored,
     page_of,
     task_count,
 )
@@ -165,13 +164,13 @@ def _group_by_piece(
 
     least_reach = (F.col("floor") - TIE_MARGIN) / F.col("reach")
     depth = F.ceil(edges[_band(least_reach) + 1] / limits.piece_entries)
-    hopeful = lookup_stored(probe_tails.filter(least_reach <= 1), lists, "feature")
+    hopeful = probe_tails.filter(least_reach <= 1).join(lists, "feature")
     pieces = count_up_to(depth, hopeful.filter(depth > 0), "piece")
     visits = materialize(longest_tails(pieces, "floor"))
 
     offset = edges[band] + F.pmod(F.xxhash64("item"), edges[band + 1] - edges[band])
     piece = F.floor(offset / limits.piece_entries) + 1
-    residents = longest_tails(lookup_stored(banded, lists, "feature").withColumn("piece", piece))
+    residents = longest_tails(banded.join(lists, "feature").withColumn("piece", piece))
     visited = lookup(residents, visits.select("group").distinct(), "group", "left_semi")
     return visits, visited, groups
 
@@ -192,7 +191,7 @@ def _split_busy_groups(
         .withColumn("end", groups + F.sum(extra).over(Window.orderBy("group")))
     )
     visits, residents = (
-        lookup_stored(side, busy, "group", "left").fillna({"extra": 0})
+        side.join(busy, "group", "left").fillna({"extra": 0})
         for side in (visits, residents)
     )
     cell = F.when(copy > extra, F.col("group")).otherwise(F.col("end") - copy).cast("int")

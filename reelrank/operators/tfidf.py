@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import remove_stop_words, stem, tokenize, word_ngrams
-from reelrank.operators.partitioning import lookup, lookup_stored, spread
+from reelrank.operators.partitioning import lookup, spread
 from reelrank.operators.similarity.neighbors import search
 from reelrank.operators.similarity.vectors import Vectors, pack_vectors
 from reelrank.sources.storage import is_finished, materialize, write_table
@@ -134,7 +134,7 @@ class TextIndex:
         shared = self._frequencies.filter(F.col("df") > 1)
         numbered = materialize(shared.withColumn("term_id", F.monotonically_increasing_id()))
         counts = self.analyzer.count_terms(self.corpus.select("row_order", "description"))
-        postings = lookup_stored(counts, numbered, "term", "left").fillna({"df": 1})
+        postings = counts.join(numbered, "term", "left").fillna({"df": 1})
         raw = self._raw_weight
         length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("row_order")))
         return postings.withColumn("weight", raw / length)

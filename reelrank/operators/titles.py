@@ -15,7 +15,7 @@ from reelrank.functions.patterns import (
     required_literals,
     title_matches,
 )
-from reelrank.operators.partitioning import count_up_to, lookup, lookup_stored, page_of, spread
+from reelrank.operators.partitioning import count_up_to, lookup, page_of, spread
 from reelrank.sources.storage import materialize
 
 # Titles are indexed by their substrings of these lengths. Every title has the empty one.
@@ -164,14 +164,14 @@ def _possibly_near(typed: DataFrame, titles: DataFrame) -> DataFrame:
         titles = _with_edit_keys(spread(titles, "known", "key"), [(0, 0)])
         sizes = titles.filter(F.length("rest") > MAX_EDITS).groupBy("key").count()
         crowded = materialize(sizes.filter(F.col("count") > _TITLES_PER_KEY).select("key"))
-        few = lookup_stored(titles, crowded, "key", "left_anti").withColumnRenamed("rest", "other")
+        few = titles.join(crowded, "key", "left_anti").withColumnRenamed("rest", "other")
         met = spread(typed, "key").join(few.hint("merge"), "key")
         close = met.filter(F.levenshtein("rest", "other", MAX_EDITS) >= 0)
         pairs.append(close.drop("key", "rest", "other"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, pairs)
         typed, titles = (
-            materialize(lookup_stored(side, crowded, "key", "left_semi").distinct())
+            materialize(side.join(crowded, "key", "left_semi").distinct())
             for side in (typed, titles)
         )
 

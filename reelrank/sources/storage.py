@@ -3,24 +3,30 @@
 import io
 import tempfile
 import zipfile
-from collections.abc import Callable
-from contextlib import closing
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from functools import cache, partial
 from pathlib import Path
 from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SHIPPING = Lock()
+_BLOCK_FOLDER: ContextVar[str | None] = ContextVar("block_folder", default=None)
+_SCRATCH_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path`` and return it as read back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
+    writer.parquet(path, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -65,12 +71,49 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(folder)]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it exists, and return its :func:`full_uri`."""
+    file_system, folder = _locate(spark.sparkContext, path)
+    file_system.mkdirs(folder)
+    return full_uri(spark, path)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume, for use outside the JVM."""
+    file_system, located = _locate(spark.sparkContext, path)
+    return file_system.makeQualified(located).toString()
+
+
+def materialize(
+    rows: DataFrame, replacing: DataFrame | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by way of a table in the scratch folder.
 
     Unlike a cache the table survives lost executors, and the optimizer sees its real size.
+    ``replacing`` is the state of an iteration that is no longer needed afterwards. It is dropped if
+    this function made it, and left alone otherwise.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession))
+    return _write_scratch(_current_folder(rows.sparkSession), rows, replacing, compression)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Drop the scratch tables that are made within a ``with`` block when it ends.
+
+    The block gets a form of :func:`materialize` for its results, whose tables outlive it.
+    """
+    outer, folder = _current_folder(spark), scratch_folder(spark)
+    entered = _BLOCK_FOLDER.set(folder)
+    try:
+        yield partial(_write_scratch, outer)
+    finally:
+        _BLOCK_FOLDER.reset(entered)
+        _remove_scratch(spark, folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now, not at its next periodic sweep."""
+    spark.sparkContext._jvm.System.gc()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -79,14 +122,17 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return f"{_application_folder(spark.sparkContext, _shared_folder(spark))}/{uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``.
+
+    It lasts as long as the enclosing :func:`temporary_tables` block, or else the application.
+    """
+    return _unused_path(_current_folder(spark))
 
 
 def ensure_checkpoints(spark: SparkSession) -> None:
     """Give Spark's own iterative algorithms a place to cut their lineage, if they have none."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+        spark.sparkContext.setCheckpointDir(_unused_path(_lasting_folder(spark)))
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -97,7 +143,7 @@ def ship_package(spark: SparkSession) -> None:
         # A package that is no folder was itself imported from an archive that Spark distributes.
         if not package.is_dir() or any(file.endswith(name) for file in context.listFiles):
             return
-        file_system, path = _locate(context, f"{scratch_folder(spark)}/{name}")
+        file_system, path = _locate(context, f"{_unused_path(_lasting_folder(spark))}/{name}")
         with closing(file_system.create(path)) as stream:
             stream.write(_zipped(package))
         context.addPyFile(file_system.makeQualified(path).toString())
@@ -111,9 +157,37 @@ def _zipped(package: Path) -> bytes:
     return content.getvalue()
 
 
+def _write_scratch(
+    folder: str, rows: DataFrame, replacing: DataFrame | None = None, compression: str | None = None
+) -> DataFrame:
+    path = _unused_path(folder)
+    table = write_table(rows, path, compression=compression)
+    _SCRATCH_PATHS[table] = path
+    if replacing in _SCRATCH_PATHS:
+        _remove_scratch(rows.sparkSession, _SCRATCH_PATHS.pop(replacing))
+    return table
+
+
+def _remove_scratch(spark: SparkSession, own_path: str) -> None:
+    file_system, folder = _locate(spark.sparkContext, own_path)
+    file_system.delete(folder, True)
+
+
+def _unused_path(folder: str) -> str:
+    return f"{folder}/{uuid4().hex}"
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _BLOCK_FOLDER.get() or _lasting_folder(spark)
+
+
+def _lasting_folder(spark: SparkSession) -> str:
+    return _application_folder(spark.sparkContext, _shared_folder(spark))
+
+
 @cache
 def _application_folder(context: SparkContext, shared_folder: str) -> str:
-    """Make this application's own sub-folder, the only thing that is removed when it ends."""
+    """Make this application's own sub-folder. Nothing outside it is ever removed."""
     path = f"{shared_folder}/reelrank-{uuid4().hex}"
     file_system, folder = _locate(context, path)
     file_system.mkdirs(folder)
