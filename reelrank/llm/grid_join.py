@@ -22,14 +22,8 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.batches import as_lists, map_column, offsets_of, sizes_of
 from reelrank.llm.projection import Projection, principal_axes
-from reelrank.llm.traversal import (
-    Forest,
-    block_numbers,
-    in_block_pairs,
-    rows_of_pairs,
-    surviving_pairs,
-)
-from reelrank.operators.arrays import flat
+from reelrank.llm.traversal import block_numbers, in_block_pairs, rows_of_pairs, surviving_pairs
+from reelrank.operators.arrays import Forest, flat
 from reelrank.operators.graph import component_roots
 from reelrank.operators.partitioning import lookup
 from reelrank.operators.ranking import number_rows

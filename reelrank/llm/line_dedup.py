@@ -46,16 +46,14 @@ def remove_boilerplate(
     n_lines = F.when(text != "", F.size("lines")).otherwise(0)
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), places)
     cleaned = F.array_join(F.transform(staying, lambda place: F.get("lines", place)), "\n")
-    return split.select(
-        F.inline(
-            F.array(
-                F.col("doc")
-                .withField(text_col, F.when(F.size(places) > 0, cleaned).otherwise(text))
-                .withField("n_lines", n_lines.cast("long"))
-                .withField("n_removed_lines", F.size(places).cast("long"))
-            )
-        )
-    )
+    changed = {
+        text_col: F.when(F.size(places) > 0, cleaned).otherwise(text),
+        "n_lines": n_lines.cast("long"),
+        "n_removed_lines": F.size(places).cast("long"),
+    }
+    columns = {name.lower(): F.col("doc")[name].alias(name) for name in docs.columns}
+    columns |= {name.lower(): value.alias(name) for name, value in changed.items()}
+    return split.select(*columns.values())
 
 
 def hashed_lines(docs: DataFrame, key: Column, text_col: str, site_col: str) -> DataFrame:

@@ -20,7 +20,7 @@ _HASH_BUCKETS = 1 << 17
 _SHAPE_MARKS = {r"[\p{Ll}\p{Lo}\pM]+": "a", r"\p{Lu}+": "A", r"\pN+": "0"}
 # Stands for a word that repeats the one before it. No real word holds white space.
 _REPEAT = " "
-_PENALTY = 1e-5
+_PENALTY = 3e-5
 
 
 @dataclass(frozen=True)
@@ -121,10 +121,12 @@ def fit_cumulative_link(
         of_entries = rows.per_entry((better - worse) / len(batch)) * rows.values
         of_weights = np.bincount(rows.columns, of_entries, _HASH_BUCKETS).astype(np.float32)
         return [
-            of_weights + _PENALTY * weights, from_here_on[:1], from_here_on[1:] * np.exp(log_gaps)
+            of_weights + _PENALTY * np.sign(weights), from_here_on[:1], from_here_on[1:] * np.exp(
+                log_gaps
+            )
         ]
 
-    descend([weights, first, log_gaps], gradients, len(ratings), steps, batch_size=128, rate=0.1)
+    descend([weights, first, log_gaps], gradients, len(ratings), steps, batch_size=128, rate=0.25)
     return QualityModel(grades, weights, thresholds())
 
 

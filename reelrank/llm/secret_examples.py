@@ -72,6 +72,10 @@ def _look_alike(random: Random) -> tuple[str, str]:
     """An identifier, path, date or number, and a piece of text that holds it."""
     words = [_word(random) for _ in range(random.randint(2, 5))]
     number = _draw(random, digits, 1, 4)
+    if random.random() < 0.15:
+        # This could be a password, so only its name tells that it is none.
+        label = words[0].title() + number
+        return label, random.choice(_ASSIGNMENTS).format(random.choice(_PLAIN_NAMES), label)
     value = random.choice(
         (
             words[0] + "".join(map(str.title, words[1:])) + random.choice(("", number)),

@@ -13,8 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelrank.llm.batches import offsets_of, sizes_of
-from reelrank.llm.traversal import Forest
-from reelrank.operators.arrays import codes, flat, owners
+from reelrank.operators.arrays import Forest, codes, flat, owners
 
 _FANOUT = 4
 _BITS_PER_SHINGLE = 8

@@ -21,7 +21,9 @@ _TELLING_G = 10.8
 _MIN_DOCUMENTS = 3
 # Saying a term more often than this adds nothing to its strength.
 _MAX_REPEATS = 4
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 2e-4, 3e-3
+# Both penalties grow like a length, not its square, and so favour few strong terms over many weak
+# ones. A vector's is rounded off below the knee, or no vector could start to grow.
+_WEIGHT_PENALTY, _FACTOR_PENALTY, _KNEE = 2e-4, 1e-3, 0.5
 _DROPOUT = 0.3
 
 
@@ -123,9 +125,10 @@ def fit_machine(
             np.bincount(rows.columns, one, len(terms)) for one in (of_entries, *of_vectors.T)
         ]
         by_term = np.array(by_term, np.float32).T
+        lengths = np.sqrt(_squares(model.factors) + _KNEE**2)[:, None]
         return [
             by_term[:, 0] + _WEIGHT_PENALTY * np.sign(model.weights),
-            by_term[:, 1:] + _FACTOR_PENALTY * model.factors,
+            by_term[:, 1:] + _FACTOR_PENALTY * model.factors / lengths,
             errors.sum(keepdims=True),
         ]
 

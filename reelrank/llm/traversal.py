@@ -7,7 +7,6 @@ all.
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -76,24 +75,3 @@ def in_block_pairs(
 
     ship_package(paired_rows.sparkSession)
     return spread(paired_rows, "left", "right").groupBy("left", "right").applyInArrow(run, schema)
-
-
-class Forest:
-    """The groups that links have made so far among the rows of one task."""
-
-    def __init__(self, n_rows: int):
-        self.groups = np.arange(n_rows)
-
-    def link(self, left: np.ndarray, right: np.ndarray) -> None:
-        """Join the group of each row in ``left`` with that of its row in ``right``."""
-        while (apart := self.groups[left] != self.groups[right]).any():
-            left, right = self.groups[left[apart]], self.groups[right[apart]]
-            np.minimum.at(self.groups, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(shorter := self.groups[self.groups], self.groups):
-                self.groups = shorter
-
-    def lowest(self, names: np.ndarray) -> np.ndarray:
-        """For each row, the lowest of the ``names`` in its group."""
-        of_groups = names.copy()
-        np.minimum.at(of_groups, self.groups, names)
-        return of_groups[self.groups]

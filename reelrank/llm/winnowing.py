@@ -39,7 +39,7 @@ def gram_hashes(text: Column, k: int) -> Column:
     """The rolling hash of every run of ``k`` words: a cyclic polynomial of the words' hashes.
 
     An expression cannot carry a value along an array, so all positions roll in step instead: each
-    of ``k - 1`` passes rotates every hash by a bit and takes in its next word.
+    of ``k - 1`` passes rotates every hash by a bit and takes in its next word, or 0 past the end.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
