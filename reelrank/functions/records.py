@@ -3,15 +3,16 @@ r"""Record lists: text such as ``[{'id': 1, 'name': "Kid's"}, {'id': None, 'name
 These are Python literals. ``from_json`` rejects ``None``, ``\x`` escapes and trailing commas and
 cannot tell ``5`` from ``'5'``, so fields are picked out with regular expressions instead. Every
 repetition is possessive, which keeps matching linear and off the stack however long a list is.
+The rare list with brackets inside its records is first reduced to a flat one, at any depth.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_NESTING = 4
+from reelrank.functions.binding import once
 
 _CODE_ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4})"
-_ESCAPE = rf"{_CODE_ESCAPE}|\\[0-7]{{1,3}}+|\\[^xuU]"
+_ESCAPE = rf"{_CODE_ESCAPE}|\\N\{{[-0-9A-Za-z ]++\}}|\\[0-7]{{1,3}}+|\\[^xuUN]"
 _TEXT = rf"""(?:'(?:[^'\\\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\r\n]++|{_ESCAPE})*+")"""
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _SCALAR = rf"{_TEXT}|{_NUMBER}|None|True|False"
@@ -20,29 +21,30 @@ _SCALAR = rf"{_TEXT}|{_NUMBER}|None|True|False"
 _ESCAPED = "\\'\"abfnrtv\n"
 _UNESCAPED = "\\'\"\a\b\f\n\r\t\v"
 
+_FIELD = rf"{_TEXT}\s*+:\s*+(?:{_SCALAR})"
 
-def _value_pattern(nesting: int) -> str:
-    """A scalar, or brackets around further values. Bracketed values are skipped, not read."""
-    if nesting == 0:
-        return f"(?:{_SCALAR})"
-    item = rf"{_value_pattern(nesting - 1)}\s*+(?:[,:]\s*+|(?=[\]}})]))"
-    return rf"(?:{_SCALAR}|[\[{{(]\s*+(?:{item})*+[\]}})])"
 
+def _enclosed(item: str, brackets: str = "{}") -> str:
+    """Any number of ``item`` between ``brackets``, with commas between them and maybe after."""
+    opening, closing = (f"\\{bracket}" for bracket in brackets)
+    return rf"{opening}\s*+(?:(?:{item})\s*+(?:,\s*+|(?={closing})))*+{closing}"
 
-_VALUE = _value_pattern(_MAX_NESTING)
-_FIELD = rf"{_TEXT}\s*+:\s*+{_VALUE}"
 
-
-def _record_pattern(field: str) -> str:
-    return rf"\{{\s*+(?:(?:{field})\s*+(?:,\s*+|(?=\}})))*+\}}"
-
-
-_LIST = rf"\A\s*+\[\s*+(?:{_record_pattern(_FIELD)}\s*+(?:,\s*+|(?=\])))*+\]\s*+\z"
+_FLAT_LIST = rf"\A\s*+{_enclosed(_enclosed(_FIELD), '[]')}\s*+\z"
+# A list, tuple, set or dictionary of scalars.
+_FLAT_VALUE = r"\A(?:{})\z".format(
+    "|".join(
+        [_enclosed(_SCALAR, brackets) for brackets in ("[]", "()", "{}")]
+        + [_enclosed(rf"(?:{_SCALAR})\s*+:\s*+(?:{_SCALAR})")]
+    )
+)
+# A bracket or a stray quote, or all that lies between two of them.
+_PIECE = rf"""(?s)(?:{_TEXT}|[^'"()\[\]{{}}]++)++|."""
 
 
 def is_record_list(text: Column) -> Column:
-    """Whether ``text`` is a complete list that holds nothing but records; null for null."""
-    return text.rlike(_LIST)
+    """Whether ``text`` is a complete list that holds nothing but records."""
+    return _as_flat_list(text).isNotNull()
 
 
 def record_list_status(text: Column) -> Column:
@@ -56,8 +58,15 @@ def parse_record_list(text: Column, fields: dict[str, type]) -> Column:
     ``fields`` maps each key to ``str`` or ``int``. A value that is absent or of another type is
     null.
     """
-    columns = [_field_values(text, key, kind).alias(key) for key, kind in fields.items()]
-    return F.when(is_record_list(text), F.arrays_zip(*columns))
+
+    def records(flat: Column) -> Column:
+        values = (_field_values(flat, key, kind).alias(key) for key, kind in fields.items())
+        return F.arrays_zip(*values)
+
+    types = ", ".join(
+        f"`{key}`: {'string' if kind is str else 'long'}" for key, kind in fields.items()
+    )
+    return once(_as_flat_list(text), records).cast(f"array<struct<{types}>>")
 
 
 def parse_record(text: Column, fields: dict[str, type]) -> Column:
@@ -67,13 +76,39 @@ def parse_record(text: Column, fields: dict[str, type]) -> Column:
 
 def record_names(text: Column) -> Column:
     """The text ``name`` of every record, in order; empty if ``text`` is no record list."""
-    names = F.array_compact(_field_values(text, "name", str))
-    return F.when(is_record_list(text), names).otherwise(F.array().cast("array<string>"))
+    names = F.array_compact(_field_values(_as_flat_list(text), "name", str))
+    return F.coalesce(names, F.array().cast("array<string>"))
+
+
+def _as_flat_list(text: Column) -> Column:
+    """``text`` with ``None`` for each bracketed value in a record; null if it is no record list."""
+    reduced = once(_without_nesting(text), lambda flat: F.when(flat.rlike(_FLAT_LIST), flat))
+    return F.when(text.rlike(_FLAT_LIST), text).otherwise(reduced)
 
 
-def _field_values(text: Column, key: str, kind: type) -> Column:
-    wanted = rf"""(?:'{key}'|"{key}")\s*+:\s*+({_VALUE})"""
-    literals = F.regexp_extract_all(text, F.lit(_record_pattern(f"{wanted}|{_FIELD}")), 1)
+def _without_nesting(text: Column) -> Column:
+    """Fold over the brackets with a stack of the open ones' texts, innermost first."""
+
+    def step(stack: Column, piece: Column) -> Column:
+        depth, extended = F.size(stack) - 1, F.concat(F.get(stack, 0), piece)
+        closed = F.when(depth <= 2, extended).when(extended.rlike(_FLAT_VALUE), "None")
+
+        def on_top(top: Column, n_replaced: int) -> Column:
+            return F.concat(F.array(top), F.slice(stack, n_replaced + 1, depth + 1))
+
+        return (
+            F.when(piece.isin(*"[({"), on_top(piece, 0))
+            .when(piece.isin(*"])}"), on_top(F.concat(F.get(stack, 1), closed), 2))
+            .otherwise(on_top(extended, 1))
+        )
+
+    pieces, empty = F.regexp_extract_all(text, F.lit(_PIECE), 0), F.array(F.lit(""))
+    return F.aggregate(pieces, empty, step, lambda stack: F.when(F.size(stack) == 1, stack[0]))
+
+
+def _field_values(flat_list: Column, key: str, kind: type) -> Column:
+    wanted = rf"""(?:'{key}'|"{key}")\s*+:\s*+({_SCALAR})"""
+    literals = F.regexp_extract_all(flat_list, F.lit(_enclosed(f"{wanted}|{_FIELD}")), 1)
     return F.transform(literals, {str: _text_value, int: _integer_value}[kind])
 
 
@@ -98,12 +133,18 @@ def _unescape(piece: Column) -> Column:
         F.when(~piece.startswith("\\"), piece)
         .when(piece.rlike(r"(?i)\A\\u(0000)?d[89a-f]"), "\ufffd")
         .when(letter.isin("x", "u", "U"), _character(F.substring(piece, 3, 8)))
+        .when(letter == "N", F.coalesce(_character(F.conv(_named_code(piece), 10, 16)), piece))
         .when(letter.between("0", "7"), _character(F.conv(F.substring(piece, 2, 3), 8, 16)))
         .when(F.lit(_ESCAPED).contains(letter), F.translate(letter, _ESCAPED, _UNESCAPED))
         .otherwise(piece)
     )
 
 
+def _named_code(escape: Column) -> Column:
+    name = escape.substr(F.lit(4), F.length(escape) - 4)
+    return F.try_reflect(F.lit("java.lang.Character"), F.lit("codePointOf"), name)
+
+
 def _character(hex_digits: Column) -> Column:
     byte_order_mark = F.lit("0000FEFF")
     return F.decode(F.unhex(F.concat(byte_order_mark, F.lpad(hex_digits, 8, "0"))), "UTF-32")

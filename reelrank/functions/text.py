@@ -5,6 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelrank.functions.binding import once
+
 # A token is a run of two or more letters, numbers or underscores in any script.
 _TOKEN = r"[\p{L}\p{N}_]{2,}"
 
@@ -55,5 +57,4 @@ def word_ngrams(tokens: Column, lo: int = 1, hi: int = 2) -> Column:
     def all_runs(words: Column) -> Column:
         return F.concat(*(runs_of(words, n) for n in range(lo, hi + 1)))
 
-    # Passing the tokens through a lambda evaluates their expression once, not once per use.
-    return F.transform(F.array(tokens), all_runs)[0]
+    return once(tokens, all_runs)

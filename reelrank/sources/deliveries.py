@@ -10,8 +10,9 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.binding import once
 from reelrank.functions.parsing import safe_int, safe_number, truncated_number
-from reelrank.sources.schemas import CATALOG_COLUMNS, ddl
+from reelrank.sources.schemas import CATALOG_COLUMNS
 from reelrank.sources.storage import list_folder
 
 # Field values that mean "missing".
@@ -40,20 +41,13 @@ def parse_link_deliveries(deliveries: DataFrame) -> DataFrame:
 def parse_deliveries(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Split headed CSV files into numbered records with the named text ``columns``.
 
-    Absent columns and the missing fields of a short record are null; other fields are dropped.
+    Absent columns and the missing fields of a short record are null; other fields are dropped,
+    however many there are. The files are scanned once.
     """
-    header = F.regexp_extract("content", _RECORD, 0)
-    commas = deliveries.agg(F.max(F.regexp_count(header, F.lit(",")))).first()[0] or 0
-    names = [f"field_{place}" for place in range(commas + 1)]
-    all_text = ddl(dict.fromkeys(names, "string"))
-
-    def fields(line: Column) -> Column:
-        parsed = F.array(F.from_csv(line, all_text, _DIALECT))
-        return F.transform(parsed, lambda row: F.array(*(row[name] for name in names)))[0]
-
-    lines = deliveries.select("file_id", "content", fields(header).alias("header")).select(
+    header = F.transform(_raw_fields(F.regexp_extract("content", _RECORD, 0)), _unquoted)
+    lines = deliveries.select(
         "file_id",
-        F.array(*(F.array_position("header", name) for name in columns)).alias("places"),
+        once(header, lambda names: _places(names, columns)).alias("places"),
         F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("lines"),
     )
     # Spreading the records keeps one large file from being parsed by one task.
@@ -61,13 +55,9 @@ def parse_deliveries(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame
         lines.select("file_id", "places", F.posexplode_outer("lines").alias("record_no", "line"))
         .filter(F.col("record_no") > 0)
         .repartition("file_id", "record_no")
-        .withColumn("fields", fields(F.col("line")))
+        .withColumn("values", _values(F.col("line"), F.col("places")))
     )
-    values = [
-        _unless_missing(F.get("fields", F.col("places")[i].cast("int") - 1)).alias(name)
-        for i, name in enumerate(columns)
-    ]
-    return records.select("file_id", F.col("record_no").cast("long"), *values)
+    return records.select("file_id", F.col("record_no").cast("long"), *_named_values(columns))
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -77,15 +67,25 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     order. Store the result as Parquet once and run the jobs on that.
     """
     convert = {"string": lambda text: text, "double": safe_number, "bigint": truncated_number}
-    return _read_csv(spark, path, list(CATALOG_COLUMNS), multi_line=True).select(
-        F.monotonically_increasing_id().alias("row_order"),
-        *(convert[kind](F.col(name)).alias(name) for name, kind in CATALOG_COLUMNS.items()),
-    )
+    text = spark.read.options(header=True, multiLine=True, **_DIALECT).csv(path)
+
+    def value(name: str) -> Column:
+        field = F.col(name) if name in text.columns else F.lit(None).cast("string")
+        return convert[CATALOG_COLUMNS[name]](_unless_missing(field)).alias(name)
+
+    row_order = F.monotonically_increasing_id().alias("row_order")
+    return text.select(row_order, *map(value, CATALOG_COLUMNS))
 
 
 def read_links(spark: SparkSession, path: str) -> DataFrame:
     """Read one links CSV file of any size in the shape of the link tables."""
-    links = _read_csv(spark, path, LINK_COLUMNS, multi_line=False).select(*_link_ids())
+    line = F.regexp_replace("value", r"\A\ufeff", "")
+    lines = spark.read.text(path).select(line.alias("line")).filter(F.col("line") != "")
+    header = F.lit(next((row.line for row in lines.take(1)), ""))
+    places = once(F.transform(_raw_fields(header), _unquoted), lambda n: _places(n, LINK_COLUMNS))
+    values = _values(F.col("line"), spark.range(1).select(places).scalar())
+    records = lines.filter(F.col("line") != header).select(values.alias("values"))
+    links = records.select(*_named_values(LINK_COLUMNS)).select(*_link_ids())
     return links.withColumn("tmdb_id", F.col("tmdb_id").cast("double"))
 
 
@@ -108,14 +108,29 @@ def import_csv_files(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
         table.write.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool
-) -> DataFrame:
-    text = spark.read.options(header=True, multiLine=multi_line, **_DIALECT).csv(path)
-    absent = {name: F.lit(None).cast("string") for name in columns if name not in text.columns}
-    return text.withColumns(absent).select(
-        *(_unless_missing(F.col(name)).alias(name) for name in columns)
+def _raw_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+
+
+def _places(header: Column, columns: Sequence[str]) -> Column:
+    """Where each of ``columns`` is among the names in ``header``; -1 if it is absent."""
+    return F.array(*((F.array_position(header, name) - 1).cast("int") for name in columns))
+
+
+def _values(line: Column, places: Column) -> Column:
+    chosen = once(
+        _raw_fields(line), lambda fields: F.transform(places, lambda at: F.get(fields, at))
     )
+    return F.transform(F.transform(chosen, _unquoted), _unless_missing)
+
+
+def _named_values(columns: Sequence[str]) -> list[Column]:
+    return [F.col("values")[at].alias(name) for at, name in enumerate(columns)]
 
 
 def _link_ids() -> list[Column]:

@@ -58,6 +58,7 @@ TABLES = {
     "links_small": _LINKS,
     "movie_credits": {"id": "string", "cast_list": "string", "crew_list": "string"},
     "movie_keywords": {"id": "string", "keywords": "string"},
+    "movie_synopses": {"synopsis_id": "bigint", "id": "string", "synopsis": "string"},
     "ratings": {
         "user_id": "bigint",
         "movie_id": "bigint",

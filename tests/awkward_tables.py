@@ -59,6 +59,10 @@ def build() -> dict[str, list[dict]]:
             rng, "genre", ["Drama", "Crime", "crime", "Mélo", "", None, "x"]
         ),
         "title_requests": _requests(rng, "pattern", PATTERNS),
+        "movie_synopses": [
+            {"synopsis_id": n, "id": film["id"], "synopsis": film["overview"]}
+            for n, film in enumerate(_film(rng, n % 50) for n in range(70))
+        ],
         "stop_words": [{"word": "the"}, {"word": "and"}],
     }
 
@@ -172,12 +176,15 @@ def _deliveries() -> list[dict]:
         '\nnote,vote_count,"id",Title\nx,3, 7 ,t,surplus\ny\n,,1997-08-20\n"",c:\\\n',
         'title,id\n5" disk,8\n#hash,9\n   \n""\nlone\rreturn,10',
         "id,title\n",
+        "id,title\n11,wide record" + ",x" * 21_000 + "\n12,next",
+        "x," * 21_000 + "id\n" + "y," * 21_000 + "13\nshort",
         "",
         None,
     ]
     links = [
         "movieId,imdbId,tmdbId\n1,007,12.0\n 2 ,x,-3.9\n3\n4,4,1e3,9\n5,5,NaN\n6.0,6,1e30\n",
         '\ufeff"tmdbId","movieId"\r\n"9007199254740993","1"\r\n',
+        "movieId,imdbId,tmdbId\n7,8,9," + "1,2,3\r" * 11_000,
     ]
     files = [*(("metadata", text) for text in catalogs), *(("links", text) for text in links)]
     files.append(("other", "id\n1\n"))

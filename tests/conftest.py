@@ -69,7 +69,15 @@ def data_dir(request) -> str:
     """Each data set that ``--data-sets`` names."""
     if request.param in ("awkward", "empty"):
         return request.getfixturevalue(f"{request.param}_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return str(request.getfixturevalue("data_root") / request.param)
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    """The folder that holds the data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="module")
