@@ -1,5 +1,7 @@
 """NumPy helpers for the bounded blocks of work that Spark hands to a task."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +23,20 @@ def owners(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
-def codes(values: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges with these ``starts`` and ``sizes``, end to end."""
+    numbers = (starts + sizes - np.cumsum(sizes)).repeat(sizes)
+    numbers += np.arange(len(numbers))
+    return numbers
+
+
+def chunks(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Runs of items whose ``sizes``, but for the last one's, add up to less than ``limit``."""
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
+    return [slice(*ends) for ends in pairwise([*starts.tolist(), len(sizes)])]
+
+
+def codes(values: np.ndarray | pa.Array) -> np.ndarray:
     """Small numbers that are equal exactly where ``values`` are."""
     return pc.dictionary_encode(pa.array(values)).indices.to_numpy().astype(np.int64)
 

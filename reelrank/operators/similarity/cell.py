@@ -1,4 +1,10 @@
-"""Scoring one cell: a bounded set of probe vectors against a bounded set of target vectors."""
+"""Scoring one cell: a bounded set of probe vectors against a bounded set of target vectors.
+
+A vector's *tail* at a feature is that feature and all commoner ones, and its *reach* is the tail's
+length. At the rarest feature that two vectors share, their tails give their whole cosine, which is
+at most the product of their reaches (Anastasiu and Karypis, ICDE 2014); at any other they give
+less. So only pairs that share a feature with enough reach are ever looked at.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -8,11 +14,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelrank.functions.scoring import SCORE_PLACES
-from reelrank.operators.arrays import TIE_MARGIN, best_in_row, flat, owners
+from reelrank.operators.arrays import (
+    TIE_MARGIN,
+    Forest,
+    best_per_group,
+    chunks,
+    codes,
+    flat,
+    owners,
+    pair_codes,
+    ranges,
+)
 from reelrank.operators.cells import Blocks
 
 MATCH_SCHEMA = "seed long, neighbor long, cosine double"
 
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# A block of probes has about so many entries, where each probe counts for a few more than it has.
+_BLOCK_ENTRIES, _PROBE_ENTRIES = 3_000, 16
+_PRODUCTS_AT_ONCE = 100_000
+_REACH_STEPS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Wanted:
@@ -22,59 +45,161 @@ class Wanted:
     """Only each probe's ``k`` best."""
     floor: float = 0.0
     """Only those whose rounded cosine is at least this."""
+    min_reach: float = 0.0
+    """Only those whose reaches multiply to this. All with such a cosine do, and many more."""
+    one_way: bool = False
+    """Only those whose seed is not above their neighbour."""
     spanning: bool = False
     """Only enough pairs to connect the same vectors. Their cosines are then meaningless."""
 
 
 def score_cell(probes: pa.Table, targets: pa.Table, wanted: Wanted) -> Blocks:
-    """The wanted pairs in one cell. A probe may bring a higher ``floor`` of its own."""
-    seeds, neighbors = probes["item"].to_numpy(), targets["item"].to_numpy()
-    lowest = max(wanted.floor - 0.5 * 10.0**-SCORE_PLACES, 0.0)
-    limits = np.maximum(probes["floor"].to_numpy() - TIE_MARGIN, lowest)
-    # Each target is connected to its stand-in by earlier pairs, so pairing with that one is enough.
-    stand_ins = np.arange(targets.num_rows)
-    for seed, limit, scores in zip(seeds, limits, _InvertedIndex(targets).score(probes)):
-        matched = best_in_row(scores, limit, neighbors, wanted.k)
-        if wanted.spanning and matched.size:
-            reached = np.unique(stand_ins[matched])
-            stand_ins[matched] = reached[0]
-            matched = reached
-        yield seed.repeat(matched.size), neighbors[matched], scores[matched]
-
-
-class _InvertedIndex:
-    """For each feature, the targets that hold it and their weights."""
-
-    def __init__(self, targets: pa.Table):
-        encoded = pc.list_flatten(targets["features"]).combine_chunks().dictionary_encode()
-        order = np.argsort(encoded.indices.to_numpy())
-        self.n_targets, self.features = targets.num_rows, encoded.dictionary
-        self.rows = owners(targets["weights"]).astype(np.int32)[order]
-        self.weights = flat(targets["weights"])[order]
-        # The last list is empty and stands for every feature that no target holds.
-        self.sizes = np.bincount(encoded.indices.to_numpy(), minlength=len(self.features) + 1)
-        self.ends = np.cumsum(self.sizes)
-
-    def score(self, probes: pa.Table) -> Iterator[np.ndarray]:
-        """Yield each probe's dot products with all targets, in one array that is used again."""
-        known = pc.index_in(pc.list_flatten(probes["features"]), self.features)
-        lists, weights = known.fill_null(len(self.features)).to_numpy(), flat(probes["weights"])
-        edges = np.searchsorted(owners(probes["weights"]), np.arange(probes.num_rows + 1))
-        first_passive = edges[1:] - probes["n_passive"].to_numpy()
-        scores = np.empty(self.n_targets)
-        for start, middle, end in zip(edges, first_passive, edges[1:]):
-            scores.fill(0)
-            self._add(scores, lists[start:middle], weights[start:middle])
-            if middle < end:
-                is_linked = scores > 0
-                self._add(scores, lists[middle:end], weights[middle:end])
-                scores *= is_linked
-            yield scores
-
-    def _add(self, scores: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> None:
-        if lists.size:
-            ends, sizes = self.ends[lists], self.sizes[lists]
-            spans = list(map(slice, (ends - sizes).tolist(), ends.tolist()))
-            products = np.concatenate([self.weights[span] for span in spans])
-            products *= weights.repeat(sizes)
-            np.add.at(scores, np.concatenate([self.rows[span] for span in spans]), products)
+    """The wanted pairs that share a feature under which both are ``listed`` in this cell.
+
+    ``listed`` names those features by the sizes of their tails. A probe has a ``floor`` of its own.
+    """
+    cell = Cell(probes, targets, wanted)
+    blocks = chunks(np.diff(cell.probes.offsets) + _PROBE_ENTRIES, _BLOCK_ENTRIES)
+    found = (matches for block in blocks for matches in cell.search(block))
+    if wanted.spanning:
+        yield _spanning(found, cell.probes.items, cell.targets.items)
+        return
+    for probe, target, cosine in found:
+        yield cell.probes.items[probe], cell.targets.items[target], cosine
+
+
+class _Entries:
+    """The entries of one side's vectors, end to end."""
+
+    def __init__(self, vectors: pa.Table, features: np.ndarray):
+        self.items, self.features = vectors["item"].to_numpy(), features
+        self.rows, self.weights = owners(vectors["weights"]), flat(vectors["weights"])
+        self.offsets = np.searchsorted(self.rows, np.arange(len(vectors) + 1))
+        ends = self.offsets[1:][owners(vectors["listed"])]
+        self.listed = np.sort(ends - flat(vectors["listed"]))
+        self.tails = ends - self.listed
+        squares = np.append(0, np.cumsum(self.weights**2))
+        # The margin outweighs what the long sum can lose by rounding.
+        self.reaches = np.sqrt(squares[ends] - squares[self.listed] + 1e-7)
+
+
+class Cell:
+    """Each feature's list of targets by falling reach, and the probes that visit them."""
+
+    def __init__(self, probes: pa.Table, targets: pa.Table, wanted: Wanted):
+        ours, theirs = (pc.list_flatten(side["features"]) for side in (probes, targets))
+        features = codes(pa.chunked_array(ours.chunks + theirs.chunks, ours.type).combine_chunks())
+        self.probes = _Entries(probes, features[: len(ours)])
+        self.targets = entries = _Entries(targets, features[len(ours) :])
+        keys = _list_keys(entries.features[entries.listed], entries.reaches)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.heads, self.tails = keys[order], entries.listed[order], entries.tails[order]
+        self.work_before = np.append(0, np.cumsum(self.tails))
+        lowest = max(wanted.floor - 0.5 * 10.0**-SCORE_PLACES, 0.0)
+        self.floors = np.maximum(probes["floor"].to_numpy() - TIE_MARGIN, lowest)
+        self.columns, self.wanted = np.zeros(features.max(initial=0) + 1, np.intp), wanted
+
+    def search(self, block: slice) -> Iterator[Matches]:
+        """``(probe, target, cosine)`` by row number, for a block of probes."""
+        probes, k = self.probes, self.wanted.k
+        own = slice(probes.offsets[block.start], probes.offsets[block.stop])
+        visits = np.arange(*np.searchsorted(probes.listed, [own.start, own.stop]))
+        # The block's weights, with a column for each of its own features and one for all others.
+        distinct = np.unique(probes.features[own])
+        self.columns[distinct] = np.arange(1, len(distinct) + 1)
+        weights = np.zeros((block.stop - block.start, len(distinct) + 1))
+        cells = probes.rows[own] - block.start, self.columns[probes.features[own]]
+        weights[cells] = probes.weights[own]
+
+        def matches(chosen: np.ndarray) -> Iterator[Matches]:
+            for probe, places in self.candidates(chosen):
+                cosine = self._dot_tails(weights, probe - block.start, places)
+                good = cosine > self.floors[probe]
+                yield probe[good], self.targets.rows[self.heads[places[good]]], cosine[good]
+
+        if k is None:
+            yield from _once_each(matches(visits))
+        else:
+            best = visits[:0], visits[:0], np.zeros(0)
+            for turn in self._turns(visits, k):
+                for more in matches(turn):
+                    best = self._keep_best(*map(np.concatenate, zip(best, more)), block)
+            yield best
+        self.columns[distinct] = 0
+
+    def candidates(self, visits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each visit's probe with every place in its feature's list that has reach enough."""
+        probe = self.probes.rows[self.probes.listed[visits]]
+        starts, stops = self._spans(visits, np.maximum(self.floors[probe], self.wanted.min_reach))
+        for part in chunks(self.work_before[stops] - self.work_before[starts], _PRODUCTS_AT_ONCE):
+            depths = stops[part] - starts[part]
+            rows, places = probe[part].repeat(depths), ranges(starts[part], depths)
+            if self.wanted.one_way:
+                neighbors = self.targets.items[self.targets.rows[self.heads[places]]]
+                upwards = self.probes.items[rows] <= neighbors
+                rows, places = rows[upwards], places[upwards]
+            yield rows, places
+
+    def _spans(
+        self, visits: np.ndarray, needed: np.ndarray | float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        features = self.probes.features[self.probes.listed[visits]]
+        last = _list_keys(features, needed / self.probes.reaches[visits], out_of_reach=-1)
+        return self.keys.searchsorted(features * _REACH_STEPS), self.keys.searchsorted(
+            last, "right"
+        )
+
+    def _turns(self, visits: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """Rare features first: their few pairs raise the floor for the longer lists."""
+        starts, stops = self._spans(visits, 0.0)
+        probe = self.probes.rows[self.probes.listed[visits]]
+        met = np.append(0, np.cumsum(stops - starts))
+        turns = np.log2(1 + (met[1:] - met[probe.searchsorted(probe)]) // (2 * k)) // 1.5
+        return (visits[turns == turn] for turn in np.unique(turns))
+
+    def _dot_tails(self, weights: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        sizes = self.tails[places]
+        entries = ranges(self.heads[places], sizes)
+        cells = self.columns.take(self.targets.features.take(entries))
+        cells += (rows * weights.shape[1]).repeat(sizes)
+        products = weights.take(cells)
+        products *= self.targets.weights.take(entries)
+        return np.add.reduceat(products, np.cumsum(sizes) - sizes)
+
+    def _keep_best(
+        self, probe: np.ndarray, target: np.ndarray, cosine: np.ndarray, block: slice
+    ) -> Matches:
+        """Each probe's ``k`` best, by a pair's first cosine. The last sets its new floor."""
+        _, first = np.unique(pair_codes(probe, target), return_index=True)
+        items, k = self.targets.items[target[first]], self.wanted.k
+        kept = first[best_per_group(probe[first] - block.start, cosine[first], items, k)]
+        last = kept[k - 1 :][probe[kept[k - 1 :]] == probe[kept[: max(0, len(kept) - k + 1)]]]
+        self.floors[probe[last]] = np.maximum(self.floors[probe[last]], cosine[last] - TIE_MARGIN)
+        return probe[kept], target[kept], cosine[kept]
+
+
+def _list_keys(features: np.ndarray, reaches: np.ndarray, out_of_reach: int = 0) -> np.ndarray:
+    """Numbers that order by feature, and within one by falling reach."""
+    steps = np.clip(np.floor((1 - reaches) * _REACH_STEPS), out_of_reach, _REACH_STEPS - 1)
+    return features * _REACH_STEPS + steps.astype(np.int64)
+
+
+def _once_each(found: Iterator[Matches]) -> Iterator[Matches]:
+    """Each pair's first match, which has its whole cosine. Matches come in order of probe."""
+    seen = np.zeros(0, np.int64)
+    for probe, target, cosine in found:
+        pairs, first = np.unique(np.append(seen, pair_codes(probe, target)), return_index=True)
+        new = first[first >= len(seen)] - len(seen)
+        seen = pairs[pairs >= pair_codes(probe.max(initial=0), 0)]
+        yield probe[new], target[new], cosine[new]
+
+
+def _spanning(found: Iterator[Matches], seeds: np.ndarray, neighbors: np.ndarray) -> Matches:
+    """Each item that is in a pair, with the lowest item that pairs connect it to."""
+    items, numbers = np.unique(np.concatenate([seeds, neighbors]), return_inverse=True)
+    forest, is_paired = Forest(len(items)), np.zeros(len(items), bool)
+    for probe, target, _ in found:
+        ends = numbers[probe], numbers[len(seeds) + target]
+        forest.link(*ends)
+        is_paired[np.concatenate(ends)] = True
+    return items[is_paired], forest.lowest(items)[is_paired], np.ones(is_paired.sum())

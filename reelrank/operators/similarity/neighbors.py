@@ -23,13 +23,18 @@ def search(
 
 
 def nearest_others(
-    vectors: Vectors, k: int, min_cosine: float = 0.0, limits: Limits = DEFAULT_LIMITS
+    vectors: Vectors,
+    k: int,
+    min_cosine: float = 0.0,
+    limits: Limits = DEFAULT_LIMITS,
+    exact_from: float = 0.0,
 ) -> DataFrame:
     """``(seed, rank, neighbor, cosine)``: each item's ``k`` best other items of positive cosine.
 
-    Neighbours below ``min_cosine`` are not looked for.
+    Neighbours below ``min_cosine`` are not looked for. Those below ``exact_from`` are found only if
+    they share a feature that is rare enough for such a cosine, which spares the longest lists.
     """
-    matches = match_vectors(vectors, vectors, Wanted(k + 1, min_cosine), limits)
+    matches = match_vectors(vectors, vectors, Wanted(k + 1, min_cosine, exact_from), limits)
     return _unpack(_match_lists(matches, vectors, vectors, k + 1), _others(), k)
 
 
@@ -63,8 +68,13 @@ def nearest_of_all(
 
 def pairs_above(vectors: Vectors, min_cosine: float, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """``(seed, neighbor, cosine)`` for every ordered pair of items that reaches ``min_cosine``."""
+    upper = match_vectors(vectors, vectors, Wanted(floor=min_cosine, one_way=True), limits)
+    both_ways = F.array_distinct(F.array(F.array("seed", "neighbor"), F.array("neighbor", "seed")))
+    ends = F.col("ends")
     # An original paired with itself stands for any two of its copies.
-    pairs = match_vectors(vectors, vectors, Wanted(floor=min_cosine), limits)
+    pairs = upper.withColumn("ends", F.explode(both_ways)).select(
+        ends[0].alias("seed"), ends[1].alias("neighbor"), "cosine"
+    )
     for side in ("seed", "neighbor"):
         pairs = _for_each_member(pairs, side, vectors)
     diagonal = vectors.members.select("item", "item", F.lit(1.0)).filter(F.lit(min_cosine <= 1))
@@ -79,8 +89,8 @@ def spanning_pairs(
     A copy is paired only with its original, and a cell leaves out pairs that it has already
     connected. A group of n equal or nearly equal vectors thus gives about n pairs and not n².
     """
-    matches = match_vectors(vectors, vectors, Wanted(floor=min_cosine, spanning=True), limits)
-    pairs = materialize(matches.select("seed", "neighbor"))
+    wanted = Wanted(floor=min_cosine, one_way=True, spanning=True)
+    pairs = materialize(match_vectors(vectors, vectors, wanted, limits).select("seed", "neighbor"))
     # Vectors that differ in features of their own are copies, yet need not be close to each other.
     paired = pairs.select(F.col("seed").alias("original")).distinct()
     return pairs.union(lookup(vectors.copies, paired, "original", "left_semi"))

@@ -1,8 +1,8 @@
-"""Bringing vectors together in cells of bounded size. Both ways of doing so are exact.
+"""Bringing together, in cells of bounded size, the vectors that share a feature.
 
-While one side measures small, it is copied to every shard of the other, like the small side of a
-broadcast join. Otherwise vectors are routed by feature, and a bound on the cosine keeps them away
-from the long lists of common features (the L2 bound of Anastasiu and Karypis, ICDE 2014).
+The features' lists of targets are dealt to as many cells as they fill. A probe goes once to each
+cell that has a list in which it can still find a match, as the reaches of ``cell`` tell. Vectors
+without a common feature never meet, and no match is lost.
 """
 
 import math
@@ -15,24 +15,17 @@ from pyspark.sql import functions as F
 from reelrank.functions.scoring import best_first
 from reelrank.operators.arrays import TIE_MARGIN
 from reelrank.operators.cells import in_cells
-from reelrank.operators.partitioning import (
-    bucket_of,
-    core_count,
-    count_up_to,
-    lookup,
-    page_of,
-    task_count,
-)
+from reelrank.operators.partitioning import bucket_of, core_count, count_up_to, lookup, page_of
 from reelrank.operators.ranking import top_k
 from reelrank.operators.similarity.cell import MATCH_SCHEMA, Wanted, score_cell
 from reelrank.operators.similarity.vectors import Vectors
-from reelrank.sources.storage import materialize
+from reelrank.sources.storage import materialize, temporary_tables
 
 # A feature's list is ordered into bands of falling reach, each this much below the one before.
 _BAND_RATIO = 0.8
 _BANDS = 16
 
-# Fewer probes than this do not repay the index that a cell builds.
+# Fewer probes than this do not repay the lists that a cell builds.
 _MIN_PROBES_PER_CELL = 256
 
 
@@ -40,13 +33,11 @@ _MIN_PROBES_PER_CELL = 256
 class Limits:
     """Sizes, in vector entries, that decide how the work is cut. They never change a result."""
 
-    shard_entries: int = 3_000_000
+    cell_entries: int = 3_000_000
     """What one task holds of either side."""
-    max_copied_shards: int = 16
-    """A side of up to this many shards is small enough to copy."""
-    piece_entries: int = 100_000
-    """The pieces into which a feature's list is cut when routing by feature."""
-    frequency_step: int = 64
+    piece_entries: int = 300_000
+    """The pieces into which a long list is cut before it is dealt to the cells."""
+    frequency_step: int = 128
     """Each pass takes features up to this many times as frequent as the pass before."""
 
 
@@ -56,72 +47,47 @@ DEFAULT_LIMITS = Limits()
 def match_vectors(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> DataFrame:
     """``(seed, neighbor, cosine)`` for the wanted pairs of originals.
 
-    Beside a seed's ``k`` best, the result may hold a bounded number of its other pairs.
+    Passes go from rare features to common ones. After each, a seed's k-th best cosine becomes its
+    floor, which keeps it away from most of the longer lists that follow.
     """
-    smaller_side = min(probes.size.entries, targets.size.entries)
-    if smaller_side <= limits.max_copied_shards * limits.shard_entries:
-        return _copy_to_shards(probes, targets, wanted, limits)
-    return _route_by_feature(probes, targets, wanted, limits)
-
-
-def _copy_to_shards(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> DataFrame:
-    shards = max(1, math.ceil(targets.size.entries / limits.shard_entries))
-    slices = max(1, math.ceil(probes.size.entries / limits.shard_entries))
-    # Cut the probes further, if there are enough of them, until the cells fill whole waves.
-    wave = core_count(probes.distinct)
-    filling = math.ceil(shards * slices / wave) * wave // shards
-    slices = max(slices, min(filling, probes.size.vectors // _MIN_PROBES_PER_CELL))
-
-    own_slice, own_shard = bucket_of(slices, "item") * shards, bucket_of(shards, "item")
-    probe_cells = F.explode(F.sequence(own_slice, own_slice + shards - 1))
-    target_cells = F.explode(F.sequence(own_shard, F.lit(slices * shards - 1), F.lit(shards)))
-    found = _score_cells(
-        probes.distinct.withColumns({"floor": F.lit(float(wanted.floor)), "cell": probe_cells}),
-        targets.distinct.withColumn("cell", target_cells),
-        wanted,
-        tasks=slices * shards,
+    if targets.size.entries <= limits.cell_entries:
+        return _in_one_cell(probes, targets, wanted, limits)
+    frequency, floor = F.col("frequency"), F.lit(float(wanted.floor))
+    spark = targets.distinct.sparkSession
+    with temporary_tables(spark) as keep:
+        target_tails = _tails(targets)
+        probe_tails = target_tails if probes is targets else _tails(probes)
+        (commonest,) = probe_tails.agg(F.zeroifnull(F.max(frequency))).first()
+        found, done = spark.createDataFrame([], f"{MATCH_SCHEMA}, rank int").limit(0), 0
+        while done < commonest:
+            upto = max(done, 1) * limits.frequency_step if wanted.k else commonest
+            in_pass = frequency.between(done + 1, upto)
+            kth = found.filter(F.col("rank") == wanted.k).select("seed", "cosine")
+            visitors = probe_tails.filter(in_pass).join(kth.toDF("item", "cosine"), "item", "left")
+            visitors = visitors.withColumn("floor", F.greatest("cosine", floor))
+            with temporary_tables(spark):
+                dealt = _deal_lists(visitors, target_tails.filter(in_pass), wanted, limits)
+                visits, residents, tasks = _split_busy_groups(*dealt, limits)
+                more = _score_cells(_cut(visits, probes), _cut(residents, targets), wanted, tasks)
+                found = keep(_best(more.union(found.drop("rank")), wanted.k), replacing=found)
+            done = upto
+    return found.drop("rank")
+
+
+def _in_one_cell(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> DataFrame:
+    """With all lists in one cell there is nothing to route: each probe visits one copy of it."""
+    copies = max(
+        1,
+        math.ceil(probes.size.entries / limits.cell_entries),
+        min(core_count(probes.distinct), probes.size.vectors // _MIN_PROBES_PER_CELL),
+    )
+    size = F.size("weights")
+    everywhere = {"listed": F.slice(F.sequence(F.lit(0), size), F.col("n_passive") + 2, size)}
+    visits = everywhere | {"cell": bucket_of(copies, "item"), "floor": F.lit(float(wanted.floor))}
+    residence = everywhere | {"cell": F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))}
+    return _score_cells(
+        probes.distinct.withColumns(visits), targets.distinct.withColumns(residence), wanted, copies
     )
-    if wanted.k is None or shards <= limits.max_copied_shards:
-        return found
-    # A seed has k matches from every shard, so many shards are merged in two levels.
-    merged = _best(found, wanted.k, bucket_of(math.isqrt(shards), "neighbor"))
-    return _best(merged, wanted.k).drop("rank")
-
-
-def _route_by_feature(
-    probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits
-) -> DataFrame:
-    """Meet each pair under its rarest shared feature, going from rare features to common ones.
-
-    The *tail* of a vector at a feature is that feature and all commoner ones, and its *reach* is
-    the tail's length. At a pair's rarest shared feature the tails give its whole cosine, which is
-    at most the product of their reaches; elsewhere they give less. After each pass a seed's k-th
-    best cosine becomes its floor, and the floor rules out most of the longer lists that follow.
-    """
-    target_tails = _tails(targets)
-    probe_tails = target_tails if probes is targets else _tails(probes)
-    floor = F.lit(float(wanted.floor))
-
-    def search(visitors: DataFrame, in_pass: Column) -> DataFrame:
-        placed = _group_by_piece(visitors.filter(in_pass), target_tails.filter(in_pass), limits)
-        visits, residents, tasks = _split_busy_groups(*placed, limits)
-        return _score_cells(_cut(visits, probes), _cut(residents, targets), wanted, tasks)
-
-    if wanted.k is None:
-        return _whole_cosines(search(probe_tails.withColumn("floor", floor), F.lit(True)))
-
-    frequency, done = F.col("frequency"), limits.frequency_step
-    found = search(probe_tails.withColumn("floor", floor), frequency <= done)
-    commonest = probe_tails.agg(F.max(frequency)).first()[0] or 0
-    while done < commonest:
-        best = materialize(_best(_whole_cosines(found), wanted.k))
-        kth = best.filter(F.col("rank") == wanted.k).select(F.col("seed").alias("item"), "cosine")
-        raised = probe_tails.join(kth, "item", "left").withColumn(
-            "floor", F.greatest("cosine", floor)
-        )
-        in_pass = frequency.between(done + 1, done * limits.frequency_step)
-        found, done = search(raised, in_pass).union(best.drop("rank")), done * limits.frequency_step
-    return _best(_whole_cosines(found), wanted.k).drop("rank")
 
 
 def _tails(vectors: Vectors) -> DataFrame:
@@ -144,35 +110,42 @@ def _tails(vectors: Vectors) -> DataFrame:
     return materialize(tails.filter(F.col("size") > F.col("n_passive")).drop("n_passive"))
 
 
-def _group_by_piece(
-    probe_tails: DataFrame, target_tails: DataFrame, limits: Limits
+def _deal_lists(
+    probe_tails: DataFrame, target_tails: DataFrame, wanted: Wanted, limits: Limits
 ) -> tuple[DataFrame, DataFrame, int]:
     """The groups that each probe must visit, the groups each target is in, and how many there are.
 
-    A feature's list of targets is laid out by band and cut into pieces, and a probe visits the
-    pieces that can reach its floor. Pieces are hashed into groups, so that short lists share one.
+    A feature's list of targets is laid out by band and cut into pieces. A probe visits the pieces
+    that can reach its floor, and pieces without a visitor stay at home. The others are hashed into
+    groups, and a vector is sent to a group once, with all features under which it is ``listed``.
     """
-    band, edges = F.col("band"), F.col("edges")
+    band, edges, depth = F.col("band"), F.col("edges"), F.col("depth")
     banded = target_tails.withColumn("band", _band(F.col("reach")))
     sizes_before = (F.sum(F.when(band < b, F.col("size")).otherwise(0)) for b in range(_BANDS + 1))
     lists = materialize(banded.groupBy("feature").agg(F.array(*sizes_before).alias("edges")))
-    groups = (lists.agg(F.sum(edges[_BANDS])).first()[0] or 0) // limits.piece_entries + 1
+    least_reach = F.greatest(F.col("floor") - TIE_MARGIN, F.lit(wanted.min_reach)) / F.col("reach")
+    hopeful = materialize(
+        probe_tails.filter(least_reach <= 1)
+        .join(lists, "feature")
+        .select("item", "feature", "size", "floor", edges[_band(least_reach) + 1].alias("depth"))
+        .withColumn("depth", F.ceil(depth / limits.piece_entries))
+        .filter(depth > 0)
+    )
+    visited = lists.join(hopeful.groupBy("feature").agg(F.max(depth).alias("depth")), "feature")
+    (n_entries,) = visited.agg(F.sum(F.least(edges[_BANDS], depth * limits.piece_entries))).first()
+    groups = max(core_count(lists), math.ceil((n_entries or 0) / limits.cell_entries))
 
-    def longest_tails(pieces: DataFrame, *keys: str) -> DataFrame:
+    def once_per_group(pieces: DataFrame, *keys: str) -> DataFrame:
         group = bucket_of(groups, "feature", F.col("piece").cast("long")).alias("group")
-        return pieces.groupBy("item", group, *keys).agg(F.max("size").alias("size"))
-
-    least_reach = (F.col("floor") - TIE_MARGIN) / F.col("reach")
-    depth = F.ceil(edges[_band(least_reach) + 1] / limits.piece_entries)
-    hopeful = probe_tails.filter(least_reach <= 1).join(lists, "feature")
-    pieces = count_up_to(depth, hopeful.filter(depth > 0), "piece")
-    visits = materialize(longest_tails(pieces, "floor"))
+        return pieces.groupBy("item", group, *keys).agg(
+            F.max("size").alias("size"), F.collect_set("size").alias("listed")
+        )
 
     offset = edges[band] + F.pmod(F.xxhash64("item"), edges[band + 1] - edges[band])
     piece = F.floor(offset / limits.piece_entries) + 1
-    residents = longest_tails(banded.join(lists, "feature").withColumn("piece", piece))
-    visited = lookup(residents, visits.select("group").distinct(), "group", "left_semi")
-    return visits, visited, groups
+    residents = lookup(banded, visited, "feature").withColumn("piece", piece)
+    visits = materialize(once_per_group(count_up_to(depth, hopeful, "piece"), "floor"))
+    return visits, once_per_group(residents.filter(F.col("piece") <= depth)), groups
 
 
 def _split_busy_groups(
@@ -186,20 +159,19 @@ def _split_busy_groups(
     extra, copy = F.col("extra"), F.col("copy")
     busy = materialize(
         visits.groupBy("group")
-        .agg(F.floor(F.sum("size") / limits.shard_entries).alias("extra"))
+        .agg(F.floor(F.sum("size") / limits.cell_entries).alias("extra"))
         .filter(extra > 0)
         .withColumn("end", groups + F.sum(extra).over(Window.orderBy("group")))
     )
     visits, residents = (
-        side.join(busy, "group", "left").fillna({"extra": 0})
-        for side in (visits, residents)
+        side.join(busy, "group", "left").fillna({"extra": 0}) for side in (visits, residents)
     )
     cell = F.when(copy > extra, F.col("group")).otherwise(F.col("end") - copy).cast("int")
     n_extra = busy.agg(F.sum(extra)).first()[0] or 0
     return (
         visits.withColumn("copy", page_of(extra + 1, "item")).withColumn("cell", cell),
         count_up_to(extra + 1, residents, "copy").withColumn("cell", cell),
-        max(task_count(visits), groups * limits.piece_entries // limits.shard_entries + n_extra),
+        groups + n_extra,
     )
 
 
@@ -217,14 +189,14 @@ def _cut(placed: DataFrame, vectors: Vectors) -> DataFrame:
 
 
 def _score_cells(probes: DataFrame, targets: DataFrame, wanted: Wanted, tasks: int) -> DataFrame:
-    vector = ("cell", "item", "features", "weights")
-    probes, targets = probes.select(*vector, "n_passive", "floor"), targets.select(*vector)
+    vector = ("cell", "item", "features", "weights", "listed")
+    probes, targets = probes.select(*vector, "floor"), targets.select(*vector)
     return in_cells(probes, targets, partial(score_cell, wanted=wanted), MATCH_SCHEMA, tasks)
 
 
-def _whole_cosines(found: DataFrame) -> DataFrame:
-    return found.groupBy("seed", "neighbor").agg(F.max("cosine").alias("cosine"))
-
-
-def _best(found: DataFrame, k: int, *within: Column) -> DataFrame:
-    return top_k(found, k, best_first("cosine", "neighbor"), ["seed", *within])
+def _best(found: DataFrame, k: int | None) -> DataFrame:
+    """Each pair once, with the highest of its cosines, which is its whole one; cut to ``k``."""
+    whole = found.groupBy("seed", "neighbor").agg(F.max("cosine").alias("cosine"))
+    if k is None:
+        return whole.withColumn("rank", F.lit(0))
+    return top_k(whole, k, best_first("cosine", "neighbor"), ["seed"])

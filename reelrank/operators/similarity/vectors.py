@@ -4,11 +4,11 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.partitioning import lookup
-from reelrank.sources.storage import materialize
+from reelrank.sources.storage import materialize, write_table
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,6 +24,16 @@ class Vectors:
     distinct: DataFrame
     members: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read vectors that :meth:`save` wrote."""
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("vectors", "members")))
+
+    def save(self, folder: str) -> Self:
+        """Write the vectors under ``folder`` and return the stored ones."""
+        distinct = write_table(self.distinct, f"{folder}/vectors")
+        return Vectors(distinct, write_table(self.members, f"{folder}/members"))
+
     @cached_property
     def size(self) -> Row:
         """The number of distinct ``vectors`` and of ``entries`` in them."""

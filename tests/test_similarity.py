@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelrank.operators.similarity import neighbors
+from reelrank.operators.similarity import cell, neighbors
 from reelrank.operators.similarity.routing import Limits
 from reelrank.operators.similarity.vectors import pack_vectors
 from tests.helpers import assert_close, frame, tuples
@@ -15,9 +16,8 @@ K = 5
 PASSIVE = {"genre 0", "genre 1"}
 WITHOUT_VECTOR = [-5, 2, 10_000]
 
-SHARDED = Limits(shard_entries=400)
-ROUTED = Limits(shard_entries=300, max_copied_shards=0, piece_entries=40, frequency_step=16)
-PLANS = pytest.mark.parametrize("limits", [SHARDED, ROUTED], ids=["sharded", "routed"])
+ROUTED = Limits(cell_entries=100, piece_entries=40, frequency_step=16)
+PLANS = pytest.mark.parametrize("limits", [Limits(), ROUTED], ids=["one cell", "many cells"])
 
 
 class Collection:
@@ -94,7 +94,7 @@ def test_nearest_of_all_for_some_seeds(spark, collection, limits):
     assert_close(neighbors.nearest_of_all(collection.vectors, items, K, chosen, limits), expected)
 
 
-@pytest.mark.parametrize("limits", [Limits(shard_entries=60, max_copied_shards=2), ROUTED])
+@PLANS
 def test_search_with_outside_queries(spark, collection, limits):
     queries = {
         n: Counter([f"w{n % 7}", f"w{n % 3}"]) for n in range(30)
@@ -138,3 +138,46 @@ def test_spanning_pairs_are_few_and_connect_the_same_items(collection, limits, m
     pairs = tuples(neighbors.spanning_pairs(collection.vectors, min_cosine, limits))
     assert groups(pairs) == groups(all_pairs)
     assert len(pairs) < len(all_pairs) / 10
+
+
+def compared_pairs(monkeypatch, features: np.ndarray, wanted: cell.Wanted) -> int:
+    """How many pairs a cell looks at, for rows of equally weighted features, rarest first."""
+    n_vectors, size = features.shape
+    vectors = pa.table(
+        {
+            "item": np.arange(n_vectors),
+            "features": features.tolist(),
+            "weights": [[size**-0.5] * size] * n_vectors,
+            "listed": [list(range(1, size + 1))] * n_vectors,
+            "floor": np.zeros(n_vectors),
+        }
+    )
+    counts = []
+
+    def counted(self, visits, candidates=cell.Cell.candidates):
+        for probes, places in candidates(self, visits):
+            counts.append(len(places))
+            yield probes, places
+
+    with monkeypatch.context() as patched:
+        patched.setattr(cell.Cell, "candidates", counted)
+        list(cell.score_cell(vectors, vectors, wanted))
+    return sum(counts)
+
+
+def test_compared_pairs_grow_linearly_although_all_share_a_common_feature(monkeypatch):
+    def work(n_vectors: int) -> int:
+        family = np.arange(n_vectors)[:, None] // 4 * 3 + [1, 2, 3]
+        features = np.column_stack([family, np.zeros(n_vectors, int)])
+        return compared_pairs(monkeypatch, features, cell.Wanted(k=3))
+
+    assert [work(n) for n in (1000, 4000, 16_000)] == [8000, 32_000, 128_000]
+
+
+def test_the_approximate_search_compares_far_fewer_pairs(monkeypatch):
+    rng = np.random.default_rng(1)
+    shares = 1 / np.arange(5, 5005)
+    drawn = [rng.choice(5000, 30, replace=False, p=shares / shares.sum()) for _ in range(800)]
+    features = -np.sort(-np.array(drawn))
+    exact, rough = (compared_pairs(monkeypatch, features, cell.Wanted(30, 0, r)) for r in (0, 0.5))
+    assert rough < exact / 4
