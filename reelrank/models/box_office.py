@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Imputer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,8 @@ NUMERIC_FEATURES = (
     "log_companies",
 )
 
-_GENRE_BUCKETS = 64
+# Every genre has a coefficient of its own, so their number is checked.
+_MAX_GENRES = 100_000
 _HOLIDAY_MONTHS = (5, 6, 7, 11, 12)
 # Beyond this, e to the power of a prediction would leave the range of a double.
 _MAX_EXPONENT = 700.0
@@ -94,7 +95,7 @@ class LinearModel:
         coefficients = self.pipeline.stages[-1].coefficients.toArray().tolist()
         n = len(NUMERIC_FEATURES)
         parts = F.zip_with(vector_to_array("features"), F.lit(coefficients), lambda x, c: x * c)
-        genre_parts = F.slice("parts", n + 1, _GENRE_BUCKETS)
+        genre_parts = F.slice("parts", n + 1, len(coefficients) - n)
         of_genres = F.aggregate(genre_parts, F.lit(0.0), lambda total, part: total + part)
         place = F.col("place")
         return (
@@ -156,8 +157,16 @@ def _fit_pipeline(films: DataFrame, estimator: Estimator) -> PipelineModel | Non
     filled = [f"filled_{name}" for name in NUMERIC_FEATURES]
     stages = [
         Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=filled),
-        HashingTF(inputCol="genres", outputCol="flags", numFeatures=_GENRE_BUCKETS, binary=True),
+        CountVectorizerModel.from_vocabulary(_genres_of(films), "genres", "flags", binary=True),
         VectorAssembler(inputCols=[*filled, "flags"], outputCol="features"),
         estimator,
     ]
     return Pipeline(stages=stages).fit(films.fillna(0.0, never_known))
+
+
+def _genres_of(films: DataFrame) -> list[str]:
+    """The genres that ``films`` have. A vocabulary cannot be empty, so a blank one may stand in."""
+    found = films.select(F.explode("genres")).distinct().take(_MAX_GENRES + 1)
+    if len(found) > _MAX_GENRES:
+        raise ValueError(f"the films have more than {_MAX_GENRES} different genres")
+    return sorted(genre for (genre,) in found) or [""]

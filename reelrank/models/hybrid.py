@@ -11,14 +11,14 @@ from reelrank.operators.tfidf import TextIndex
 from reelrank.sources.storage import materialize
 
 
-def fit_film_model(ratings: DataFrame, movie_films: DataFrame) -> FactorModel:
+def fit_film_model(ratings: DataFrame, movie_films: DataFrame, blocks: int) -> FactorModel:
     """A factor model whose movies are catalog ids; ratings of one film's movies are averaged."""
     film_ratings = (
         lookup(ratings, movie_films.select("movie_id", "id"), "movie_id")
         .groupBy("user_id", F.col("id").alias("movie_id"))
         .agg(F.avg("rating").alias("rating"))
     )
-    return FactorModel.fit(materialize(film_ratings))
+    return FactorModel.fit(materialize(film_ratings), blocks=blocks)
 
 
 def personalize(resolved: DataFrame, index: TextIndex, film_model: FactorModel) -> DataFrame:

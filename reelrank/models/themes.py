@@ -7,6 +7,7 @@ join. ``pyspark.ml.clustering.KMeans`` would keep them as dense vectors in one p
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,8 @@ from reelrank.functions.scoring import best_first, comparable
 from reelrank.operators.partitioning import bucket_of, lookup
 from reelrank.operators.ranking import first_per_key
 from reelrank.operators.tfidf import TextIndex
-from reelrank.sources.storage import materialize
+from reelrank.sources.storage import materialize, temporary_tables
 
-_MAX_STEPS = 20
 _MIN_GAIN = 0.04
 _MIN_SETTLED = 0.95
 # One vector in this many sits a step out, which stops two groups from swapping places forever.
@@ -46,22 +46,11 @@ def fit_themes(index: TextIndex, k: int) -> Themes:
     groups = vectors.distinct.select("item", shared.alias("shared")).join(copies, "item")
     entries = vectors.distinct.select("item", F.inline(F.arrays_zip("features", "weights")))
     dealt_at_random = materialize(groups.withColumn("cluster_id", bucket_of(k, "item")))
-    state = _Clustering(entries, dealt_at_random, k)
+    with temporary_tables(groups.sparkSession) as keep:
+        state = _settle(_Clustering(entries, dealt_at_random, k))
+        choices = keep(state.choices)
 
-    for step in range(_MAX_STEPS):
-        resting = bucket_of(_RESTING, "item", F.lit(step)) == 0
-        moved = state.move(F.when(resting, F.col("cluster_id")).otherwise(F.col("best_by_others")))
-        if moved.total_cosine <= state.total_cosine:
-            break
-        gain, state = moved.total_cosine / state.total_cosine - 1, moved
-        if step > 0 and gain < _MIN_GAIN:
-            break
-    for _ in range(_MAX_STEPS):
-        if state.settled_share() >= _MIN_SETTLED:
-            break
-        state = state.move(F.col("nearest"))
-
-    originals = state.choices.select(F.col("item").alias("original"), "cluster_id", "cosine")
+    originals = choices.select(F.col("item").alias("original"), "cluster_id", "cosine")
     members = vectors.members.join(originals, "original").select(
         F.col("item").alias("row_order"), "cluster_id", "cosine"
     )
@@ -86,20 +75,21 @@ class _Clustering:
 
     ``entries`` holds only the terms that documents share. In ``groups`` a vector stands for ``n``
     documents, and ``shared`` is the part of each one's squared length that those terms make up.
+    The tables of the assignment before are dropped as this one's take their place.
     """
 
     entries: DataFrame
     groups: DataFrame
     k: int
+    old_sums: DataFrame | None = None
+    old_choices: DataFrame | None = None
 
     @cached_property
     def sums(self) -> DataFrame:
         """For each term, its total weight in every cluster."""
-        return materialize(
-            self.entries.join(self.groups, "item")
-            .groupBy("features")
-            .agg(*self._per_cluster("sum(if(cluster_id = {0}, n * weights, 0)) AS sum_{0}"))
-        )
+        totals = self._per_cluster("sum(if(cluster_id = {0}, n * weights, 0)) AS sum_{0}")
+        sums = self.entries.join(self.groups, "item").groupBy("features").agg(*totals)
+        return materialize(sums, replacing=self.old_sums)
 
     @cached_property
     def lengths(self) -> list[float]:
@@ -149,13 +139,14 @@ class _Clustering:
                 cosine.alias("cosine"),
                 best(cosine).alias("nearest"),
                 best(by_others).alias("best_by_others"),
-            )
+            ),
+            replacing=self.old_choices,
         )
 
     def move(self, cluster: Column) -> Self:
         """The clustering in which each row of :attr:`choices` is in ``cluster``."""
         groups = self.choices.withColumn("cluster_id", cluster).select(*self.groups.columns)
-        return _Clustering(self.entries, groups, self.k)
+        return _Clustering(self.entries, groups, self.k, self.sums, self.choices)
 
     def settled_share(self) -> float:
         """The share of documents that have no centre nearer than their own."""
@@ -165,3 +156,21 @@ class _Clustering:
 
     def _per_cluster(self, expression: str) -> list[Column]:
         return [F.expr(expression.format(cluster)) for cluster in range(self.k)]
+
+
+def _settle(state: _Clustering) -> _Clustering:
+    """Both loops end by themselves, since each step that is taken raises a bounded sum."""
+    for step in count():
+        resting = bucket_of(_RESTING, "item", F.lit(step)) == 0
+        moved = state.move(F.when(resting, F.col("cluster_id")).otherwise(F.col("best_by_others")))
+        if moved.total_cosine <= state.total_cosine:
+            break
+        gain, state = moved.total_cosine / state.total_cosine - 1, moved
+        if step > 0 and gain < _MIN_GAIN:
+            break
+    while state.settled_share() < _MIN_SETTLED:
+        moved = state.move(F.col("nearest"))
+        if moved.total_cosine <= state.total_cosine:
+            raise RuntimeError("the clusters stopped improving before the documents had settled")
+        state = moved
+    return state

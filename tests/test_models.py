@@ -8,10 +8,12 @@ import pandas as pd
 import pytest
 
 from reelrank.models.box_office import RevenueModel, SuccessModel, box_office_films
-from reelrank.models.ensemble import COMPONENTS, blend_weights
+from reelrank.models.ensemble import COMPONENTS, blend_weights, movie_profiles
 from reelrank.models.factors import FactorModel
 from reelrank.models.genre import GenreClassifier
+from reelrank.models.metrics import area_under_curve
 from reelrank.models.themes import assign_themes
+from reelrank.operators.tfidf import Analyzer, TextIndex
 from reelrank.plans import inputs_sql as sql
 from reelrank.plans import learning
 from reelrank.plans.inputs import Inputs
@@ -162,7 +164,7 @@ def test_success_prediction(data_dir, results, output_dir):
         auc = np.mean(np.sign(wins[:, None] - flops)) / 2 + 0.5
         assert auc >= 0.7
         reported = pd.read_parquet(output_dir / "success_model/evaluation").auc[0]
-        assert reported == pytest.approx(auc, abs=1e-3)
+        assert reported == pytest.approx(auc, abs=1e-12)
 
 
 def test_box_office_models_survive_saving_and_a_single_training_film(spark, tmp_path):
@@ -266,3 +268,62 @@ def test_description_clusters(spark, data_dir, results, output_dir):
         assign_themes(index.corpus.select("row_order", "description"), index, centres)
     )
     assert np.allclose(found[assigned], found.groupby("row_order").max())
+
+
+def test_the_area_under_the_curve_tells_close_probabilities_apart(spark):
+    rows = [(False, 0.5), (True, 0.5 + 1e-9), (True, 0.5), (False, 0.1)]
+    ranked = area_under_curve(frame(spark, "won boolean, chance double", rows), "won", "chance")
+    assert tuples(ranked) == [(3.5 / 4,)]
+
+
+def test_a_movie_profile_has_every_shared_term(spark):
+    text = " ".join(f"word{n}" for n in range(50))
+    films = frame(
+        spark,
+        "row_order bigint, movie_id bigint, genres array<string>, description string",
+        [(1, 1, [], text), (2, 2, [], text)],
+    )
+    profiles = movie_profiles(films, TextIndex(films, Analyzer(pairs=False)))
+    assert [row.weights for row in profiles.collect()] == [pytest.approx([50**-0.5] * 50)] * 2
+
+
+def test_each_genre_has_a_feature_of_its_own(spark, tmp_path):
+    revenues = {"Drama": 1e2, "Documentary": 1e8, "Horror": 1e2, "Musical": 1e8}
+    films = [
+        {"row_order": n, "id": str(n), "release_date": "2000", "budget": "9"}
+        | {"genres": repr([{"name": genre}]), "revenue": revenue}
+        for n, (genre, revenue) in enumerate(revenues.items())
+    ]
+    data_dir = awkward_tables.write(tmp_path, {"movies_metadata": films})
+    features = box_office_films(Inputs(spark, data_dir).catalog)
+    for row in RevenueModel.fit(features).predict(features).collect():
+        assert row.predicted_revenue == pytest.approx(row.revenue, rel=0.2)
+
+
+@pytest.mark.parametrize(
+    "name", ["ensemble_rating_model", "factor_rating_model", "genre_prediction"]
+)
+def test_held_out_labels_do_not_reach_the_model(spark, awkward_dir, tmp_path, name, for_this_name):
+    def check(job: str) -> None:
+        tables = awkward_tables.build()
+        held_out = select(awkward_dir, f"SELECT * FROM standing QUALIFY {IS_HELD_OUT}")
+        pairs = set(zip(held_out.user_id, held_out.movie_id))
+        tables["ratings"] = [
+            vote | {"rating": 5.5 - vote["rating"]}
+            if (vote["user_id"], vote["movie_id"]) in pairs and vote["rating"] is not None
+            else vote
+            for vote in tables["ratings"]
+        ]
+        for film in tables["movies_metadata"] if job == "genre_prediction" else []:
+            if (film["release_date"] or "").strip() >= "2015":
+                film["genres"] = "[{'name': 'Mislabelled'}]"
+        (tmp_path / job).mkdir()
+        usual, altered = (
+            getattr(learning, job)(spark, folder).drop("rating", "has_genres").toPandas()
+            for folder in (awkward_dir, awkward_tables.write(tmp_path / job, tables))
+        )
+        usual, altered = (rows.set_index(rows.columns[0]).sort_index() for rows in (usual, altered))
+        assert len(usual) > 10
+        pd.testing.assert_frame_equal(usual, altered, atol=1e-4)
+
+    for_this_name(check)
