@@ -26,10 +26,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="new folder to write the result to")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            # Without a folder of its own, what a job stores would vanish when the command ends.
+            is_required = parameter.name == "output_dir"
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
-                help="default: %(default)s",
+                required=is_required,
+                help="folder for the stored tables" if is_required else "default: %(default)s",
                 **_option_type(parameter.annotation),
             )
     return parser

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelrank.functions.binding import once
+
 # Ignore case in every script, and let only "\n" end a line.
 _FLAGS = "(?iud)"
 
@@ -12,6 +14,15 @@ _ESCAPE_OR_CLASS = r"(?s)\\.|\[\^?+(?:[^\[\]\\]|\\.)++\]"
 _INNERMOST_GROUP = r"\([^()\[]*+\)"
 _GROUP_DEPTH = 3
 _OPTIONAL_ATOM = r"(?s)[^|]\+?(?:[?*]|\{[^}]*+\})++"
+# Flags at the start that leave plain text as it is.
+_HARMLESS_FLAGS = r"\A\(\?[imsu]+\)"
+# What precedes, is inside and follows a pattern's first group, if that is plain and not repeated.
+_FIRST_GROUP = r"(?s)\A([^|(\[]*+)\((?:\?:|(?!\?))([^()\[]*+)\)(?![?*+{])(.*+)"
+
+# Choices multiply the work at each place in a title, and each repetition multiplies it by the
+# title's length. Within these bounds a match takes a few milliseconds at worst, and little stack.
+_MAX_CHOICES, _MAX_PATTERN_CHARS, _MAX_REPEATED_OVER = 4, 400, 1000
+_REPEATS_A_GROUP = r"(?:\)|\\[XR1-9E>])[*+{]|\(\?[a-zA-Z-]*x"
 
 
 def is_valid_pattern(pattern: Column) -> Column:
@@ -25,6 +36,17 @@ def title_matches(title: Column, pattern: Column) -> Column:
     return F.regexp_like(title, _flagged(pattern))
 
 
+def is_cheap_match(title: Column, pattern: Column) -> Column:
+    """Whether :func:`title_matches` is sure to end soon, going by the look of the pattern."""
+    n_repeats = F.regexp_count(pattern, F.lit("[*+{]"))
+    is_brief = (n_repeats == 1) & (F.length(title) <= _MAX_REPEATED_OVER)
+    return (
+        (F.length(pattern) <= _MAX_PATTERN_CHARS)
+        & (F.regexp_count(pattern, F.lit("[?|]")) <= _MAX_CHOICES)
+        & ((n_repeats == 0) | is_brief & ~pattern.rlike(_REPEATS_A_GROUP))
+    )
+
+
 def fold_case(text: Column) -> Column:
     """A form of ``text`` that is the same for any two texts that a pattern takes as equal."""
     combining_dot = F.lit("\u0307")
@@ -35,16 +57,36 @@ def fold_case(text: Column) -> Column:
 def required_literals(pattern: Column) -> Column:
     """For each alternative of a valid pattern, case-folded texts that any match must contain.
 
-    ``^(the )?old.*man|seas?`` gives ``[["OLD", "MAN"], ["SEA"]]``, apart from empty texts. The
-    reading is cautious: it may leave out a required text, but never lists an optional one.
+    ``^(the )?old.*man|seas?`` gives ``[["OLD", "MAN"], ["SEA"]]`` and ``(old|sea) man`` gives
+    ``[["OLD", " MAN"], ["SEA", " MAN"]]``, apart from empty texts. The reading is cautious: it may
+    leave out a required text, but never lists an optional one.
     """
-    outline = F.regexp_replace(pattern, _ESCAPE_OR_CLASS, ".")
-    for _ in range(_GROUP_DEPTH):
-        outline = F.regexp_replace(outline, _INNERMOST_GROUP, ".")
-    plain = F.regexp_replace(outline, _OPTIONAL_ATOM, ".")
-    unclear = pattern.rlike(_CHANGES_READING) | outline.rlike(r"[(\[]") | plain.contains("{")
-    alternatives = F.split(fold_case(F.when(unclear, "").otherwise(plain)), r"\|")
-    return F.transform(alternatives, lambda alternative: F.split(alternative, r"[.^$+]+"))
+
+    def without_groups(text: Column) -> Column:
+        for _ in range(_GROUP_DEPTH):
+            text = F.regexp_replace(text, _INNERMOST_GROUP, ".")
+        return text
+
+    def alternatives(text: Column) -> Column:
+        before, inside, after = (F.regexp_extract(text, _FIRST_GROUP, part) for part in (1, 2, 3))
+        rest = without_groups(after)
+        opened = F.transform(
+            F.split(inside, r"\|"), lambda one: F.concat_ws(".", before, one, rest)
+        )
+        can_open = inside.contains("|") & ~rest.contains("|")
+        is_short = F.length(text) <= _MAX_PATTERN_CHARS
+        return F.when(
+            is_short & can_open, F.array_join(opened, "|")
+        ).otherwise(without_groups(text))
+
+    def literals(outline: Column) -> Column:
+        plain = F.regexp_replace(outline, _OPTIONAL_ATOM, ".")
+        unclear = bare.rlike(_CHANGES_READING) | outline.rlike(r"[(\[]") | plain.contains("{")
+        choices = F.split(fold_case(F.when(unclear, "").otherwise(plain)), r"\|")
+        return F.transform(choices, lambda choice: F.split(choice, r"[.^$+]+"))
+
+    bare = F.regexp_replace(pattern, _HARMLESS_FLAGS, "")
+    return once(once(F.regexp_replace(bare, _ESCAPE_OR_CLASS, "."), alternatives), literals)
 
 
 def _flagged(pattern: Column) -> Column:

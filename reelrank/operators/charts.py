@@ -18,6 +18,7 @@ from reelrank.operators.catalog import (
 from reelrank.operators.partitioning import lookup, spread
 from reelrank.operators.quantiles import exact_quantiles
 from reelrank.operators.ranking import number_rows, top_k
+from reelrank.sources.storage import materialize
 
 # The share of films that one must match in votes to enter the overall chart, and a genre's own.
 VOTE_PERCENTILE = 0.95
@@ -133,17 +134,20 @@ def answer_genres(requests: DataFrame, charts: DataFrame) -> DataFrame:
 
 def priors_by_genre(typed: DataFrame, percentile: float = GENRE_VOTE_PERCENTILE) -> DataFrame:
     """Each genre's ``n_entries``, untruncated vote threshold ``m`` and mean whole rating ``c``."""
-    entries = _whole_rating_entries(typed)
-    also = [F.count("*").alias("n_entries"), F.avg("vote_average").alias("c")]
-    priors = exact_quantiles(entries, "vote_count", {"m": percentile}, ["genre"], also)
-    return priors.select("genre", "n_entries", comparable("m").alias("m"), "c")
+    entries = _whole_rating_entries(typed).select("genre", "vote_count", "vote_average")
+    return _entry_priors(materialize(entries), percentile)
 
 
 def local_genre_charts(
-    typed: DataFrame, percentile: float = GENRE_VOTE_PERCENTILE, k: int = CHART_LENGTH
+    typed: DataFrame,
+    percentile: float = GENRE_VOTE_PERCENTILE,
+    k: int = CHART_LENGTH,
+    genre: str | None = None,
 ) -> DataFrame:
-    """A chart per genre under that genre's own priors. A genre listed twice enters twice."""
-    entries = lookup(_whole_rating_entries(typed), priors_by_genre(typed, percentile), "genre")
+    """A chart of one or every genre under its own priors. A genre listed twice enters twice."""
+    entries = _whole_rating_entries(typed.select(*CHART_COLUMNS[:-1]))
+    entries = materialize(entries if genre is None else entries.filter(F.col("genre") == genre))
+    entries = lookup(entries, _entry_priors(entries, percentile), "genre")
     qualified = filter_present(entries, "vote_average").filter(F.col("vote_count") >= F.col("m"))
     scored = qualified.withColumn("weighted_rating", _score(F.col("m"), F.col("c")))
     return chart(scored, k, ["genre"])
@@ -221,6 +225,12 @@ def _prior_row(typed: DataFrame, percentiles: dict[str, float]) -> DataFrame:
     return priors.select(*(truncate_int(comparable(name)).alias(name) for name in percentiles), "c")
 
 
+def _entry_priors(entries: DataFrame, percentile: float) -> DataFrame:
+    also = [F.count("*").alias("n_entries"), F.avg("vote_average").alias("c")]
+    priors = exact_quantiles(entries, "vote_count", {"m": percentile}, ["genre"], also)
+    return priors.select("genre", "n_entries", comparable("m").alias("m"), "c")
+
+
 def _score(m: Column, c: Column) -> Column:
     return weighted_rating(F.col("vote_count"), F.col("vote_average"), m, c)
 

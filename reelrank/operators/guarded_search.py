@@ -1,0 +1,74 @@
+"""Running typed patterns that could backtrack without end.
+
+A match in the JVM can neither be interrupted nor survive a stack overflow. Python's can, so these
+patterns are read in its dialect and run under a limit on processor time.
+"""
+
+import re
+import signal
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from reelrank.operators.partitioning import bucket_of, spread
+from reelrank.sources.storage import ship_package
+
+# A pattern that needs more than this for so many titles is a runaway. Usual ones need a thousandth.
+RUNAWAY_SECONDS, _TITLES_PER_TURN = 1.0, 1000
+# One pattern's titles are shared among at most so many tasks.
+_LANES = 64
+
+_SCHEMA = pa.schema({"pattern": pa.string(), "row_order": pa.int64(), "title": pa.string()})
+
+
+def first_outcomes(pairs: DataFrame) -> DataFrame:
+    """Of ``(pattern, row_order, title)`` rows, those that end a task's search for their pattern.
+
+    Titles are tried in order. A search ends at a match, or with a null ``title`` where the pattern
+    runs away or has no meaning in Python.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        ends = (_first_outcome(*group) for group in groupby(rows, itemgetter("pattern")))
+        for found in batched(filter(None, ends), _TITLES_PER_TURN):
+            yield pa.RecordBatch.from_pylist(found, _SCHEMA)
+
+    ship_package(pairs.sparkSession)
+    lanes = pairs.select(*_SCHEMA.names, bucket_of(_LANES, "row_order").alias("lane"))
+    ordered = spread(lanes, "pattern", "lane").sortWithinPartitions("pattern", "row_order")
+    return ordered.drop("lane").mapInArrow(search, "pattern string, row_order long, title string")
+
+
+def _first_outcome(pattern: str, rows: Iterable[dict]) -> dict | None:
+    for turn in batched(rows, _TITLES_PER_TURN):
+        row = turn[0]
+        try:
+            with _processor_time(RUNAWAY_SECONDS):
+                compiled = re.compile(pattern, re.IGNORECASE)
+                for row in turn:
+                    if compiled.search(row["title"]):
+                        return row
+        except (TimeoutError, re.error, RecursionError, OverflowError, MemoryError, ValueError):
+            return row | {"title": None}
+    return None
+
+
+@contextmanager
+def _processor_time(seconds: float) -> Iterator[None]:
+    """Raise ``TimeoutError`` in a block that computes for longer. Waiting does not count."""
+
+    def interrupt(*_) -> None:
+        raise TimeoutError
+
+    previous = signal.signal(signal.SIGPROF, interrupt)
+    signal.setitimer(signal.ITIMER_PROF, seconds)
+    try:
+        yield
+    finally:
+        signal.setitimer(signal.ITIMER_PROF, 0)
+        signal.signal(signal.SIGPROF, previous)

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.parsing import truncate_int
 from reelrank.functions.scoring import best_first, comparable, weighted_rating
 from reelrank.operators.charts import Priors, chart
-from reelrank.operators.partitioning import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.operators.similarity.neighbors import nearest_of_all
 from reelrank.operators.tfidf import TextIndex
-from reelrank.operators.titles import resolve_requests
 from reelrank.sources.storage import materialize
 
 # The nearest descriptions considered, the vote percentile among them to pass, and the films listed.
@@ -116,16 +114,6 @@ def recommend(index: TextIndex, priors: Priors, seeds: DataFrame | None = None)
     return rerank_candidates(candidates, priors).select("seed", "rank", *RECOMMENDED)
 
 
-def answer_titles(requests: DataFrame, index: TextIndex, priors: Priors) -> DataFrame:
-    """Each request with its status and its film's recommendations, or with one empty row.
-
-    Only the films that were asked for are compared with the corpus, each of them once.
-    """
-    resolved = materialize(resolve_requests(requests, index.corpus).drop("pattern", "title"))
-    lists = recommend(index, priors, resolved.select("seed").dropna().distinct())
-    return lookup(resolved, lists, "seed", "left")
-
-
 def _drop_best(ranked: DataFrame) -> DataFrame:
     others = ranked.filter(F.col("rank") > 1)
     return others.select("seed", F.col("rank").alias("sim_rank"), "neighbor", "cosine")

@@ -8,6 +8,7 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -65,6 +66,7 @@ class TextIndex:
     corpus: DataFrame
     analyzer: Analyzer
     folder: str | None = None
+    stored_vectors: Vectors | None = None
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -100,6 +102,7 @@ class TextIndex:
                 "stop_words": F.lit(sorted(self.analyzer.stop_words)).cast("array<string>"),
                 "stemmed": F.lit(self.analyzer.stemmed),
                 "pairs": F.lit(self.analyzer.pairs),
+                "fit_id": F.lit(uuid4().hex),
             }
         )
         write_table(summary, f"{folder}/summary")
@@ -133,15 +136,16 @@ class TextIndex:
         # Most terms occur once, and leaving them out of the join makes its far side much smaller.
         shared = self._frequencies.filter(F.col("df") > 1)
         numbered = materialize(shared.withColumn("term_id", F.monotonically_increasing_id()))
-        counts = self.analyzer.count_terms(self.corpus.select("row_order", "description"))
-        postings = counts.join(numbered, "term", "left").fillna({"df": 1})
+        postings = self._counts.join(numbered, "term", "left").fillna({"df": 1})
         raw = self._raw_weight
         length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("row_order")))
-        return postings.withColumn("weight", raw / length)
+        return spread(postings, "row_order").withColumn("weight", raw / length)
 
     @cached_property
     def vectors(self) -> Vectors:
         """The documents' vectors, for comparing them with each other."""
+        if self.stored_vectors:
+            return self.stored_vectors
         return pack_vectors(_postings(self.weights, "row_order", "term_id", self._raw_weight))
 
     def search(self, texts: DataFrame, k: int) -> DataFrame:
@@ -157,16 +161,33 @@ class TextIndex:
         documents = _postings(hits, "row_order", "term", F.col("weight"))
         return search(pack_vectors(queries), pack_vectors(documents, normalize=False), k)
 
+    @cached_property
+    def _counts(self) -> DataFrame:
+        """The one pass over the texts, from which frequencies, weights and vectors all derive."""
+        return materialize(
+            self.analyzer.count_terms(self.corpus.select("row_order", "description"))
+        )
+
     @property
     def _frequencies(self) -> DataFrame:
-        texts = self.corpus.select("row_order", "description", F.lit(1))
-        return self.analyzer.document_frequencies(texts)
+        return self._counts.groupBy("term").agg(F.count("*").alias("df"))
 
     @property
     def _raw_weight(self) -> Column:
         return F.col("term_count") * idf(self.n_docs)
 
 
+def pooled_vectors(texts: DataFrame, analyzer: Analyzer) -> Vectors:
+    """A TF-IDF vector for each key of ``(key, text)``, from however many texts that key has."""
+    terms = texts.toDF("item", "text").select("item", F.explode(analyzer.terms).alias("term"))
+    counts = materialize(terms.groupBy("item", "term").agg(F.count("*").alias("term_count")))
+    frequencies = counts.groupBy("term").agg(F.count("*").alias("df"))
+    weight = F.col("term_count") * idf(counts.select("item").distinct().count())
+    if_shared = F.when(F.col("df") > 1, F.col("term"))
+    weighed = lookup(counts, frequencies, "term").withColumn("term", if_shared)
+    return pack_vectors(spread(_postings(weighed, "item", "term", weight), "item"))
+
+
 def frequent_terms(texts: DataFrame, analyzer: Analyzer, share: float, error: float) -> DataFrame:
     """``(term, df_estimate)`` for the terms that at least ``share`` of ``(key, text)`` rows hold.
 

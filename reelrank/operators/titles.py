@@ -1,32 +1,100 @@
-"""Finding films by a typed title, without testing every request against every title.
+"""Finding films by a typed pattern, without testing every request against every title.
 
-Both searches join on a key that every true match must share, then test only the joined pairs.
+A pattern is joined to titles on a substring that all its matches have, and only those are tested.
 """
 
-from functools import reduce
-from itertools import combinations, product
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.patterns import (
     fold_case,
+    is_cheap_match,
     is_valid_pattern,
     required_literals,
     title_matches,
 )
+from reelrank.operators.guarded_search import first_outcomes
 from reelrank.operators.partitioning import count_up_to, lookup, page_of, spread
-from reelrank.sources.storage import materialize
+from reelrank.sources.storage import materialize, temporary_tables, write_table
 
 # Titles are indexed by their substrings of these lengths. Every title has the empty one.
 _GRAM_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 12, 16)
 # How many substrings of a pattern compete to be its join key. Any one of them finds every match.
 _KEY_CHOICES = 6
 _TITLES_PER_SALT = 2000
+# Titles are searched in ranges of source order: so many first, then ever more times as many.
+_FIRST_RANGE, _RANGE_GROWTH = 20_000, 16
+
+
+@dataclass(frozen=True, eq=False)
+class TitleIndex:
+    """Each distinct ``title`` with its first ``row_order``, and the ``gram`` hashes that it has."""
+
+    titles: DataFrame
+    grams: DataFrame
+
+    @classmethod
+    def of(cls, films: DataFrame) -> Self:
+        """The index of a table with ``row_order`` and ``title``."""
+        titled = films.filter(F.col("title").isNotNull())
+        titles = titled.groupBy("title").agg(F.min("row_order").alias("row_order"))
+        return cls(titles, _title_grams(titles))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read an index that :meth:`save` wrote."""
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("titles", "title_grams")))
+
+    def save(self, folder: str) -> Self:
+        """Write the index under ``folder`` and return the stored index."""
+        titles = write_table(self.titles, f"{folder}/titles")
+        return TitleIndex(titles, write_table(_title_grams(titles), f"{folder}/title_grams"))
+
+    def resolve(self, requests: DataFrame) -> DataFrame:
+        """Add to each request a ``status``, and the ``seed`` and ``title`` of its first match.
+
+        The status is ``ok``, ``not_found`` or ``invalid_pattern``; the last is also that of a
+        pattern that runs away before its first match. Each distinct pattern is resolved once, and
+        one that is settled within a range of titles does not meet the later ranges.
+        """
+        patterns = requests.select("pattern").distinct().filter(is_valid_pattern(F.col("pattern")))
+        is_open = F.col("first").isNull()
+        unknown = F.lit(None).cast("struct<seed:long,title:string>")
+        state = materialize(patterns.withColumn("first", unknown))
+        for in_range in self._ranges:
+            with temporary_tables(requests.sparkSession) as keep:
+                waiting = state.filter(is_open).select("pattern")
+                pairs = _possible_matches(
+                    waiting, self.titles.filter(in_range), self.grams.filter(in_range)
+                )
+                searched = waiting.join(
+                    _first_outcome(materialize(_tested(pairs))), "pattern", "left"
+                )
+                state = keep(state.filter(~is_open).union(searched), replacing=state)
+        is_match = F.col("first.title").isNotNull()
+        outcomes = state.select(
+            "pattern",
+            F.when(is_match, F.col("first.seed")).alias("seed"),
+            "first.title",
+            F.when(is_open, "not_found").when(is_match, "ok").alias("status"),
+        )
+        return requests.join(outcomes, "pattern", "left").fillna({"status": "invalid_pattern"})
 
-MAX_EDITS = 2
-_SEGMENTS = 6
-_TITLES_PER_KEY = 500
+    @cached_property
+    def _ranges(self) -> list[Column]:
+        n_titles, shares = self.titles.count(), []
+        while (size := _FIRST_RANGE * _RANGE_GROWTH ** len(shares)) < n_titles:
+            shares.append(size / n_titles)
+        row_order, ranges, after = F.col("row_order"), [], F.lit(True)
+        ends = self.titles.agg(F.percentile_approx(row_order, shares)).first()[0] if shares else []
+        for end in sorted(set(ends)):
+            ranges.append(after & (row_order <= end))
+            after = row_order > end
+        return [*ranges, after]
 
 
 def matching_titles(catalog: DataFrame, pattern: str) -> DataFrame:
@@ -40,64 +108,35 @@ def resolve_title(corpus: DataFrame, pattern: str) -> int | None:
 
 
 def resolve_requests(requests: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Add to each request a ``status``, and the ``seed`` and ``title`` of its first match.
+    """:meth:`TitleIndex.resolve` for a corpus whose index is not stored."""
+    return TitleIndex.of(corpus).resolve(requests)
 
-    The status is ``ok``, ``not_found`` or ``invalid_pattern``. Each distinct pattern is checked
-    and resolved once, and an invalid one never reaches the matching.
-    """
-    patterns = materialize(
-        requests.select("pattern").distinct().filter(is_valid_pattern(F.col("pattern")))
-    )
-    found = (
-        _possible_matches(patterns, _distinct_titles(corpus))
-        .filter(title_matches(F.col("title"), F.col("pattern")))
-        .groupBy("pattern")
-        .agg(F.min("row_order").alias("seed"), F.min_by("title", "row_order").alias("title"))
-    )
-    outcomes = patterns.join(found, "pattern", "left").withColumn(
-        "status", F.when(F.col("seed").isNull(), "not_found").otherwise("ok")
-    )
-    return lookup(requests, outcomes, "pattern", "left").fillna({"status": "invalid_pattern"})
 
-
-def nearest_titles(requests: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Add to each request the ``row_order``, ``title`` and ``distance`` of the nearest title.
-
-    Patterns are plain text here. Case and outer spaces are ignored, and a title more than
-    :data:`MAX_EDITS` insertions, deletions or substitutions away is no match.
-    """
-    requests = requests.withColumn("typed", F.trim(F.lower("pattern")))
-    typed = requests.select("typed").filter(F.col("typed") != "").distinct()
-    titles = materialize(
-        corpus.groupBy(F.trim(F.lower("title")).alias("known"))
-        .agg(F.min("row_order").alias("row_order"), F.min_by("title", "row_order").alias("title"))
-        .filter(F.col("known") != "")
-    )
-    is_exact = F.col("typed") == F.col("known")
-    distance = F.levenshtein("typed", "known", MAX_EDITS)
-    best = (
-        _possibly_near(typed.join(titles, is_exact, "left_anti"), titles)
-        .unionByName(typed.join(titles, is_exact))
-        .withColumn("distance", distance)
-        .filter(F.col("distance") >= 0)
-        .groupBy("typed")
-        .agg(F.min(F.struct("distance", "row_order", "title")).alias("best"))
-        .select("typed", "best.*")
+def _tested(pairs: DataFrame) -> DataFrame:
+    """The cheap pairs' first match for each pattern, and all other pairs, which are ``risky``."""
+    pattern, title, row_order = F.col("pattern"), F.col("title"), F.col("row_order")
+    is_cheap = is_cheap_match(title, pattern)
+    return (
+        pairs.filter(F.when(is_cheap, title_matches(title, pattern)).otherwise(True))
+        .groupBy(pattern, F.when(~is_cheap, row_order).alias("risky_row"))
+        .agg(F.min(row_order).alias("row_order"), F.min_by(title, row_order).alias("title"))
+        .select(pattern, row_order, title, F.col("risky_row").isNotNull().alias("risky"))
     )
-    return lookup(requests, best, "typed", "left").drop("typed")
 
 
-def _distinct_titles(corpus: DataFrame) -> DataFrame:
-    titled = corpus.filter(F.col("title").isNotNull())
-    return titled.groupBy("title").agg(F.min("row_order").alias("row_order"))
+def _first_outcome(tested: DataFrame) -> DataFrame:
+    """Each pattern's ``first`` match, which lacks its title if the pattern ran away there."""
+    outcomes, risky = tested.filter(~F.col("risky")).drop("risky"), tested.filter("risky")
+    if not risky.isEmpty():
+        outcomes = outcomes.union(first_outcomes(risky))
+    first = F.min(F.struct(F.col("row_order").alias("seed"), "title"))
+    return outcomes.groupBy("pattern").agg(first.alias("first"))
 
 
-def _possible_matches(patterns: DataFrame, titles: DataFrame) -> DataFrame:
+def _possible_matches(patterns: DataFrame, titles: DataFrame, grams: DataFrame) -> DataFrame:
     """Pair each alternative of a pattern with the titles that hold its rarest required text."""
     choices = _pattern_grams(spread(patterns, "pattern"))
-    holders = materialize(
-        lookup(_title_grams(titles), choices.select("gram").distinct(), "gram", "left_semi")
-    )
+    holders = materialize(lookup(grams, choices.select("gram").distinct(), "gram", "left_semi"))
     counts = holders.groupBy("gram").agg(F.count("*").alias("n_titles"))
     keys = materialize(
         lookup(choices, counts, "gram", "left")
@@ -148,65 +187,3 @@ def _pattern_grams(patterns: DataFrame) -> DataFrame:
         .withColumn("length", F.array_max(fitting))
         .select("pattern", "alternative", F.explode(F.array_distinct(grams)).alias("gram"))
     )
-
-
-def _possibly_near(typed: DataFrame, titles: DataFrame) -> DataFrame:
-    """Pair each typed text with the titles that it shares an edit key with.
-
-    Many titles share a key if they differ only in the ``rest`` that it leaves out, as in a long
-    numbered series. Both edits must then lie in that rest, so it is keyed again in the same way.
-    """
-    typed = typed.withColumns({"key": F.lit(0), "rest": F.col("typed")})
-    titles = titles.withColumns({"key": F.lit(0), "rest": F.col("known")})
-    pairs = []
-    while True:
-        typed = _with_edit_keys(spread(typed, "typed", "key"), list(product((-1, 0, 1), repeat=2)))
-        titles = _with_edit_keys(spread(titles, "known", "key"), [(0, 0)])
-        sizes = titles.filter(F.length("rest") > MAX_EDITS).groupBy("key").count()
-        crowded = materialize(sizes.filter(F.col("count") > _TITLES_PER_KEY).select("key"))
-        few = titles.join(crowded, "key", "left_anti").withColumnRenamed("rest", "other")
-        met = spread(typed, "key").join(few.hint("merge"), "key")
-        close = met.filter(F.levenshtein("rest", "other", MAX_EDITS) >= 0)
-        pairs.append(close.drop("key", "rest", "other"))
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, pairs)
-        typed, titles = (
-            materialize(side.join(crowded, "key", "left_semi").distinct())
-            for side in (typed, titles)
-        )
-
-
-def _with_edit_keys(rows: DataFrame, changes: list[tuple[int, int]]) -> DataFrame:
-    """Repeat each row with every ``key`` that its ``rest`` may share with a title's two edits away.
-
-    Cut a title into equal segments: two edits leave all but two of them intact. A key is the
-    title's length and what remains without a certain two, which become the new ``rest``.
-    ``changes`` lists by how many characters a row may be longer than the title in each of them.
-    """
-    ways = ", ".join(
-        f"named_struct('i', {i}, 'j', {j}, 'shift', {first}, 'growth', {first + second})"
-        for i, j in combinations(range(_SEGMENTS), MAX_EDITS)
-        for first, second in changes
-    )
-    text, i, j, shift, growth = (F.col(name) for name in ("rest", "i", "j", "shift", "growth"))
-    title_length = F.length(text) - growth
-
-    def cut(segment: Column) -> Column:
-        return (segment * title_length / _SEGMENTS).cast("int")
-
-    def left_out(segment: Column, before: Column, after: Column) -> Column:
-        start = cut(segment) + before
-        return text.substr(start + 1, cut(segment + 1) + after - start)
-
-    key = F.xxhash64(
-        "key",
-        title_length,
-        i,
-        j,
-        F.left(text, cut(i)),
-        text.substr(cut(i + 1) + shift + 1, cut(j) - cut(i + 1)),
-        F.right(text, title_length - cut(j + 1)),
-    )
-    rest = F.concat(left_out(i, F.lit(0), shift), left_out(j, shift, growth))
-    keyed = rows.select("*", F.inline(F.expr(f"array({ways})")))
-    return keyed.withColumns({"key": key, "rest": rest}).select(*rows.columns)

@@ -137,8 +137,8 @@ def genre_local_chart(
     k: int = CHART_LENGTH,
 ) -> DataFrame:
     """The ``k`` best films of one or every genre, under its own priors and with whole ratings."""
-    best = charts.local_genre_charts(Inputs(spark, data_dir).catalog, percentile, k)
-    return (best if genre is None else best.filter(F.col("genre") == genre)).select(
+    best = charts.local_genre_charts(Inputs(spark, data_dir).catalog, percentile, k, genre)
+    return best.select(
         "genre",
         "rank",
         "row_order",

@@ -7,16 +7,20 @@ from reelrank.operators.catalog import (
     FILM_COLUMNS,
     distinct_films,
     drop_invalid_ids,
+    film_links,
     genre_entries,
     restrict_to_links,
+    typed_catalog,
     with_invalid_ids,
 )
-from reelrank.operators.credits import roles
-from reelrank.operators.ratings import is_valid_vote, standing_ratings
+from reelrank.operators.charts import score_catalog, sort_by_score
+from reelrank.operators.credits import credited_names, keyword_names, roles
+from reelrank.operators.ratings import is_valid_vote, standing_ratings, vote_totals
+from reelrank.operators.repair import mend_records, with_mended
 from reelrank.operators.updates import StoredCatalog, StoredVocabulary, latest_changes
 from reelrank.plans.inputs import Inputs
 from reelrank.sources.deliveries import parse_catalog_deliveries, parse_link_deliveries
-from reelrank.sources.storage import output_folder, write_table
+from reelrank.sources.storage import materialize, output_folder, write_sorted, write_table
 from reelrank.sources.tables import read_table
 
 
@@ -83,6 +87,20 @@ def invalid_id_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_split_records(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Rejoin the catalog records that a line break cut in two, and return them typed.
+
+    Writes ``repaired_catalog``: the whole raw catalog, with each such record in place of its
+    halves.
+    """
+    raw = read_table(spark, data_dir, "movies_metadata")
+    mended = materialize(mend_records(raw))
+    write_table(with_mended(raw, mended), f"{output_folder(spark, output_dir)}/repaired_catalog")
+    return typed_catalog(mended).select("row_order", "tail_row_order", "id", *FILM_COLUMNS)
+
+
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per film and listed genre; a film without genres keeps one empty row."""
     entries = genre_entries(Inputs(spark, data_dir).catalog)
@@ -109,6 +127,33 @@ def current_ratings(
     return write_table(standing_ratings(votes, count_votes=True), f"{folder}/current_ratings")
 
 
+def film_profiles(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """One record per film, with its chart rank, people, keywords and what users make of it.
+
+    A user who rated several movies of one film counts once, by the latest vote. Writes
+    ``film_profiles``, sorted by id.
+    """
+    inputs = Inputs(spark, data_dir)
+    ranks = sort_by_score(score_catalog(inputs.raw_catalog).select("row_order", "weighted_rating"))
+    votes = inputs.table("ratings").join(film_links(inputs.table("links_full")), "movie_id")
+    opinions = vote_totals(standing_ratings(votes.withColumn("movie_id", F.col("id"))))
+    lists = (
+        F.coalesce(name, F.array()).alias(name) for name in ("directors", "actors", "keywords")
+    )
+    profiles = (
+        distinct_films(inputs.catalog)
+        .join(ranks.withColumnRenamed("rank", "chart_rank"), "row_order", "left")
+        .join(credited_names(roles(inputs.table("movie_credits"))), "id", "left")
+        .join(keyword_names(inputs.table("movie_keywords")), "id", "left")
+        .join(opinions.toDF("id", "n_raters", "mean_rating"), "id", "left")
+        .fillna({"n_raters": 0})
+        .select("id", "title", "year", "genres", "chart_rank", *lists, "n_raters", "mean_rating")
+    )
+    return write_sorted(profiles, f"{output_folder(spark, output_dir)}/film_profiles", "id")
+
+
 def catalog_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,11 +7,16 @@ from reelrank.plans.inputs_sql import (
     UPDATED_FILMS,
     integer,
     integer_field,
+    names,
+    number,
     records,
     statement,
     term_counts,
     text_field,
+    typed,
+    whole,
 )
+from reelrank.sources.schemas import CATALOG_COLUMNS
 
 _FILM = "title, genres, year, overview, tagline, popularity, vote_average, vote_count"
 
@@ -23,6 +28,31 @@ INVALID_ID_ROWS = f"""
 SELECT row_order, id AS raw_id, title, genres, release_date FROM movies_metadata
 WHERE {integer("id")} IS NULL"""
 
+_NAMES = list(CATALOG_COLUMNS)
+_READ = {"string": str, "double": number, "bigint": integer}
+_RECOVERED = ", ".join(
+    f"{_READ[CATALOG_COLUMNS[name]](f'tail.{held_in}')} AS {name}"
+    for name, held_in in zip(_NAMES[10:], _NAMES[1:])
+)
+
+
+def _all_null(row: str, columns: list[str]) -> str:
+    return f"({' AND '.join(f'{row}.{name} IS NULL' for name in columns)})"
+
+
+REPAIR_SPLIT_RECORDS = statement(
+    f"""
+    mended AS (
+      SELECT head.row_order, tail.row_order AS tail_row_order, head.id, head.genres, {_RECOVERED},
+        coalesce(head.overview || chr(10) || tail.adult, head.overview, tail.adult) AS overview
+      FROM (SELECT *, lead(row_order) OVER (ORDER BY row_order) AS next FROM movies_metadata) head
+      JOIN movies_metadata tail ON tail.row_order = head.next
+      WHERE {integer("head.id")} IS NOT NULL AND {_all_null("head", _NAMES[10:])}
+        AND {integer("tail.id")} IS NULL AND {_all_null("tail", _NAMES[14:])}
+        AND NOT {_all_null("tail", _NAMES[:14])})""",
+    f"SELECT row_order, tail_row_order, id, {_FILM} FROM ({typed('mended')})",
+)
+
 EXPLODE_GENRES = statement(
     CATALOG,
     """
@@ -50,6 +80,33 @@ CURRENT_RATINGS = statement(
     STANDING_RATINGS, "SELECT user_id, movie_id, rating, rated_at, n_votes FROM standing"
 )
 
+FILM_PROFILES = statement(
+    CATALOG,
+    STANDING_RATINGS,
+    f"""
+    people AS (
+      SELECT film_id AS id, list(name ORDER BY person_id) FILTER (job = 'Director') AS directors,
+        list(name ORDER BY billing NULLS LAST, person_id) FILTER (job = 'Actor') AS actors
+      FROM ({FLATTEN_CREDITS}) WHERE name IS NOT NULL GROUP BY film_id)""",
+    f"""
+    tags AS (
+      SELECT id, list(DISTINCT tag ORDER BY tag) AS keywords FROM (
+        SELECT {integer("id")} AS id, unnest({names("keywords")}) AS tag FROM movie_keywords)
+      GROUP BY id)""",
+    f"""
+    opinions AS (
+      SELECT id, count(*) AS n_raters, avg(rating) AS mean_rating FROM (
+        SELECT {whole("tmdb_id")} AS id, rating FROM standing JOIN links_full USING (movie_id)
+        QUALIFY row_number() OVER (PARTITION BY id, user_id ORDER BY rated_at DESC, rating DESC) = 1
+      ) GROUP BY id)""",
+    """
+    SELECT id, title, year, genres, rank::BIGINT AS chart_rank,
+      coalesce(directors, []) AS directors, coalesce(actors, []) AS actors,
+      coalesce(keywords, []) AS keywords, coalesce(n_raters, 0) AS n_raters, mean_rating
+    FROM films LEFT JOIN (SELECT row_order, rank FROM ranking) USING (row_order)
+    LEFT JOIN people USING (id) LEFT JOIN tags USING (id) LEFT JOIN opinions USING (id)""",
+)
+
 CATALOG_UPSERT = statement(
     CATALOG, UPDATED_FILMS, f"SELECT id, update_id, {_FILM} FROM updated_films"
 )

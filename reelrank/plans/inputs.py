@@ -15,6 +15,7 @@ from reelrank.operators.catalog import (
 from reelrank.operators.charts import Priors, fit_priors
 from reelrank.operators.ratings import standing_ratings
 from reelrank.operators.tfidf import Analyzer, TextIndex
+from reelrank.operators.title_service import TitleService
 from reelrank.sources.storage import materialize
 from reelrank.sources.tables import read_stop_words, read_table
 
@@ -32,10 +33,14 @@ CORPUS_COLUMNS = (
 
 @dataclass(eq=False)
 class Inputs:
-    """One job's view of the tables in ``data_dir``. Each part is built when it is first used."""
+    """One job's view of the tables in ``data_dir``. Each part is built when it is first used.
+
+    ``index_dir`` names a stored text index to use instead of fitting one.
+    """
 
     spark: SparkSession
     data_dir: str
+    index_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
@@ -78,14 +83,29 @@ class Inputs:
     @cached_property
     def text_index(self) -> TextIndex:
         """The text model of the corpus."""
+        if self.index_dir:
+            return TextIndex.load(self.spark, self.index_dir)
         return TextIndex(materialize(self.corpus), self.analyzer)
 
+    @cached_property
+    def title_service(self) -> TitleService:
+        """What answers typed titles. As much of it as ``index_dir`` holds is not built again."""
+        if self.index_dir and TitleService.is_saved(self.spark, self.index_dir):
+            return TitleService.load(self.spark, self.index_dir)
+        return TitleService.of(self.text_index, self.priors)
+
     def stored_text_index(self, folder: str) -> TextIndex:
         """The text model saved in ``folder``, after saving :attr:`text_index` if there is none."""
         if TextIndex.is_saved(self.spark, folder):
             return TextIndex.load(self.spark, folder)
         return self.text_index.save(folder)
 
+    def stored_title_service(self, folder: str) -> TitleService:
+        """The service saved in ``folder``, after saving :attr:`title_service` if there is none."""
+        if not TitleService.is_saved(self.spark, folder):
+            self.title_service.save(folder)
+        return TitleService.load(self.spark, folder)
+
     @cached_property
     def movie_films(self) -> DataFrame:
         """Each rated movie's ``movie_id`` with the typed columns of its film."""

@@ -1,5 +1,6 @@
 """What the jobs in ``personal`` return, as DuckDB SQL."""
 
+from reelrank.plans.ingest_sql import FLATTEN_CREDITS
 from reelrank.plans.inputs_sql import (
     CATALOG,
     CORPUS,
@@ -100,3 +101,24 @@ RECOMMENDER_BACKTEST = statement(
         for method, table in (("most_rated", "popular"), ("co_rating", "picks"))
     ),
 )
+
+FAVOURITE_PEOPLE_PICKS = statement(
+    CATALOG,
+    MOVIE_FILMS,
+    STANDING_RATINGS,
+    _RATED_FILMS,
+    f"""
+    people AS (
+      SELECT DISTINCT film_id AS id, person_id FROM ({FLATTEN_CREDITS})
+      WHERE job IN ('Director', 'Actor')),
+    favourites AS (
+      SELECT user_id, person_id, count(*) AS weight FROM rated JOIN people USING (id)
+      WHERE is_liked GROUP BY user_id, person_id HAVING weight >= 2)""",
+    f"""
+    SELECT user_id, {place("sum(weight)", "vote_count DESC, row_order", "user_id")} AS rank,
+      row_order, sum(weight)::BIGINT AS score,
+      first(person_id ORDER BY weight DESC, person_id) AS person_id
+    FROM favourites JOIN people USING (person_id) JOIN films USING (id)
+    ANTI JOIN rated USING (user_id, id)
+    GROUP BY user_id, row_order, vote_count QUALIFY rank <= 10""",
+)

@@ -13,7 +13,6 @@ from reelrank.operators.charts import (
     score_films,
 )
 from reelrank.operators.profiling import table_shapes
-from reelrank.operators.recommend import answer_titles
 from reelrank.plans.charts import GENRE_ANSWER_COLUMNS, ranking_rows
 from reelrank.plans.ingest import clean_rows, invalid_id_rows
 from reelrank.plans.inputs import Inputs
@@ -50,7 +49,7 @@ def rebuild_all_outputs(
         return answers.select(*GENRE_ANSWER_COLUMNS)
 
     def title_answers() -> DataFrame:
-        answers = answer_titles(inputs.requests("title_requests"), inputs.text_index, inputs.priors)
+        answers = inputs.title_service.answer(inputs.requests("title_requests"))
         return answers.select(*TITLE_ANSWER_COLUMNS)
 
     builders = {

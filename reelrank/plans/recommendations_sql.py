@@ -73,3 +73,33 @@ ANSWER_TITLE_REQUESTS = statement(
     SELECT request_id, rank, status, seed, {_RECOMMENDED}
     FROM resolved LEFT JOIN recommendations USING (seed)""",
 )
+
+ANSWER_FROM_STORED_INDEX = statement(
+    f"by_title AS (SELECT * FROM ({ANSWER_TITLE_REQUESTS}) WHERE rank IS NOT NULL)",
+    f"""
+    found AS (
+      SELECT request_id, rank, 'title' AS source, seed, row_order, title, weighted_rating AS score
+      FROM by_title
+      UNION ALL SELECT request_id, rank, 'description', NULL, row_order, title, cosine
+      FROM ({DESCRIPTION_SEARCH}) ANTI JOIN by_title USING (request_id))""",
+    """
+    SELECT * REPLACE (coalesce(source, 'none') AS source)
+    FROM (SELECT DISTINCT request_id FROM title_requests) LEFT JOIN found USING (request_id)""",
+)
+
+CORPUS_GAPS = statement(
+    CATALOG,
+    CORPUS,
+    RESOLVED_REQUESTS,
+    """
+    meant AS (
+      SELECT pattern, min(row_order) AS row_order FROM patterns
+      JOIN catalog ON regexp_matches(title, pattern, 'i') WHERE id IS NOT NULL GROUP BY pattern)""",
+    """
+    SELECT row_number() OVER (ORDER BY count(*) DESC, row_order) AS rank, row_order, id, title,
+      count(*) AS n_requests, count(DISTINCT user_id) AS n_users,
+      max(requested_at) AS last_requested_at
+    FROM resolved JOIN (SELECT DISTINCT request_id, pattern FROM title_requests) USING (request_id)
+    JOIN meant USING (pattern) JOIN catalog USING (row_order)
+    WHERE resolved.status = 'not_found' GROUP BY row_order, id, title""",
+)

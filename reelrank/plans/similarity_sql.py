@@ -52,9 +52,6 @@ NEAREST_NEIGHBORS = statement(*_INDEX, "SELECT * FROM candidates")
 
 CATALOG_NEIGHBORS = statement(CATALOG, WHOLE_CORPUS, TEXT_INDEX, "SELECT * FROM related")
 
-APPROX_NEIGHBORS = f"""
-SELECT seed, neighbor, rank, cosine FROM ({CATALOG_NEIGHBORS}) WHERE round(cosine, 9) >= 0.1"""
-
 CREDITS_SIMILAR_ITEMS = statement(
     CATALOG,
     f"""

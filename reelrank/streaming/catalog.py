@@ -10,7 +10,7 @@ from reelrank.operators.catalog import (
     typed_catalog,
     with_description,
 )
-from reelrank.operators.charts import film_chart
+from reelrank.operators.live_chart import StoredChart
 from reelrank.operators.partitioning import lookup
 from reelrank.operators.recommend import CANDIDATES
 from reelrank.operators.updates import StoredCatalog
@@ -26,9 +26,6 @@ _RECORD_SCHEMA = f"file_id long, record_no long, {ddl(dict.fromkeys(CATALOG_COLU
 _LEDGER_SCHEMA = (
     "file_id long, file_name string, n_records long, n_accepted long, n_quarantined long"
 )
-_CHART_SCHEMA = (
-    "rank int, id long, title string, vote_count long, vote_average double, weighted_rating double"
-)
 _NEIGHBOR_SCHEMA = "update_id long, rank int, id long, neighbor long, cosine double"
 
 
@@ -74,25 +71,20 @@ def stream_top_chart(
 ) -> DataFrame:
     """Keep a stored catalog and its top chart current while updates arrive; return the chart.
 
-    Keeps ``catalog``, ``quarantined_updates`` and one ``chart`` per version under ``live_chart``.
+    Keeps ``catalog``, ``quarantined_updates`` and one ``chart`` per version under ``live_chart``,
+    with the ``tallies`` and ``contenders`` that spare a batch a pass over the catalog.
     """
     folder = f"{output_folder(spark, output_dir)}/live_chart"
-    catalog = StoredCatalog(spark, folder)
-    charts = AppendTable(spark, f"{folder}/chart", _CHART_SCHEMA)
-
-    def publish(version: int) -> None:
-        films = catalog.films().select("id", "title", "vote_count", "vote_average")
-        charts.commit(version, film_chart(materialize(films)))
+    catalog, chart = StoredCatalog(spark, folder), StoredChart(spark, folder)
 
     def take_in(updates: DataFrame, version: int) -> None:
         catalog.take_in(updates, version)
-        publish(version)
+        chart.catch_up(catalog)
 
     catalog.start(distinct_films(Inputs(spark, data_dir).catalog))
+    chart.catch_up(catalog)
     drain(stream_table(spark, data_dir, "metadata_updates", files_per_batch), folder, take_in)
-    if not charts.versions():
-        publish(0)
-    return charts.changes(charts.versions()[-1])
+    return chart.latest()
 
 
 def stream_new_film_neighbors(

@@ -17,7 +17,6 @@ from reelrank.operators.activity import (
 from reelrank.operators.charts import answer_genres
 from reelrank.operators.partitioning import lookup
 from reelrank.operators.ratings import is_valid_vote
-from reelrank.operators.recommend import answer_titles
 from reelrank.plans.charts import top_by_genre
 from reelrank.plans.inputs import Inputs
 from reelrank.sources.commits import AppendTable, KeyedTable
@@ -75,15 +74,15 @@ def stream_title_requests(
 ) -> DataFrame:
     """Answer each title request once, as it arrives. An invalid pattern fails only itself.
 
-    Stores the ``text_index`` once and appends to ``answers``, under ``title_service``.
+    Stores the ``text_index`` once, with its vectors, title index and priors, and appends to
+    ``answers``, under ``title_service``.
     """
     folder = f"{output_folder(spark, output_dir)}/title_service"
-    inputs = Inputs(spark, data_dir)
-    index, priors = inputs.stored_text_index(f"{folder}/text_index"), inputs.priors
+    service = Inputs(spark, data_dir).stored_title_service(f"{folder}/text_index")
     answers = AppendTable(spark, f"{folder}/answers", _TITLE_ANSWER_SCHEMA)
 
     def answer(requests: DataFrame, version: int) -> None:
-        answers.commit(version, answer_titles(requests, index, priors))
+        answers.commit(version, service.answer(requests))
 
     drain(_new_requests(spark, data_dir, "title_requests", files_per_batch), folder, answer)
     return answers.read()
@@ -102,7 +101,7 @@ def stream_request_sessions(
     extend a session or join two of them.
     """
     folder = f"{output_folder(spark, output_dir)}/request_sessions"
-    sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, _SESSION_KEYS)
+    sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, _SESSION_KEYS, n_hashed=1)
 
     def spans(table: str) -> DataFrame:
         return (

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from reelrank.sources.commits import AppendTable
-from reelrank.sources.storage import scratch_folder
+from reelrank.sources.storage import scratch_folder, temporary_tables
 
 
 def drain(
@@ -19,19 +19,21 @@ def drain(
 
     Progress and state are kept in ``folder/progress``. After a failure the last batch comes again
     with the same rows and version, so ``handle`` must commit its tables under that version.
-    The batches themselves are kept in ``log``, or else only in the scratch folder.
+    The batches themselves are kept in ``log``, if there is one. Any scratch table that is made for
+    a batch is dropped after it, so what several batches share must be stored beforehand.
     """
     spark = stream.sparkSession
-    log = log or AppendTable(spark, scratch_folder(spark), stream.schema.toDDL())
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if log.has(version):
-            # A replayed batch must run all the same, or the stream's state would not advance.
-            batch.write.format("noop").mode("overwrite").save()
-        # Storing the batch runs its stateful steps once. Reading it back through the outer session
-        # restores adaptive execution, which Spark turns off inside a stateful stream.
-        handle(log.commit(version, batch), version)
+        with temporary_tables(spark):
+            batches = log or AppendTable(spark, scratch_folder(spark), stream.schema.toDDL())
+            if batches.has(version):
+                # A replayed batch must run all the same, or the stream's state would not advance.
+                batch.write.format("noop").mode("overwrite").save()
+            # Storing the batch runs its stateful steps once. Reading it back through the outer
+            # session restores adaptive execution, which Spark turns off inside a stateful stream.
+            handle(batches.commit(version, batch), version)
 
     (
         stream.writeStream.foreachBatch(on_batch)

@@ -29,8 +29,9 @@ def stream_vote_totals(
 ) -> DataFrame:
     """Keep each movie's vote count and average current; a changed vote replaces the old one.
 
-    Keeps ``standing`` votes and ``totals`` under ``vote_totals``. A batch adjusts the totals by
-    its differences, so a popular movie's earlier votes are never added up again.
+    Keeps ``standing`` votes and ``totals`` under ``vote_totals``. A batch reads only the
+    buckets of its own keys and adjusts the totals by its differences, so a popular movie's earlier
+    votes are never added up again.
     """
     folder = f"{output_folder(spark, output_dir)}/vote_totals"
     standing = KeyedTable(spark, f"{folder}/standing", _STANDING_SCHEMA, _VOTER_KEYS)
@@ -60,7 +61,9 @@ def stream_weekly_trending(
     week's new chart is the best of its old one and those. Keeps ``charts`` in ``weekly_trending``.
     """
     folder = f"{output_folder(spark, output_dir)}/weekly_trending"
-    charts = KeyedTable(spark, f"{folder}/charts", _WEEKLY_SCHEMA, ["week_start", "rank"])
+    charts = KeyedTable(
+        spark, f"{folder}/charts", _WEEKLY_SCHEMA, ["week_start", "rank"], n_hashed=1
+    )
 
     def rechart(risen: DataFrame, version: int) -> None:
         old = charts.read(version, matching=risen.select("week_start")).drop("rank")

@@ -50,6 +50,12 @@ def plan_of(result) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(result) -> int:
+    """How many rows the scans of a DataFrame gave when it was collected without adaptive plans."""
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 @contextmanager
 def configured(spark, settings: dict[str, str]):
     """Use other session settings for a while."""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reelrank.plans import inputs_sql as sql
-from reelrank.plans import profile, similarity
+from reelrank.plans import profile, similarity, similarity_sql
 from tests import awkward_tables
 from tests.helpers import assert_close, run_sql
 
@@ -73,3 +73,24 @@ def test_stemming_relates_inflected_descriptions(spark, tmp_path):
     }
     found = similarity.stemmed_neighbors(spark, awkward_tables.write(tmp_path, tables))
     assert_close(found, [(0, 1, 1, 1.0), (1, 1, 0, 1.0)])
+
+
+def test_approximate_neighbors_are_true_and_miss_few(spark, data_dir):
+    found = similarity.approx_neighbors(spark, data_dir).toPandas()
+    exact = run_sql(data_dir, similarity_sql.CATALOG_NEIGHBORS)["cosine"].to_numpy()
+    for level, share in ((0.1, 0.9), (0.3, 0.98)):
+        assert np.sum(found.cosine >= level) >= share * np.sum(exact >= level)
+    cosines = sql.statement(sql.CATALOG, sql.WHOLE_CORPUS, sql.TEXT_INDEX, "FROM cosines")
+    both = found.merge(run_sql(data_dir, cosines).to_pandas(), on=["seed", "neighbor"])
+    assert len(both) == len(found) and np.allclose(both.cosine_x, both.cosine_y, atol=1e-12)
+
+
+def test_all_synopses_of_a_film_count_together(spark, tmp_path):
+    told = [("1", "Spies"), (" 1", "HIDING stories"), ("1", "spies"), ("2", "A spy hides a story")]
+    told += [("3", "Something else"), ("3", None), ("9", "spy"), (None, "spy")]
+    tables = {
+        "movies_metadata": [{"row_order": n, "id": str(n)} for n in range(4)],
+        "movie_synopses": [{"id": film, "synopsis": text} for film, text in told],
+    }
+    found = similarity.synopsis_neighbors(spark, awkward_tables.write(tmp_path, tables))
+    assert_close(found, [(1, 1, 2, 1.0), (2, 1, 1, 1.0)])

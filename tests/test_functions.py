@@ -75,6 +75,8 @@ def test_record_names(spark):
         "[{'name': 'first', 'name': 'last'}]": ["last"],
         "[{'of': {'name': 'inner', 'x': [1, (2,)]}, 'name': 'outer'}]": ["outer"],
         """[{'note': "'name': 'fake'"}]""": [],
+        "[{'name': 'deep', 'x': " + "[{1: " * 200 + "'])'" + "}]" * 200 + "}]": ["deep"],
+        r"[{'name': '\N{latin small letter e with acute}!'}]": ["é!"],
     }
     check(spark, records.record_names, cases)
 
@@ -82,6 +84,8 @@ def test_record_names(spark):
 def test_unreadable_record_lists(spark):
     broken = ["", "7", "[{", "{'name': 'A'}", "[1]", "[{'a' 1}]", "[{}{}]", "[,]", "[{1: 2}]"]
     broken += ["[{'name': print(1)}]", r"[{'name': '\xZZ'}]", "[{}] x", "[{'a': null}]"]
+    values = ["[1}", "[1:2]", "(1]", "{1: 2, 3}", "[[1]", "[1]]", "[1][2]", "[,]", "['a]"]
+    broken += [f"[{{'name': 'A', 'x': {value}}}]" for value in values] + ["[[{}]]", "][{}]"]
     statuses = dict.fromkeys(broken, "unreadable") | {None: "missing", "[]": "ok", "[{}]": "ok"}
     check(spark, records.record_list_status, statuses)
     check(spark, records.record_names, {listed: [] for listed in statuses})
@@ -163,6 +167,9 @@ def test_required_literals(spark):
         "^(the )?old.*man|seas?": [["OLD", "MAN"], ["SEA"]],
         "x(a)|(b)y": [["X"], ["Y"]],
         r"ab{0,2}c[|(]\.d+": [["A", "C", "D"]],
+        "(alien|predator)": [["ALIEN"], ["PREDATOR"]],
+        "(?i)x(?:a|bc?)y(d|e)": [["X", "A", "Y"], ["X", "B", "Y"]],
+        "(a|b)?c": [["C"]],
         "(?x)a b": [[]],
         r"\x41bc": [[]],
     }

@@ -3,6 +3,9 @@
 import re
 
 from reelrank.plans import charts, profile
+from reelrank.plans.inputs import Inputs
+from reelrank.sources.deliveries import parse_catalog_deliveries
+from reelrank.sources.tables import read_table
 from tests.helpers import plan_of
 
 
@@ -19,3 +22,14 @@ def test_a_narrow_report_reads_only_its_columns(spark, awkward_dir):
 
 def test_genre_lists_are_parsed_once_per_row(spark, awkward_dir):
     assert plan_of(charts.top_by_genre(spark, awkward_dir)).count("regexp_extract_all(genres") == 1
+    assert "regexp" not in plan_of(charts.genre_local_chart(spark, awkward_dir))
+
+
+def test_deliveries_are_scanned_once(spark, awkward_dir):
+    files = read_table(spark, awkward_dir, "export_files")
+    assert plan_of(parse_catalog_deliveries(files)).count("Location:") == 1
+
+
+def test_a_text_index_tokenizes_its_corpus_once(spark, awkward_dir):
+    index = Inputs(spark, awkward_dir).text_index
+    assert "description" not in plan_of(index.weights) + plan_of(index.vocabulary)

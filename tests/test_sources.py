@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -17,7 +18,7 @@ from reelrank.sources.commits import AppendTable, KeyedTable
 from reelrank.sources.schemas import CATALOG_COLUMNS, SchemaError, check_schema
 from reelrank.sources.tables import read_table
 from reelrank.streaming.catalog import stream_metadata_files
-from tests.helpers import frame, stored_rows, tuples
+from tests.helpers import configured, frame, rows_scanned, stored_rows, tuples
 
 pytestmark = pytest.mark.also_awkward
 
@@ -157,3 +158,40 @@ def test_a_keyed_table_has_every_past_state(spark, tmp_path):
     assert [tuples(table.read(before=n + 1)) for n in range(len(commits))] == states
     assert tuples(table.read(matching=frame(spark, "key bigint", [(2,), (2,), (3,)]))) == [(2, "c")]
     assert all("snapshot=4" in file for file in table.read().inputFiles())
+
+
+def test_a_few_keys_read_a_small_part_of_a_large_table(spark, tmp_path):
+    rows = spark.range(400_000).selectExpr("id AS key", "id * 2 AS value")
+    hashed, ordered = (
+        KeyedTable(spark, f"{tmp_path}/{n}", "key long, value long", ["key"], n_hashed=n)
+        for n in (1, 0)
+    )
+    small_files = {
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, small_files):
+        for table in (hashed, ordered):
+            table.commit(1, rows)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        few = hashed.read(matching=frame(spark, "key bigint", [(5,), (70_000,), (399_999,)]))
+        assert tuples(few) == [(5, 10), (70_000, 140_000), (399_999, 799_998)]
+        highest = ordered.read(where=F.col("key") >= 399_999)
+        assert tuples(highest) == [(399_999, 799_998)]
+        assert max(rows_scanned(few), rows_scanned(highest)) < 40_000
+
+
+def test_scratch_tables_do_not_pile_up(spark, tmp_path):
+    def folder_of(table) -> Path:
+        return Path(urlsplit(table.inputFiles()[0]).path).parent
+
+    own = storage.write_table(spark.range(1), f"{tmp_path}/own")
+    with storage.temporary_tables(spark) as keep:
+        state = own
+        for _ in range(3):
+            state = storage.materialize(state.selectExpr("id + 1 AS id"), replacing=state)
+        block = folder_of(state).parent
+        assert list(block.iterdir()) == [folder_of(state)]
+        result = keep(state)
+    assert not block.exists()
+    assert (tuples(own), tuples(result)) == ([(0,)], [(3,)])

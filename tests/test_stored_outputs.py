@@ -6,6 +6,7 @@ import pytest
 from reelrank.cli import build_parser, main
 from reelrank.jobs import JOBS
 from reelrank.plans import charts, ingest, rebuild
+from reelrank.plans.inputs import Inputs
 from reelrank.plans.inputs_sql import CATALOG, IS_LINKED, UPDATED_FILMS, statement
 from reelrank.sources import storage
 from reelrank.sources.schemas import SchemaError
@@ -112,6 +113,41 @@ def test_a_rebuild_checks_all_inputs_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize("name", ["similar_items", "answer_title_requests", "description_search"])
+def test_a_stored_index_gives_the_same_rows_without_a_refit(
+    spark, awkward_dir, tmp_path, name, for_this_name
+):
+    def check(job: str) -> None:
+        JOBS["build_text_index"](spark, awkward_dir, output_dir=tmp_path / job)
+        unlinked = awkward_tables.write(
+            tmp_path / job, awkward_tables.build() | {"links_small": []}
+        )
+        found = JOBS[job](spark, unlinked, index_dir=f"{tmp_path}/{job}/text_index")
+        assert_same_table(found.toArrow(), run_sql(awkward_dir, SQL[job]))
+
+    for_this_name(check)
+
+
+def test_a_stored_service_needs_only_requests_and_stays_unchanged(spark, awkward_dir, tmp_path):
+    folder = tmp_path / "text_index"
+    service = Inputs(spark, awkward_dir).title_service.save(str(folder))
+    before = {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+    requests = awkward_tables.as_arrow("title_requests", awkward_tables.build()["title_requests"])
+    pq.write_table(requests, tmp_path / "title_requests.parquet")
+    answers = JOBS["answer_from_stored_index"](spark, str(tmp_path), output_dir=tmp_path)
+    assert_same_table(answers.toArrow(), run_sql(awkward_dir, SQL["answer_from_stored_index"]))
+    assert {path: path.stat().st_mtime_ns for path in folder.rglob("*")} == before
+
+    JOBS["build_text_index"](spark, awkward_dir, output_dir=tmp_path)
+    assert not service.is_saved(spark, str(folder))
+
+
+def test_the_command_line_wants_a_folder_for_what_a_job_stores(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["stream_vote_totals", "data"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
 def test_the_command_line_runs_a_job(spark, awkward_dir, tmp_path, capsys):
     options = ["--genre", "Drama", "--k", "2", "--save", f"{tmp_path}/chart"]
     main(["genre_chart", awkward_dir, *options])

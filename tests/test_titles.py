@@ -5,9 +5,11 @@ import re
 
 import pytest
 
-from reelrank.operators import titles
-from reelrank.plans.recommendations import fuzzy_title_search
+from reelrank.operators import misspellings, titles
+from reelrank.plans.recommendations import answer_title_requests, fuzzy_title_search
 from reelrank.plans.similarity_sql import LINKED_CORPUS
+from reelrank.streaming.requests import stream_title_requests
+from tests import awkward_tables
 from tests.helpers import frame, run_sql, stored_rows, tuples
 
 
@@ -38,6 +40,7 @@ def search(spark, operator, patterns, corpus):
 
 def test_requests_resolve_to_their_first_match(spark, monkeypatch):
     monkeypatch.setattr(titles, "_TITLES_PER_SALT", 7)
+    monkeypatch.setattr(titles, "_FIRST_RANGE", 20)
     rng = random.Random(6)
     words = ["The", "Night", "TRAIN", "été", "II", "of", "a+b", "Шляпа", "Extraordinarily", "\n"]
     names = [" ".join(rng.choices(words, k=rng.randrange(5))) for _ in range(300)]
@@ -49,6 +52,7 @@ def test_requests_resolve_to_their_first_match(spark, monkeypatch):
     patterns += [
         "extraordinarily extraordinarily night", "trains?$", "q", "(", None, "*", "ii", "ii"
     ]
+    patterns += ["(шляпа|été) (of|ii)$", "(?i)night train", r"^(\w+ ){3}the$", "(zz|qq)+"]
 
     def by_scan(pattern):
         try:
@@ -67,7 +71,7 @@ def test_requests_resolve_to_their_first_match(spark, monkeypatch):
 
 @pytest.mark.parametrize("titles_per_key", [0, 300])
 def test_every_title_within_two_edits_is_found(spark, monkeypatch, titles_per_key):
-    monkeypatch.setattr(titles, "_TITLES_PER_KEY", titles_per_key)
+    monkeypatch.setattr(misspellings, "_TITLES_PER_KEY", titles_per_key)
     rng = random.Random(7)
     letters = "abÉ🎬 "
 
@@ -80,7 +84,7 @@ def test_every_title_within_two_edits_is_found(spark, monkeypatch, titles_per_ke
     names = ["".join(rng.choices(letters, k=rng.randrange(26))) for _ in range(120)]
     corpus = list(enumerate([*names, None, names[3].upper()]))
     patterns = [mistype(rng.choice(names)) for _ in range(700)] + [None, "", "  ", "x", "xy"]
-    found = search(spark, titles.nearest_titles, patterns, corpus)
+    found = search(spark, misspellings.nearest_titles, patterns, corpus)
     expected = [(n, *nearest_by_scan(pattern, corpus)) for n, pattern in enumerate(patterns)]
     assert tuples(found.select("request_id", "row_order", "title", "distance")) == expected
 
@@ -95,3 +99,28 @@ def test_fuzzy_title_search(spark, data_dir):
     }
     expected = [(n, *nearest_by_scan(requests[n], corpus)) for n in sorted(requests)]
     assert tuples(fuzzy_title_search(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize("job", [answer_title_requests, stream_title_requests])
+def test_a_runaway_pattern_fails_only_its_own_request(spark, tmp_path, job):
+    # The hostile patterns and the overlong title are made up for the test.
+    expected = {
+        r"(.*){20}\d{9}": ("invalid_pattern", None),
+        "(a|a)" * 40 + r"\d": ("invalid_pattern", None),
+        r"^(\w|\s)*\d$": ("ok", 2),
+        r"^(\w|\s)*!$": ("not_found", None),
+        "." * 5000: ("ok", 1),
+        "night": ("ok", 0),
+        "^train.*2": ("ok", 2),
+    }
+    names = ["The night train to the end of the known world", "a" * 6000, "Train 2"]
+    tables = {
+        "movies_metadata": [
+            {"row_order": n, "id": str(n), "title": t} for n, t in enumerate(names)
+        ],
+        "links_small": [{"movie_id": n, "tmdb_id": n} for n in range(3)],
+        "title_requests": [{"request_id": n, "pattern": typed} for n, typed in enumerate(expected)],
+    }
+    answers = job(spark, awkward_tables.write(tmp_path, tables))
+    found = tuples(answers.select("request_id", "status", "seed"))
+    assert [row[1:] for row in found] == list(expected.values())
