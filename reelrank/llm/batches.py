@@ -1,7 +1,6 @@
 """Running array code over whole texts, a few megabytes at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.operators.arrays import chunks
 from reelrank.sources.storage import ship_package
 
 Compute = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
@@ -39,7 +39,7 @@ def map_column(rows: DataFrame, column: str, compute: Compute, schema: str) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, source):
+            for part in (batch[some] for some in chunks(sizes_of(batch[source]), _SLICE_SIZE)):
                 columns = [*(part[at] for at in kept), *compute(part[source])]
                 yield pa.record_batch(columns, result.names)
 
@@ -80,10 +80,3 @@ def joined_bytes(values: pa.Array) -> np.ndarray:
     """The bytes of all texts or byte strings, end to end."""
     whole = as_lists(np.array([0, len(values)]), values.cast(pa.binary()))
     return np.frombuffer(pc.binary_join(whole, b"")[0].as_buffer(), np.uint8)
-
-
-def _slices(batch: pa.RecordBatch, source: int) -> Iterator[pa.RecordBatch]:
-    slice_numbers = offsets_of(sizes_of(batch[source]))[:-1] // _SLICE_SIZE
-    starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1))
-    for start, stop in pairwise([*starts, batch.num_rows]):
-        yield batch.slice(start, stop - start)

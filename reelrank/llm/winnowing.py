@@ -4,11 +4,11 @@ Two texts that share a run of ``window + k - 1`` words are sure to share a finge
 its positions say where. All of it is column expressions: no shuffle and no Python.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.binding import once
+
 # Kana and Han are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"぀-ヿ㐀-鿿"
 _WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
@@ -53,7 +53,7 @@ def gram_hashes(text: Column, k: int) -> Column:
             grams = F.zip_with(grams, _from(hashes, step), take_in)
         return _full_runs(grams, F.size(hashes), k)
 
-    return _once(F.transform(words, lambda word: F.xxhash64(word)), roll)
+    return once(F.transform(words, lambda word: F.xxhash64(word)), roll)
 
 
 def select_minima(hashes: Column, window: int) -> Column:
@@ -73,7 +73,7 @@ def select_minima(hashes: Column, window: int) -> Column:
 
         return F.transform(F.array_distinct(_full_runs(least, F.size(grams), window)), entry)
 
-    return _once(hashes, select)
+    return once(hashes, select)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -92,7 +92,7 @@ def fingerprint_text(fingerprint: Column) -> Column:
 
 
 def _least_with_later(keys: Column, step: int) -> Column:
-    return _once(keys, lambda own: F.zip_with(own, _from(own, step), lambda a, b: F.least(a, b)))
+    return once(keys, lambda own: F.zip_with(own, _from(own, step), lambda a, b: F.least(a, b)))
 
 
 def _from(values: Column, start: int) -> Column:
@@ -102,8 +102,3 @@ def _from(values: Column, start: int) -> Column:
 def _full_runs(results: Column, n_items: Column, length: int) -> Column:
     """The ``results`` of the runs that have ``length`` items, or of the first if none has."""
     return F.slice(results, 1, F.greatest(n_items - length + 1, F.lit(1)))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from reelrank.llm.batches import as_lists, offsets_of, sizes_of
+from reelrank.operators.arrays import ranges
 
 # A term's first letters stand in for a stemmer, in any language that inflects at the end.
 _STEM_LENGTHS = (4, 5)
@@ -57,9 +58,8 @@ class SparseRows(NamedTuple):
         """The matrix of the chosen ``rows``."""
         starts = self.offsets[rows]
         sizes = self.offsets[rows + 1] - starts
-        offsets = offsets_of(sizes)
-        entries = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
-        return SparseRows(offsets, self.columns[entries], self.values[entries])
+        entries = ranges(starts, sizes)
+        return SparseRows(offsets_of(sizes), self.columns[entries], self.values[entries])
 
     def where(self, wanted: np.ndarray) -> "SparseRows":
         """The same rows with only the ``wanted`` entries."""

@@ -1,7 +1,6 @@
 """The corpus jobs on whole tables: against SQL where it can say, else against held-out labels."""
 
 import hashlib
-import os
 from pathlib import Path
 
 import duckdb
@@ -18,9 +17,9 @@ TABLES = ("documents", "labels", "embeddings", "pages")
 
 
 @pytest.fixture(scope="module")
-def tables() -> dict[str, pa.Table]:
+def tables(data_root) -> dict[str, pa.Table]:
     """The small tables, with some embeddings and pages repeated under new ids."""
-    folder = Path(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = data_root / "sf0.01"
     stored = {name: pq.read_table(folder / f"{name}.parquet") for name in TABLES}
     for name in ("embeddings", "pages"):
         again = stored[name].take([0, 0, 1, 2])
