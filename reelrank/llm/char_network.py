@@ -1,6 +1,7 @@
 """A small convolutional network that reads a string and its surroundings character by character."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,8 @@ from reelrank.llm.training import descend, sigmoid
 
 BEFORE, VALUE, AFTER = 24, 48, 12
 
-_PARTS = slice(0, BEFORE), slice(BEFORE, BEFORE + VALUE), slice(BEFORE + VALUE, None)
+# What is pooled apart: the far and the near half of what precedes, the value, and what follows.
+_PARTS = [slice(*ends) for ends in pairwise([0, BEFORE // 2, BEFORE, BEFORE + VALUE, None])]
 _KERNEL, _EMBEDDING, _FILTERS, _HIDDEN = 5, 10, 32, 32
 # Symbol 0 is padding, and all characters beyond ASCII are the last.
 _SYMBOLS = 128

@@ -15,7 +15,7 @@ _BASE62, _HEX = ascii_letters + digits, "0123456789abcdef"
 _KEY_PREFIXES = (
     "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "hf_", "npm_", "", ""
 )
-_SECRET_NAMES = ("pwd", "pass", "passphrase", "password", "db_pass", "auth", "credentials", "key")
+_SECRET_NAMES = ("pwd", "db_pwd", "pass", "passphrase", "password", "auth", "credentials", "key")
 _PLAIN_NAMES = ("name", "id", "version", "path", "class", "date", "file", "host", "user", "type")
 _WORDS = (
     "account build cache client config content data default event file get handler image index "
@@ -45,11 +45,8 @@ def _findings(random: Random) -> Iterator[tuple[str, str, str, str, bool]]:
 def _secret(random: Random) -> tuple[str, str]:
     """A credential, and a piece of text that holds it."""
     name = random.choice((str.lower, str.upper))(random.choice(_SECRET_NAMES))
-    if random.random() < 0.25:
-        memorable = _word(random).title() + _draw(random, digits, 2, 4) + _draw(
-            random, "!#$*", 0, 1
-        )
-        password = random.choice((_draw(random, _BASE62 + "!#$%*", 8, 15), memorable))
+    if random.random() < 0.4:
+        password = random.choice((_draw(random, _BASE62 + "!#$%*", 8, 15), _memorable(random)))
         in_url = f"{_word(random)}://{_word(random)}:{password}@{_word(random)}.example"
         assigned = random.choice(_ASSIGNMENTS).format(name, password)
         return password, random.choice((in_url, assigned, assigned))
@@ -72,9 +69,9 @@ def _look_alike(random: Random) -> tuple[str, str]:
     """An identifier, path, date or number, and a piece of text that holds it."""
     words = [_word(random) for _ in range(random.randint(2, 5))]
     number = _draw(random, digits, 1, 4)
-    if random.random() < 0.15:
+    if random.random() < 0.12:
         # This could be a password, so only its name tells that it is none.
-        label = words[0].title() + number
+        label = _memorable(random)
         return label, random.choice(_ASSIGNMENTS).format(random.choice(_PLAIN_NAMES), label)
     value = random.choice(
         (
@@ -84,6 +81,7 @@ def _look_alike(random: Random) -> tuple[str, str]:
                 random.sample([*words, number], len(words) + 1)
             ),
             "_".join([*words, number]).upper(),
+            "".join(words) + random.choice("._-") + number,
             f"{'/'.join(words)}{random.choice('/_-')}{number}.{random.choice(('html', 'py'))}",
             "-".join(_draw(random, _HEX, size, size) for size in (8, 4, 4, 4, 12)),
             f"{words[0]}-{'.'.join(_draw(random, digits, 1, 2) for _ in range(3))}-{words[1]}",
@@ -92,13 +90,16 @@ def _look_alike(random: Random) -> tuple[str, str]:
         )
     )
     assigned = random.choice(_ASSIGNMENTS).format(random.choice((*_PLAIN_NAMES, words[0])), value)
-    in_address = random.choice(
-        (f"https://{words[0]}.example/{value}", f"{value}@{words[0]}.example")
-    )
+    host = f"{words[0]}{_draw(random, digits, 0, 2)}.example.{random.choice(('com', 'org', 'net'))}"
+    in_address = random.choice((f"https://{host}/{value}", f"{words[1]}.{number}@{host}"))
     snippet = random.choice((value, value, assigned, assigned, in_address))
     return snippet, snippet
 
 
+def _memorable(random: Random) -> str:
+    return _word(random).title() + _draw(random, digits, 2, 4) + random.choice(("", "", "!", "#"))
+
+
 def _prose(random: Random, most_words: int) -> str:
     words = (
         _word(random) + _draw(random, ".,é", 0, 1) for _ in range(random.randint(0, most_words))

@@ -133,7 +133,7 @@ def fit_scanner(
     recall: float = 0.98,
     max_findings: int = 20_000,
     max_length: int = 2_000,
-    steps: int = 500,
+    steps: int = 700,
 ) -> SecretScanner:
     """Train on ``(kind, before, value, after, is_secret)`` rows; those without a label are ignored.
 

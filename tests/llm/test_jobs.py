@@ -83,7 +83,7 @@ def test_ids_decode_to_the_text(spark, tables, corpus_dir):
 
 def test_the_secret_report_sums_up_its_spans(spark, tables, corpus_dir):
     rows = jobs.secret_report(spark, corpus_dir).collect()
-    assert len(rows) == tables["documents"].num_rows and any(row.n_access for row in rows)
+    assert len(rows) == tables["documents"].num_rows and any(row.n_assign for row in rows)
     for row in rows:
         base = [
             span for span in row.spans.split(",") if span.startswith(("assign", "access", "hex"))
