@@ -4,6 +4,7 @@ A delivery is a row ``(file_id, content)``. Each has a header of its own, and Sp
 binds columns by position, so records are matched to their own file's header here.
 """
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
@@ -81,10 +82,10 @@ def read_links(spark: SparkSession, path: str) -> DataFrame:
     """Read one links CSV file of any size in the shape of the link tables."""
     line = F.regexp_replace("value", r"\A\ufeff", "")
     lines = spark.read.text(path).select(line.alias("line")).filter(F.col("line") != "")
-    header = F.lit(next((row.line for row in lines.take(1)), ""))
-    places = once(F.transform(_raw_fields(header), _unquoted), lambda n: _places(n, LINK_COLUMNS))
-    values = _values(F.col("line"), spark.range(1).select(places).scalar())
-    records = lines.filter(F.col("line") != header).select(values.alias("values"))
+    header = next((row.line for row in lines.take(1)), "")
+    places = _places(F.lit(next(csv.reader([header])) or [""]), LINK_COLUMNS)
+    values = _values(F.col("line"), places).alias("values")
+    records = lines.filter(F.col("line") != header).select(values)
     links = records.select(*_named_values(LINK_COLUMNS)).select(*_link_ids())
     return links.withColumn("tmdb_id", F.col("tmdb_id").cast("double"))
 
