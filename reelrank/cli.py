@@ -5,21 +5,21 @@ import inspect
 import typing
 from collections.abc import Sequence
 
-from reelrank.jobs import JOBS
+from reelrank.jobs import JOBS, Jobs
 from reelrank.session import build_session
 from reelrank.sources.deliveries import import_csv_files
 
 _IMPORT = "import_csv"
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="reelrank", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     importer = commands.add_parser(_IMPORT, help="Make input tables from CSV files.")
     importer.add_argument("csv_dir", help="folder of movies_metadata.csv and links_small.csv")
     importer.add_argument("data_dir", help="folder for the new input tables")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -38,16 +38,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    """Run the one of ``jobs`` that ``arguments`` name."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     name = options.pop("job")
     spark = build_session(f"reelrank {name}")
     if name == _IMPORT:
         import_csv_files(spark, **options)
         return
     save, show = options.pop("save"), options.pop("show")
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

@@ -20,7 +20,7 @@ _HARMLESS_FLAGS = r"\A\(\?[imsu]+\)"
 _FIRST_GROUP = r"(?s)\A([^|(\[]*+)\((?:\?:|(?!\?))([^()\[]*+)\)(?![?*+{])(.*+)"
 
 # Choices multiply the work at each place in a title, and each repetition multiplies it by the
-# title's length. Within these bounds a match takes a few milliseconds at worst, and little stack.
+# title's length. Within these bounds a match needs under a second and little stack.
 _MAX_CHOICES, _MAX_PATTERN_CHARS, _MAX_REPEATED_OVER = 4, 400, 1000
 _REPEATS_A_GROUP = r"(?:\)|\\[XR1-9E>])[*+{]|\(\?[a-zA-Z-]*x"
 
@@ -36,14 +36,15 @@ def title_matches(title: Column, pattern: Column) -> Column:
     return F.regexp_like(title, _flagged(pattern))
 
 
-def is_cheap_match(title: Column, pattern: Column) -> Column:
-    """Whether :func:`title_matches` is sure to end soon, going by the look of the pattern."""
+def longest_safe_title(pattern: Column) -> Column:
+    """Up to what length of title :func:`title_matches` is sure to end soon; -1 if for none."""
     n_repeats = F.regexp_count(pattern, F.lit("[*+{]"))
-    is_brief = (n_repeats == 1) & (F.length(title) <= _MAX_REPEATED_OVER)
+    n_choices = F.regexp_count(pattern, F.lit("[?|]"))
     return (
-        (F.length(pattern) <= _MAX_PATTERN_CHARS)
-        & (F.regexp_count(pattern, F.lit("[?|]")) <= _MAX_CHOICES)
-        & ((n_repeats == 0) | is_brief & ~pattern.rlike(_REPEATS_A_GROUP))
+        F.when((F.length(pattern) > _MAX_PATTERN_CHARS) | (n_choices > _MAX_CHOICES), -1)
+        .when(n_repeats == 0, 2**31 - 1)
+        .when((n_repeats == 1) & ~pattern.rlike(_REPEATS_A_GROUP), _MAX_REPEATED_OVER)
+        .otherwise(-1)
     )
 
 

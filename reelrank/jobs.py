@@ -19,6 +19,8 @@ from reelrank.plans import (
 )
 from reelrank.streaming import catalog, requests, votes
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _MODULES = (
     ingest,
     profile,
@@ -35,7 +37,7 @@ _MODULES = (
 )
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def jobs_of(module: ModuleType) -> Jobs:
     """A module's own public functions whose first parameters are ``spark`` and ``data_dir``."""
     return {
         name: member
@@ -47,4 +49,4 @@ def _jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-JOBS = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+JOBS = {name: job for module in _MODULES for name, job in jobs_of(module).items()}

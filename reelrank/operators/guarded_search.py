@@ -26,10 +26,10 @@ _SCHEMA = pa.schema({"pattern": pa.string(), "row_order": pa.int64(), "title": p
 
 
 def first_outcomes(pairs: DataFrame) -> DataFrame:
-    """Of ``(pattern, row_order, title)`` rows, those that end a task's search for their pattern.
+    """``(pattern, row_order, title)`` of the ``pairs`` that end a task's search for their pattern.
 
     Titles are tried in order. A search ends at a match, or with a null ``title`` where the pattern
-    runs away or has no meaning in Python.
+    runs away or has no meaning in Python. A pair with ``is_match`` set is not tested again.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +39,7 @@ def first_outcomes(pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(found, _SCHEMA)
 
     ship_package(pairs.sparkSession)
-    lanes = pairs.select(*_SCHEMA.names, bucket_of(_LANES, "row_order").alias("lane"))
+    lanes = pairs.select(*_SCHEMA.names, "is_match", bucket_of(_LANES, "row_order").alias("lane"))
     ordered = spread(lanes, "pattern", "lane").sortWithinPartitions("pattern", "row_order")
     return ordered.drop("lane").mapInArrow(search, "pattern string, row_order long, title string")
 
@@ -49,9 +49,8 @@ def _first_outcome(pattern: str, rows: Iterable[dict]) -> dict | None:
         row = turn[0]
         try:
             with _processor_time(RUNAWAY_SECONDS):
-                compiled = re.compile(pattern, re.IGNORECASE)
                 for row in turn:
-                    if compiled.search(row["title"]):
+                    if row["is_match"] or re.search(pattern, row["title"], re.IGNORECASE):
                         return row
         except (TimeoutError, re.error, RecursionError, OverflowError, MemoryError, ValueError):
             return row | {"title": None}

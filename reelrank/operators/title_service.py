@@ -12,7 +12,7 @@ from reelrank.operators.recommend import LIST_LENGTH, recommend
 from reelrank.operators.similarity.vectors import Vectors
 from reelrank.operators.tfidf import TextIndex
 from reelrank.operators.titles import TitleIndex
-from reelrank.sources.storage import is_finished, materialize, write_table
+from reelrank.sources.storage import is_finished, materialize, temporary_tables, write_table
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,8 @@ class TitleService:
 
         Only the films that were asked for are compared with the corpus, each of them once.
         """
-        resolved = materialize(self.titles.resolve(requests).drop("pattern", "title"))
+        with temporary_tables(requests.sparkSession) as keep:
+            resolved = keep(self.titles.resolve(requests).drop("pattern", "title"))
         lists = recommend(self.index, self.priors, resolved.select("seed").dropna().distinct())
         return lookup(resolved, lists, "seed", "left")
 

@@ -4,7 +4,6 @@ A pattern is joined to titles on a substring that all its matches have, and only
 """
 
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +11,14 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.patterns import (
     fold_case,
-    is_cheap_match,
     is_valid_pattern,
+    longest_safe_title,
     required_literals,
     title_matches,
 )
 from reelrank.operators.guarded_search import first_outcomes
 from reelrank.operators.partitioning import count_up_to, lookup, page_of, spread
-from reelrank.sources.storage import materialize, temporary_tables, write_table
+from reelrank.sources.storage import materialize, write_table
 
 # Titles are indexed by their substrings of these lengths. Every title has the empty one.
 _GRAM_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 12, 16)
@@ -61,40 +60,27 @@ class TitleIndex:
         pattern that runs away before its first match. Each distinct pattern is resolved once, and
         one that is settled within a range of titles does not meet the later ranges.
         """
-        patterns = requests.select("pattern").distinct().filter(is_valid_pattern(F.col("pattern")))
-        is_open = F.col("first").isNull()
-        unknown = F.lit(None).cast("struct<seed:long,title:string>")
-        state = materialize(patterns.withColumn("first", unknown))
-        for in_range in self._ranges:
-            with temporary_tables(requests.sparkSession) as keep:
-                waiting = state.filter(is_open).select("pattern")
-                pairs = _possible_matches(
-                    waiting, self.titles.filter(in_range), self.grams.filter(in_range)
-                )
-                searched = waiting.join(
-                    _first_outcome(materialize(_tested(pairs))), "pattern", "left"
-                )
-                state = keep(state.filter(~is_open).union(searched), replacing=state)
+        patterns = materialize(
+            requests.select("pattern").distinct().filter(is_valid_pattern(F.col("pattern")))
+        )
+        keys, holders = _join_keys(patterns, self.grams)
+
+        def search(waiting: DataFrame, in_range: Column) -> DataFrame:
+            return _first_outcome(_possible_matches(waiting, holders.filter(in_range), self.titles))
+
+        first_range, *later_ranges = _ranges(keys, holders)
+        settled, stored = search(keys, first_range), None
+        for in_range in later_ranges:
+            stored = materialize(settled, replacing=stored)
+            settled = stored.union(search(keys.join(stored, "pattern", "left_anti"), in_range))
         is_match = F.col("first.title").isNotNull()
-        outcomes = state.select(
+        outcomes = patterns.join(settled, "pattern", "left").select(
             "pattern",
             F.when(is_match, F.col("first.seed")).alias("seed"),
             "first.title",
-            F.when(is_open, "not_found").when(is_match, "ok").alias("status"),
+            F.when(F.col("first").isNull(), "not_found").when(is_match, "ok").alias("status"),
         )
-        return requests.join(outcomes, "pattern", "left").fillna({"status": "invalid_pattern"})
-
-    @cached_property
-    def _ranges(self) -> list[Column]:
-        n_titles, shares = self.titles.count(), []
-        while (size := _FIRST_RANGE * _RANGE_GROWTH ** len(shares)) < n_titles:
-            shares.append(size / n_titles)
-        row_order, ranges, after = F.col("row_order"), [], F.lit(True)
-        ends = self.titles.agg(F.percentile_approx(row_order, shares)).first()[0] if shares else []
-        for end in sorted(set(ends)):
-            ranges.append(after & (row_order <= end))
-            after = row_order > end
-        return [*ranges, after]
+        return lookup(requests, outcomes, "pattern", "left").fillna({"status": "invalid_pattern"})
 
 
 def matching_titles(catalog: DataFrame, pattern: str) -> DataFrame:
@@ -112,29 +98,8 @@ def resolve_requests(requests: DataFrame, corpus: DataFrame) -> DataFrame:
     return TitleIndex.of(corpus).resolve(requests)
 
 
-def _tested(pairs: DataFrame) -> DataFrame:
-    """The cheap pairs' first match for each pattern, and all other pairs, which are ``risky``."""
-    pattern, title, row_order = F.col("pattern"), F.col("title"), F.col("row_order")
-    is_cheap = is_cheap_match(title, pattern)
-    return (
-        pairs.filter(F.when(is_cheap, title_matches(title, pattern)).otherwise(True))
-        .groupBy(pattern, F.when(~is_cheap, row_order).alias("risky_row"))
-        .agg(F.min(row_order).alias("row_order"), F.min_by(title, row_order).alias("title"))
-        .select(pattern, row_order, title, F.col("risky_row").isNotNull().alias("risky"))
-    )
-
-
-def _first_outcome(tested: DataFrame) -> DataFrame:
-    """Each pattern's ``first`` match, which lacks its title if the pattern ran away there."""
-    outcomes, risky = tested.filter(~F.col("risky")).drop("risky"), tested.filter("risky")
-    if not risky.isEmpty():
-        outcomes = outcomes.union(first_outcomes(risky))
-    first = F.min(F.struct(F.col("row_order").alias("seed"), "title"))
-    return outcomes.groupBy("pattern").agg(first.alias("first"))
-
-
-def _possible_matches(patterns: DataFrame, titles: DataFrame, grams: DataFrame) -> DataFrame:
-    """Pair each alternative of a pattern with the titles that hold its rarest required text."""
+def _join_keys(patterns: DataFrame, grams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rarest required ``gram`` of each pattern's alternatives, and the titles that hold any."""
     choices = _pattern_grams(spread(patterns, "pattern"))
     holders = materialize(lookup(grams, choices.select("gram").distinct(), "gram", "left_semi"))
     counts = holders.groupBy("gram").agg(F.count("*").alias("n_titles"))
@@ -148,8 +113,27 @@ def _possible_matches(patterns: DataFrame, titles: DataFrame, grams: DataFrame)
             "pattern",
             "rarest.gram",
             F.ceil(F.col("rarest.n_titles") / _TITLES_PER_SALT).alias("salts"),
+            longest_safe_title(F.col("pattern")).alias("safe_length"),
         )
     )
+    return keys, holders
+
+
+def _ranges(keys: DataFrame, holders: DataFrame) -> list[Column]:
+    """Growing ranges of ``row_order``, of which the longest list of titles needs so many."""
+    (most_titles,) = keys.agg(F.zeroifnull(F.max("salts")) * _TITLES_PER_SALT).first()
+    row_order, shares, ranges, after = F.col("row_order"), [], [], F.lit(True)
+    while (size := _FIRST_RANGE * _RANGE_GROWTH ** len(shares)) < most_titles:
+        shares.append(size / most_titles)
+    ends = holders.agg(F.percentile_approx(row_order, shares)).first()[0] if shares else []
+    for end in sorted(set(ends)):
+        ranges.append(after & (row_order <= end))
+        after = row_order > end
+    return [*ranges, after]
+
+
+def _possible_matches(keys: DataFrame, holders: DataFrame, titles: DataFrame) -> DataFrame:
+    """Pair each pattern with the titles that hold one of its keys."""
     salted_titles = (
         lookup(holders, keys.select("gram", "salts").distinct(), "gram")
         .join(titles, "row_order")
@@ -160,6 +144,23 @@ def _possible_matches(patterns: DataFrame, titles: DataFrame, grams: DataFrame)
     return salted_patterns.join(salted_titles.hint("merge"), ["gram", "salt"])
 
 
+def _first_outcome(pairs: DataFrame) -> DataFrame:
+    """Each pattern's ``first`` match, which lacks its title if the pattern ran away there.
+
+    Safe pairs are tested in the JVM, and only their first match goes on with the risky pairs.
+    """
+    pattern, title, row_order = F.col("pattern"), F.col("title"), F.col("row_order")
+    is_safe = F.length(title) <= F.col("safe_length")
+    remaining = (
+        pairs.filter(F.when(is_safe, title_matches(title, pattern)).otherwise(True))
+        .groupBy(pattern, F.when(~is_safe, row_order).alias("risky_row"))
+        .agg(F.min(row_order).alias("row_order"), F.min_by(title, row_order).alias("title"))
+        .select(pattern, row_order, title, F.col("risky_row").isNull().alias("is_match"))
+    )
+    first = F.min(F.struct(row_order.alias("seed"), title))
+    return first_outcomes(remaining).groupBy(pattern).agg(first.alias("first"))
+
+
 def _title_grams(titles: DataFrame) -> DataFrame:
     text, length = F.col("text"), F.col("length")
     starts = F.sequence(F.lit(1), F.length(text) - length + 1)
