@@ -19,6 +19,7 @@ from reelrank.llm.secret_candidates import RULE_KINDS
 from reelrank.llm.secret_scan import find_secrets, fit_scanner, spans_text, starter_findings
 from reelrank.llm.toxicity import fit_toxicity, score_toxicity
 from reelrank.llm.vocabulary import load_vocabulary
+from reelrank.llm.winnowing import fingerprint_documents
 from reelrank.sources.storage import materialize, output_folder
 
 TOXIC_FROM = 0.7
@@ -129,6 +130,11 @@ def boilerplate_free_texts(spark: SparkSession, data_dir: str, min_sites: int =
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed hashes and their positions."""
+    return fingerprint_documents(_texts(spark, data_dir)).drop("text")
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

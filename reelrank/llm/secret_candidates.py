@@ -1,4 +1,4 @@
-"""Where in a text a secret may be: matches of firm rules, and looser candidates to be judged."""
+"""Where in a text a secret may be: matches of firm rules, and looser candidates to be scored."""
 
 import re
 from bisect import bisect_right

@@ -1,4 +1,4 @@
-"""Generated findings that let the secret scanner work before anyone has reviewed real ones.
+"""Generated findings that let the secret scanner work before anyone has labelled real ones.
 
 Every value is drawn at random in the shape of a common credential or of a harmless look-alike.
 None is a real secret.

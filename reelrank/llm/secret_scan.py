@@ -111,7 +111,7 @@ def list_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def starter_findings(
     docs: DataFrame, per_label: int = 500, generated: int = 6000, text_col: str = "text"
 ) -> DataFrame:
-    """Labelled findings for a corpus of which none have been reviewed yet.
+    """Findings to train on while nobody has labelled any of a corpus by hand.
 
     Up to ``per_label`` rule matches in ``docs`` are taken as secrets, and as many candidates
     without a letter as harmless. ``generated`` examples add the formats that the rules do not know.
