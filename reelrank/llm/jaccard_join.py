@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import signature_tree
 from reelrank.llm.batches import as_lists, map_texts, offsets_of, row_key, sizes_of
-from reelrank.llm.signature_tree import Signatures, is_similar
+from reelrank.llm.signature_tree import BlockJoin, Signatures, is_similar
 from reelrank.llm.traversal import block_numbers, in_block_pairs, rows_of_pairs, surviving_pairs
 from reelrank.llm.words import shingle_sets
 from reelrank.operators.arrays import flat
@@ -87,27 +87,70 @@ def drop_near_duplicates(
     return first_per_key(rows, ["key"], ["key"]).join(winners, "key", "left_semi").select("doc.*")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    block_shingles: int = 100_000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind :func:`near_duplicate_groups`, between classes of equal shingle sets.
+
+    The tables are ``(class_a, class_b, jaccard)`` and each row's ``(id_col, class_id)``. Copies
+    cost nothing here, but n different texts that are all alike have n² / 2 links; the groups avoid
+    that.
+    """
+    exact = _as_fraction(threshold)
+    with temporary_tables(docs.sparkSession) as keep:
+        members, sets = _leaf_sets(docs, exact, width, id_col, text_col)
+        blocks = _in_blocks(sets.withColumn("family", F.lit(None).cast("long")), block_shingles)
+        links = in_block_pairs(
+            _paired_blocks(blocks, exact),
+            lambda rows, n_left: BlockJoin(rows, n_left, exact).all_links(),
+            "source long, target long, jaccard double",
+        )
+        classes = members.select(F.col("key.id").alias(id_col), F.col("node").alias("class_id"))
+        return keep(links.distinct().toDF("class_a", "class_b", "jaccard")), keep(classes)
+
+
 def _grouped_rows(
     docs: DataFrame, threshold: float, width: int, block_shingles: int, id_col: str, text_col: str
 ) -> DataFrame:
     """A stored table of ``(key, size, group)``, with a row for each document."""
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
-    spark, exact = docs.sparkSession, Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    with temporary_tables(spark) as keep:
-        members, hopeful = _screen(texts, exact, width)
-        release_shuffles(spark)
-        sets = _shared_shingles(texts, hopeful, exact, width)
-        release_shuffles(spark)
-        blocks = _leaf_blocks(sets, exact, block_shingles)
-        roots = component_roots(_tree_join(blocks, exact))
-        group = F.coalesce("root", "node").alias("group")
-        grouped = keep(members.join(roots, "node", "left").select("key", "size", group))
-    release_shuffles(spark)
+    exact = _as_fraction(threshold)
+    with temporary_tables(docs.sparkSession) as keep:
+        members, sets = _leaf_sets(docs, exact, width, id_col, text_col)
+        blocks = _in_blocks(_with_families(sets, exact, block_shingles), block_shingles)
+        edges = in_block_pairs(
+            _paired_blocks(blocks, exact),
+            lambda rows, n_left: BlockJoin(rows, n_left, exact).spanning_edges(),
+            "source long, target long",
+        )
+        rooted = members.join(component_roots(edges), "node", "left")
+        grouped = keep(rooted.select("key", "size", F.coalesce("root", "node").alias("group")))
+    release_shuffles(docs.sparkSession)
     return grouped
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 1e-6 <= threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _leaf_sets(
+    docs: DataFrame, threshold: Fraction, width: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``node``, and ``(node, size, shingles, bucket)`` for the nodes that may link."""
+    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    members, hopeful = _screen(texts, threshold, width)
+    release_shuffles(docs.sparkSession)
+    sets = _shared_shingles(texts, hopeful, threshold, width)
+    release_shuffles(docs.sparkSession)
+    return members, materialize(sets.drop("anchors").join(_buckets(sets), "node"), replacing=sets)
+
+
 def _screen(texts: DataFrame, threshold: Fraction, width: int) -> tuple[DataFrame, DataFrame]:
     """Each row's set as a ``node``, and one ``(key, node)`` for each set that may have a link.
 
@@ -199,32 +242,41 @@ def _least_overlap(threshold: Fraction) -> Column:
     return F.expr(f"(size * {above} + {below - 1}) div {below}")
 
 
-def _leaf_blocks(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """The sets in tree order, each with its ``bucket``, ``family``, ``place`` and ``block``."""
-    weight = F.size("shingles") + _SET_WEIGHT
-    with temporary_tables(sets.sparkSession) as keep:
-        placed = materialize(sets.drop("anchors").join(_buckets(sets), "node"))
-        # In a bucket too large for one block, the sets that link with its most typical set are a
-        # family. They need not meet each other, so a crowd of near copies takes linear work.
-        pivots = (
-            placed.groupBy("bucket")
-            .agg(
-                F.max_by("node", F.size("shingles") / F.col("size")).alias("node"),
-                F.sum(weight).alias("weight"),
-            )
-            .filter(F.col("weight") > block_shingles)
-            .join(sets, "node")
-            .select("bucket", F.struct("node", "size", "shingles").alias("pivot"))
+def _with_families(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """In a bucket too large for a block, name as a ``family`` those that link with its best set.
+
+    They need not meet each other, so a crowd of near copies takes linear work. The best set is the
+    one with the fewest shingles of its own; it is no member, and so still meets them all.
+    """
+    pivots = (
+        sets.groupBy("bucket")
+        .agg(
+            F.max_by("node", F.size("shingles") / F.col("size")).alias("node"),
+            F.sum(_weight()).alias("weight"),
         )
-        overlap = F.size(F.array_intersect("shingles", "pivot.shingles")).cast("long")
-        is_kin = is_similar(overlap, F.col("size"), F.col("pivot.size"), threshold)
-        family = F.when((F.col("node") != F.col("pivot.node")) & is_kin, F.col("pivot.node"))
-        marked = placed.join(materialize(pivots), "bucket", "left").withColumn("family", family)
-        order = ["bucket", "family", "size", "node"]
-        ordered = running_total(marked.drop("pivot"), order, weight, "place")
+        .filter(F.col("weight") > block_shingles)
+        .join(sets, ["bucket", "node"])
+        .select("bucket", F.struct("node", "size", "shingles").alias("pivot"))
+    )
+    overlap = F.size(F.array_intersect("shingles", "pivot.shingles")).cast("long")
+    is_kin = is_similar(overlap, F.col("size"), F.col("pivot.size"), threshold)
+    family = F.when((F.col("node") != F.col("pivot.node")) & is_kin, F.col("pivot.node"))
+    return sets.join(materialize(pivots), "bucket", "left").select(
+        *sets.columns, family.alias("family")
+    )
+
+
+def _in_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
+    """The sets in tree order, each with its ``place`` and ``block``."""
+    with temporary_tables(sets.sparkSession) as keep:
+        ordered = running_total(sets, ["bucket", "family", "size", "node"], _weight(), "place")
         return keep(ordered.withColumn("block", F.expr(f"place div {block_shingles}")))
 
 
+def _weight() -> Column:
+    return F.size("shingles") + _SET_WEIGHT
+
+
 def _buckets(sets: DataFrame) -> DataFrame:
     """``(node, bucket)`` such that sets with a common anchor have a common bucket.
 
@@ -242,8 +294,8 @@ def _buckets(sets: DataFrame) -> DataFrame:
     return lookup(claims, names, "anchor").select("node", "bucket").distinct()
 
 
-def _tree_join(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(source, target)`` edges between nodes that span all links."""
+def _paired_blocks(blocks: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets of each pair of blocks that the upper levels of the tree cannot dismiss."""
     schema = "block long, bitmap array<long>, " + ", ".join(f"{name} long" for name in _RANGES)
     merge = [(F.min if name.startswith("min") else F.max)(name).alias(name) for name in _RANGES]
     merge.append(_or_of(F.collect_list("bitmap")).alias("bitmap"))
@@ -258,9 +310,7 @@ def _tree_join(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = surviving_pairs(blocks.mapInArrow(_block_signatures, schema), merge, may_link)
     paired = rows_of_pairs(blocks, block_numbers(pairs, F.col("right.min_bucket").alias("common")))
     # Of two different blocks, only the one bucket that both have needs to meet.
-    needed = paired.filter((F.col("left") == F.col("right")) | (F.col("bucket") == F.col("common")))
-    link = partial(signature_tree.link_sets, threshold=threshold)
-    return in_block_pairs(needed, link, "source long, target long")
+    return paired.filter((F.col("left") == F.col("right")) | (F.col("bucket") == F.col("common")))
 
 
 def _block_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,27 +77,43 @@ def leaves(sets: pa.Table | pa.RecordBatch, bits: np.ndarray, n_words: int) -> S
     return Signatures(bitmap, sizes, sizes, sizes - shared, shared - _count_bits(bitmap), *families)
 
 
-def link_sets(sets: pa.Table, n_left: int, threshold: Fraction) -> pa.Table:
-    """``(source, target)`` edges that span the links of the first ``n_left`` sets with the rest.
-
-    If there is no rest, the links are those among the sets themselves.
-    """
-    shingles, sizes = flat(sets["shingles"]), sets["size"].to_numpy()
-    members = np.split(shingles, offsets_of(sizes_of(sets["shingles"]))[1:-1])
-    # Numbering the shingles as they come keeps those of alike sets on different bits.
-    n_words = len(shingles) * _BITS_PER_SHINGLE // (64 * len(sets)) + 1
-    nodes = leaves(sets, codes(shingles), n_words)
-    forest = Forest(len(sets))
-    for left, right in candidate_pairs(nodes, n_left, threshold):
-        apart = forest.groups[left] != forest.groups[right]
-        for a, b in zip(left[apart].tolist(), right[apart].tolist()):
-            if forest.groups[a] != forest.groups[b]:
-                overlap = np.intersect1d(members[a], members[b], assume_unique=True).size
-                if is_similar(overlap, sizes[a], sizes[b], threshold):
+class BlockJoin:
+    """The links of the first ``n_left`` sets with the rest, or among them if there is no rest."""
+
+    def __init__(self, sets: pa.Table, n_left: int, threshold: Fraction):
+        shingles, self.threshold = flat(sets["shingles"]), threshold
+        self.names, self.sizes = sets["node"].to_numpy(), sets["size"].to_numpy()
+        self.members = np.split(shingles, offsets_of(sizes_of(sets["shingles"]))[1:-1])
+        # Numbering the shingles as they come keeps those of alike sets on different bits.
+        n_words = len(shingles) * _BITS_PER_SHINGLE // (64 * len(sets)) + 1
+        self.candidates = candidate_pairs(leaves(sets, codes(shingles), n_words), n_left, threshold)
+
+    def spanning_edges(self) -> pa.Table:
+        """``(source, target)`` for just enough links to connect the same nodes as all do."""
+        forest = Forest(len(self.names))
+        for left, right in self.candidates:
+            apart = forest.groups[left] != forest.groups[right]
+            for a, b in zip(left[apart].tolist(), right[apart].tolist()):
+                if forest.groups[a] != forest.groups[b] and self._verified(a, b):
                     forest.link(np.array([a]), np.array([b]))
-    names = sets["node"].to_numpy()
-    lowest = forest.lowest(names)
-    return pa.table({"source": names, "target": lowest}).filter(names != lowest)
+        lowest = forest.lowest(self.names)
+        return pa.table({"source": self.names, "target": lowest}).filter(self.names != lowest)
+
+    def all_links(self) -> pa.Table:
+        """``(source, target, jaccard)`` for every link, from the lower node."""
+        parts = [(self.names[:0], self.names[:0], np.zeros(0))]
+        for left, right in self.candidates:
+            jaccard = np.fromiter(map(self._verified, left, right), float, len(left))
+            ends = np.sort([self.names[left], self.names[right]], axis=0)
+            wanted = (jaccard > 0) & (ends[0] != ends[1])
+            parts.append((*ends[:, wanted], jaccard[wanted]))
+        return pa.table(list(map(np.concatenate, zip(*parts))), ["source", "target", "jaccard"])
+
+    def _verified(self, a: int, b: int) -> float:
+        """The Jaccard similarity of two sets, or 0 if it is below the threshold."""
+        overlap = np.intersect1d(self.members[a], self.members[b], assume_unique=True).size
+        is_link = is_similar(overlap, self.sizes[a], self.sizes[b], self.threshold)
+        return is_link * overlap / (self.sizes[a] + self.sizes[b] - overlap)
 
 
 def candidate_pairs(

@@ -74,6 +74,18 @@ def test_groups_equal_brute_force(spark, texts, percent, block_shingles):
     )
 
 
+def test_pairs_and_classes_hold_every_link(spark, texts):
+    docs = table(spark, TEXTS, enumerate(texts))
+    pairs, classes = jaccard_join.similar_pairs(docs, block_shingles=3000)
+    class_of, sets = dict(classes.collect()), list(map(shingles, texts))
+    expected = {
+        (*sorted([class_of[a], class_of[b]]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links_of(texts)
+    }
+    assert len(class_of) == len(texts) and all((a == b) == (j == 1) for a, b, j in expected)
+    assert sorted(map(tuple, pairs.collect())) == sorted(pair for pair in expected if pair[2] < 1)
+
+
 @pytest.mark.parametrize("n_words", [1, 32])
 @pytest.mark.parametrize("n_left", [77, None])
 def test_the_traversal_dismisses_most_pairs_but_no_link(texts, n_words, n_left):
