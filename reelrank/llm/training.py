@@ -51,15 +51,15 @@ def labelled_sample(
         )
         # The broadcast has ``bounds.rows`` rows at most.
         rows = texts.join(F.broadcast(chosen), "id").withColumn("content", F.xxhash64("text"))
-        rows = first_per_key(
-            spread(first_per_key(rows, ["id"], ["content"]), "content"), ["content"], ["draw"]
-        )
+        rows = first_per_key(first_per_key(rows, ["id"], ["content"]), ["content"], ["draw"])
 
         def describe(batch: pa.Array) -> list[pa.Array]:
             offsets, columns, values = featurize(batch)
             return [as_lists(offsets, columns), as_lists(offsets, values)]
 
-        described = map_texts(rows, "text", describe, "columns array<int>, values array<float>")
+        described = map_texts(
+            spread(rows, "id"), "text", describe, "columns array<int>, values array<float>"
+        )
         described = materialize(described.drop("text"))
         draws = described.select("draw", F.size("columns")).toArrow().sort_by("draw")
         beyond = draws["draw"].filter(np.cumsum(draws[1].to_numpy()) > bounds.features)
