@@ -38,6 +38,16 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> Dat
     return map_column(rows, ids_col, lambda ids: [decode_ids(ids, vocabulary)], "decoded binary")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = encode_texts(texts, vocabulary)
+        return [ids, decode_ids(ids, vocabulary)]
+
+    return map_texts(docs, text_col, there_and_back, "ids array<int>, decoded binary")
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each text in a batch."""
     first_pieces, pieces = split_pieces(texts)

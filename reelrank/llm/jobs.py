@@ -140,8 +140,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = load_vocabulary("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
