@@ -21,8 +21,9 @@ _FIRST_GROUP = r"(?s)\A([^|(\[]*+)\((?:\?:|(?!\?))([^()\[]*+)\)(?![?*+{])(.*+)"
 
 # Choices multiply the work at each place in a title, and each repetition multiplies it by the
 # title's length. Within these bounds a match needs under a second and little stack.
-_MAX_CHOICES, _MAX_PATTERN_CHARS, _MAX_REPEATED_OVER = 4, 400, 1000
-_REPEATS_A_GROUP = r"(?:\)|\\[XR1-9E>])[*+{]|\(\?[a-zA-Z-]*x"
+_MAX_CHOICES, _MAX_PATTERN_CHARS, _MAX_REPEATED_OVER = 4, 400, 300
+# A repeated group or reference, a large count, or the flag under which spaces could hide either.
+_COSTLY_REPEAT = r"(?:\)|\\[XR1-9E]|>)[*+{]|\{[0-9]{3}|\(\?[a-zA-Z-]*x"
 
 
 def is_valid_pattern(pattern: Column) -> Column:
@@ -43,7 +44,7 @@ def longest_safe_title(pattern: Column) -> Column:
     return (
         F.when((F.length(pattern) > _MAX_PATTERN_CHARS) | (n_choices > _MAX_CHOICES), -1)
         .when(n_repeats == 0, 2**31 - 1)
-        .when((n_repeats == 1) & ~pattern.rlike(_REPEATS_A_GROUP), _MAX_REPEATED_OVER)
+        .when((n_repeats == 1) & ~pattern.rlike(_COSTLY_REPEAT), _MAX_REPEATED_OVER)
         .otherwise(-1)
     )
 

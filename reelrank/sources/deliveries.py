@@ -24,6 +24,9 @@ LINK_COLUMNS = ("movieId", "imdbId", "tmdbId")
 # A quote is escaped by doubling it, and a backslash is plain text.
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+# The fields that a record may have on other lines than its widest.
+_SPARE_COLUMNS = 100_000
+
 # One non-empty record: it runs to the first line break that is not inside a quoted field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
@@ -68,7 +71,11 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     order. Store the result as Parquet once and run the jobs on that.
     """
     convert = {"string": lambda text: text, "double": safe_number, "bigint": truncated_number}
-    text = spark.read.options(header=True, multiLine=True, **_DIALECT).csv(path)
+    # Spark's parser fails on a record wider than it was told to expect, so the lines are measured.
+    commas = F.regexp_count("value", F.lit(","))
+    (widest,) = spark.read.text(path).agg(F.zeroifnull(F.max(commas))).first()
+    reader = spark.read.options(header=True, multiLine=True, **_DIALECT)
+    text = reader.csv(path, maxColumns=_SPARE_COLUMNS + widest)
 
     def value(name: str) -> Column:
         field = F.col(name) if name in text.columns else F.lit(None).cast("string")

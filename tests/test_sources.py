@@ -98,8 +98,10 @@ def test_a_broken_file_does_not_affect_the_others(spark):
 
 def test_csv_files_load_in_the_shape_of_the_input_tables(spark, tmp_path):
     catalog_file, links_file = tmp_path / "catalog.csv", tmp_path / "links.csv"
-    catalog_file.write_text('title,id,vote_count,extra\n"A, ""b""\nc",1,5.0,x\nNA,2\n')
-    links_file.write_text("tmdbId,movieId\n12.0,1\n,2\n")
+    catalog_file.write_text(
+        'title,id,vote_count,extra\n"A, ""b""\nc",1,5.0,x\nNA,2' + "," * 150_000
+    )
+    links_file.write_text("tmdbId,movieId\n12.0,1\n,2" + "," * 150_000)
     catalog = deliveries.read_catalog(spark, str(catalog_file))
     links = deliveries.read_links(spark, str(links_file))
     check_schema(catalog, "movies_metadata")

@@ -110,6 +110,7 @@ def test_a_runaway_pattern_fails_only_its_own_request(spark, tmp_path, job):
         r"^(\w|\s)*\d$": ("ok", 2),
         r"^(\w|\s)*!$": ("not_found", None),
         "." * 5000: ("ok", 1),
+        r"\b{2000000000}": ("invalid_pattern", None),
         "night": ("ok", 0),
         "^train.*2": ("ok", 2),
     }
