@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.binding import once
 
 # Kana and Han are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
-_WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
+_UNSPACED = r"\x{3040}-\x{30ff}\x{3400}-\x{9fff}"
+_IN_WORDS = r"\p{L}\p{N}\p{M}"
+_WORD = rf"[{_IN_WORDS}&&[^{_UNSPACED}]]+|[{_UNSPACED}]|\A[^{_IN_WORDS}]++\z"
 _LOW_HALF = 2**32 - 1
 
 
@@ -28,7 +29,8 @@ def winnow(text: Column, k: int = 5, window: int = 8) -> Column:
     Words are runs of letters and digits, so case, spacing and punctuation do not matter. Of every
     ``window`` consecutive ``k``-word hashes the least is chosen, the rightmost among equals.
     ``position`` counts the words before it. A text too short for a whole gram or window has one
-    entry; a null text or one without words has none.
+    entry, and so has one of nothing but symbols, which is taken whole. A null or empty text has
+    none.
     """
     if k < 1 or window < 1:
         raise ValueError("k and window must be positive")

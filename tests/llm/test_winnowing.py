@@ -64,7 +64,8 @@ def test_likeness_ignores_layout_and_follows_edits(spark):
     unspaced = "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(900))
     pairs = [
         (first, first.upper().replace(" ", " ,\n")),
-        (None, "!?"),
+        (None, ""),
+        ("🎬", "!?"),
         (first, second),
         (first, ""),
         (f"{first} {second}", f"{first} {third}"),
@@ -73,7 +74,7 @@ def test_likeness_ignores_layout_and_follows_edits(spark):
     docs = table(spark, "a string, b string", pairs)
     found = docs.select(winnowing.likeness(winnowing.winnow(docs.a), winnowing.winnow(docs.b)))
     a_third = pytest.approx(1 / 3, abs=0.07)
-    assert [row[0] for row in found.collect()] == [1, 1, 0, 0, a_third, a_third]
+    assert [row[0] for row in found.collect()] == [1, 1, 0, 0, 0, a_third, a_third]
 
 
 def test_every_row_gets_a_fingerprint_without_python_or_shuffle(spark):
