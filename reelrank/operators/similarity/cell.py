@@ -1,9 +1,9 @@
 """Scoring one cell: a bounded set of probe vectors against a bounded set of target vectors.
 
 A vector's *tail* at a feature is that feature and all commoner ones, and its *reach* is the tail's
-length. At the rarest feature that two vectors share, their tails give their whole cosine, which is
-at most the product of their reaches (Anastasiu and Karypis, ICDE 2014); at any other they give
-less. So only pairs that share a feature with enough reach are ever looked at.
+length. What two vectors gain from a feature onwards is at most the product of their reaches there
+(Anastasiu and Karypis, ICDE 2014). Products are therefore summed only along the parts of features'
+lists that can matter, and only pairs whose sum comes close enough get their whole cosine.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,6 @@ from reelrank.operators.arrays import (
     codes,
     flat,
     owners,
-    pair_codes,
     ranges,
 )
 from reelrank.operators.cells import Blocks
@@ -31,9 +30,11 @@ MATCH_SCHEMA = "seed long, neighbor long, cosine double"
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-# A block of probes has about so many entries, where each probe counts for a few more than it has.
-_BLOCK_ENTRIES, _PROBE_ENTRIES = 3_000, 16
-_PRODUCTS_AT_ONCE = 100_000
+# The share of its floor that a probe leaves unsummed. More spares lists but completes more pairs.
+_UNSUMMED = 0.25
+# A block of probes has at most about so many entries, and room for so many sums.
+_BLOCK_ENTRIES, _BLOCK_SUMS = 3_000, 1 << 22
+_PRODUCTS_AT_ONCE = 30_000
 _REACH_STEPS = 1 << 20
 
 
@@ -45,8 +46,8 @@ class Wanted:
     """Only each probe's ``k`` best."""
     floor: float = 0.0
     """Only those whose rounded cosine is at least this."""
-    min_reach: float = 0.0
-    """Only those whose reaches multiply to this. All with such a cosine do, and many more."""
+    tolerance: float = 0.0
+    """Choose them as if common features that add less than this to a cosine added nothing."""
     one_way: bool = False
     """Only those whose seed is not above their neighbour."""
     spanning: bool = False
@@ -59,8 +60,9 @@ def score_cell(probes: pa.Table, targets: pa.Table, wanted: Wanted) -> Blocks:
     ``listed`` names those features by the sizes of their tails. A probe has a ``floor`` of its own.
     """
     cell = Cell(probes, targets, wanted)
-    blocks = chunks(np.diff(cell.probes.offsets) + _PROBE_ENTRIES, _BLOCK_ENTRIES)
-    found = (matches for block in blocks for matches in cell.search(block))
+    room = max(8, _BLOCK_ENTRIES * len(targets) // _BLOCK_SUMS)
+    blocks = chunks(np.diff(cell.probes.offsets) + room, _BLOCK_ENTRIES)
+    found = map(cell.search, blocks)
     if wanted.spanning:
         yield _spanning(found, cell.probes.items, cell.targets.items)
         return
@@ -76,11 +78,13 @@ class _Entries:
         self.rows, self.weights = owners(vectors["weights"]), flat(vectors["weights"])
         self.offsets = np.searchsorted(self.rows, np.arange(len(vectors) + 1))
         ends = self.offsets[1:][owners(vectors["listed"])]
-        self.listed = np.sort(ends - flat(vectors["listed"]))
-        self.tails = ends - self.listed
-        squares = np.append(0, np.cumsum(self.weights**2))
+        self.listed = np.sort(ends - flat(vectors["listed"]), kind="stable")
+        squares = self.weights**2
+        before = np.append(0, np.cumsum(squares))
         # The margin outweighs what the long sum can lose by rounding.
-        self.reaches = np.sqrt(squares[ends] - squares[self.listed] + 1e-7)
+        self.reaches = np.sqrt(before[ends] - before[self.listed] + 1e-7)
+        squares[self.listed] = 0
+        self.unlisted = np.sqrt(np.bincount(self.rows, squares, len(vectors)))
 
 
 class Cell:
@@ -89,111 +93,118 @@ class Cell:
     def __init__(self, probes: pa.Table, targets: pa.Table, wanted: Wanted):
         ours, theirs = (pc.list_flatten(side["features"]) for side in (probes, targets))
         features = codes(pa.chunked_array(ours.chunks + theirs.chunks, ours.type).combine_chunks())
-        self.probes = _Entries(probes, features[: len(ours)])
+        n_features = features.max(initial=0) + 1
+        self.probes, self.wanted = _Entries(probes, features[: len(ours)]), wanted
         self.targets = entries = _Entries(targets, features[len(ours) :])
-        keys = _list_keys(entries.features[entries.listed], entries.reaches)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.heads, self.tails = keys[order], entries.listed[order], entries.tails[order]
-        self.work_before = np.append(0, np.cumsum(self.tails))
+        keys = _list_keys(entries.features[entries.listed], np.minimum(entries.reaches, 1))
+        order = np.argsort(keys)
+        self.keys, listed = keys[order], entries.listed[order]
+        self.list_starts = self.keys.searchsorted(np.arange(n_features + 1) * _REACH_STEPS)
+        self.listed_rows, self.listed_weights = entries.rows[listed], entries.weights[listed]
         lowest = max(wanted.floor - 0.5 * 10.0**-SCORE_PLACES, 0.0)
         self.floors = np.maximum(probes["floor"].to_numpy() - TIE_MARGIN, lowest)
-        self.columns, self.wanted = np.zeros(features.max(initial=0) + 1, np.intp), wanted
+        # The most that a probe's pairs can gain from features that either side has not listed here.
+        self.unlisted = self.probes.unlisted + entries.unlisted.max() + TIE_MARGIN
+        # Two look-up tables that are zero between uses. Only the places in use are ever touched.
+        self.columns = np.zeros(n_features, np.intp)
+        self.sums = np.zeros(2 * _BLOCK_SUMS + len(targets))
 
-    def search(self, block: slice) -> Iterator[Matches]:
+    def search(self, block: slice) -> Matches:
         """``(probe, target, cosine)`` by row number, for a block of probes."""
-        probes, k = self.probes, self.wanted.k
-        own = slice(probes.offsets[block.start], probes.offsets[block.stop])
-        visits = np.arange(*np.searchsorted(probes.listed, [own.start, own.stop]))
+        ends, k = self.probes.offsets[[block.start, block.stop]], self.wanted.k
+        visits = np.arange(*self.probes.listed.searchsorted(ends))
+        for rarest in self._rarest(visits, k) if k else ():
+            self._hopeful_pairs(rarest, block)
+        probe, target = self._hopeful_pairs(visits, block)
+        cosine = self._dots(probe, target, block)
+        (good,) = (cosine > self.floors[probe]).nonzero()
+        if k:
+            items = self.targets.items[target[good]]
+            good = good[best_per_group(probe[good] - block.start, cosine[good], items, k)]
+        return probe[good], target[good], cosine[good]
+
+    def stretches(self, visits: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each visit's list starts, and how far the reaches multiply to ``least``."""
+        features = self.probes.features[self.probes.listed[visits]]
+        last = _list_keys(features, least / self.probes.reaches[visits])
+        starts = self.list_starts[features]
+        return starts, self.keys.searchsorted(last, "right") - starts
+
+    def _hopeful_pairs(self, visits: np.ndarray, block: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that may reach their probe's floor, which rises to its k-th best sum."""
+        entries, width = self.probes.listed[visits], len(self.targets.items)
+        visitor, weights = self.probes.rows[entries] - block.start, self.probes.weights[entries]
+        unsummed = _UNSUMMED * self.floors[block]
+        unknown = unsummed + self.unlisted[block]
+        least_sums = (self.floors[block] - unknown)[visitor]
+        starts, depths = self.stretches(
+            visits, np.maximum(unsummed, self.wanted.tolerance)[visitor]
+        )
+        edges = np.flatnonzero(np.diff(visitor, prepend=-1, append=-1))
+        found = [(visits[:0], weights[:0])]
+        for some in chunks(np.diff(np.append(0, np.cumsum(depths))[edges]), _PRODUCTS_AT_ONCE):
+            part = slice(edges[some.start], edges[some.stop])
+            sizes, first = depths[part], visitor[part.start] * width
+            places = ranges(starts[part], sizes)
+            cells = (visitor[part] * width - first).repeat(sizes) + self.listed_rows.take(places)
+            products = weights[part].repeat(sizes) * self.listed_weights.take(places)
+            np.add.at(self.sums, cells, products)
+            close = np.sort(cells[self.sums.take(cells) >= least_sums[part].repeat(sizes)])
+            close = close[np.diff(close, prepend=-1) > 0]
+            found.append((close + first, self.sums[close]))
+            self.sums[cells] = 0
+        cells, sums = map(np.concatenate, zip(*found))
+        probe, target = cells // width + block.start, cells % width
+        self._raise_floors(probe, sums)
+        stays = sums + unknown[probe - block.start] >= self.floors[probe]
+        if self.wanted.one_way:
+            stays &= self.probes.items[probe] <= self.targets.items[target]
+        return probe[stays], target[stays]
+
+    def _raise_floors(self, probe: np.ndarray, sums: np.ndarray) -> None:
+        if (k := self.wanted.k) and len(probe) >= k:
+            firsts = np.flatnonzero(np.diff(probe[: len(probe) - k + 1], prepend=-1))
+            kth = firsts[probe[firsts] == probe[firsts + k - 1]] + k - 1
+            bases = 2.0 * (probe - probe[0])
+            best = bases[kth] - np.sort(bases - sums)[kth] - TIE_MARGIN
+            self.floors[probe[kth]] = np.maximum(self.floors[probe[kth]], best)
+
+    def _rarest(self, visits: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """Ever more of each probe's rarest features, whose few pairs raise its floor cheaply."""
+        entries = self.probes.listed[visits]
+        visitor, features = self.probes.rows[entries], self.probes.features[entries]
+        met = np.append(0, np.cumsum(self.list_starts[features + 1] - self.list_starts[features]))
+        before, after = (met[visitor.searchsorted(visitor, side)] for side in ("left", "right"))
+        budget = 8 * k
+        while (is_worth := 8 * budget < after - before).any():
+            yield visits[is_worth & (met[1:] - before <= budget)]
+            budget *= 16
+
+    def _dots(self, probe: np.ndarray, target: np.ndarray, block: slice) -> np.ndarray:
+        own = slice(*self.probes.offsets[[block.start, block.stop]])
         # The block's weights, with a column for each of its own features and one for all others.
-        distinct = np.unique(probes.features[own])
+        distinct, columns = np.unique(self.probes.features[own], return_inverse=True)
         self.columns[distinct] = np.arange(1, len(distinct) + 1)
         weights = np.zeros((block.stop - block.start, len(distinct) + 1))
-        cells = probes.rows[own] - block.start, self.columns[probes.features[own]]
-        weights[cells] = probes.weights[own]
-
-        def matches(chosen: np.ndarray) -> Iterator[Matches]:
-            for probe, places in self.candidates(chosen):
-                cosine = self._dot_tails(weights, probe - block.start, places)
-                good = cosine > self.floors[probe]
-                yield probe[good], self.targets.rows[self.heads[places[good]]], cosine[good]
-
-        if k is None:
-            yield from _once_each(matches(visits))
-        else:
-            best = visits[:0], visits[:0], np.zeros(0)
-            for turn in self._turns(visits, k):
-                for more in matches(turn):
-                    best = self._keep_best(*map(np.concatenate, zip(best, more)), block)
-            yield best
+        weights[self.probes.rows[own] - block.start, columns + 1] = self.probes.weights[own]
+        starts, dots = self.targets.offsets[target], np.zeros(len(target))
+        sizes = self.targets.offsets[target + 1] - starts
+        for part in chunks(sizes, _PRODUCTS_AT_ONCE):
+            entries = ranges(starts[part], sizes[part])
+            cells = self.columns.take(self.targets.features.take(entries))
+            cells += ((probe[part] - block.start) * weights.shape[1]).repeat(sizes[part])
+            products = weights.take(cells) * self.targets.weights.take(entries)
+            dots[part] = np.add.reduceat(products, np.cumsum(sizes[part]) - sizes[part])
         self.columns[distinct] = 0
+        return dots
 
-    def candidates(self, visits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each visit's probe with every place in its feature's list that has reach enough."""
-        probe = self.probes.rows[self.probes.listed[visits]]
-        starts, stops = self._spans(visits, np.maximum(self.floors[probe], self.wanted.min_reach))
-        for part in chunks(self.work_before[stops] - self.work_before[starts], _PRODUCTS_AT_ONCE):
-            depths = stops[part] - starts[part]
-            rows, places = probe[part].repeat(depths), ranges(starts[part], depths)
-            if self.wanted.one_way:
-                neighbors = self.targets.items[self.targets.rows[self.heads[places]]]
-                upwards = self.probes.items[rows] <= neighbors
-                rows, places = rows[upwards], places[upwards]
-            yield rows, places
-
-    def _spans(
-        self, visits: np.ndarray, needed: np.ndarray | float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        features = self.probes.features[self.probes.listed[visits]]
-        last = _list_keys(features, needed / self.probes.reaches[visits], out_of_reach=-1)
-        return self.keys.searchsorted(features * _REACH_STEPS), self.keys.searchsorted(
-            last, "right"
-        )
 
-    def _turns(self, visits: np.ndarray, k: int) -> Iterator[np.ndarray]:
-        """Rare features first: their few pairs raise the floor for the longer lists."""
-        starts, stops = self._spans(visits, 0.0)
-        probe = self.probes.rows[self.probes.listed[visits]]
-        met = np.append(0, np.cumsum(stops - starts))
-        turns = np.log2(1 + (met[1:] - met[probe.searchsorted(probe)]) // (2 * k)) // 1.5
-        return (visits[turns == turn] for turn in np.unique(turns))
-
-    def _dot_tails(self, weights: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
-        sizes = self.tails[places]
-        entries = ranges(self.heads[places], sizes)
-        cells = self.columns.take(self.targets.features.take(entries))
-        cells += (rows * weights.shape[1]).repeat(sizes)
-        products = weights.take(cells)
-        products *= self.targets.weights.take(entries)
-        return np.add.reduceat(products, np.cumsum(sizes) - sizes)
-
-    def _keep_best(
-        self, probe: np.ndarray, target: np.ndarray, cosine: np.ndarray, block: slice
-    ) -> Matches:
-        """Each probe's ``k`` best, by a pair's first cosine. The last sets its new floor."""
-        _, first = np.unique(pair_codes(probe, target), return_index=True)
-        items, k = self.targets.items[target[first]], self.wanted.k
-        kept = first[best_per_group(probe[first] - block.start, cosine[first], items, k)]
-        last = kept[k - 1 :][probe[kept[k - 1 :]] == probe[kept[: max(0, len(kept) - k + 1)]]]
-        self.floors[probe[last]] = np.maximum(self.floors[probe[last]], cosine[last] - TIE_MARGIN)
-        return probe[kept], target[kept], cosine[kept]
-
-
-def _list_keys(features: np.ndarray, reaches: np.ndarray, out_of_reach: int = 0) -> np.ndarray:
-    """Numbers that order by feature, and within one by falling reach."""
-    steps = np.clip(np.floor((1 - reaches) * _REACH_STEPS), out_of_reach, _REACH_STEPS - 1)
+def _list_keys(features: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+    """Numbers that order by feature and then by falling reach. One above 1 precedes its list."""
+    steps = np.clip(np.floor((1 - reaches) * _REACH_STEPS), -1, _REACH_STEPS - 1)
     return features * _REACH_STEPS + steps.astype(np.int64)
 
 
-def _once_each(found: Iterator[Matches]) -> Iterator[Matches]:
-    """Each pair's first match, which has its whole cosine. Matches come in order of probe."""
-    seen = np.zeros(0, np.int64)
-    for probe, target, cosine in found:
-        pairs, first = np.unique(np.append(seen, pair_codes(probe, target)), return_index=True)
-        new = first[first >= len(seen)] - len(seen)
-        seen = pairs[pairs >= pair_codes(probe.max(initial=0), 0)]
-        yield probe[new], target[new], cosine[new]
-
-
 def _spanning(found: Iterator[Matches], seeds: np.ndarray, neighbors: np.ndarray) -> Matches:
     """Each item that is in a pair, with the lowest item that pairs connect it to."""
     items, numbers = np.unique(np.concatenate([seeds, neighbors]), return_inverse=True)

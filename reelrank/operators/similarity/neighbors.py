@@ -27,14 +27,14 @@ def nearest_others(
     k: int,
     min_cosine: float = 0.0,
     limits: Limits = DEFAULT_LIMITS,
-    exact_from: float = 0.0,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """``(seed, rank, neighbor, cosine)``: each item's ``k`` best other items of positive cosine.
 
-    Neighbours below ``min_cosine`` are not looked for. Those below ``exact_from`` are found only if
-    they share a feature that is rare enough for such a cosine, which spares the longest lists.
+    Neighbours below ``min_cosine`` are not looked for. With a ``tolerance``, they are chosen
+    without the common features that add less than that to a cosine, which spares the longest lists.
     """
-    matches = match_vectors(vectors, vectors, Wanted(k + 1, min_cosine, exact_from), limits)
+    matches = match_vectors(vectors, vectors, Wanted(k + 1, min_cosine, tolerance), limits)
     return _unpack(_match_lists(matches, vectors, vectors, k + 1), _others(), k)
 
 

@@ -123,7 +123,7 @@ def _deal_lists(
     banded = target_tails.withColumn("band", _band(F.col("reach")))
     sizes_before = (F.sum(F.when(band < b, F.col("size")).otherwise(0)) for b in range(_BANDS + 1))
     lists = materialize(banded.groupBy("feature").agg(F.array(*sizes_before).alias("edges")))
-    least_reach = F.greatest(F.col("floor") - TIE_MARGIN, F.lit(wanted.min_reach)) / F.col("reach")
+    least_reach = F.greatest(F.col("floor") - TIE_MARGIN, F.lit(wanted.tolerance)) / F.col("reach")
     hopeful = materialize(
         probe_tails.filter(least_reach <= 1)
         .join(lists, "feature")

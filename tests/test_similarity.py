@@ -154,24 +154,25 @@ def compared_pairs(monkeypatch, features: np.ndarray, wanted: cell.Wanted) -> in
     )
     counts = []
 
-    def counted(self, visits, candidates=cell.Cell.candidates):
-        for probes, places in candidates(self, visits):
-            counts.append(len(places))
-            yield probes, places
+    def counted(self, visits, least, stretches=cell.Cell.stretches):
+        starts, depths = stretches(self, visits, least)
+        counts.append(depths.sum())
+        return starts, depths
 
     with monkeypatch.context() as patched:
-        patched.setattr(cell.Cell, "candidates", counted)
+        patched.setattr(cell.Cell, "stretches", counted)
         list(cell.score_cell(vectors, vectors, wanted))
     return sum(counts)
 
 
 def test_compared_pairs_grow_linearly_although_all_share_a_common_feature(monkeypatch):
     def work(n_vectors: int) -> int:
-        family = np.arange(n_vectors)[:, None] // 4 * 3 + [1, 2, 3]
+        family = np.arange(n_vectors)[:, None] // 4 * 6 + np.arange(1, 7)
         features = np.column_stack([family, np.zeros(n_vectors, int)])
         return compared_pairs(monkeypatch, features, cell.Wanted(k=3))
 
-    assert [work(n) for n in (1000, 4000, 16_000)] == [8000, 32_000, 128_000]
+    # Each pass meets a family's four vectors under six features, and never the common list.
+    assert [work(n) / n for n in (1000, 4000, 16_000)] == [2 * 24, 3 * 24, 3 * 24]
 
 
 def test_the_approximate_search_compares_far_fewer_pairs(monkeypatch):
@@ -179,5 +180,5 @@ def test_the_approximate_search_compares_far_fewer_pairs(monkeypatch):
     shares = 1 / np.arange(5, 5005)
     drawn = [rng.choice(5000, 30, replace=False, p=shares / shares.sum()) for _ in range(800)]
     features = -np.sort(-np.array(drawn))
-    exact, rough = (compared_pairs(monkeypatch, features, cell.Wanted(30, 0, r)) for r in (0, 0.5))
+    exact, rough = (compared_pairs(monkeypatch, features, cell.Wanted(30, 0, r)) for r in (0, 0.3))
     assert rough < exact / 4
