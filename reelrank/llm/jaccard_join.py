@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.binding import once
 from reelrank.llm import signature_tree
 from reelrank.llm.batches import as_lists, map_texts, offsets_of, row_key, sizes_of
 from reelrank.llm.signature_tree import BlockJoin, Signatures, is_similar
@@ -110,8 +111,10 @@ def similar_pairs(
             lambda rows, n_left: BlockJoin(rows, n_left, exact).all_links(),
             "source long, target long, jaccard double",
         )
+        # A pair may meet in several buckets, of which only one is sure to see all that it shares.
+        whole = links.groupBy("source", "target").agg(F.max("jaccard"))
         classes = members.select(F.col("key.id").alias(id_col), F.col("node").alias("class_id"))
-        return keep(links.distinct().toDF("class_a", "class_b", "jaccard")), keep(classes)
+        return keep(whole.toDF("class_a", "class_b", "jaccard")), keep(classes)
 
 
 def _grouped_rows(
@@ -148,7 +151,7 @@ def _leaf_sets(
     release_shuffles(docs.sparkSession)
     sets = _shared_shingles(texts, hopeful, threshold, width)
     release_shuffles(docs.sparkSession)
-    return members, materialize(sets.drop("anchors").join(_buckets(sets), "node"), replacing=sets)
+    return members, materialize(_in_buckets(sets, threshold), replacing=sets)
 
 
 def _screen(texts: DataFrame, threshold: Fraction, width: int) -> tuple[DataFrame, DataFrame]:
@@ -201,8 +204,8 @@ def _shared_shingles(
 ) -> DataFrame:
     """``(node, size, shingles, anchors)`` for the sets that share enough with other hopeful sets.
 
-    ``shingles`` are the shared ones. A shingle's anchor is the lowest node that has it, and
-    ``anchors`` are those of so many of the rarest that two similar sets have one in common.
+    ``shingles`` are the shared ones, rarest first. A shingle's anchor is the lowest node that has
+    it, and ``anchors`` are those of so many of the first that two similar sets have one in common.
     """
     chosen = first_per_key(texts.join(broadcast_if_small(hopeful), "key"), ["node"], ["node"])
     shingled = map_texts(
@@ -224,7 +227,7 @@ def _shared_shingles(
         )
         rarest_first = F.sort_array(F.collect_list(F.struct("n_sets", "shingle", "anchor")))
         prefix = (F.size("shared") - _least_overlap(threshold) + 1).cast("int")
-        anchors = F.array_distinct(F.slice("shared.anchor", 1, prefix))
+        anchors = once(F.slice("shared.anchor", 1, prefix), _first_places)
         return keep(
             entries.join(shared, "shingle")
             .groupBy("node", "size")
@@ -236,6 +239,14 @@ def _shared_shingles(
         )
 
 
+def _first_places(anchors: Column) -> Column:
+    """``(anchor, start)`` for each distinct anchor; ``start`` counts from 1."""
+    return F.transform(
+        F.array_distinct(anchors),
+        lambda one: F.struct(one.alias("anchor"), F.array_position(anchors, one).alias("start")),
+    )
+
+
 def _least_overlap(threshold: Fraction) -> Column:
     """How many of its shingles a set of ``size`` shares with any set that it links with."""
     above, below = threshold.as_integer_ratio()
@@ -277,21 +288,33 @@ def _weight() -> Column:
     return F.size("shingles") + _SET_WEIGHT
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
-    """``(node, bucket)`` such that sets with a common anchor have a common bucket.
+def _in_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(node, size, shingles, bucket)`` such that sets with a common anchor have a common bucket.
 
-    An anchor takes the name of the lowest anchor of any of its sets, so that most sets need only
-    one bucket however many anchors they have.
+    Anchors that come so early in a set that it could link through them with one of its own size
+    take the name of the lowest such anchor. Most sets therefore need only one bucket. A set brings
+    only its shingles from the bucket's first on, since a pair that shares a rarer one meets there.
     """
-    claims = sets.select(
-        "node", F.array_min("anchors").alias("lowest"), F.explode("anchors").alias("anchor")
+
+    def is_early(claim: Column) -> Column:
+        n_left = F.size("shingles") - claim.start + 1
+        return is_similar(n_left, F.col("size"), F.col("size"), threshold)
+
+    claim = F.col("claim")
+    claims = materialize(
+        sets.withColumn("lowest", F.array_min(F.filter("anchors", is_early).anchor))
+        .withColumn("claim", F.explode("anchors"))
+        .select("node", "claim.*", F.when(is_early(claim), F.col("lowest")).alias("lowest"))
     )
     names = (
         claims.groupBy("anchor")
-        .agg(F.min("lowest").alias("bucket"), F.count("*").alias("n_sets"))
+        .agg(F.coalesce(F.min("lowest"), "anchor").alias("bucket"), F.count("*").alias("n_sets"))
         .filter(F.col("n_sets") > 1)
     )
-    return lookup(claims, names, "anchor").select("node", "bucket").distinct()
+    named = lookup(claims, names, "anchor")
+    places = named.groupBy("node", "bucket").agg(F.min("start").alias("start"))
+    rest = F.slice("shingles", F.col("start").cast("int"), F.size("shingles"))
+    return sets.join(places, "node").select("node", "size", rest.alias("shingles"), "bucket")
 
 
 def _paired_blocks(blocks: DataFrame, threshold: Fraction) -> DataFrame:

@@ -77,9 +77,8 @@ def find_candidates(text: str) -> list[Candidate]:
         found += (
             _candidate(kind, match, match.span(1))
             for match in pattern.finditer(text)
-            if _MIXED.search(
-                match[1]
-            ) and match.end(1) > reach[bisect_right(starts, match.start(1))]
+            if _MIXED.search(match[1])
+            and match.end(1) > reach[bisect_right(starts, match.start(1))]
         )
     return sorted(found, key=_order)
 

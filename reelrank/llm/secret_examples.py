@@ -34,9 +34,8 @@ def _findings(random: Random) -> Iterator[tuple[str, str, str, str, bool]]:
     while True:
         is_secret = random.random() < 0.45
         value, snippet = _secret(random) if is_secret else _look_alike(random)
-        text = _prose(random, 5) + random.choice(" \n") + snippet + random.choice(" \n") + _prose(
-            random, 3
-        )
+        before, after = _prose(random, 5), _prose(random, 3)
+        text = before + random.choice(" \n") + snippet + random.choice(" \n") + after
         for candidate in find_candidates(text.strip()):
             if candidate.value in value:
                 yield candidate.kind, *candidate.in_context, is_secret

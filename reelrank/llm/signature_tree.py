@@ -29,7 +29,7 @@ class Signatures(NamedTuple):
     min_size: np.ndarray
     max_size: np.ndarray
     min_private: np.ndarray
-    """The fewest shingles that a set shares with no other; those are not in the bitmap."""
+    """The fewest shingles that a set cannot share here; those are not in the bitmap."""
     max_hidden: np.ndarray
     """The most shingles that a set has beyond its bits, because several fell on one."""
     min_family: np.ndarray

@@ -142,9 +142,8 @@ def _choose_terms(
 ) -> tuple[np.ndarray, np.ndarray]:
     terms, n_with = np.unique(counts.columns, return_counts=True)
     in_toxic = np.searchsorted(terms, np.sort(counts.columns[counts.per_entry(is_toxic)]))
-    n_toxic_with, n_all, n_toxic = np.bincount(
-        in_toxic, None, len(terms)
-    ), len(is_toxic), is_toxic.sum()
+    n_toxic_with = np.bincount(in_toxic, minlength=len(terms))
+    n_all, n_toxic = len(is_toxic), is_toxic.sum()
 
     def log_likelihood(hits, trials):
         misses = trials - hits

@@ -28,9 +28,10 @@ class SampleBounds:
 
 
 def labelled_sample(
-    texts: DataFrame, labels: DataFrame, featurize: Callable[
-        [pa.Array], SparseRows
-    ], bounds: SampleBounds
+    texts: DataFrame,
+    labels: DataFrame,
+    featurize: Callable[[pa.Array], SparseRows],
+    bounds: SampleBounds,
 ) -> tuple[SparseRows, np.ndarray]:
     """The features of whole texts and their labels, from ``(id, text)`` and ``(id, label)`` tables.
 

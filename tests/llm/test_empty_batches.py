@@ -17,8 +17,7 @@ def test_empty_texts_have_nothing(n_texts):
     ids = bpe.encode_texts(texts, vocabulary)
     assert ids.to_pylist() == shingle_sets(texts, 5).to_pylist() == candidates_of(texts) == nothing
     assert bpe.decode_ids(ids, vocabulary).to_pylist() == [b""] * n_texts
-    assert packing._tokenize(
-        texts, vocabulary, 1, np.dtype("<u2")
-    )[2].to_pylist() == [b"\1\0"] * n_texts
+    *_, closed = packing._tokenize(texts, vocabulary, 1, np.dtype("<u2"))
+    assert closed.to_pylist() == [b"\1\0"] * n_texts
     for features in (toxicity.term_counts(texts), quality.text_features(texts)):
         assert features.row_sums(features.values).tolist() == [0] * n_texts

@@ -102,14 +102,29 @@ def test_the_traversal_dismisses_most_pairs_but_no_link(texts, n_words, n_left):
     assert n_words == 1 or len(candidates) < 3 * len(links) + 50
 
 
-def test_a_crowd_of_near_copies_takes_linear_work_and_leaves_one(spark, monkeypatch):
-    n_pairs = []
+@pytest.fixture
+def n_pairs(monkeypatch) -> list[int]:
+    """How many pairs of blocks each join of a test has handed to tasks."""
+    counts = []
 
     def count_pairs(rows, pairs, proceed=jaccard_join.rows_of_pairs):
-        n_pairs.append(pairs.count())
+        counts.append(pairs.count())
         return proceed(rows, pairs)
 
     monkeypatch.setattr(jaccard_join, "rows_of_pairs", count_pairs)
+    return counts
+
+
+def test_a_passage_that_all_share_does_not_make_them_meet(spark, n_pairs):
+    rng = random.Random(3)
+    passage, endings = prose(rng, 174), [prose(rng, 28) for _ in range(300)]
+    docs = table(spark, TEXTS, [(n, f"{passage} {endings[n // 2]} own{n}") for n in range(600)])
+    found = jaccard_join.near_duplicate_groups(docs, block_shingles=3000).collect()
+    assert all(row.component_id == row.doc_id // 2 * 2 for row in found)
+    assert n_pairs[0] < 100
+
+
+def test_a_crowd_of_near_copies_takes_linear_work_and_leaves_one(spark, n_pairs):
     shared = prose(random.Random(2), 140)
     crowd = [(n, f"{shared} own{n}", "copy") for n in range(10, 1010)]
     others = [(1, None, "a"), (2, None, None), (3, "twice", "b"), (None, "no id", "c")]
