@@ -326,9 +326,8 @@ def _paired_blocks(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     def may_link(a: Column, b: Column) -> Column:
         in_both = F.zip_with(a.bitmap, b.bitmap, lambda x, y: F.bit_count(x.bitwiseAND(y)))
         common_bits = F.aggregate(in_both, F.lit(0), lambda total, bits: total + bits)
-        return (a.max_bucket >= b.min_bucket) & signature_tree.may_link(
-            a, b, common_bits, threshold
-        )
+        share_a_bucket = a.max_bucket >= b.min_bucket
+        return share_a_bucket & signature_tree.may_link(a, b, common_bits, threshold)
 
     pairs = surviving_pairs(blocks.mapInArrow(_block_signatures, schema), merge, may_link)
     paired = rows_of_pairs(blocks, block_numbers(pairs, F.col("right.min_bucket").alias("common")))

@@ -65,9 +65,8 @@ def pack_documents(
         tokenized.drop("text").withColumn("row", F.monotonically_increasing_id()),
         compression="zstd",
     )
-    placed = _place_on_curve(stored.drop("ids"), dimensions).join(
-        stored.select("row", "ids"), "row"
-    )
+    places = _place_on_curve(stored.drop("ids"), dimensions)
+    placed = places.join(stored.select("row", "ids"), "row")
     pieces = _cut(placed, sequence_length, id_type.itemsize)
     widened = map_column(pieces, "ids", partial(_widen, id_type=id_type), "ids binary")
     return widened.withColumnRenamed("id", id_col)

@@ -120,11 +120,8 @@ def fit_cumulative_link(
         from_here_on = np.cumsum(of_ends[-2:0:-1])[::-1] / len(batch)
         of_entries = rows.per_entry((better - worse) / len(batch)) * rows.values
         of_weights = np.bincount(rows.columns, of_entries, _HASH_BUCKETS).astype(np.float32)
-        return [
-            of_weights + _PENALTY * np.sign(weights), from_here_on[:1], from_here_on[1:] * np.exp(
-                log_gaps
-            )
-        ]
+        of_weights += _PENALTY * np.sign(weights)
+        return [of_weights, from_here_on[:1], from_here_on[1:] * np.exp(log_gaps)]
 
     descend([weights, first, log_gaps], gradients, len(ratings), steps, batch_size=128, rate=0.25)
     return QualityModel(grades, weights, thresholds())

@@ -57,11 +57,9 @@ def may_link(a, b, common_bits, threshold: Fraction):
     """Whether two nodes may hold a new link; for :class:`Signatures` or structs of its fields."""
 
     def suffices(ours, theirs):
-        by_size = ours.max_size - ours.min_private
-        by_bits = common_bits + ours.max_hidden
-        return is_similar(by_size, ours.max_size, theirs.min_size, threshold) & is_similar(
-            by_bits, ours.min_size, theirs.min_size, threshold
-        )
+        shareable, signed = ours.max_size - ours.min_private, common_bits + ours.max_hidden
+        by_size = is_similar(shareable, ours.max_size, theirs.min_size, threshold)
+        return by_size & is_similar(signed, ours.min_size, theirs.min_size, threshold)
 
     are_strangers = (a.max_family > b.min_family) | (b.max_family > a.min_family)
     return are_strangers & suffices(a, b) & suffices(b, a)

@@ -44,8 +44,8 @@ class ToxicityModel:
     def inputs(self, counts: SparseRows) -> SparseRows:
         """The model's terms that each text has.
 
-        A telling term counts in full however long the text is. The others share a length of one,
-        so that a long text gathers no more noise than a short one.
+        A telling term counts by its repeats, however long the text is. The others share a length of
+        one, so that a long text gathers no more noise than a short one.
         """
         columns = self.terms.get_indexer(counts.columns).astype(np.int32)
         known = counts._replace(columns=columns).where(columns >= 0)
@@ -149,9 +149,8 @@ def _choose_terms(
         misses = trials - hits
         return sum(n * np.log(np.maximum(n, 1) / np.maximum(trials, 1)) for n in (hits, misses))
 
-    apart = log_likelihood(n_toxic_with, n_with) + log_likelihood(
-        n_toxic - n_toxic_with, n_all - n_with
-    )
+    apart = log_likelihood(n_toxic_with, n_with)
+    apart += log_likelihood(n_toxic - n_toxic_with, n_all - n_with)
     is_telling = 2 * (apart - log_likelihood(n_toxic, n_all)) >= _TELLING_G
     order = np.lexsort((-n_with, ~is_telling))
     chosen = order[n_with[order] >= _MIN_DOCUMENTS][:max_terms]

@@ -119,9 +119,6 @@ def test_the_sample_is_bounded_and_takes_each_text_once(spark):
 
 def test_without_labels_nothing_is_rejected(spark):
     docs, labels = table(spark, TEXTS, [(1, "some text")]), table(spark, LABELS, [])
-    assert toxicity.score_toxicity(
-        docs, toxicity.fit_toxicity(docs, labels)
-    ).first().toxicity == 0.5
-    assert quality.score_quality(
-        docs, quality.fit_quality(docs, labels), 1
-    ).first()[2:] == (None, 1)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    graded = quality.score_quality(docs, quality.fit_quality(docs, labels), 1)
+    assert (scored.first().toxicity, graded.first()[2:]) == (0.5, (None, 1))
