@@ -75,11 +75,9 @@ def required_literals(pattern: Column) -> Column:
         opened = F.transform(
             F.split(inside, r"\|"), lambda one: F.concat_ws(".", before, one, rest)
         )
-        can_open = inside.contains("|") & ~rest.contains("|")
         is_short = F.length(text) <= _MAX_PATTERN_CHARS
-        return F.when(
-            is_short & can_open, F.array_join(opened, "|")
-        ).otherwise(without_groups(text))
+        can_open = is_short & inside.contains("|") & ~rest.contains("|")
+        return F.when(can_open, F.array_join(opened, "|")).otherwise(without_groups(text))
 
     def literals(outline: Column) -> Column:
         plain = F.regexp_replace(outline, _OPTIONAL_ATOM, ".")
