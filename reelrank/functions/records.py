@@ -30,16 +30,17 @@ def _enclosed(item: str, brackets: str = "{}") -> str:
     return rf"{opening}\s*+(?:(?:{item})\s*+(?:,\s*+|(?={closing})))*+{closing}"
 
 
-_FLAT_LIST = rf"\A\s*+{_enclosed(_enclosed(_FIELD), '[]')}\s*+\z"
-# A list, tuple, set or dictionary of scalars.
-_FLAT_VALUE = r"\A(?:{})\z".format(
-    "|".join(
-        [_enclosed(_SCALAR, brackets) for brackets in ("[]", "()", "{}")]
-        + [_enclosed(rf"(?:{_SCALAR})\s*+:\s*+(?:{_SCALAR})")]
-    )
+_RECORD = _enclosed(_FIELD)
+_FLAT_LIST = rf"\A\s*+{_enclosed(_RECORD, '[]')}\s*+\z"
+# A list or tuple of scalars and flat records, or a set or dictionary of scalars.
+_CONTAINERS = (
+    *(_enclosed(f"{_SCALAR}|{_RECORD}", brackets) for brackets in ("[]", "()")),
+    _enclosed(_SCALAR),
+    _enclosed(rf"(?:{_SCALAR})\s*+:\s*+(?:{_SCALAR})"),
 )
-# A bracket or a stray quote, or all that lies between two of them.
-_PIECE = rf"""(?s)(?:{_TEXT}|[^'"()\[\]{{}}]++)++|."""
+_FLAT_VALUE = rf"\A(?:{'|'.join(_CONTAINERS)})\z"
+# A bracket or a stray quote, or all that lies between two. Flat records after a comma need no step.
+_PIECE = rf"""(?s)(?:{_TEXT}|,(?:\s*+{_RECORD})?+|[^'",()\[\]{{}}]++)++|."""
 
 
 def is_record_list(text: Column) -> Column:

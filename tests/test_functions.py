@@ -72,6 +72,7 @@ def test_record_names(spark):
         r"[{'name': 'a\xa0\'\\\n\101\u00e9\U0001F3AC\d\ufeff'}]": ["a\xa0'\\\nAé🎬\\d\ufeff"],
         r"[{'name': '\ud800'}]": ["\ufffd"],
         "[{'name': 5}, {}, {'name': None}, {'name': ''}, {\"name\": 'b'}]": ["", "b"],
+        "[{'name': 'a'}, {'x': [{}, {'name': 'b'}], 'name': 'c'}, {'name': 'd'}]": ["a", "c", "d"],
         "[{'name': 'first', 'name': 'last'}]": ["last"],
         "[{'of': {'name': 'inner', 'x': [1, (2,)]}, 'name': 'outer'}]": ["outer"],
         """[{'note': "'name': 'fake'"}]""": [],

@@ -80,12 +80,12 @@ def test_a_vocabulary_refreshed_in_steps_equals_one_refreshed_at_once(spark, awk
 def test_a_stopped_rebuild_resumes_without_redoing_tables(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
-    def fail_half_way(rows, path, write=storage.write_table):
+    def fail_half_way(rows, path, write=storage.write_table, **options):
         if path.endswith("/fit_vocabulary"):
             (tmp_path / "fit_vocabulary").mkdir()
             pq.write_table(rows.limit(1).toArrow(), f"{path}/part-0.parquet")
             raise OSError("made-up loss of the application")
-        return write(rows, path)
+        return write(rows, path, **options)
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(storage, "write_table", fail_half_way)
