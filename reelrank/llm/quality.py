@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelrank.llm.batches import map_texts
-from reelrank.llm.training import SampleBounds, descend, labelled_sample, sigmoid
+from reelrank.llm.training import SampleBounds, descend, fit_on_sample, sigmoid
 from reelrank.llm.words import SparseRows, Words, count_features, split_words, terms_and_stems
 
 _HASH_BUCKETS = 1 << 17
@@ -50,10 +50,8 @@ def fit_quality(
 
     Grades are any numbers, of which only the order shapes the fit. A null grade is ignored.
     """
-    features, grades = labelled_sample(
-        docs.select(id_col, text_col), ratings.select(id_col, grade_col), text_features, bounds
-    )
-    return fit_cumulative_link(features, grades)
+    texts, ratings = docs.select(id_col, text_col), ratings.select(id_col, grade_col)
+    return fit_on_sample(texts, ratings, text_features, fit_cumulative_link, bounds)
 
 
 def score_quality(

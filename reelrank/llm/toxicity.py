@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelrank.llm.batches import map_texts
-from reelrank.llm.training import SampleBounds, descend, labelled_sample, sigmoid
+from reelrank.llm.training import SampleBounds, descend, fit_on_sample, sigmoid
 from reelrank.llm.words import SparseRows, count_features, split_words, terms_and_stems
 
 # A term tells something by itself if the G-test puts its link with the label at p < 0.001.
@@ -78,10 +78,12 @@ def fit_toxicity(
 
     A label above 0 means toxic, and a null one is ignored. Without labels every text scores 0.5.
     """
-    counts, marks = labelled_sample(
-        docs.select(id_col, text_col), labels.select(id_col, label_col), term_counts, bounds
-    )
-    return fit_machine(counts, marks > 0, n_factors, max_terms)
+
+    def fit(counts: SparseRows, marks: np.ndarray) -> ToxicityModel:
+        return fit_machine(counts, marks > 0, n_factors, max_terms)
+
+    texts, labels = docs.select(id_col, text_col), labels.select(id_col, label_col)
+    return fit_on_sample(texts, labels, term_counts, fit, bounds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -111,10 +113,9 @@ def fit_machine(
         factors=random.normal(0, 0.01, (len(terms), n_factors)).astype(np.float32),
         bias=np.log([(is_toxic.sum() + 1) / ((~is_toxic).sum() + 1)], dtype=np.float32),
     )
-    inputs = model.inputs(counts)
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
-        rows = inputs.take(batch)
+        rows = model.inputs(counts.take(batch))
         # Hiding terms at random makes each of several insults in a text suffice by itself.
         rows = rows.where(random.random(len(rows.values), np.float32) >= _DROPOUT)
         logits, vectors, sums = model.logits(rows)

@@ -1,6 +1,7 @@
 """What the text classifiers share: a bounded sample of labelled documents, and gradient steps."""
 
-from collections.abc import Callable, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import as_lists, map_texts, offsets_of, sizes_of
+from reelrank.llm.batches import as_lists, map_texts, sizes_of
 from reelrank.llm.words import SparseRows
 from reelrank.operators.arrays import flat
 from reelrank.operators.partitioning import spread
@@ -27,48 +28,68 @@ class SampleBounds:
     """Of all those documents together; each takes eight bytes where the model is fitted."""
 
 
-def labelled_sample(
+def fit_on_sample[Model](
     texts: DataFrame,
     labels: DataFrame,
     featurize: Callable[[pa.Array], SparseRows],
+    fit: Callable[[SparseRows, np.ndarray], Model],
     bounds: SampleBounds,
-) -> tuple[SparseRows, np.ndarray]:
-    """The features of whole texts and their labels, from ``(id, text)`` and ``(id, label)`` tables.
+) -> Model:
+    """``fit`` whole texts' features to their labels, given ``(id, text)`` and ``(id, label)``.
 
     Labels that are null or not finite are ignored, and the highest of an id's labels counts. One
-    text is taken for each id, and a text that several ids have is taken once.
+    text is taken for each id, and a text that several ids have is taken once. The sample is
+    gathered by one task, from which only the model comes back.
     """
-    texts, label = texts.toDF("id", "text"), F.col("label").cast("double")
+
+    def describe(batch: pa.Array) -> list[pa.Array]:
+        offsets, columns, values = featurize(batch)
+        return [as_lists(offsets, columns), as_lists(offsets, values)]
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [pickle.dumps(fit(*_gathered(batches, bounds.features)))]})
+
     with temporary_tables(texts.sparkSession):
-        chosen = materialize(
-            labels.toDF("id", "label")
-            .filter(F.abs(label) < float("inf"))
-            .groupBy("id")
-            .agg(F.max(label).alias("label"))
-            .join(texts, "id", "left_semi")
-            .withColumn("draw", F.xxhash64("id"))
-            .orderBy("draw")
-            .limit(bounds.rows)
-        )
-        # The broadcast has ``bounds.rows`` rows at most.
-        rows = texts.join(F.broadcast(chosen), "id").withColumn("content", F.xxhash64("text"))
-        rows = first_per_key(first_per_key(rows, ["id"], ["content"]), ["content"], ["draw"])
-
-        def describe(batch: pa.Array) -> list[pa.Array]:
-            offsets, columns, values = featurize(batch)
-            return [as_lists(offsets, columns), as_lists(offsets, values)]
-
-        described = map_texts(
-            spread(rows, "id"), "text", describe, "columns array<int>, values array<float>"
-        )
-        described = materialize(described.drop("text"))
-        draws = described.select("draw", F.size("columns")).toArrow().sort_by("draw")
-        beyond = draws["draw"].filter(np.cumsum(draws[1].to_numpy()) > bounds.features)
-        fitting = described.filter(F.col("draw") < beyond[0].as_py()) if len(beyond) else described
-        sample = fitting.toArrow().sort_by("draw")
-    offsets = offsets_of(sizes_of(sample["columns"]))
-    features = SparseRows(offsets, flat(sample["columns"]), flat(sample["values"]))
-    return features, sample["label"].to_numpy()
+        sample = _labelled_texts(texts.toDF("id", "text"), labels.toDF("id", "label"), bounds.rows)
+        described = map_texts(sample, "text", describe, "columns array<int>, values array<float>")
+        in_order = described.drop("text").repartition(1).sortWithinPartitions("draw")
+        fitted = in_order.mapInArrow(fit_in_task, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(*_gathered([], 0))
+
+
+def _labelled_texts(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    label = F.col("label").cast("double")
+    chosen = materialize(
+        labels.filter(F.abs(label) < float("inf"))
+        .groupBy("id")
+        .agg(F.max(label).alias("label"))
+        .join(texts, "id", "left_semi")
+        .withColumn("draw", F.xxhash64("id"))
+        .orderBy("draw")
+        .limit(max_rows)
+    )
+    # The broadcast has ``max_rows`` rows at most.
+    rows = texts.join(F.broadcast(chosen), "id").withColumn("content", F.xxhash64("text"))
+    rows = first_per_key(first_per_key(rows, ["id"], ["content"]), ["content"], ["draw"])
+    return spread(rows, "id")
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], room: int) -> tuple[SparseRows, np.ndarray]:
+    """The features and labels of as many of the first rows as have ``room`` for their features."""
+    columns, values = np.empty(room, np.int32), np.empty(room, np.float32)
+    offsets, labels = [0], []
+    for batch in batches:
+        start = offsets[-1]
+        ends = start + np.cumsum(sizes_of(batch["columns"]))
+        rows = batch.slice(0, np.count_nonzero(ends <= room))
+        offsets += ends[: len(rows)].tolist()
+        labels += rows["label"].to_pylist()
+        columns[start : offsets[-1]] = flat(rows["columns"])
+        values[start : offsets[-1]] = flat(rows["values"])
+        if len(rows) < len(batch):
+            break
+    filled = slice(offsets[-1])
+    return SparseRows(np.array(offsets), columns[filled], values[filled]), np.array(labels, float)
 
 
 def descend(

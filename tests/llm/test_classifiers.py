@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.llm import quality, toxicity
-from reelrank.llm.training import SampleBounds, labelled_sample
+from reelrank.llm.training import SampleBounds, fit_on_sample
 from tests.llm.helpers import TEXTS, prose, table
 
 # These insults and names of groups are made up for the tests.
@@ -111,7 +111,8 @@ def test_the_sample_is_bounded_and_takes_each_text_once(spark):
     docs, labels = table(spark, TEXTS, rows), table(spark, "doc_id long, label double", marks)
 
     def sample(**bounds):
-        return labelled_sample(docs, labels, toxicity.term_counts, SampleBounds(**bounds))[1]
+        limits = SampleBounds(**bounds)
+        return fit_on_sample(docs, labels, toxicity.term_counts, lambda _, seen: seen, limits)
 
     assert sorted(sample()) == [0] * 97 + [1]
     assert len(sample(rows=20)) in (19, 20) and len(sample(features=21)) == 10
