@@ -15,7 +15,7 @@ from reelrank.sources.storage import ship_package
 Compute = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 # Bytes of text, or elements of lists, that are worked on at once. A longer row is never cut.
-_SLICE_SIZE = 4 << 20
+_SLICE_SIZE = 2 << 20
 
 
 def map_texts(docs: DataFrame, text_col: str, compute: Compute, schema: str) -> DataFrame:
@@ -42,6 +42,8 @@ def map_column(rows: DataFrame, column: str, compute: Compute, schema: str) -> D
             for part in (batch[some] for some in chunks(sizes_of(batch[source]), _SLICE_SIZE)):
                 columns = [*(part[at] for at in kept), *compute(part[source])]
                 yield pa.record_batch(columns, result.names)
+        # The worker lives on beside later stages that need the executor's memory for the JVM.
+        pa.default_memory_pool().release_unused()
 
     ship_package(rows.sparkSession)
     by_position = rows.toDF(*(f"column_{at}" for at in range(len(rows.columns))))
