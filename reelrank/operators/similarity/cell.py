@@ -134,9 +134,11 @@ class Cell:
         """The pairs that may reach their probe's floor, which rises to its k-th best sum."""
         entries, width = self.probes.listed[visits], len(self.targets.items)
         visitor, weights = self.probes.rows[entries] - block.start, self.probes.weights[entries]
-        unsummed = _UNSUMMED * self.floors[block]
-        unknown = unsummed + self.unlisted[block]
-        least_sums = (self.floors[block] - unknown)[visitor]
+        floors, unlisted = self.floors[block], self.unlisted[block]
+        # Where sums can dismiss no pair anyway, only the stretches that hold a match are visited.
+        unsummed = floors * np.where(unlisted < (1 - _UNSUMMED) * floors, _UNSUMMED, 1)
+        unknown = unsummed + unlisted
+        least_sums = (floors - unknown)[visitor]
         starts, depths = self.stretches(
             visits, np.maximum(unsummed, self.wanted.tolerance)[visitor]
         )

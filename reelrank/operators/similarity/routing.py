@@ -33,13 +33,18 @@ _MIN_PROBES_PER_CELL = 256
 class Limits:
     """Sizes, in vector entries, that decide how the work is cut. They never change a result."""
 
-    cell_entries: int = 3_000_000
-    """What one task holds of either side."""
+    cell_entries: int = 6_000_000
+    """What one task holds of the targets, at about 100 bytes each."""
     piece_entries: int = 300_000
     """The pieces into which a long list is cut before it is dealt to the cells."""
     frequency_step: int = 128
     """Each pass takes features up to this many times as frequent as the pass before."""
 
+    @property
+    def probe_entries(self) -> int:
+        """What one task holds of the probes."""
+        return self.cell_entries // 3
+
 
 DEFAULT_LIMITS = Limits()
 
@@ -78,7 +83,7 @@ def _in_one_cell(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limi
     """With all lists in one cell there is nothing to route: each probe visits one copy of it."""
     copies = max(
         1,
-        math.ceil(probes.size.entries / limits.cell_entries),
+        math.ceil(probes.size.entries / limits.probe_entries),
         min(core_count(probes.distinct), probes.size.vectors // _MIN_PROBES_PER_CELL),
     )
     size = F.size("weights")
@@ -159,7 +164,7 @@ def _split_busy_groups(
     extra, copy = F.col("extra"), F.col("copy")
     busy = materialize(
         visits.groupBy("group")
-        .agg(F.floor(F.sum("size") / limits.cell_entries).alias("extra"))
+        .agg(F.floor(F.sum("size") / limits.probe_entries).alias("extra"))
         .filter(extra > 0)
         .withColumn("end", groups + F.sum(extra).over(Window.orderBy("group")))
     )
