@@ -55,10 +55,7 @@ class Wanted:
 
 
 def score_cell(probes: pa.Table, targets: pa.Table, wanted: Wanted) -> Blocks:
-    """The wanted pairs that share a feature under which both are ``listed`` in this cell.
-
-    ``listed`` names those features by the sizes of their tails. A probe has a ``floor`` of its own.
-    """
+    """The wanted pairs that share a feature which is not passive and reach their probe's floor."""
     cell = Cell(probes, targets, wanted)
     room = max(8, _BLOCK_ENTRIES * len(targets) // _BLOCK_SUMS)
     blocks = chunks(np.diff(cell.probes.offsets) + room, _BLOCK_ENTRIES)
@@ -77,14 +74,14 @@ class _Entries:
         self.items, self.features = vectors["item"].to_numpy(), features
         self.rows, self.weights = owners(vectors["weights"]), flat(vectors["weights"])
         self.offsets = np.searchsorted(self.rows, np.arange(len(vectors) + 1))
-        ends = self.offsets[1:][owners(vectors["listed"])]
-        self.listed = np.sort(ends - flat(vectors["listed"]), kind="stable")
+        n_listed = np.diff(self.offsets) - vectors["n_passive"].to_numpy()
+        self.listed, ends = ranges(self.offsets[:-1], n_listed), self.offsets[1:].repeat(n_listed)
         squares = self.weights**2
         before = np.append(0, np.cumsum(squares))
         # The margin outweighs what the long sum can lose by rounding.
         self.reaches = np.sqrt(before[ends] - before[self.listed] + 1e-7)
         squares[self.listed] = 0
-        self.unlisted = np.sqrt(np.bincount(self.rows, squares, len(vectors)))
+        self.passive = np.sqrt(np.bincount(self.rows, squares, len(vectors)))
 
 
 class Cell:
@@ -103,8 +100,9 @@ class Cell:
         self.listed_rows, self.listed_weights = entries.rows[listed], entries.weights[listed]
         lowest = max(wanted.floor - 0.5 * 10.0**-SCORE_PLACES, 0.0)
         self.floors = np.maximum(probes["floor"].to_numpy() - TIE_MARGIN, lowest)
-        # The most that a probe's pairs can gain from features that either side has not listed here.
-        self.unlisted = self.probes.unlisted + entries.unlisted.max() + TIE_MARGIN
+        self.lacks_floor = probes["floor"].to_numpy() <= wanted.floor
+        # The most that a probe's pairs can gain from passive features, which have no lists.
+        self.passive = self.probes.passive * entries.passive.max() + TIE_MARGIN
         # Two look-up tables that are zero between uses. Only the places in use are ever touched.
         self.columns = np.zeros(n_features, np.intp)
         self.sums = np.zeros(2 * _BLOCK_SUMS + len(targets))
@@ -134,10 +132,10 @@ class Cell:
         """The pairs that may reach their probe's floor, which rises to its k-th best sum."""
         entries, width = self.probes.listed[visits], len(self.targets.items)
         visitor, weights = self.probes.rows[entries] - block.start, self.probes.weights[entries]
-        floors, unlisted = self.floors[block], self.unlisted[block]
+        floors, passive = self.floors[block], self.passive[block]
         # Where sums can dismiss no pair anyway, only the stretches that hold a match are visited.
-        unsummed = floors * np.where(unlisted < (1 - _UNSUMMED) * floors, _UNSUMMED, 1)
-        unknown = unsummed + unlisted
+        unsummed = floors * np.where(passive < (1 - _UNSUMMED) * floors, _UNSUMMED, 1)
+        unknown = unsummed + passive
         least_sums = (floors - unknown)[visitor]
         starts, depths = self.stretches(
             visits, np.maximum(unsummed, self.wanted.tolerance)[visitor]
@@ -172,7 +170,8 @@ class Cell:
             self.floors[probe[kth]] = np.maximum(self.floors[probe[kth]], best)
 
     def _rarest(self, visits: np.ndarray, k: int) -> Iterator[np.ndarray]:
-        """Ever more of each probe's rarest features, whose few pairs raise its floor cheaply."""
+        """Ever more of the rarest features, whose few pairs give a probe without one its floor."""
+        visits = visits[self.lacks_floor[self.probes.rows[self.probes.listed[visits]]]]
         entries = self.probes.listed[visits]
         visitor, features = self.probes.rows[entries], self.probes.features[entries]
         met = np.append(0, np.cumsum(self.list_starts[features + 1] - self.list_starts[features]))

@@ -1,48 +1,42 @@
-"""Bringing together, in cells of bounded size, the vectors that share a feature.
+"""Sending each probe to just those shards of the targets in which it can find a match.
 
-The features' lists of targets are dealt to as many cells as they fill. A probe goes once to each
-cell that has a list in which it can still find a match, as the reaches of ``cell`` tell. Vectors
-without a common feature never meet, and no match is lost.
+Every target lies whole in one shard, so a pair's cosine is summed in one place. A directory says
+how far each shard reaches under each feature (see ``cell``), and a probe goes once to each shard
+where a shared feature could lift a pair to its floor. No match is lost.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first
 from reelrank.operators.arrays import TIE_MARGIN
 from reelrank.operators.cells import in_cells
-from reelrank.operators.partitioning import bucket_of, core_count, count_up_to, lookup, page_of
+from reelrank.operators.partitioning import bucket_of, core_count, count_up_to, lookup, task_count
 from reelrank.operators.ranking import top_k
 from reelrank.operators.similarity.cell import MATCH_SCHEMA, Wanted, score_cell
 from reelrank.operators.similarity.vectors import Vectors
 from reelrank.sources.storage import materialize, temporary_tables
 
-# A feature's list is ordered into bands of falling reach, each this much below the one before.
-_BAND_RATIO = 0.8
-_BANDS = 16
-
 # Fewer probes than this do not repay the lists that a cell builds.
 _MIN_PROBES_PER_CELL = 256
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Sizes, in vector entries, that decide how the work is cut. They never change a result."""
+    """Sizes that decide how the work is cut. They never change an exact result."""
 
     cell_entries: int = 6_000_000
-    """What one task holds of the targets, at about 100 bytes each."""
-    piece_entries: int = 300_000
-    """The pieces into which a long list is cut before it is dealt to the cells."""
+    """The vector entries that one task holds of the targets, at about 100 bytes each."""
     frequency_step: int = 128
-    """Each pass takes features up to this many times as frequent as the pass before."""
+    """Each scouting pass takes features up to this many times as frequent as the pass before."""
 
     @property
     def probe_entries(self) -> int:
-        """What one task holds of the probes."""
+        """The vector entries that one task holds of the probes."""
         return self.cell_entries // 3
 
 
@@ -50,158 +44,126 @@ DEFAULT_LIMITS = Limits()
 
 
 def match_vectors(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> DataFrame:
-    """``(seed, neighbor, cosine)`` for the wanted pairs of originals.
-
-    Passes go from rare features to common ones. After each, a seed's k-th best cosine becomes its
-    floor, which keeps it away from most of the longer lists that follow.
-    """
-    if targets.size.entries <= limits.cell_entries:
-        return _in_one_cell(probes, targets, wanted, limits)
-    frequency, floor = F.col("frequency"), F.lit(float(wanted.floor))
-    spark = targets.distinct.sparkSession
-    with temporary_tables(spark) as keep:
-        target_tails = _tails(targets)
-        probe_tails = target_tails if probes is targets else _tails(probes)
-        (commonest,) = probe_tails.agg(F.zeroifnull(F.max(frequency))).first()
-        found, done = spark.createDataFrame([], f"{MATCH_SCHEMA}, rank int").limit(0), 0
-        while done < commonest:
-            upto = max(done, 1) * limits.frequency_step if wanted.k else commonest
-            in_pass = frequency.between(done + 1, upto)
-            kth = found.filter(F.col("rank") == wanted.k).select("seed", "cosine")
-            visitors = probe_tails.filter(in_pass).join(kth.toDF("item", "cosine"), "item", "left")
-            visitors = visitors.withColumn("floor", F.greatest("cosine", floor))
-            with temporary_tables(spark):
-                dealt = _deal_lists(visitors, target_tails.filter(in_pass), wanted, limits)
-                visits, residents, tasks = _split_busy_groups(*dealt, limits)
-                more = _score_cells(_cut(visits, probes), _cut(residents, targets), wanted, tasks)
-                found = keep(_best(more.union(found.drop("rank")), wanted.k), replacing=found)
-            done = upto
-    return found.drop("rank")
-
-
-def _in_one_cell(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> DataFrame:
-    """With all lists in one cell there is nothing to route: each probe visits one copy of it."""
+    """``(seed, neighbor, cosine)`` for the wanted pairs of originals."""
+    n_shards = math.ceil(targets.size.entries / limits.cell_entries)
+    if n_shards <= 1:
+        return _in_one_shard(probes, targets, wanted, limits)
+    with temporary_tables(targets.distinct.sparkSession) as keep:
+        search = ShardedSearch(probes, targets, wanted, limits, n_shards)
+        return keep(search.matches(search.floors()))
+
+
+class ShardedSearch:
+    """The steps of a search whose targets fill several shards."""
+
+    def __init__(
+        self, probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits, n_shards: int
+    ):
+        self.probes, self.targets, self.wanted, self.limits = probes, targets, wanted, limits
+        self.shard = bucket_of(n_shards, "item").alias("shard")
+        self.reaches = materialize(_reaches(probes))
+        listed = self.reaches if probes is targets else _reaches(targets)
+        self.directory = materialize(
+            listed.groupBy("feature", self.shard).agg(F.max("reach").alias("shard_reach"))
+        )
+
+    def floors(self) -> DataFrame:
+        """``(item, floor)``: for each probe, a cosine that its wanted matches are sure to reach.
+
+        Rare features have short lists, and what a pair gains from them alone is at most its cosine.
+        A probe therefore scouts with ever less rare ones until it has k pairs, and takes the k-th.
+        """
+        k, step = self.wanted.k, self.limits.frequency_step
+        least = F.lit(float(self.wanted.floor))
+        known = self.probes.distinct.select("item", F.lit(None).cast("double").alias("floor"))
+        rarity = step
+        while k and rarity <= max(step, self.targets.size.vectors / step):
+            waiting = known.filter(F.col("floor").isNull()).withColumn("floor", least)
+            kth = self.matches(waiting, rarity).groupBy(F.col("seed").alias("item"))
+            found = kth.agg(F.when(F.count("*") == k, F.min("cosine")).alias("kth"))
+            raised = known.join(found, "item", "left").select("item", F.coalesce("floor", "kth"))
+            known = materialize(raised.toDF("item", "floor"), replacing=known)
+            rarity *= step
+        return known.withColumn("floor", F.greatest("floor", least))
+
+    def visits(self, floors: DataFrame, rarity: int | None = None) -> DataFrame:
+        """``(item, shard)`` for the probes in ``floors``, by features up to ``rarity`` or all."""
+        reaches = self.reaches.filter(F.col("frequency") <= rarity) if rarity else self.reaches
+        least = F.greatest(F.col("floor"), F.lit(self.wanted.tolerance)) - TIE_MARGIN
+        hopeful = reaches.join(floors, "item").filter(F.col("reach") >= least)
+        met = lookup(hopeful, self.directory, "feature")
+        close = met.filter(F.col("reach") * F.col("shard_reach") >= least)
+        return close.select("item", "shard").distinct()
+
+    def matches(self, floors: DataFrame, rarity: int | None = None) -> DataFrame:
+        """The wanted pairs of the probes in ``floors``, by features up to ``rarity`` or all."""
+        probes, targets = (_rare_part(side, rarity) for side in (self.probes, self.targets))
+        sizes = probes.select("item", F.size("weights").alias("size"))
+        visits = materialize(self.visits(floors, rarity).join(sizes, "item"))
+        # A shard has as many cells as its visitors fill. This window has one row for each shard.
+        shards = materialize(
+            visits.groupBy("shard")
+            .agg(F.ceil(F.sum("size") / self.limits.probe_entries).alias("cells"))
+            .withColumn("end", F.sum("cells").over(Window.orderBy("shard")))
+        )
+        (n_cells,) = shards.agg(F.coalesce(F.max("end"), F.lit(1))).first()
+        cells, cell = F.col("cells"), (F.col("end") - F.col("copy")).cast("int").alias("cell")
+        # The shard joins the hash, which would otherwise repeat the one that chose the shard.
+        copy = bucket_of(cells, "item", "shard") + 1
+        placed = lookup(visits, shards, "shard").withColumn("copy", copy)
+        visitors = placed.select("item", cell).join(probes.join(floors, "item"), "item")
+        copies = count_up_to(cells, shards, "copy").select("shard", cell)
+        residents = lookup(targets.withColumn("shard", self.shard), copies, "shard")
+        found = _score_cells(visitors, residents, self.wanted, min(n_cells, task_count(visits)))
+        if self.wanted.k is None:
+            return found
+        return top_k(found, self.wanted.k, best_first("cosine", "neighbor"), ["seed"]).drop("rank")
+
+
+def _in_one_shard(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> DataFrame:
+    """With a single shard there is nothing to route: each probe visits one copy of it."""
     copies = max(
         1,
         math.ceil(probes.size.entries / limits.probe_entries),
         min(core_count(probes.distinct), probes.size.vectors // _MIN_PROBES_PER_CELL),
     )
-    size = F.size("weights")
-    everywhere = {"listed": F.slice(F.sequence(F.lit(0), size), F.col("n_passive") + 2, size)}
-    visits = everywhere | {"cell": bucket_of(copies, "item"), "floor": F.lit(float(wanted.floor))}
-    residence = everywhere | {"cell": F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))}
+    visit = {"cell": bucket_of(copies, "item"), "floor": F.lit(float(wanted.floor))}
+    residence = {"cell": F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))}
     return _score_cells(
-        probes.distinct.withColumns(visits), targets.distinct.withColumns(residence), wanted, copies
+        probes.distinct.withColumns(visit), targets.distinct.withColumns(residence), wanted, copies
     )
 
 
-def _tails(vectors: Vectors) -> DataFrame:
-    """The ``size`` and ``reach`` of each vector's tail at each feature that is not passive."""
+def _reaches(vectors: Vectors) -> DataFrame:
+    """``(item, feature, frequency, reach)`` for each vector's features that are not passive."""
     entries = vectors.distinct.select(
         "item",
-        "n_passive",
-        F.size("weights").alias("n_entries"),
+        (F.size("weights") - F.col("n_passive")).alias("n_active"),
         F.posexplode(F.arrays_zip("features", "weights", "frequencies")).alias("place", "entry"),
     )
     onwards = Window.partitionBy("item").orderBy(F.desc("place"))
-    tails = entries.select(
+    reach = F.sqrt(F.sum(F.col("entry.weights") ** 2).over(onwards))
+    active = entries.withColumn("reach", reach).filter(F.col("place") < F.col("n_active"))
+    return active.select(
         "item",
-        "n_passive",
         F.col("entry.features").alias("feature"),
         F.col("entry.frequencies").alias("frequency"),
-        (F.col("n_entries") - F.col("place")).alias("size"),
-        F.sqrt(F.sum(F.col("entry.weights") ** 2).over(onwards)).alias("reach"),
-    )
-    return materialize(tails.filter(F.col("size") > F.col("n_passive")).drop("n_passive"))
-
-
-def _deal_lists(
-    probe_tails: DataFrame, target_tails: DataFrame, wanted: Wanted, limits: Limits
-) -> tuple[DataFrame, DataFrame, int]:
-    """The groups that each probe must visit, the groups each target is in, and how many there are.
-
-    A feature's list of targets is laid out by band and cut into pieces. A probe visits the pieces
-    that can reach its floor, and pieces without a visitor stay at home. The others are hashed into
-    groups, and a vector is sent to a group once, with all features under which it is ``listed``.
-    """
-    band, edges, depth = F.col("band"), F.col("edges"), F.col("depth")
-    banded = target_tails.withColumn("band", _band(F.col("reach")))
-    sizes_before = (F.sum(F.when(band < b, F.col("size")).otherwise(0)) for b in range(_BANDS + 1))
-    lists = materialize(banded.groupBy("feature").agg(F.array(*sizes_before).alias("edges")))
-    least_reach = F.greatest(F.col("floor") - TIE_MARGIN, F.lit(wanted.tolerance)) / F.col("reach")
-    hopeful = materialize(
-        probe_tails.filter(least_reach <= 1)
-        .join(lists, "feature")
-        .select("item", "feature", "size", "floor", edges[_band(least_reach) + 1].alias("depth"))
-        .withColumn("depth", F.ceil(depth / limits.piece_entries))
-        .filter(depth > 0)
-    )
-    visited = lists.join(hopeful.groupBy("feature").agg(F.max(depth).alias("depth")), "feature")
-    (n_entries,) = visited.agg(F.sum(F.least(edges[_BANDS], depth * limits.piece_entries))).first()
-    groups = max(core_count(lists), math.ceil((n_entries or 0) / limits.cell_entries))
-
-    def once_per_group(pieces: DataFrame, *keys: str) -> DataFrame:
-        group = bucket_of(groups, "feature", F.col("piece").cast("long")).alias("group")
-        return pieces.groupBy("item", group, *keys).agg(
-            F.max("size").alias("size"), F.collect_set("size").alias("listed")
-        )
-
-    offset = edges[band] + F.pmod(F.xxhash64("item"), edges[band + 1] - edges[band])
-    piece = F.floor(offset / limits.piece_entries) + 1
-    residents = lookup(banded, visited, "feature").withColumn("piece", piece)
-    visits = materialize(once_per_group(count_up_to(depth, hopeful, "piece"), "floor"))
-    return visits, once_per_group(residents.filter(F.col("piece") <= depth)), groups
-
-
-def _split_busy_groups(
-    visits: DataFrame, residents: DataFrame, groups: int, limits: Limits
-) -> tuple[DataFrame, DataFrame, int]:
-    """Both sides with their ``cell``, and the number of tasks that they call for.
-
-    A group is one cell of the same number, unless its visitors need further cells, each with a
-    copy of its residents. Those are numbered in a window with fewer rows than there are tasks.
-    """
-    extra, copy = F.col("extra"), F.col("copy")
-    busy = materialize(
-        visits.groupBy("group")
-        .agg(F.floor(F.sum("size") / limits.probe_entries).alias("extra"))
-        .filter(extra > 0)
-        .withColumn("end", groups + F.sum(extra).over(Window.orderBy("group")))
-    )
-    visits, residents = (
-        side.join(busy, "group", "left").fillna({"extra": 0}) for side in (visits, residents)
-    )
-    cell = F.when(copy > extra, F.col("group")).otherwise(F.col("end") - copy).cast("int")
-    n_extra = busy.agg(F.sum(extra)).first()[0] or 0
-    return (
-        visits.withColumn("copy", page_of(extra + 1, "item")).withColumn("cell", cell),
-        count_up_to(extra + 1, residents, "copy").withColumn("cell", cell),
-        groups + n_extra,
+        "reach",
     )
 
 
-def _band(reach: Column) -> Column:
-    """The band of a reach; the last one for a reach that is not positive."""
-    steps = F.floor(F.log(_BAND_RATIO, F.least(reach, F.lit(1.0))))
-    return F.least(steps, F.lit(_BANDS - 1)).cast("int")
-
-
-def _cut(placed: DataFrame, vectors: Vectors) -> DataFrame:
-    size = F.col("size")
-    return placed.join(vectors.distinct, "item").withColumns(
-        {name: F.slice(name, -size, size) for name in ("features", "weights")}
-    )
+def _rare_part(vectors: Vectors, rarity: int | None) -> DataFrame:
+    """The vectors without passive features and those commoner than ``rarity``; whole without it."""
+    if rarity is None:
+        return vectors.distinct
+    active = F.slice("frequencies", 1, F.size("frequencies") - F.col("n_passive"))
+    n_rare = F.size(F.filter(active, lambda frequency: frequency <= rarity))
+    heads = {name: F.slice(name, 1, F.col("n_rare")) for name in ("features", "weights")}
+    counted = vectors.distinct.withColumn("n_rare", n_rare).filter(F.col("n_rare") > 0)
+    return counted.withColumns(heads | {"n_passive": F.lit(0)})
 
 
 def _score_cells(probes: DataFrame, targets: DataFrame, wanted: Wanted, tasks: int) -> DataFrame:
-    vector = ("cell", "item", "features", "weights", "listed")
+    vector = ("cell", "item", "features", "weights", "n_passive")
     probes, targets = probes.select(*vector, "floor"), targets.select(*vector)
     return in_cells(probes, targets, partial(score_cell, wanted=wanted), MATCH_SCHEMA, tasks)
-
-
-def _best(found: DataFrame, k: int | None) -> DataFrame:
-    """Each pair once, with the highest of its cosines, which is its whole one; cut to ``k``."""
-    whole = found.groupBy("seed", "neighbor").agg(F.max("cosine").alias("cosine"))
-    if k is None:
-        return whole.withColumn("rank", F.lit(0))
-    return top_k(whole, k, best_first("cosine", "neighbor"), ["seed"])

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.operators.similarity import cell, neighbors
-from reelrank.operators.similarity.routing import Limits
+from reelrank.operators.similarity.routing import Limits, ShardedSearch
 from reelrank.operators.similarity.vectors import pack_vectors
 from tests.helpers import assert_close, frame, tuples
 
@@ -16,7 +16,7 @@ K = 5
 PASSIVE = {"genre 0", "genre 1"}
 WITHOUT_VECTOR = [-5, 2, 10_000]
 
-ROUTED = Limits(cell_entries=100, piece_entries=40, frequency_step=16)
+ROUTED = Limits(cell_entries=100, frequency_step=16)
 PLANS = pytest.mark.parametrize("limits", [Limits(), ROUTED], ids=["one cell", "many cells"])
 
 
@@ -140,6 +140,21 @@ def test_spanning_pairs_are_few_and_connect_the_same_items(collection, limits, m
     assert len(pairs) < len(all_pairs) / 10
 
 
+@pytest.mark.parametrize(("family_size", "step"), [(4, 16), (6, 4)])
+def test_a_probe_visits_only_the_shards_of_its_family(spark, family_size, step):
+    """All share one feature. Families of six are found only by the second scouting pass."""
+    n_vectors, n_shards = 120, 24
+    family = {item: item // family_size for item in range(n_vectors)}
+    postings = [(item, -1, 1.0, n_vectors) for item in family]
+    postings += [(item, family[item], 3.0 + item % family_size, family_size) for item in family]
+    schema = "item bigint, feature bigint, weight double, frequency bigint"
+    vectors = pack_vectors(frame(spark, schema, postings))
+    search = ShardedSearch(vectors, vectors, cell.Wanted(3), Limits(frequency_step=step), n_shards)
+    shards = dict(tuples(vectors.distinct.select("item", search.shard)))
+    expected = {(a, shards[b]) for a in shards for b in shards if family[a] == family[b]}
+    assert tuples(search.visits(search.floors())) == sorted(expected)
+
+
 def compared_pairs(monkeypatch, features: np.ndarray, wanted: cell.Wanted) -> int:
     """How many pairs a cell looks at, for rows of equally weighted features, rarest first."""
     n_vectors, size = features.shape
@@ -148,7 +163,7 @@ def compared_pairs(monkeypatch, features: np.ndarray, wanted: cell.Wanted) -> in
             "item": np.arange(n_vectors),
             "features": features.tolist(),
             "weights": [[size**-0.5] * size] * n_vectors,
-            "listed": [list(range(1, size + 1))] * n_vectors,
+            "n_passive": np.zeros(n_vectors, int),
             "floor": np.zeros(n_vectors),
         }
     )
