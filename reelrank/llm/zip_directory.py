@@ -11,7 +11,7 @@ from typing import BinaryIO
 _END = b"PK\x05\x06", struct.Struct("<H4xH4xIH")
 _ZIP64_LOCATOR = b"PK\x06\x07", struct.Struct("<4xQ4x")
 _ZIP64_END = b"PK\x06\x06", struct.Struct("<12xI12xQ8xQ")
-_ENTRY = b"PK\x01\x02", struct.Struct("<4xHH8xIIHHH8xI")
+_ENTRY = b"PK\x01\x02", struct.Struct("<4xHH4xIIIHHH8xI")
 _LOCAL_HEADER = b"PK\x03\x04", struct.Struct("<22xHH")
 
 _END_BYTES, _LOCATOR_BYTES, _MAX_COMMENT_BYTES = 22, 20, 0xFFFF
@@ -28,6 +28,7 @@ class Member:
     name: str
     method: int
     is_encrypted: bool
+    crc32: int
     stored_bytes: int
     header_offset: int
 
@@ -64,11 +65,19 @@ def content_range(source: BinaryIO, member: Member) -> range:
 
 
 def read_member(source: BinaryIO, member: Member) -> Iterator[bytes]:
-    """The content of a stored or deflated member, in chunks of bounded size."""
+    """The content of a stored or deflated member, in chunks of bounded size.
+
+    Content that differs from its checksum raises ``ValueError`` after the last chunk.
+    """
     if member.is_encrypted or member.method not in (_STORED, _DEFLATED):
         raise ValueError(f"{member.name} is encrypted or uses an unknown compression")
     chunks = read_range(source, content_range(source, member))
-    return chunks if member.is_stored else inflate(chunks, -zlib.MAX_WBITS)
+    crc32 = 0
+    for chunk in chunks if member.is_stored else inflate(chunks, -zlib.MAX_WBITS):
+        crc32 = zlib.crc32(chunk, crc32)
+        yield chunk
+    if crc32 != member.crc32:
+        raise ValueError(f"{member.name} does not match its checksum")
 
 
 def read_range(source: BinaryIO, places: range) -> Iterator[bytes]:
@@ -106,17 +115,15 @@ def _find_end(source: BinaryIO) -> int:
 
 
 def _read_entry(source: BinaryIO) -> Member:
-    flags, method, stored_bytes, size, *lengths, header_offset = _read_record(source, *_ENTRY)
+    flags, method, crc32, stored_bytes, size, *lengths, offset = _read_record(source, *_ENTRY)
     name, extra, _ = (_read_exactly(source, length) for length in lengths)
     # The ZIP64 field holds, in this order, just those numbers that did not fit.
     wide = _zip64_numbers(extra)
-    numbers = [
-        next(wide, None) if n == _SEE_ZIP64 else n for n in (size, stored_bytes, header_offset)
-    ]
+    numbers = [next(wide, None) if n == _SEE_ZIP64 else n for n in (size, stored_bytes, offset)]
     if None in numbers:
         raise ValueError("a directory entry lacks its ZIP64 field")
     encoding = "utf-8" if flags & _UTF8_NAME else "cp437"
-    return Member(name.decode(encoding), method, bool(flags & _ENCRYPTED), *numbers[1:])
+    return Member(name.decode(encoding), method, bool(flags & _ENCRYPTED), crc32, *numbers[1:])
 
 
 def _zip64_numbers(extra: bytes) -> Iterator[int]:

@@ -4,6 +4,7 @@ import gzip
 import io
 import json
 import random
+import re
 import zipfile
 from collections import Counter
 
@@ -116,8 +117,10 @@ def test_other_layouts_and_damage_affect_only_themselves(spark, tmp_path):
     ]
     packed = [gzip.compress(record) for record in plain]
     archive, index = {"archive/a.warc.gz": b"".join(packed)}, index_of("a.warc.gz", packed)
-    # The damage to the last five packages is made up for the test.
+    # The damage to the last six packages is made up for the test.
     flipped = b"".join(packed).replace(packed[0][12:20], b"\xff" * 8, 1)
+    second = b'"offset": "%d"' % len(packed[0])
+    misled = zipped(archive | {"i.cdxj": index}).replace(second, re.sub(rb"\d", b"0", second))
     packages = {
         "gzip_index": (zipped(archive | {"indexes/i.cdx.gz": gzip.compress(index)}), 3, 0),
         "no_index": (zipped(archive | {"b.warc": b"".join(plain)}), 6, 0),
@@ -125,6 +128,7 @@ def test_other_layouts_and_damage_affect_only_themselves(spark, tmp_path):
         "nothing": (zipped({}), 0, 0),
         "deflated": (zipped(archive, deflated=archive), 0, 1),
         "bad_index": (zipped(archive | {"i.cdxj": index + b"\nbroken"}), 3, 0),
+        "wrong_offset": (misled, 3, 0),
         "bad_record": (zipped({"archive/a.warc.gz": flipped, "i.cdxj": index}), 2, 1),
         "short_archive": (zipped({"a.warc.gz": b"".join(packed)[:-9]}), 2, 1),
         "cut_off": (zipped(archive)[:-30], 0, 1),
