@@ -23,13 +23,14 @@ def lookup(facts: DataFrame, details: DataFrame, on, how: str = "inner") -> Data
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table of a few numbers and strings for broadcast, if it measures small.
+    """Mark a stored table of numbers, strings and lists of numbers for broadcast, if it is small.
 
     Adaptive execution would find that out only after shuffling the other side, which is the cost
     to avoid when that side holds whole texts. A larger table is left to a shuffle join.
     """
-    texts = (name for name, data_type in table.dtypes if data_type in ("string", "binary"))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(_ROW_BYTES))
+    sizes = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    sizes += [8 * F.array_size(name) for name, kind in table.dtypes if kind.startswith("array")]
+    row_bytes = sum(map(F.zeroifnull, sizes), F.lit(_ROW_BYTES))
     (total,) = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
     return F.broadcast(table) if total <= _MAX_BROADCAST_BYTES else table
 

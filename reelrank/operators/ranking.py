@@ -37,7 +37,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Number all rows in ``order`` without gaps, in parallel.
+    """Number all rows in ``order`` without gaps, in parallel; as they lie, if ``order`` is empty.
 
     The rows are sorted into ranges and counted within each; a range then adds the sizes of those
     before it. They are stored in between because range boundaries come from a sample, which a
@@ -71,4 +71,4 @@ def running_total(rows: DataFrame, order: Order, amount: Column, name: str) -> D
 
 def _stored_ranges(rows: DataFrame, order: Order) -> DataFrame:
     places = {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*order).withColumns(places))
+    return materialize((rows.orderBy(*order) if order else rows).withColumns(places))
