@@ -38,18 +38,23 @@ def map_column(rows: DataFrame, column: str, compute: Compute, schema: str) -> D
     result = StructType([*(rows.schema[at] for at in kept), *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch[some] for some in chunks(sizes_of(batch[source]), _SLICE_SIZE)):
-                columns = [*(part[at] for at in kept), *compute(part[source])]
-                yield pa.record_batch(columns, result.names)
-        # The worker lives on beside later stages that need the executor's memory for the JVM.
-        pa.default_memory_pool().release_unused()
+        for part in slices(batches, source):
+            columns = [*(part[at] for at in kept), *compute(part[source])]
+            yield pa.record_batch(columns, result.names)
 
     ship_package(rows.sparkSession)
     by_position = rows.toDF(*(f"column_{at}" for at in range(len(rows.columns))))
     return by_position.mapInArrow(run, result)
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
+    """A task's rows, as many at a time as make a few megabytes of the text or list ``column``."""
+    for batch in batches:
+        yield from (batch[some] for some in chunks(sizes_of(batch[column]), _SLICE_SIZE))
+    # The worker lives on beside later stages that need the executor's memory for the JVM.
+    pa.default_memory_pool().release_unused()
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A join key that tells documents apart even where ids are null or used for several texts."""
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
