@@ -1,7 +1,9 @@
 """The corpus operators applied to whole tables, with the settings that we run them with.
 
-``data_dir`` holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic),
-``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+``data_dir`` holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``benchmark`` (item_id,
+text), each as ``<name>.parquet``. A job that is given a ``model_dir`` uses the model that is stored
+there, and fits and stores one only if there is none.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +14,18 @@ from reelrank.llm.archive_reader import locate_records, read_records, resolve_re
 from reelrank.llm.archive_writer import PAGE_ID_HEADER, write_archives
 from reelrank.llm.grid_join import near_duplicate_vectors
 from reelrank.llm.jaccard_join import near_duplicate_groups
+from reelrank.llm.language_id import LanguageModel, fit_languages, identify_languages
+from reelrank.llm.lexical_index import build_index
+from reelrank.llm.lexical_search import search
 from reelrank.llm.line_dedup import remove_boilerplate
+from reelrank.llm.model_store import stored_or_fitted
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.quality import fit_quality, score_quality
 from reelrank.llm.secret_candidates import RULE_KINDS
 from reelrank.llm.secret_scan import find_secrets, fit_scanner, spans_text, starter_findings
 from reelrank.llm.toxicity import fit_toxicity, score_toxicity
 from reelrank.llm.vocabulary import load_vocabulary
+from reelrank.llm.whitening import Whitening, fit_whitening, whiten
 from reelrank.llm.winnowing import fingerprint_documents
 from reelrank.sources.storage import materialize, output_folder
 
@@ -32,9 +39,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def is_held_out() -> Column:
-    """Whether ``doc_id`` is in the third of all ids whose labels are kept for evaluation."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+def is_held_out(n_folds: int = 3, fold: int = 1) -> Column:
+    """Whether ``doc_id`` is in the fold of all ids whose labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,5 +172,36 @@ def quality_grades(spark: SparkSession, data_dir: str, min_probability: float =
     )
 
 
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, n_components: int = 16, model_dir: str | None = None
+) -> DataFrame:
+    """Each embedding along its leading principal axes, with unit variance on every one."""
+    rows = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = stored_or_fitted(spark, Whitening, model_dir, lambda: fit_whitening(rows, n_components))
+    return whiten(rows, model).drop("embedding")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each benchmark item, the ``k`` documents that match it best by BM25: its likely leaks."""
+    index = build_index(_texts(spark, data_dir))
+    return search(index, read_corpus_table(spark, data_dir, "benchmark"), k)
+
+
+def document_languages(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Each document's language, by prototypes that have not seen a held-out quarter of them."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(n_folds=4, fold=2)
+    known = docs.filter(~held_out)
+    model = stored_or_fitted(spark, LanguageModel, model_dir, lambda: fit_languages(known))
+    return identify_languages(_texts(spark, data_dir), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
+        F.col("language_margin").alias("margin"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -93,3 +93,30 @@ SELECT doc_id, if(n_removed > 0, coalesce(rest, ''), text) AS text,
        if(text <> '', len(parts), 0) AS n_lines, coalesce(n_removed, 0) AS n_removed_lines
 FROM split LEFT JOIN cleaned USING (doc_id)
 """
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+)) AS term"""
+
+BENCHMARK_MATCHES = f"""
+WITH counts AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY ALL
+),
+lengths AS (SELECT doc_id, sum(tf) AS length FROM counts GROUP BY doc_id),
+corpus AS (SELECT count(*) AS n_docs, sum(length) AS n_terms FROM lengths),
+norms AS (SELECT doc_id, 100 - 75 + 75 * length * n_docs // n_terms AS m FROM lengths, corpus),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, n_docs
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} FROM benchmark)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id)
+    GROUP BY item_id, doc_id HAVING score > 0
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 10
+"""

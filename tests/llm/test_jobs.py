@@ -1,6 +1,7 @@
 """The corpus jobs on whole tables: against SQL where it can say, else against held-out labels."""
 
 import hashlib
+import zlib
 from pathlib import Path
 
 import duckdb
@@ -13,7 +14,7 @@ import pytest
 from reelrank.llm import jobs, jobs_sql
 from tests.helpers import assert_same_table
 
-TABLES = ("documents", "labels", "embeddings", "pages")
+TABLES = ("documents", "labels", "embeddings", "pages", "benchmark")
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,13 @@ def write(tables: dict[str, pa.Table], folder: Path) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["embedding_duplicates", "archive_pages", "near_duplicate_documents", "boilerplate_free_texts"],
+    [
+        "embedding_duplicates",
+        "archive_pages",
+        "near_duplicate_documents",
+        "boilerplate_free_texts",
+        "benchmark_matches",
+    ],
 )
 def test_job_matches_its_sql(spark, tables, corpus_dir, name, for_this_name):
     def check(job: str) -> None:
@@ -75,6 +82,20 @@ def test_held_out_labels_are_predicted_but_never_learned(
     assert_same_table(job(spark, write(misleading, tmp_path)).toArrow(), result)
 
 
+def test_held_out_languages_are_predicted_but_never_learned(spark, tables, corpus_dir, tmp_path):
+    result = jobs.document_languages(spark, corpus_dir).toArrow()
+    rows = tables["documents"].join(result, "doc_id")
+    folds = [zlib.crc32(str(doc_id).encode()) % 4 for doc_id in rows["doc_id"].to_pylist()]
+    assert rows["held_out"].to_pylist() == [fold == 2 for fold in folds]
+    held_out = rows.filter(rows["held_out"])
+    assert np.mean(pc.equal(held_out["lang"], held_out["lang_pred"]).to_numpy()) > 0.98
+
+    misleading = pc.if_else(rows["held_out"], "xx", rows["lang"])
+    documents = rows.select(["doc_id", "text"]).append_column("lang", misleading)
+    again = jobs.document_languages(spark, write({"documents": documents}, tmp_path))
+    assert_same_table(again.toArrow(), result)
+
+
 def test_ids_decode_to_the_text(spark, tables, corpus_dir):
     rows = jobs.token_round_trip(spark, corpus_dir).toArrow().join(tables["documents"], "doc_id")
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in rows["text"].to_pylist()]
