@@ -1,93 +1,54 @@
-"""Typed title patterns: regular expressions in Java syntax, searched without regard to case."""
+"""Typed title patterns: regular expressions in Python's syntax, searched without regard to case.
 
+A match in the JVM can backtrack without end and cannot be stopped, so these columns hand batches of
+titles to ``regexes``. Tasks must be able to import this package; see ``storage.ship_package``.
+"""
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelrank.functions.binding import once
+from reelrank.functions import regexes
+
+
+def title_matches(title: Column, pattern: str) -> Column:
+    """Whether ``pattern`` is found anywhere in ``title``; null if that is null or undecided."""
+    if regexes.parse(pattern) is None:
+        raise ValueError(f"{pattern!r} is no valid regular expression")
+
+    def search(titles: pa.Array) -> pa.Array:
+        found = regexes.search(pattern, titles.fill_null("").to_pylist())
+        return pc.if_else(titles.is_valid(), found, None)
 
-# Ignore case in every script, and let only "\n" end a line.
-_FLAGS = "(?iud)"
+    return F.arrow_udf(search, "boolean")(title)
 
-# Inline flags, quoting and escapes with arguments change how the text after them is read.
-_CHANGES_READING = r"\(\?[^:=!<]|\\(?![dDsSwWbBAZz](?!\{))[0-9A-Za-z]"
-_ESCAPE_OR_CLASS = r"(?s)\\.|\[\^?+(?:[^\[\]\\]|\\.)++\]"
-_INNERMOST_GROUP = r"\([^()\[]*+\)"
-_GROUP_DEPTH = 3
-_OPTIONAL_ATOM = r"(?s)[^|]\+?(?:[?*]|\{[^}]*+\})++"
-# Flags at the start that leave plain text as it is.
-_HARMLESS_FLAGS = r"\A\(\?[imsu]+\)"
-# What precedes, is inside and follows a pattern's first group, if that is plain and not repeated.
-_FIRST_GROUP = r"(?s)\A([^|(\[]*+)\((?:\?:|(?!\?))([^()\[]*+)\)(?![?*+{])(.*+)"
 
-# Choices multiply the work at each place in a title, and each repetition multiplies it by the
-# title's length. Within these bounds a match needs under a second and little stack.
-_MAX_CHOICES, _MAX_PATTERN_CHARS, _MAX_REPEATED_OVER = 4, 400, 300
-# A repeated group or reference, a large count, or the flag under which spaces could hide either.
-_COSTLY_REPEAT = r"(?:\)|\\[XR1-9E]|>)[*+{]|\{[0-9]{3}|\(\?[a-zA-Z-]*x"
+def each_matches(titles: Column, pattern: Column) -> Column:
+    """:func:`title_matches` for each of an array of titles, with a valid pattern for each row."""
 
+    def search(pages: pa.Array, patterns: pa.Array) -> pa.Array:
+        rows = zip(patterns.to_pylist(), pages)
+        found = [regexes.search(typed, page.as_py()) for typed, page in rows]
+        offsets = pc.subtract(pages.offsets, pages.offsets[0])
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(found))
 
-def is_valid_pattern(pattern: Column) -> Column:
-    """Whether the engine that will run ``pattern`` can compile it; false for null."""
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), _flagged(pattern))
-    return compiled.isNotNull()
+    return F.arrow_udf(search, "array<boolean>")(titles, pattern)
 
 
-def title_matches(title: Column, pattern: Column) -> Column:
-    """Whether ``pattern`` is found anywhere in ``title``. The pattern must be valid."""
-    return F.regexp_like(title, _flagged(pattern))
+def required_texts(pattern: Column) -> Column:
+    """Texts of which every match contains one, in some case; null unless ``pattern`` is valid."""
 
+    def read(patterns: pa.Array) -> pa.Array:
+        trees = map(regexes.parse, patterns.to_pylist())
+        texts = [None if tree is None else regexes.required_texts(tree) for tree in trees]
+        return pa.array(texts, pa.list_(pa.string()))
 
-def longest_safe_title(pattern: Column) -> Column:
-    """Up to what length of title :func:`title_matches` is sure to end soon; -1 if for none."""
-    n_repeats = F.regexp_count(pattern, F.lit("[*+{]"))
-    n_choices = F.regexp_count(pattern, F.lit("[?|]"))
-    return (
-        F.when((F.length(pattern) > _MAX_PATTERN_CHARS) | (n_choices > _MAX_CHOICES), -1)
-        .when(n_repeats == 0, 2**31 - 1)
-        .when((n_repeats == 1) & ~pattern.rlike(_COSTLY_REPEAT), _MAX_REPEATED_OVER)
-        .otherwise(-1)
-    )
+    return F.arrow_udf(read, "array<string>")(pattern)
 
 
 def fold_case(text: Column) -> Column:
     """A form of ``text`` that is the same for any two texts that a pattern takes as equal."""
-    combining_dot = F.lit("\u0307")
+    combining_dot = F.lit("\N{COMBINING DOT ABOVE}")
     # Lower-casing a dotted capital I leaves its dot behind, yet patterns take it for a plain i.
     return F.upper(F.replace(F.lower(text), combining_dot, F.lit("")))
-
-
-def required_literals(pattern: Column) -> Column:
-    """For each alternative of a valid pattern, case-folded texts that any match must contain.
-
-    ``^(the )?old.*man|seas?`` gives ``[["OLD", "MAN"], ["SEA"]]`` and ``(old|sea) man`` gives
-    ``[["OLD", " MAN"], ["SEA", " MAN"]]``, apart from empty texts. The reading is cautious: it may
-    leave out a required text, but never lists an optional one.
-    """
-
-    def without_groups(text: Column) -> Column:
-        for _ in range(_GROUP_DEPTH):
-            text = F.regexp_replace(text, _INNERMOST_GROUP, ".")
-        return text
-
-    def alternatives(text: Column) -> Column:
-        before, inside, after = (F.regexp_extract(text, _FIRST_GROUP, part) for part in (1, 2, 3))
-        rest = without_groups(after)
-        opened = F.transform(
-            F.split(inside, r"\|"), lambda one: F.concat_ws(".", before, one, rest)
-        )
-        is_short = F.length(text) <= _MAX_PATTERN_CHARS
-        can_open = is_short & inside.contains("|") & ~rest.contains("|")
-        return F.when(can_open, F.array_join(opened, "|")).otherwise(without_groups(text))
-
-    def literals(outline: Column) -> Column:
-        plain = F.regexp_replace(outline, _OPTIONAL_ATOM, ".")
-        unclear = bare.rlike(_CHANGES_READING) | outline.rlike(r"[(\[]") | plain.contains("{")
-        choices = F.split(fold_case(F.when(unclear, "").otherwise(plain)), r"\|")
-        return F.transform(choices, lambda choice: F.split(choice, r"[.^$+]+"))
-
-    bare = F.regexp_replace(pattern, _HARMLESS_FLAGS, "")
-    return once(once(F.regexp_replace(bare, _ESCAPE_OR_CLASS, "."), alternatives), literals)
-
-
-def _flagged(pattern: Column) -> Column:
-    return F.concat(F.lit(_FLAGS), pattern)

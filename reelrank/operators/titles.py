@@ -1,6 +1,7 @@
 """Finding films by a typed pattern, without testing every request against every title.
 
 A pattern is joined to titles on a substring that all its matches have, and only those are tested.
+Each test has a bounded cost and depends on nothing but its pattern and its title.
 """
 
 from dataclasses import dataclass
@@ -9,16 +10,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.patterns import (
-    fold_case,
-    is_valid_pattern,
-    longest_safe_title,
-    required_literals,
-    title_matches,
-)
-from reelrank.operators.guarded_search import first_outcomes
+from reelrank.functions.patterns import each_matches, fold_case, required_texts, title_matches
 from reelrank.operators.partitioning import count_up_to, lookup, page_of, spread
-from reelrank.sources.storage import materialize, write_table
+from reelrank.sources.storage import materialize, ship_package, write_table
 
 # Titles are indexed by their substrings of these lengths. Every title has the empty one.
 _GRAM_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 12, 16)
@@ -56,36 +50,42 @@ class TitleIndex:
     def resolve(self, requests: DataFrame) -> DataFrame:
         """Add to each request a ``status``, and the ``seed`` and ``title`` of its first match.
 
-        The status is ``ok``, ``not_found`` or ``invalid_pattern``; the last is also that of a
-        pattern that runs away before its first match. Each distinct pattern is resolved once, and
-        one that is settled within a range of titles does not meet the later ranges.
+        The status is ``invalid_pattern`` for a null or invalid expression, which the pattern alone
+        decides, and else ``ok`` or ``not_found``. A title on which backtracking runs out of steps
+        counts as no match, and ``is_certain`` is false if such a title comes before the answer.
+
+        Each distinct pattern is resolved once, and one that has its match within a range of titles
+        does not meet the later ranges.
         """
-        patterns = materialize(
-            requests.select("pattern").distinct().filter(is_valid_pattern(F.col("pattern")))
-        )
+        ship_package(requests.sparkSession)
+        typed = spread(requests.select("pattern").distinct(), "pattern")
+        patterns = materialize(typed.withColumn("texts", required_texts(F.col("pattern")))).dropna()
         keys, holders = _join_keys(patterns, self.grams)
 
         def search(waiting: DataFrame, in_range: Column) -> DataFrame:
-            return _first_outcome(_possible_matches(waiting, holders.filter(in_range), self.titles))
+            return _first_matches(_possible_matches(waiting, holders.filter(in_range), self.titles))
 
         first_range, *later_ranges = _ranges(keys, holders)
-        settled, stored = search(keys, first_range), None
+        found, stored = search(keys, first_range), None
         for in_range in later_ranges:
-            stored = materialize(settled, replacing=stored)
-            settled = stored.union(search(keys.join(stored, "pattern", "left_anti"), in_range))
-        is_match = F.col("first.title").isNotNull()
-        outcomes = patterns.join(settled, "pattern", "left").select(
+            stored = materialize(found, replacing=stored)
+            waiting = keys.join(stored.dropna(subset="first"), "pattern", "left_anti")
+            found = _earliest(stored.union(search(waiting, in_range)))
+        seed, undecided = F.col("first.seed"), F.col("undecided")
+        outcomes = patterns.join(found, "pattern", "left").select(
             "pattern",
-            F.when(is_match, F.col("first.seed")).alias("seed"),
-            "first.title",
-            F.when(F.col("first").isNull(), "not_found").when(is_match, "ok").alias("status"),
+            "first.*",
+            F.when(seed.isNull(), "not_found").otherwise("ok").alias("status"),
+            F.coalesce(seed < undecided, undecided.isNull()).alias("is_certain"),
         )
-        return lookup(requests, outcomes, "pattern", "left").fillna({"status": "invalid_pattern"})
+        if_invalid = {"status": "invalid_pattern", "is_certain": True}
+        return lookup(requests, outcomes, "pattern", "left").fillna(if_invalid)
 
 
 def matching_titles(catalog: DataFrame, pattern: str) -> DataFrame:
-    """The rows in whose title ``pattern`` is found."""
-    return catalog.filter(title_matches(F.col("title"), F.lit(pattern)))
+    """The rows in whose title ``pattern`` is found. An invalid one raises ``ValueError``."""
+    ship_package(catalog.sparkSession)
+    return catalog.filter(title_matches(F.col("title"), pattern))
 
 
 def resolve_title(corpus: DataFrame, pattern: str) -> int | None:
@@ -100,7 +100,7 @@ def resolve_requests(requests: DataFrame, corpus: DataFrame) -> DataFrame:
 
 def _join_keys(patterns: DataFrame, grams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rarest required ``gram`` of each pattern's alternatives, and the titles that hold any."""
-    choices = _pattern_grams(spread(patterns, "pattern"))
+    choices = _pattern_grams(patterns)
     holders = materialize(lookup(grams, choices.select("gram").distinct(), "gram", "left_semi"))
     counts = holders.groupBy("gram").agg(F.count("*").alias("n_titles"))
     keys = materialize(
@@ -113,7 +113,6 @@ def _join_keys(patterns: DataFrame, grams: DataFrame) -> tuple[DataFrame, DataFr
             "pattern",
             "rarest.gram",
             F.ceil(F.col("rarest.n_titles") / _TITLES_PER_SALT).alias("salts"),
-            longest_safe_title(F.col("pattern")).alias("safe_length"),
         )
     )
     return keys, holders
@@ -133,32 +132,32 @@ def _ranges(keys: DataFrame, holders: DataFrame) -> list[Column]:
 
 
 def _possible_matches(keys: DataFrame, holders: DataFrame, titles: DataFrame) -> DataFrame:
-    """Pair each pattern with the titles that hold one of its keys."""
+    """Pair each pattern with the ``films`` whose titles hold one of its keys, a page at a time."""
     salted_titles = (
         lookup(holders, keys.select("gram", "salts").distinct(), "gram")
         .join(titles, "row_order")
         .withColumn("salt", page_of(F.col("salts"), "row_order"))
     )
-    # With the patterns on the streamed side, each is compiled once for a whole run of titles.
+    films = F.sort_array(F.collect_list(F.struct(F.col("row_order").alias("seed"), "title")))
+    pages = spread(salted_titles, "gram", "salt").groupBy("gram", "salt").agg(films.alias("films"))
     salted_patterns = spread(count_up_to(F.col("salts"), keys, "salt"), "gram", "salt")
-    return salted_patterns.join(salted_titles.hint("merge"), ["gram", "salt"])
+    return salted_patterns.join(pages.hint("merge"), ["gram", "salt"])
 
 
-def _first_outcome(pairs: DataFrame) -> DataFrame:
-    """Each pattern's ``first`` match, which lacks its title if the pattern ran away there.
+def _first_matches(pages: DataFrame) -> DataFrame:
+    """Each pattern's ``first`` matching film, and the first row that it left ``undecided``."""
+    matches = F.col("matches")
 
-    Safe pairs are tested in the JVM, and only their first match goes on with the risky pairs.
-    """
-    pattern, title, row_order = F.col("pattern"), F.col("title"), F.col("row_order")
-    is_safe = F.length(title) <= F.col("safe_length")
-    remaining = (
-        pairs.filter(F.when(is_safe, title_matches(title, pattern)).otherwise(True))
-        .groupBy(pattern, F.when(~is_safe, row_order).alias("risky_row"))
-        .agg(F.min(row_order).alias("row_order"), F.min_by(title, row_order).alias("title"))
-        .select(pattern, row_order, title, F.col("risky_row").isNull().alias("is_match"))
-    )
-    first = F.min(F.struct(row_order.alias("seed"), title))
-    return first_outcomes(remaining).groupBy(pattern).agg(first.alias("first"))
+    def first_where(flags: Column) -> Column:
+        return F.get("films", F.array_position(flags, True).cast("int") - 1)
+
+    tested = pages.withColumn("matches", each_matches(F.col("films.title"), F.col("pattern")))
+    undecided = first_where(F.transform(matches, F.isnull)).seed.alias("undecided")
+    return _earliest(tested.select("pattern", first_where(matches).alias("first"), undecided))
+
+
+def _earliest(found: DataFrame) -> DataFrame:
+    return found.groupBy("pattern").agg(*(F.min(name).alias(name) for name in found.columns[1:]))
 
 
 def _title_grams(titles: DataFrame) -> DataFrame:
@@ -176,15 +175,13 @@ def _title_grams(titles: DataFrame) -> DataFrame:
 
 def _pattern_grams(patterns: DataFrame) -> DataFrame:
     text, length = F.col("text"), F.col("length")
-    by_length = F.transform("texts", lambda t: F.struct(F.length(t), t.alias("text")))
     fitting = F.filter(F.lit(list(_GRAM_LENGTHS)), lambda n: n <= F.length(text))
     room = (F.length(text) - length) / (_KEY_CHOICES - 1)
     starts = ((room * place + 1.5).cast("int") for place in range(_KEY_CHOICES))
     grams = F.array(*(F.xxhash64(text.substr(start, length)) for start in starts))
-    alternatives = F.posexplode(required_literals(F.col("pattern"))).alias("alternative", "texts")
     return (
-        patterns.select("pattern", alternatives)
-        .withColumn("text", F.array_max(by_length).text)
+        patterns.select("pattern", F.posexplode("texts").alias("alternative", "text"))
+        .withColumn("text", fold_case(text))
         .withColumn("length", F.array_max(fitting))
         .select("pattern", "alternative", F.explode(F.array_distinct(grams)).alias("gram"))
     )

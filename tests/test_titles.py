@@ -6,7 +6,12 @@ import re
 import pytest
 
 from reelrank.operators import misspellings, titles
-from reelrank.plans.recommendations import answer_title_requests, fuzzy_title_search
+from reelrank.plans.recommendations import (
+    answer_title_requests,
+    fuzzy_title_search,
+    search_titles,
+    similar_items,
+)
 from reelrank.plans.similarity_sql import LINKED_CORPUS
 from reelrank.streaming.requests import stream_title_requests
 from tests import awkward_tables
@@ -101,27 +106,58 @@ def test_fuzzy_title_search(spark, data_dir):
     assert tuples(fuzzy_title_search(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("job", [answer_title_requests, stream_title_requests])
-def test_a_runaway_pattern_fails_only_its_own_request(spark, tmp_path, job):
-    # The hostile patterns and the overlong title are made up for the test.
-    expected = {
-        r"(.*){20}\d{9}": ("invalid_pattern", None),
-        "(a|a)" * 40 + r"\d": ("invalid_pattern", None),
-        r"^(\w|\s)*\d$": ("ok", 2),
-        r"^(\w|\s)*!$": ("not_found", None),
-        "." * 5000: ("ok", 1),
-        r"\b{2000000000}": ("invalid_pattern", None),
-        "night": ("ok", 0),
-        "^train.*2": ("ok", 2),
-    }
-    names = ["The night train to the end of the known world", "a" * 6000, "Train 2"]
+# The hostile patterns and the overlong titles are made up for the tests.
+LONG_TITLES = {1: "night " * 1020, 2: "a" * 6000}
+ANSWERS = {
+    ".*night.*train": ("ok", 5),
+    r"(?=.*train).*\bnight\b": ("ok", 5),
+    r"\p{L}ight train": ("invalid_pattern", None),
+    r"(.*){20}\d{9}": ("not_found", None),
+    "(a|a)" * 40 + r"\d": ("not_found", None),
+    r"(.*)*\1\d{9}": ("not_found", None),
+    r"^(\w|\s)*\d$": ("ok", 6),
+    r"^(\w|\s)*!$": ("not_found", None),
+    r"\b{2000000000}": ("invalid_pattern", None),
+    "^train.*2": ("ok", 6),
+}
+
+
+def title_tables(folder, more_titles: dict[int, str]) -> str:
+    names = {5: "The night train to the end of the known world", 6: "Train 2"} | more_titles
+    films = [{"row_order": n, "id": str(n), "title": names[n], "vote_average": 5} for n in names]
     tables = {
-        "movies_metadata": [
-            {"row_order": n, "id": str(n), "title": t} for n, t in enumerate(names)
-        ],
-        "links_small": [{"movie_id": n, "tmdb_id": n} for n in range(3)],
-        "title_requests": [{"request_id": n, "pattern": typed} for n, typed in enumerate(expected)],
+        "movies_metadata": films,
+        "links_small": [{"movie_id": n, "tmdb_id": n} for n in names],
+        "title_requests": [{"request_id": n, "pattern": typed} for n, typed in enumerate(ANSWERS)],
     }
-    answers = job(spark, awkward_tables.write(tmp_path, tables))
-    found = tuples(answers.select("request_id", "status", "seed"))
-    assert [row[1:] for row in found] == list(expected.values())
+    return awkward_tables.write(folder, tables)
+
+
+@pytest.mark.parametrize(
+    ("job", "more_titles"),
+    [
+        (answer_title_requests, {}),
+        (answer_title_requests, LONG_TITLES),
+        (stream_title_requests, LONG_TITLES),
+    ],
+)
+def test_no_long_title_or_hostile_pattern_changes_an_answer(spark, tmp_path, job, more_titles):
+    answers = job(spark, title_tables(tmp_path, more_titles))
+    found = tuples(answers.select("request_id", "status", "seed").distinct())
+    assert [row[1:] for row in found] == list(ANSWERS.values())
+
+
+def test_an_answer_behind_an_undecided_title_is_marked(spark):
+    corpus = [(1, "x"), (2, "a" * 6000), (3, "aay")]
+    patterns = [r"(a|a)*(?!b)x", r"(a|a)*\1[yz]", r"(a|a)*\1\d", "." * 5000, "("]
+    resolved = search(spark, titles.resolve_requests, patterns, corpus)
+    found = [row[1:] for row in tuples(resolved.select("request_id", "seed", "is_certain"))]
+    assert found == [(1, True), (3, False), (None, False), (2, True), (None, True)]
+
+
+def test_a_single_pattern_is_as_safe_as_a_table_of_them(spark, tmp_path):
+    data_dir, hostile = title_tables(tmp_path, LONG_TITLES), r"(.*){20}\d"
+    assert tuples(search_titles(spark, data_dir, pattern=hostile)) == [(6, "Train 2", None)]
+    assert {row.seed for row in similar_items(spark, data_dir, pattern=hostile).collect()} == {6}
+    with pytest.raises(ValueError, match="no valid regular expression"):
+        search_titles(spark, data_dir, pattern="(")
