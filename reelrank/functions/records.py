@@ -32,15 +32,17 @@ def _enclosed(item: str, brackets: str = "{}") -> str:
 
 _RECORD = _enclosed(_FIELD)
 _FLAT_LIST = rf"\A\s*+{_enclosed(_RECORD, '[]')}\s*+\z"
-# A list or tuple of scalars and flat records, or a set or dictionary of scalars.
+# A list, tuple, set or dictionary of scalars.
 _CONTAINERS = (
-    *(_enclosed(f"{_SCALAR}|{_RECORD}", brackets) for brackets in ("[]", "()")),
-    _enclosed(_SCALAR),
+    *(_enclosed(_SCALAR, brackets) for brackets in ("[]", "()", "{}")),
     _enclosed(rf"(?:{_SCALAR})\s*+:\s*+(?:{_SCALAR})"),
 )
-_FLAT_VALUE = rf"\A(?:{'|'.join(_CONTAINERS)})\z"
-# A bracket or a stray quote, or all that lies between two. Flat records after a comma need no step.
-_PIECE = rf"""(?s)(?:{_TEXT}|,(?:\s*+{_RECORD})?+|[^'",()\[\]{{}}]++)++|."""
+_FLAT_CONTAINERS = rf"\A(?:{'|'.join(_CONTAINERS)})*+\z"
+# A bracket, with all that follows it up to the next one outside quotes.
+_PIECE = rf"""[()\[\]{{}}](?:{_TEXT}|[^'"()\[\]{{}}]++)*+"""
+_ONLY_PIECES = rf"\A\s*+(?:{_PIECE})++\z"
+# The list lies at depth 1 and its records at depth 2.
+_RECORD_DEPTH = 2
 
 
 def is_record_list(text: Column) -> Column:
@@ -84,27 +86,54 @@ def record_names(text: Column) -> Column:
 def _as_flat_list(text: Column) -> Column:
     """``text`` with ``None`` for each bracketed value in a record; null if it is no record list."""
     reduced = once(_without_nesting(text), lambda flat: F.when(flat.rlike(_FLAT_LIST), flat))
-    return F.when(text.rlike(_FLAT_LIST), text).otherwise(reduced)
+    return F.when(text.rlike(_FLAT_LIST), text).when(text.rlike(_ONLY_PIECES), reduced)
 
 
 def _without_nesting(text: Column) -> Column:
-    """Fold over the brackets with a stack of the open ones' texts, innermost first."""
+    """The list and its records alone; null unless all that lies deeper is well formed.
 
-    def step(stack: Column, piece: Column) -> Column:
-        depth, extended = F.size(stack) - 1, F.concat(F.get(stack, 0), piece)
-        closed = F.when(depth <= 2, extended).when(extended.rlike(_FLAT_VALUE), "None")
+    Sorted by depth, the parts of each container come together, with ``None`` for each container
+    within it. One scan then checks them all as flat ones.
+    """
+
+    def outer_if_sound(parts: Column) -> Column:
+        outer = F.filter(parts, lambda part: part.depth == _RECORD_DEPTH).text
+        inner = F.filter(parts, lambda part: part.depth > _RECORD_DEPTH).text
+        return F.when(F.array_join(inner, "").rlike(_FLAT_CONTAINERS), F.array_join(outer, ""))
+
+    pieces = F.transform(
+        F.regexp_extract_all(text, F.lit(_PIECE), 0),
+        lambda piece, place: F.struct(place.alias("place"), piece.alias("text")),
+    )
+    return once(F.sort_array(once(pieces, _parts)), outer_if_sound)
+
+
+def _parts(pieces: Column) -> Column:
+    """``(depth, place, text)`` for each opening piece, and for both sides of each closing one.
+
+    No stack is needed. Before the n-th bracket of its kind come n of that kind, and all the others
+    are of the opposite one.
+    """
+
+    def part(depth: Column, piece: Column, text: Column) -> Column:
+        depth = F.greatest(depth, F.lit(_RECORD_DEPTH)).alias("depth")
+        return F.struct(depth, piece.place.alias("place"), text.alias("text"))
+
+    def opened(piece: Column, n: Column) -> Column:
+        return part(2 * n + 1 - piece.place, piece, piece.text)
 
-        def on_top(top: Column, n_replaced: int) -> Column:
-            return F.concat(F.array(top), F.slice(stack, n_replaced + 1, depth + 1))
+    def closed(piece: Column, n: Column) -> Column:
+        depth = piece.place - 2 * n
+        bracket = part(depth, piece, F.substring(piece.text, 1, 1))
+        resumed = part(depth - 1, piece, F.overlay(piece.text, F.lit("None"), 1, 1))
+        unchanged = F.array(part(depth, piece, piece.text))
+        return F.when(depth > _RECORD_DEPTH, F.array(bracket, resumed)).otherwise(unchanged)
 
-        return (
-            F.when(piece.isin(*"[({"), on_top(piece, 0))
-            .when(piece.isin(*"])}"), on_top(F.concat(F.get(stack, 1), closed), 2))
-            .otherwise(on_top(extended, 1))
-        )
+    def of_kind(brackets: str) -> Column:
+        return F.filter(pieces, lambda piece: F.substring(piece.text, 1, 1).isin(*brackets))
 
-    pieces, empty = F.regexp_extract_all(text, F.lit(_PIECE), 0), F.array(F.lit(""))
-    return F.aggregate(pieces, empty, step, lambda stack: F.when(F.size(stack) == 1, stack[0]))
+    openings, closings = F.transform(of_kind("[({"), opened), F.transform(of_kind("])}"), closed)
+    return F.concat(openings, F.flatten(closings))
 
 
 def _field_values(flat_list: Column, key: str, kind: type) -> Column:

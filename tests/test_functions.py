@@ -3,6 +3,7 @@
 import ast
 import random
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -10,11 +11,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelrank.functions import parsing, patterns, records, scoring, text
+from reelrank.sources.storage import ship_package
 from tests.helpers import frame
+from tests.test_regexes import OTHERS, REGULAR, by_python, random_patterns, random_titles
 
 NAN, INF = float("nan"), float("inf")
 
 
+@pytest.fixture(autouse=True)
+def importable_in_tasks(spark):
+    ship_package(spark)
+
+
 def apply(spark, function, values, data_type="string") -> list:
     rows = frame(spark, f"n bigint, value {data_type}", enumerate(values))
     return [row[1] for row in sorted(rows.select("n", function(F.col("value"))).collect())]
@@ -99,6 +107,44 @@ def test_a_very_long_record_list_is_read(spark):
     ) == [20_000, 0]
 
 
+@pytest.mark.parametrize(
+    "nested",
+    [lambda n: "[{1: " * (n // 4) + "0" + "}]" * (n // 4), lambda n: f"({'[], ' * (n // 2)})"],
+    ids=["deep", "wide"],
+)
+def test_time_grows_linearly_with_the_brackets(spark, nested):
+    def seconds(n_brackets: int, n_texts: int) -> float:
+        texts = [f"[{{'x': {nested(n_brackets)}, 'name': 'A'}}]"] * n_texts
+        started = time.perf_counter()
+        assert apply(spark, records.record_names, texts) == [["A"]] * n_texts
+        return time.perf_counter() - started
+
+    many_short, one_long = seconds(1000, 100), seconds(100_000, 1)
+    assert one_long < 4 * many_short
+
+
+def test_nested_values_are_sound_just_where_python_finds_them_so(spark):
+    rng = random.Random(5)
+
+    def value(depth: int):
+        inner = [value(depth - 1) for _ in range(rng.randrange(3) if depth else 0)]
+        return rng.choice([7, "]'(", None, inner, inner, tuple(inner), dict(enumerate(inner))])
+
+    def damaged(literal: str) -> str:
+        place = rng.choice([found.start() for found in re.finditer(r"[][(){},:]|$", literal)])
+        return literal[:place] + rng.choice([*"[](){}", literal[place:][:1]]) + literal[place + 1 :]
+
+    def is_sound(listed: str) -> bool:
+        try:
+            return bool(ast.literal_eval(listed))
+        except (SyntaxError, ValueError):
+            return False
+
+    texts = [f"[{{'x': {damaged(repr(value(4)))}, 'name': 'A'}}]" for _ in range(1500)]
+    expected = [["A"] * is_sound(listed) for listed in texts]
+    assert 200 < expected.count([]) < 1400 and apply(spark, records.record_names, texts) == expected
+
+
 LONGS = st.integers(-(2**63), 2**63 - 1)
 SCALARS = st.none() | st.booleans() | LONGS | st.floats(0, 1e20) | st.text()
 KEYS = st.sampled_from(["id", "name"]) | st.text()
@@ -155,54 +201,31 @@ def test_inflected_forms_share_a_stem_and_other_words_do_not(spark):
     assert len({family[0] for family in stems}) == len(families)
 
 
-def test_pattern_validity(spark):
-    invalid = dict.fromkeys(["(", "a)", "[a", "*a", "a\\", "a{2,1}", None], False)
-    check(spark, patterns.is_valid_pattern, invalid | dict.fromkeys(["", "a|", "^(the )?x$"], True))
-
-
-def test_required_literals(spark):
-    def literals(column):
-        return F.transform(patterns.required_literals(column), lambda a: F.array_remove(a, ""))
-
-    cases = {
-        "^(the )?old.*man|seas?": [["OLD", "MAN"], ["SEA"]],
-        "x(a)|(b)y": [["X"], ["Y"]],
-        r"ab{0,2}c[|(]\.d+": [["A", "C", "D"]],
-        "(alien|predator)": [["ALIEN"], ["PREDATOR"]],
-        "(?i)x(?:a|bc?)y(d|e)": [["X", "A", "Y"], ["X", "B", "Y"]],
-        "(a|b)?c": [["C"]],
-        "(?x)a b": [[]],
-        r"\x41bc": [[]],
-    }
-    check(spark, literals, cases)
+def test_only_valid_patterns_have_required_texts(spark):
+    invalid = dict.fromkeys(["(", "a)", "[a", "*a", "a\\", "a{2,1}", None])
+    check(spark, patterns.required_texts, invalid | {"": [""], "a|": [""], "^(the )?x$": ["x"]})
 
 
 @pytest.mark.filterwarnings("ignore::FutureWarning")
-def test_required_literals_never_rule_out_a_match(spark):
-    rng = random.Random(3)
-    pieces = [
-        *"aabbcİıß", *"()|?*+.^$[]", "{0}", "{1,2}", r"\|", r"\(", "(?:", "(?!", "[^", "(?<=a)"
+def test_required_texts_never_rule_out_a_match(spark):
+    titles = random_titles(60)
+    matches = [
+        (pattern, title)
+        for pattern in random_patterns(REGULAR + OTHERS, 4000)
+        for title, is_match in zip(titles, by_python(pattern, titles))
+        if is_match
     ]
-    typed = {"".join(rng.choices(pieces, k=rng.randrange(1, 8))) for _ in range(4000)}
-    titles = ["".join(rng.choices("AbcabiİẞΣ|(]", k=rng.randrange(6))) for _ in range(60)]
-    pattern, title = F.col("pattern"), F.col("title")
-    holds = F.exists(
-        "literals", lambda texts: F.forall(texts, lambda t: patterns.fold_case(title).contains(t))
-    )
-    matches = (
-        frame(spark, "pattern string", zip(typed))
-        .filter(patterns.is_valid_pattern(pattern))
-        .withColumn("literals", patterns.required_literals(pattern))
-        .withColumn("title", F.explode(F.lit(titles)))
-        .filter(patterns.title_matches(title, pattern))
-    )
-    assert matches.count() > 5000
-    assert matches.filter(~holds).take(5) == []
+    title = patterns.fold_case(F.col("title"))
+    holds = F.exists("texts", lambda text: title.contains(patterns.fold_case(text)))
+    pairs = frame(spark, "pattern string, title string", matches)
+    described = pairs.withColumn("texts", patterns.required_texts(F.col("pattern")))
+    assert len(matches) > 5000
+    assert described.filter(~holds.eqNullSafe(True)).collect() == []
 
 
 def test_title_matching_ignores_case_but_not_accents(spark):
     titles = ["AMÉLIE", "Amelie", "x\namélie", "a\rélie", None]
     for pattern in ("amélie", "^a.élie"):
         expected = [title and bool(re.search(pattern, title, re.I)) for title in titles]
-        matches = apply(spark, lambda c, p=pattern: patterns.title_matches(c, F.lit(p)), titles)
+        matches = apply(spark, lambda c, p=pattern: patterns.title_matches(c, p), titles)
         assert matches == expected
