@@ -1,10 +1,9 @@
 """CSV deliveries of the catalog and of the links.
 
-A delivery is a row ``(file_id, content)``. Each has a header of its own, and Spark's CSV source
-binds columns by position, so records are matched to their own file's header here.
+A delivery is a file, or a row ``(file_id, content)``. Each has a header of its own, and Spark's CSV
+source binds columns by position, so records are matched to their own file's header here.
 """
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
@@ -13,20 +12,16 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.binding import once
 from reelrank.functions.parsing import safe_int, safe_number, truncated_number
+from reelrank.operators.partitioning import broadcast_if_small
+from reelrank.sources.csv_files import CsvFiles
 from reelrank.sources.schemas import CATALOG_COLUMNS
-from reelrank.sources.storage import list_folder
+from reelrank.sources.storage import list_folder, materialize, temporary_tables
 
 # Field values that mean "missing".
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
 
 LINK_COLUMNS = ("movieId", "imdbId", "tmdbId")
 
-# A quote is escaped by doubling it, and a backslash is plain text.
-_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-
-# The fields that a record may have on other lines than its widest.
-_SPARE_COLUMNS = 100_000
-
 # One non-empty record: it runs to the first line break that is not inside a quoted field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
@@ -48,10 +43,9 @@ def parse_deliveries(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame
     Absent columns and the missing fields of a short record are null; other fields are dropped,
     however many there are. The files are scanned once.
     """
-    header = F.transform(_raw_fields(F.regexp_extract("content", _RECORD, 0)), _unquoted)
     lines = deliveries.select(
         "file_id",
-        once(header, lambda names: _places(names, columns)).alias("places"),
+        _places(F.regexp_extract("content", _RECORD, 0), columns),
         F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("lines"),
     )
     # Spreading the records keeps one large file from being parsed by one task.
@@ -64,36 +58,28 @@ def parse_deliveries(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame
     return records.select("file_id", F.col("record_no").cast("long"), *_named_values(columns))
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read one catalog CSV file of any size in the shape of the ``movies_metadata`` table.
+def read_files(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The named text ``columns`` of headed CSV files, with each record's ``row_order``.
 
-    Quoted line breaks make a file unsplittable, which is also what keeps ``row_order`` in source
-    order. Store the result as Parquet once and run the jobs on that.
+    Fields are read as by :func:`parse_deliveries`, and many tasks share a file of any size.
     """
-    convert = {"string": lambda text: text, "double": safe_number, "bigint": truncated_number}
-    # Spark's parser fails on a record wider than it was told to expect, so the lines are measured.
-    commas = F.regexp_count("value", F.lit(","))
-    (widest,) = spark.read.text(path).agg(F.zeroifnull(F.max(commas))).first()
-    reader = spark.read.options(header=True, multiLine=True, **_DIALECT)
-    text = reader.csv(path, maxColumns=_SPARE_COLUMNS + widest)
+    files = CsvFiles(spark, path)
+    headers = materialize(files.headers().select("file", _places(F.col("line"), columns)))
+    records = files.records().join(broadcast_if_small(headers), "file")
+    values = _values(F.col("line"), F.col("places"))
+    return records.withColumn("values", values).select("row_order", *_named_values(columns))
 
-    def value(name: str) -> Column:
-        field = F.col(name) if name in text.columns else F.lit(None).cast("string")
-        return convert[CATALOG_COLUMNS[name]](_unless_missing(field)).alias(name)
 
-    row_order = F.monotonically_increasing_id().alias("row_order")
-    return text.select(row_order, *map(value, CATALOG_COLUMNS))
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Read a catalog CSV file, or a folder of them, in the shape of ``movies_metadata``."""
+    convert = {"string": lambda text: text, "double": safe_number, "bigint": truncated_number}
+    typed = {name: convert[kind](F.col(name)) for name, kind in CATALOG_COLUMNS.items()}
+    return read_files(spark, path, list(CATALOG_COLUMNS)).withColumns(typed)
 
 
 def read_links(spark: SparkSession, path: str) -> DataFrame:
-    """Read one links CSV file of any size in the shape of the link tables."""
-    line = F.regexp_replace("value", r"\A\ufeff", "")
-    lines = spark.read.text(path).select(line.alias("line")).filter(F.col("line") != "")
-    header = next((row.line for row in lines.take(1)), "")
-    places = _places(F.lit(next(csv.reader([header])) or [""]), LINK_COLUMNS)
-    values = _values(F.col("line"), places).alias("values")
-    records = lines.filter(F.col("line") != header).select(values)
-    links = records.select(*_named_values(LINK_COLUMNS)).select(*_link_ids())
+    """Read a links CSV file, or a folder of them, in the shape of the link tables."""
+    links = read_files(spark, path, LINK_COLUMNS).select(*_link_ids())
     return links.withColumn("tmdb_id", F.col("tmdb_id").cast("double"))
 
 
@@ -107,13 +93,10 @@ def import_csv_files(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
     else:
         english = StopWordsRemover.loadDefaultStopWords("english")
         words = spark.range(1).select(F.explode(F.lit(english)))
-    tables = {
-        "movies_metadata": read_catalog(spark, f"{csv_dir}/movies_metadata.csv"),
-        "links_small": read_links(spark, f"{csv_dir}/links_small.csv"),
-        "stop_words": words.toDF("word").distinct(),
-    }
-    for name, table in tables.items():
-        table.write.parquet(f"{data_dir}/{name}.parquet")
+    for name, read in {"movies_metadata": read_catalog, "links_small": read_links}.items():
+        with temporary_tables(spark):
+            read(spark, f"{csv_dir}/{name}.csv").write.parquet(f"{data_dir}/{name}.parquet")
+    words.toDF("word").distinct().write.parquet(f"{data_dir}/stop_words.parquet")
 
 
 def _raw_fields(line: Column) -> Column:
@@ -126,8 +109,12 @@ def _unquoted(field: Column) -> Column:
 
 
 def _places(header: Column, columns: Sequence[str]) -> Column:
-    """Where each of ``columns`` is among the names in ``header``; -1 if it is absent."""
-    return F.array(*((F.array_position(header, name) - 1).cast("int") for name in columns))
+    """The ``places`` of ``columns`` among the fields of a ``header``; -1 for one that is absent."""
+
+    def among(names: Column) -> Column:
+        return F.array(*((F.array_position(names, name) - 1).cast("int") for name in columns))
+
+    return once(F.transform(_raw_fields(header), _unquoted), among).alias("places")
 
 
 def _values(line: Column, places: Column) -> Column:

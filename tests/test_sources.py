@@ -1,7 +1,9 @@
 """CSV deliveries, schema checks and stored tables. The malformed files are made up."""
 
 import csv
+import gzip
 import io
+import random
 import re
 from collections import Counter
 from decimal import Decimal
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from reelrank.plans.ingest import ingest_links_csv, ingest_metadata_csv
 from reelrank.sources import deliveries, storage
 from reelrank.sources.commits import AppendTable, KeyedTable
+from reelrank.sources.csv_files import CsvFiles
 from reelrank.sources.schemas import CATALOG_COLUMNS, SchemaError, check_schema
 from reelrank.sources.tables import read_table
 from reelrank.streaming.catalog import stream_metadata_files
@@ -111,6 +114,58 @@ def test_csv_files_load_in_the_shape_of_the_input_tables(spark, tmp_path):
     assert tuples(links) == [(1, None, 12.0), (2, None, None)]
 
 
+def test_many_tasks_read_one_file_as_a_single_reader_would(spark, tmp_path):
+    rng = random.Random(8)
+
+    def field() -> str:
+        pieces = rng.choices(["é", ",", '""', "\n", "\r\n", "\n\n", "b,a"], k=rng.randrange(5))
+        return rng.choice(["", "x", '5" tall', "\\", *[f'"{"".join(pieces)}"'] * 3])
+
+    def content(header: str, n_records: int) -> str:
+        lines = [",".join(field() for _ in range(rng.randrange(5))) for _ in range(n_records)]
+        lines.insert(n_records // 2, '"' + "longer than a range\n" * 30 + '",end')
+        return "".join(line + rng.choice(["\n", "\r\n"]) for line in [header, *lines, header])
+
+    files = {
+        "1.csv": "\N{BYTE ORDER MARK}" + content('"a",b', 150) + "no,line break",
+        "2.csv": "",
+        "3.csv": "a,b\n",
+        "4.csv": "\n" * 200 + content('b,"two\nlines",a', 20),
+        "5.csv.gz": content("a", 50),
+    }
+    expected = []
+    for name, text in files.items():
+        stored = gzip.compress(text.encode()) if name.endswith(".gz") else text.encode()
+        (tmp_path / name).write_bytes(stored)
+        lines = io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}").lstrip("\n"), newline="")
+        expected += [(row.get("a") or None, row.get("b") or None) for row in csv.DictReader(lines)]
+    small_ranges = {
+        "spark.sql.files.maxPartitionBytes": "173",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+    with configured(spark, small_ranges):
+        records = deliveries.read_files(spark, str(tmp_path), ["a", "b"])
+    assert tuples(records) == [(n, *fields) for n, fields in enumerate(expected)]
+
+
+def test_a_large_file_is_split_and_a_quote_that_never_closes_is_reported(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("a\n" + '"two\nlines"\n' * 1000)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1603"}):
+        starts = tuples(CsvFiles(spark, str(tmp_path)).ranges.select("starts_inside"))
+    assert len(starts) == 8 and set(starts) == {(True,), (False,)}
+    (tmp_path / "open.csv").write_text('a\n"never closed\n2\n')
+    with pytest.raises(ValueError, match="open.csv ends inside a quoted field"):
+        CsvFiles(spark, str(tmp_path))
+
+
+def test_a_link_is_one_row_whatever_its_fields_hold(spark, tmp_path):
+    path = tmp_path / "links.csv"
+    path.write_text('movieId,note,tmdbId\n1,"see\n2,3",4\nmovieId,note,tmdbId\n')
+    assert tuples(deliveries.read_links(spark, str(path))) == [(None, None, None), (1, None, 4.0)]
+    path.write_text("")
+    assert tuples(deliveries.read_links(spark, str(path))) == []
+
+
 def test_a_wrong_schema_is_reported_in_full(spark, tmp_path):
     frame(
         spark, "movie_id string, imdb_id bigint", []
