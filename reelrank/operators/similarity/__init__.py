@@ -1,7 +1,8 @@
 """Exact cosine similarity between sparse vectors, without a table of all pairs.
 
 * ``vectors`` packs postings into unit vectors and sets copies aside.
-* ``routing`` sends each probe to the shards of targets that it has to meet, in bounded cells.
+* ``shards`` files the targets by content and says which shards a probe has to meet.
+* ``routing`` brings probes and targets together in bounded cells.
 * ``cell`` scores one cell inside a task and lets only the best matches out.
 * ``neighbors`` turns those matches into neighbour lists and edge tables.
 """

@@ -49,7 +49,7 @@ class Wanted:
     tolerance: float = 0.0
     """Choose them as if common features that add less than this to a cosine added nothing."""
     one_way: bool = False
-    """Only those whose seed is not above their neighbour."""
+    """Each pair only one way round. The probes must be the targets."""
     spanning: bool = False
     """Only enough pairs to connect the same vectors. Their cosines are then meaningless."""
 
@@ -58,8 +58,7 @@ def score_cell(probes: pa.Table, targets: pa.Table, wanted: Wanted) -> Blocks:
     """The wanted pairs that share a feature which is not passive and reach their probe's floor."""
     cell = Cell(probes, targets, wanted)
     room = max(8, _BLOCK_ENTRIES * len(targets) // _BLOCK_SUMS)
-    blocks = chunks(np.diff(cell.probes.offsets) + room, _BLOCK_ENTRIES)
-    found = map(cell.search, blocks)
+    found = map(cell.search, chunks(np.diff(cell.probes.offsets) + room, _BLOCK_ENTRIES))
     if wanted.spanning:
         yield _spanning(found, cell.probes.items, cell.targets.items)
         return
@@ -72,7 +71,8 @@ class _Entries:
 
     def __init__(self, vectors: pa.Table, features: np.ndarray):
         self.items, self.features = vectors["item"].to_numpy(), features
-        self.rows, self.weights = owners(vectors["weights"]), flat(vectors["weights"])
+        self.groups, self.rows = vectors["group"].to_numpy(), owners(vectors["weights"])
+        self.weights = flat(vectors["weights"])
         self.offsets = np.searchsorted(self.rows, np.arange(len(vectors) + 1))
         n_listed = np.diff(self.offsets) - vectors["n_passive"].to_numpy()
         self.listed, ends = ranges(self.offsets[:-1], n_listed), self.offsets[1:].repeat(n_listed)
@@ -137,9 +137,7 @@ class Cell:
         unsummed = floors * np.where(passive < (1 - _UNSUMMED) * floors, _UNSUMMED, 1)
         unknown = unsummed + passive
         least_sums = (floors - unknown)[visitor]
-        starts, depths = self.stretches(
-            visits, np.maximum(unsummed, self.wanted.tolerance)[visitor]
-        )
+        starts, depths = self.stretches(visits, unsummed.clip(self.wanted.tolerance)[visitor])
         edges = np.flatnonzero(np.diff(visitor, prepend=-1, append=-1))
         found = [(visits[:0], weights[:0])]
         for some in chunks(np.diff(np.append(0, np.cumsum(depths))[edges]), _PRODUCTS_AT_ONCE):
@@ -158,7 +156,8 @@ class Cell:
         self._raise_floors(probe, sums)
         stays = sums + unknown[probe - block.start] >= self.floors[probe]
         if self.wanted.one_way:
-            stays &= self.probes.items[probe] <= self.targets.items[target]
+            meet_once = self.probes.groups[probe] != self.targets.groups[target]
+            stays &= meet_once | (self.probes.items[probe] <= self.targets.items[target])
         return probe[stays], target[stays]
 
     def _raise_floors(self, probe: np.ndarray, sums: np.ndarray) -> None:

@@ -68,11 +68,11 @@ def nearest_of_all(
 
 def pairs_above(vectors: Vectors, min_cosine: float, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """``(seed, neighbor, cosine)`` for every ordered pair of items that reaches ``min_cosine``."""
-    upper = match_vectors(vectors, vectors, Wanted(floor=min_cosine, one_way=True), limits)
+    one_way = match_vectors(vectors, vectors, Wanted(floor=min_cosine, one_way=True), limits)
     both_ways = F.array_distinct(F.array(F.array("seed", "neighbor"), F.array("neighbor", "seed")))
     ends = F.col("ends")
     # An original paired with itself stands for any two of its copies.
-    pairs = upper.withColumn("ends", F.explode(both_ways)).select(
+    pairs = one_way.withColumn("ends", F.explode(both_ways)).select(
         ends[0].alias("seed"), ends[1].alias("neighbor"), "cosine"
     )
     for side in ("seed", "neighbor"):

@@ -1,29 +1,26 @@
-"""Sending each probe to just those shards of the targets in which it can find a match.
+"""Bringing probes and targets together in cells of bounded size.
 
-Every target lies whole in one shard, so a pair's cosine is summed in one place. A directory says
-how far each shard reaches under each feature (see ``cell``), and a probe goes once to each shard
-where a shared feature could lift a pair to its floor. No match is lost.
+While the targets fill only a few shards, every probe meets them all on a grid of cells. Beyond
+that, each probe is routed to the shards that can hold one of its matches (see ``shards``). Either
+way it visits no shard twice, and a one-way search schedules only one triangle of all pairs.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first
-from reelrank.operators.arrays import TIE_MARGIN
 from reelrank.operators.cells import in_cells
 from reelrank.operators.partitioning import bucket_of, core_count, count_up_to, lookup, task_count
 from reelrank.operators.ranking import top_k
 from reelrank.operators.similarity.cell import MATCH_SCHEMA, Wanted, score_cell
+from reelrank.operators.similarity.shards import Shards, scouted_floors
 from reelrank.operators.similarity.vectors import Vectors
 from reelrank.sources.storage import materialize, temporary_tables
 
-# Fewer probes than this do not repay the lists that a cell builds.
-_MIN_PROBES_PER_CELL = 256
-
 
 @dataclass(frozen=True)
 class Limits:
@@ -31,8 +28,10 @@ class Limits:
 
     cell_entries: int = 6_000_000
     """The vector entries that one task holds of the targets, at about 100 bytes each."""
-    frequency_step: int = 128
-    """Each scouting pass takes features up to this many times as frequent as the pass before."""
+    unrouted_shards: int = 16
+    """Routing costs about as much as visiting this many shards, so it is only done for more."""
+    least_probes: int = 256
+    """Fewer probes than this do not repay the lists that a cell builds."""
 
     @property
     def probe_entries(self) -> int:
@@ -43,127 +42,105 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """The vectors that meet, each with its ``cell`` and ``group``; visitors also with a ``floor``.
+
+    In a one-way search, only two vectors of the same group meet both ways round.
+    """
+
+    visitors: DataFrame
+    residents: DataFrame
+    n_cells: int
+
+    def matches(self, wanted: Wanted) -> DataFrame:
+        """The wanted pairs of each cell."""
+        vector = ("cell", "group", "item", "features", "weights", "n_passive")
+        probes, targets = self.visitors.select(*vector, "floor"), self.residents.select(*vector)
+        tasks = min(self.n_cells, task_count(probes))
+        return in_cells(probes, targets, partial(score_cell, wanted=wanted), MATCH_SCHEMA, tasks)
+
+
 def match_vectors(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> DataFrame:
     """``(seed, neighbor, cosine)`` for the wanted pairs of originals."""
     n_shards = math.ceil(targets.size.entries / limits.cell_entries)
-    if n_shards <= 1:
-        return _in_one_shard(probes, targets, wanted, limits)
-    with temporary_tables(targets.distinct.sparkSession) as keep:
-        search = ShardedSearch(probes, targets, wanted, limits, n_shards)
-        return keep(search.matches(search.floors()))
-
-
-class ShardedSearch:
-    """The steps of a search whose targets fill several shards."""
-
-    def __init__(
-        self, probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits, n_shards: int
-    ):
-        self.probes, self.targets, self.wanted, self.limits = probes, targets, wanted, limits
-        self.shard = bucket_of(n_shards, "item").alias("shard")
-        self.reaches = materialize(_reaches(probes))
-        listed = self.reaches if probes is targets else _reaches(targets)
-        self.directory = materialize(
-            listed.groupBy("feature", self.shard).agg(F.max("reach").alias("shard_reach"))
-        )
-
-    def floors(self) -> DataFrame:
-        """``(item, floor)``: for each probe, a cosine that its wanted matches are sure to reach.
-
-        Rare features have short lists, and what a pair gains from them alone is at most its cosine.
-        A probe therefore scouts with ever less rare ones until it has k pairs, and takes the k-th.
-        """
-        k, step = self.wanted.k, self.limits.frequency_step
-        least = F.lit(float(self.wanted.floor))
-        known = self.probes.distinct.select("item", F.lit(None).cast("double").alias("floor"))
-        rarity = step
-        while k and rarity <= max(step, self.targets.size.vectors / step):
-            waiting = known.filter(F.col("floor").isNull()).withColumn("floor", least)
-            kth = self.matches(waiting, rarity).groupBy(F.col("seed").alias("item"))
-            found = kth.agg(F.when(F.count("*") == k, F.min("cosine")).alias("kth"))
-            raised = known.join(found, "item", "left").select("item", F.coalesce("floor", "kth"))
-            known = materialize(raised.toDF("item", "floor"), replacing=known)
-            rarity *= step
-        return known.withColumn("floor", F.greatest("floor", least))
-
-    def visits(self, floors: DataFrame, rarity: int | None = None) -> DataFrame:
-        """``(item, shard)`` for the probes in ``floors``, by features up to ``rarity`` or all."""
-        reaches = self.reaches.filter(F.col("frequency") <= rarity) if rarity else self.reaches
-        least = F.greatest(F.col("floor"), F.lit(self.wanted.tolerance)) - TIE_MARGIN
-        hopeful = reaches.join(floors, "item").filter(F.col("reach") >= least)
-        met = lookup(hopeful, self.directory, "feature")
-        close = met.filter(F.col("reach") * F.col("shard_reach") >= least)
-        return close.select("item", "shard").distinct()
-
-    def matches(self, floors: DataFrame, rarity: int | None = None) -> DataFrame:
-        """The wanted pairs of the probes in ``floors``, by features up to ``rarity`` or all."""
-        probes, targets = (_rare_part(side, rarity) for side in (self.probes, self.targets))
-        sizes = probes.select("item", F.size("weights").alias("size"))
-        visits = materialize(self.visits(floors, rarity).join(sizes, "item"))
-        # A shard has as many cells as its visitors fill. This window has one row for each shard.
-        shards = materialize(
-            visits.groupBy("shard")
-            .agg(F.ceil(F.sum("size") / self.limits.probe_entries).alias("cells"))
-            .withColumn("end", F.sum("cells").over(Window.orderBy("shard")))
-        )
-        (n_cells,) = shards.agg(F.coalesce(F.max("end"), F.lit(1))).first()
-        cells, cell = F.col("cells"), (F.col("end") - F.col("copy")).cast("int").alias("cell")
-        # The shard joins the hash, which would otherwise repeat the one that chose the shard.
-        copy = bucket_of(cells, "item", "shard") + 1
-        placed = lookup(visits, shards, "shard").withColumn("copy", copy)
-        visitors = placed.select("item", cell).join(probes.join(floors, "item"), "item")
-        copies = count_up_to(cells, shards, "copy").select("shard", cell)
-        residents = lookup(targets.withColumn("shard", self.shard), copies, "shard")
-        found = _score_cells(visitors, residents, self.wanted, min(n_cells, task_count(visits)))
-        if self.wanted.k is None:
+
+    def best_of(schedule: Schedule) -> DataFrame:
+        found = schedule.matches(wanted)
+        if wanted.k is None or n_shards <= 1:
             return found
-        return top_k(found, self.wanted.k, best_first("cosine", "neighbor"), ["seed"]).drop("rank")
+        return top_k(found, wanted.k, best_first("cosine", "neighbor"), ["seed"]).drop("rank")
+
+    if n_shards <= limits.unrouted_shards:
+        return best_of(on_a_grid(probes, targets, wanted, limits))
+    with temporary_tables(targets.distinct.sparkSession) as keep:
+        return keep(best_of(routed(probes, Shards.by_content(targets, n_shards), wanted, limits)))
 
 
-def _in_one_shard(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> DataFrame:
-    """With a single shard there is nothing to route: each probe visits one copy of it."""
-    copies = max(
+def on_a_grid(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> Schedule:
+    """Deal the probes into groups, and give each group a cell for each shard of its targets.
+
+    In a one-way search the groups sit at a round table, and each has as targets only itself and the
+    half of the others that follow it. That halves the products, the lists and the shuffle.
+    """
+    n_groups = max(
         1,
         math.ceil(probes.size.entries / limits.probe_entries),
-        min(core_count(probes.distinct), probes.size.vectors // _MIN_PROBES_PER_CELL),
+        min(core_count(probes.distinct), probes.size.vectors // limits.least_probes),
     )
-    visit = {"cell": bucket_of(copies, "item"), "floor": F.lit(float(wanted.floor))}
-    residence = {"cell": F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))}
-    return _score_cells(
-        probes.distinct.withColumns(visit), targets.distinct.withColumns(residence), wanted, copies
+    n_met = n_groups // 2 + 1 if wanted.one_way else n_groups
+    n_shards = max(1, math.ceil(targets.size.entries * n_met / n_groups / limits.cell_entries))
+    group, seats_on = F.col("group"), F.col("seats_on")
+    # The constant keeps this hash from repeating the one that chose the group.
+    first_cell = bucket_of(n_shards, "item", F.lit(1)) * n_groups
+    # Two groups that face each other follow each other too, and only the later one is a target.
+    is_needed = (2 * seats_on != n_groups) | (group >= seats_on) | F.lit(not wanted.one_way)
+    visitors = (
+        probes.distinct.withColumn("group", bucket_of(n_groups, "item"))
+        .withColumn("shard", _each_below(n_shards))
+        .withColumns({"cell": F.col("shard") * n_groups + group, "floor": _least_floor(wanted)})
     )
-
-
-def _reaches(vectors: Vectors) -> DataFrame:
-    """``(item, feature, frequency, reach)`` for each vector's features that are not passive."""
-    entries = vectors.distinct.select(
-        "item",
-        (F.size("weights") - F.col("n_passive")).alias("n_active"),
-        F.posexplode(F.arrays_zip("features", "weights", "frequencies")).alias("place", "entry"),
+    residents = (
+        targets.distinct.withColumn("group", bucket_of(n_groups, "item"))
+        .withColumn("seats_on", _each_below(n_met))
+        .filter(is_needed)
+        .withColumn("cell", first_cell + F.pmod(group - seats_on, F.lit(n_groups)))
     )
-    onwards = Window.partitionBy("item").orderBy(F.desc("place"))
-    reach = F.sqrt(F.sum(F.col("entry.weights") ** 2).over(onwards))
-    active = entries.withColumn("reach", reach).filter(F.col("place") < F.col("n_active"))
-    return active.select(
-        "item",
-        F.col("entry.features").alias("feature"),
-        F.col("entry.frequencies").alias("frequency"),
-        "reach",
+    return Schedule(visitors, residents, n_shards * n_groups)
+
+
+def routed(probes: Vectors, shards: Shards, wanted: Wanted, limits: Limits) -> Schedule:
+    """Give each shard as many cells as the probes that have to visit it fill.
+
+    In a one-way search the shards are the groups, and a probe skips those before its own.
+    """
+    floors = probes.distinct.select("item", _least_floor(wanted).alias("floor"))
+    if wanted.k:
+        floors = floors.union(scouted_floors(probes, shards.targets, wanted.k))
+        floors = floors.groupBy("item").agg(F.max("floor").alias("floor"))
+    plans = shards.visits(probes, floors, wanted.tolerance).withColumn("group", F.lit(-1))
+    if wanted.one_way:
+        plans = plans.drop("group").join(shards.homes.toDF("item", "group"), "item")
+    visits = materialize(probes.distinct.drop("frequencies").join(plans, "item"))
+    visits = visits.withColumn("shard", F.explode("shards")).filter("shard >= group")
+    # This window has one row for each shard.
+    sized = materialize(
+        visits.groupBy("shard")
+        .agg(F.ceil(F.sum(F.size("weights")) / limits.probe_entries).alias("cells"))
+        .withColumn("end", F.sum("cells").over(Window.orderBy("shard")))
     )
+    (n_cells,) = sized.agg(F.coalesce(F.max("end"), F.lit(1))).first()
+    cells, cell = F.col("cells"), (F.col("end") - F.col("copy")).cast("int")
+    visitors = lookup(visits, sized, "shard").withColumn("copy", bucket_of(cells, "item") + 1)
+    copies = count_up_to(cells, sized, "copy").withColumnRenamed("shard", "group")
+    at_home = shards.targets.distinct.join(shards.homes.toDF("item", "group"), "item")
+    residents = lookup(at_home, copies, "group")
+    return Schedule(visitors.withColumn("cell", cell), residents.withColumn("cell", cell), n_cells)
 
 
-def _rare_part(vectors: Vectors, rarity: int | None) -> DataFrame:
-    """The vectors without passive features and those commoner than ``rarity``; whole without it."""
-    if rarity is None:
-        return vectors.distinct
-    active = F.slice("frequencies", 1, F.size("frequencies") - F.col("n_passive"))
-    n_rare = F.size(F.filter(active, lambda frequency: frequency <= rarity))
-    heads = {name: F.slice(name, 1, F.col("n_rare")) for name in ("features", "weights")}
-    counted = vectors.distinct.withColumn("n_rare", n_rare).filter(F.col("n_rare") > 0)
-    return counted.withColumns(heads | {"n_passive": F.lit(0)})
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _score_cells(probes: DataFrame, targets: DataFrame, wanted: Wanted, tasks: int) -> DataFrame:
-    vector = ("cell", "item", "features", "weights", "n_passive")
-    probes, targets = probes.select(*vector, "floor"), targets.select(*vector)
-    return in_cells(probes, targets, partial(score_cell, wanted=wanted), MATCH_SCHEMA, tasks)
+def _least_floor(wanted: Wanted) -> Column:
+    return F.lit(float(wanted.floor))

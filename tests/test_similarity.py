@@ -6,9 +6,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from reelrank.operators.partitioning import bucket_of
 from reelrank.operators.similarity import cell, neighbors
-from reelrank.operators.similarity.routing import Limits, ShardedSearch
+from reelrank.operators.similarity.routing import Limits, on_a_grid, routed
+from reelrank.operators.similarity.shards import Shards, scouted_floors
 from reelrank.operators.similarity.vectors import pack_vectors
 from tests.helpers import assert_close, frame, tuples
 
@@ -16,8 +19,12 @@ K = 5
 PASSIVE = {"genre 0", "genre 1"}
 WITHOUT_VECTOR = [-5, 2, 10_000]
 
-ROUTED = Limits(cell_entries=100, frequency_step=16)
-PLANS = pytest.mark.parametrize("limits", [Limits(), ROUTED], ids=["one cell", "many cells"])
+LIMITS = {
+    "one cell": Limits(),
+    "grid": Limits(cell_entries=250),
+    "routed": Limits(cell_entries=100, unrouted_shards=1),
+}
+PLANS = pytest.mark.parametrize("limits", LIMITS.values(), ids=LIMITS)
 
 
 class Collection:
@@ -140,19 +147,47 @@ def test_spanning_pairs_are_few_and_connect_the_same_items(collection, limits, m
     assert len(pairs) < len(all_pairs) / 10
 
 
-@pytest.mark.parametrize(("family_size", "step"), [(4, 16), (6, 4)])
-def test_a_probe_visits_only_the_shards_of_its_family(spark, family_size, step):
-    """All share one feature. Families of six are found only by the second scouting pass."""
-    n_vectors, n_shards = 120, 24
-    family = {item: item // family_size for item in range(n_vectors)}
-    postings = [(item, -1, 1.0, n_vectors) for item in family]
-    postings += [(item, family[item], 3.0 + item % family_size, family_size) for item in family]
+@pytest.fixture(scope="module")
+def families(spark) -> Shards:
+    """Twelve shards of 240 vectors: families of five, in three languages with a word each."""
+    postings = [(item, -1 - item % 3, 1.0, 80) for item in range(240)]
+    postings += [(item, item % 48, 3.0 + item // 48, 5) for item in range(240)]
     schema = "item bigint, feature bigint, weight double, frequency bigint"
-    vectors = pack_vectors(frame(spark, schema, postings))
-    search = ShardedSearch(vectors, vectors, cell.Wanted(3), Limits(frequency_step=step), n_shards)
-    shards = dict(tuples(vectors.distinct.select("item", search.shard)))
-    expected = {(a, shards[b]) for a in shards for b in shards if family[a] == family[b]}
-    assert tuples(search.visits(search.floors())) == sorted(expected)
+    return Shards.by_content(pack_vectors(frame(spark, schema, postings)), 12)
+
+
+def test_a_probe_visits_only_the_shard_of_its_family(families):
+    vectors, homes = families.targets, dict(tuples(families.homes))
+    floors = scouted_floors(vectors, vectors, 3)
+    visits = tuples(families.visits(vectors, floors).select("item", "shards"))
+    assert visits == [(item, [homes[item % 48]]) for item in range(240)]
+    assert set(Counter(homes.values()).values()) == {20}
+
+    at_random = vectors.distinct.select("item", bucket_of(12, "item").alias("shard"))
+    scattered = Shards(vectors, at_random, 12).visits(vectors, floors)
+    assert scattered.agg(F.avg(F.size("shards"))).first()[0] > 4
+
+
+def test_a_low_floor_sends_a_probe_only_to_the_shards_of_its_language(families):
+    floors = families.homes.select("item", F.lit(0.01).alias("floor"))
+    visits = families.visits(families.targets, floors)
+    assert tuples(visits.groupBy(F.size("shards")).count()) == [(4, 240)]
+
+
+@pytest.mark.parametrize("n_groups", [11, 12, None])
+def test_a_one_way_schedule_has_every_pair_and_about_half_the_meetings(families, n_groups):
+    def meetings(one_way: bool) -> list[tuple]:
+        vectors, wanted = families.targets, cell.Wanted(one_way=one_way)
+        if n_groups:
+            schedule = on_a_grid(vectors, vectors, wanted, Limits(3 * (480 // n_groups + 1)))
+        else:
+            schedule = routed(vectors, families, wanted, Limits(120))
+        sides = (side.select("cell", "item") for side in (schedule.visitors, schedule.residents))
+        return tuples(next(sides).join(next(sides), "cell").drop("cell"))
+
+    halved, whole = meetings(one_way=True), meetings(one_way=False)
+    assert set(map(frozenset, halved)) == set(map(frozenset, whole))
+    assert len(set(halved)) == len(halved) <= (0.56 if n_groups else 0.625) * len(whole)
 
 
 def compared_pairs(monkeypatch, features: np.ndarray, wanted: cell.Wanted) -> int:
@@ -161,6 +196,7 @@ def compared_pairs(monkeypatch, features: np.ndarray, wanted: cell.Wanted) -> in
     vectors = pa.table(
         {
             "item": np.arange(n_vectors),
+            "group": np.zeros(n_vectors, int),
             "features": features.tolist(),
             "weights": [[size**-0.5] * size] * n_vectors,
             "n_passive": np.zeros(n_vectors, int),
