@@ -77,6 +77,39 @@ CO_RATING_NEIGHBORS = statement(STANDING_RATINGS, _ALL_KNOWN, _CO_RATING, "SELEC
 
 CO_RATING_PICKS = statement(STANDING_RATINGS, _ALL_KNOWN, _CO_RATING, "SELECT * FROM picks")
 
+FINAL_RECOMMENDATIONS = statement(
+    CATALOG,
+    MOVIE_FILMS,
+    STANDING_RATINGS,
+    _RATED_FILMS,
+    """
+    users AS (
+      SELECT user_id FROM ratings UNION SELECT user_id FROM genre_requests
+      UNION SELECT user_id FROM title_requests)""",
+    f"""
+    entries AS (
+      SELECT user_id, id, rank AS content_rank
+      FROM ({CONTENT_PICKS_FOR_USERS}) JOIN catalog USING (row_order)
+      UNION ALL BY NAME SELECT user_id, id, rank AS co_rating_rank
+      FROM ({CO_RATING_PICKS}) JOIN movie_films USING (movie_id)
+      UNION ALL BY NAME SELECT user_id, id, rank::BIGINT AS chart_rank
+      FROM users, ranking WHERE user_id IS NOT NULL)""",
+    """
+    ranks AS (
+      SELECT user_id, id, min(content_rank) AS content_rank, min(co_rating_rank) AS co_rating_rank,
+        min(chart_rank) AS chart_rank
+      FROM entries ANTI JOIN rated USING (user_id, id) GROUP BY user_id, id)""",
+    """
+    fused AS (
+      SELECT *, coalesce(1 / (60 + content_rank), 0) + coalesce(1 / (60 + co_rating_rank), 0)
+        + coalesce(1 / (60 + chart_rank), 0) AS score
+      FROM ranks)""",
+    f"""
+    SELECT user_id, {place("score", "id", "user_id")} AS rank, id AS film_id, title, score,
+      content_rank, co_rating_rank, chart_rank
+    FROM fused JOIN films USING (id) QUALIFY rank <= 10""",
+)
+
 RECOMMENDER_BACKTEST = statement(
     STANDING_RATINGS,
     """
