@@ -67,6 +67,7 @@ class TextIndex:
     analyzer: Analyzer
     folder: str | None = None
     stored_vectors: Vectors | None = None
+    known_counts: DataFrame | None = None
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -108,6 +109,18 @@ class TextIndex:
         write_table(summary, f"{folder}/summary")
         return vocabulary
 
+    def has_texts_of(self, corpus: DataFrame) -> bool:
+        """Whether ``corpus`` has the same rows as this index, with the same descriptions."""
+        return corpus.count() == self.n_docs and self._new_texts(corpus).isEmpty()
+
+    def refitted(self, corpus: DataFrame) -> Self:
+        """The index of another ``corpus``, for which only the texts that are new here are read."""
+        new = materialize(self._new_texts(corpus))
+        unchanged = corpus.select("row_order").join(new, "row_order", "left_anti")
+        kept = self.weights.select("row_order", "term", "term_count").join(unchanged, "row_order")
+        counts = materialize(kept.union(self.analyzer.count_terms(new)))
+        return TextIndex(corpus, self.analyzer, known_counts=counts)
+
     @cached_property
     def n_docs(self) -> int:
         """The number of documents, those without terms included."""
@@ -161,10 +174,15 @@ class TextIndex:
         documents = _postings(hits, "row_order", "term", F.col("weight"))
         return search(pack_vectors(queries), pack_vectors(documents, normalize=False), k)
 
+    def _new_texts(self, corpus: DataFrame) -> DataFrame:
+        texts = corpus.select("row_order", "description")
+        known = self.corpus.select(F.struct(*texts.columns).alias("known"))
+        return texts.join(known, F.struct(*texts.columns) == F.col("known"), "left_anti")
+
     @cached_property
     def _counts(self) -> DataFrame:
         """The one pass over the texts, from which frequencies, weights and vectors all derive."""
-        return materialize(
+        return self.known_counts or materialize(
             self.analyzer.count_terms(self.corpus.select("row_order", "description"))
         )
 

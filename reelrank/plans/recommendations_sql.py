@@ -3,11 +3,14 @@
 from reelrank.plans.inputs_sql import (
     CATALOG,
     CORPUS,
+    IS_LINKED,
     RECOMMENDATIONS,
     RESOLVED_REQUESTS,
     TEXT_INDEX,
+    UPDATED_FILMS,
     best_matches,
     place,
+    priors,
     score,
     statement,
 )
@@ -51,6 +54,29 @@ SIMILAR_ITEMS_FOR_ALL = statement(
     *_INDEX, RECOMMENDATIONS, f"SELECT seed, rank, {_RECOMMENDED} FROM recommendations"
 )
 
+
+def _lists_of(films: str) -> str:
+    return statement(
+        f"priors AS ({priors(films)})",
+        f"corpus AS (SELECT * REPLACE (id AS row_order) FROM {films} WHERE {IS_LINKED})",
+        TEXT_INDEX,
+        RECOMMENDATIONS,
+        "SELECT *, seed AS film_id, row_order AS recommended_id FROM recommendations",
+    )
+
+
+REFRESH_RECOMMENDATIONS = statement(
+    CATALOG,
+    UPDATED_FILMS,
+    f"old_lists AS ({_lists_of('films')})",
+    f"new_lists AS ({_lists_of('updated_films')})",
+    """
+    SELECT film_id, recommended_id, a.rank AS old_rank, b.rank AS new_rank, b.weighted_rating, CASE
+      WHEN old_rank IS NULL THEN 'added' WHEN new_rank IS NULL THEN 'dropped'
+      WHEN old_rank = new_rank THEN 'same' ELSE 'moved' END AS change
+    FROM old_lists a FULL JOIN new_lists b USING (film_id, recommended_id)""",
+)
+
 SIMILAR_ITEMS_LOCAL_PRIORS = statement(
     *_INDEX,
     """
