@@ -3,24 +3,29 @@
 Besides a weight, every term has a short vector, and two terms in one text add the product of their
 vectors. The model can so learn that an insult beside the name of a group is worse than either
 alone.
+
+No term is dropped. Its hash picks a row of a table of fixed width, also if it was never seen in
+training. A term that tells something by itself gets a row of its own instead, since a long text
+would otherwise hit the rows of insults by chance.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelrank.llm.batches import map_texts
 from reelrank.llm.training import SampleBounds, descend, fit_on_sample, sigmoid
 from reelrank.llm.words import SparseRows, count_features, split_words, terms_and_stems
 
-# A term tells something by itself if the G-test puts its link with the label at p < 0.001.
-_TELLING_G = 10.8
-_MIN_DOCUMENTS = 3
-# Saying a term more often than this adds nothing to its strength.
-_MAX_REPEATS = 4
+_SHARED_ROWS = 1 << 15
+# A term tells something by itself if so many texts have it and the G-test puts its link with the
+# label at p < 0.001.
+_TELLING_TEXTS, _TELLING_G = 3, 10.8
+# Each repeat of a term adds less than the one before, toward so many times its single strength.
+_FULL_STRENGTH = 2.5
 # Both penalties grow like a length, not its square, and so favour few strong terms over many weak
 # ones. A vector's is rounded off below the knee, or no vector could start to grow.
 _WEIGHT_PENALTY, _FACTOR_PENALTY, _KNEE = 2e-4, 1e-3, 0.5
@@ -29,10 +34,9 @@ _DROPOUT = 0.3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A factorization machine. Each array has an item for each of the hashes in ``terms``."""
+    """A factorization machine with shared rows, and then one for each of the ``telling`` hashes."""
 
-    terms: pd.Index
-    is_telling: np.ndarray
+    telling: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
     bias: np.ndarray
@@ -42,18 +46,18 @@ class ToxicityModel:
         return sigmoid(self.logits(self.inputs(term_counts(texts)))[0].astype(np.float64))
 
     def inputs(self, counts: SparseRows) -> SparseRows:
-        """The model's terms that each text has.
+        """The model's row for every term of each text, and the term's strength there.
 
         A telling term counts by its repeats, however long the text is. The others share a length of
         one, so that a long text gathers no more noise than a short one.
         """
-        columns = self.terms.get_indexer(counts.columns).astype(np.int32)
-        known = counts._replace(columns=columns).where(columns >= 0)
-        is_telling = self.is_telling[known.columns]
-        n_others = known.row_sums((~is_telling).astype(np.float32))
-        share = known.per_entry(1 / np.sqrt(np.maximum(n_others, 1)))
-        strength = np.sqrt(np.minimum(known.values, _MAX_REPEATS))
-        return known._replace(values=np.where(is_telling, strength, share))
+        own_rows = pc.index_in(counts.columns, pa.array(self.telling)).fill_null(-1).to_numpy()
+        is_telling = own_rows >= 0
+        rows = np.where(is_telling, _SHARED_ROWS + own_rows, counts.columns % _SHARED_ROWS)
+        n_others = counts.row_sums((~is_telling).astype(np.float32))
+        share = counts.per_entry(1 / np.sqrt(np.maximum(n_others, 1)))
+        strength = _FULL_STRENGTH * counts.values / (counts.values + _FULL_STRENGTH - 1)
+        return SparseRows(counts.offsets, rows, np.where(is_telling, strength, share))
 
     def logits(self, inputs: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's log-odds, with the scaled vector of each entry and their sum in each text."""
@@ -63,12 +67,27 @@ class ToxicityModel:
         alone = self.weights[inputs.columns] * inputs.values - _squares(vectors) / 2
         return self.bias + inputs.row_sums(alone) + _squares(sums) / 2, vectors, sums
 
+    def gradients(self, inputs: SparseRows, is_toxic: np.ndarray) -> list[np.ndarray]:
+        """How the penalised mean log loss changes with the weights, the factors and the bias."""
+        logits, vectors, sums = self.logits(inputs)
+        errors = (sigmoid(logits) - is_toxic) / len(is_toxic)
+        of_entries = inputs.per_entry(errors) * inputs.values
+        of_vectors = (inputs.per_entry(sums) - vectors) * of_entries[:, None]
+        parts = (of_entries, *of_vectors.T)
+        by_row = [np.bincount(inputs.columns, part, len(self.weights)) for part in parts]
+        by_row = np.array(by_row, self.weights.dtype).T
+        lengths = np.sqrt(_squares(self.factors) + _KNEE**2)[:, None]
+        return [
+            by_row[:, 0] + _WEIGHT_PENALTY * np.sign(self.weights),
+            by_row[:, 1:] + _FACTOR_PENALTY * self.factors / lengths,
+            errors.sum(keepdims=True),
+        ]
+
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     n_factors: int = 8,
-    max_terms: int = 20_000,
     bounds: SampleBounds = SampleBounds(),
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -80,7 +99,7 @@ def fit_toxicity(
     """
 
     def fit(counts: SparseRows, marks: np.ndarray) -> ToxicityModel:
-        return fit_machine(counts, marks > 0, n_factors, max_terms)
+        return fit_machine(counts, marks > 0, n_factors)
 
     texts, labels = docs.select(id_col, text_col), labels.select(id_col, label_col)
     return fit_on_sample(texts, labels, term_counts, fit, bounds)
@@ -89,7 +108,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``toxicity``, from 0 to 1, in place of any column of that name. Nothing is shuffled.
 
-    Only the text counts, and all of it. A null or empty text has the score of the model's bias.
+    Only the text counts, and all of it, so repeated rows stay and score alike. A null or empty text
+    has the score of the model's bias. No rows give no rows.
     """
     return map_texts(docs, text_col, lambda texts: [model.probabilities(texts)], "toxicity double")
 
@@ -101,16 +121,17 @@ def term_counts(texts: pa.Array) -> SparseRows:
 
 
 def fit_machine(
-    counts: SparseRows, is_toxic: np.ndarray, n_factors: int, max_terms: int, steps: int = 600
+    counts: SparseRows, is_toxic: np.ndarray, n_factors: int, steps: int = 600
 ) -> ToxicityModel:
-    """Minimise the penalised log loss over ``max_terms`` terms: telling ones, then common ones."""
-    terms, is_telling = _choose_terms(counts, is_toxic, max_terms)
-    random = np.random.default_rng(0)
+    """Minimise the penalised log loss."""
+    telling, random = _telling_terms(counts, is_toxic), np.random.default_rng(0)
+    n_rows = _SHARED_ROWS + len(telling)
+    # Vectors need some noise to start from, which would stay if there were nothing to learn.
+    noise = 0.01 if counts.n_rows else 0
     model = ToxicityModel(
-        terms=pd.Index(terms),
-        is_telling=is_telling,
-        weights=np.zeros(len(terms), np.float32),
-        factors=random.normal(0, 0.01, (len(terms), n_factors)).astype(np.float32),
+        telling=telling,
+        weights=np.zeros(n_rows, np.float32),
+        factors=random.normal(0, noise, (n_rows, n_factors)).astype(np.float32),
         bias=np.log([(is_toxic.sum() + 1) / ((~is_toxic).sum() + 1)], dtype=np.float32),
     )
 
@@ -118,29 +139,14 @@ def fit_machine(
         rows = model.inputs(counts.take(batch))
         # Hiding terms at random makes each of several insults in a text suffice by itself.
         rows = rows.where(random.random(len(rows.values), np.float32) >= _DROPOUT)
-        logits, vectors, sums = model.logits(rows)
-        errors = (sigmoid(logits) - is_toxic[batch]) / len(batch)
-        of_entries = rows.per_entry(errors) * rows.values
-        of_vectors = (rows.per_entry(sums) - vectors) * of_entries[:, None]
-        by_term = [
-            np.bincount(rows.columns, one, len(terms)) for one in (of_entries, *of_vectors.T)
-        ]
-        by_term = np.array(by_term, np.float32).T
-        lengths = np.sqrt(_squares(model.factors) + _KNEE**2)[:, None]
-        return [
-            by_term[:, 0] + _WEIGHT_PENALTY * np.sign(model.weights),
-            by_term[:, 1:] + _FACTOR_PENALTY * model.factors / lengths,
-            errors.sum(keepdims=True),
-        ]
+        return model.gradients(rows, is_toxic[batch])
 
     parameters = [model.weights, model.factors, model.bias]
     descend(parameters, gradients, counts.n_rows, steps, batch_size=128, rate=0.1)
     return model
 
 
-def _choose_terms(
-    counts: SparseRows, is_toxic: np.ndarray, max_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(counts: SparseRows, is_toxic: np.ndarray) -> np.ndarray:
     terms, n_with = np.unique(counts.columns, return_counts=True)
     in_toxic = np.searchsorted(terms, np.sort(counts.columns[counts.per_entry(is_toxic)]))
     n_toxic_with = np.bincount(in_toxic, minlength=len(terms))
@@ -152,10 +158,8 @@ def _choose_terms(
 
     apart = log_likelihood(n_toxic_with, n_with)
     apart += log_likelihood(n_toxic - n_toxic_with, n_all - n_with)
-    is_telling = 2 * (apart - log_likelihood(n_toxic, n_all)) >= _TELLING_G
-    order = np.lexsort((-n_with, ~is_telling))
-    chosen = order[n_with[order] >= _MIN_DOCUMENTS][:max_terms]
-    return terms[chosen], is_telling[chosen]
+    g_statistics = 2 * (apart - log_likelihood(n_toxic, n_all))
+    return terms[(g_statistics >= _TELLING_G) & (n_with >= _TELLING_TEXTS)]
 
 
 def _squares(vectors: np.ndarray) -> np.ndarray:
