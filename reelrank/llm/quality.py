@@ -60,16 +60,20 @@ def score_quality(
     """Add ``expected_grade``, and ``tail_probability`` that the grade is ``min_grade`` or better.
 
     They replace columns of those names; every row stays, and nothing is shuffled. Only the text
-    counts, and all of it. A null or empty text has the score 0, so the thresholds alone grade it. A
-    model that was fitted on no ratings expects null and gives every text the probability 1.
+    counts, and all of it, so repeated rows agree. No rows give no rows.
+
+    A text that is null, empty or without any letter or digit has nothing to judge and nothing worth
+    selecting: it gets the lowest grade and the probability 0. A model that was fitted on no ratings
+    expects null and gives every other text the probability 1.
     """
 
     def grade(texts: pa.Array) -> list:
+        has_words = pc.match_substring_regex(texts, r"[\pL\pN]").to_numpy(zero_copy_only=False)
         if not len(model.grades):
-            return [pa.nulls(len(texts), pa.float64()), np.ones(len(texts))]
+            return [pa.nulls(len(texts), pa.float64()), has_words.astype(float)]
         tails = model.tails(texts)
-        wanted = tails[:, model.grades >= min_grade].max(axis=1, initial=0)
-        return [tails @ np.diff(model.grades, prepend=0), wanted]
+        expected = np.where(has_words, tails @ np.diff(model.grades, prepend=0), model.grades[0])
+        return [expected, has_words * tails[:, model.grades >= min_grade].max(axis=1, initial=0)]
 
     return map_texts(docs, text_col, grade, "expected_grade double, tail_probability double")
 
@@ -100,29 +104,41 @@ def fit_cumulative_link(
     weights = np.zeros(_HASH_BUCKETS, np.float32)
     if len(grades) < 2:
         return QualityModel(grades, weights, np.zeros(0))
-    # The first threshold and the logarithms of the gaps are fitted, so the order always holds.
     below = np.cumsum(counts)[:-1] / len(ratings)
     start = np.log(below / (1 - below))
-    first, log_gaps = start[:1].copy(), np.log(np.diff(start))
-
-    def thresholds() -> np.ndarray:
-        return np.cumsum(np.append(first, np.exp(log_gaps)))
+    parameters = [weights, start[:1].copy(), np.log(np.diff(start))]
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
-        rows, level = features.take(batch), levels[batch]
-        scores, ends = _scores(rows, weights), np.concatenate([[-np.inf], thresholds(), [np.inf]])
-        worse, better = sigmoid(ends[level] - scores), sigmoid(scores - ends[level + 1])
-        squeeze = 1 / np.expm1(np.minimum(ends[level + 1] - ends[level], 50))
-        of_ends = np.bincount(level, worse + squeeze, len(ends))
-        of_ends -= np.bincount(level + 1, better + squeeze, len(ends))
-        from_here_on = np.cumsum(of_ends[-2:0:-1])[::-1] / len(batch)
-        of_entries = rows.per_entry((better - worse) / len(batch)) * rows.values
-        of_weights = np.bincount(rows.columns, of_entries, _HASH_BUCKETS).astype(np.float32)
-        of_weights += _PENALTY * np.sign(weights)
-        return [of_weights, from_here_on[:1], from_here_on[1:] * np.exp(log_gaps)]
-
-    descend([weights, first, log_gaps], gradients, len(ratings), steps, batch_size=128, rate=0.25)
-    return QualityModel(grades, weights, thresholds())
+        return loss_gradients(features.take(batch), levels[batch], *parameters)
+
+    descend(parameters, gradients, len(ratings), steps, batch_size=128, rate=0.25)
+    return QualityModel(grades, weights, _thresholds(*parameters[1:]))
+
+
+def loss_gradients(
+    rows: SparseRows,
+    level: np.ndarray,
+    weights: np.ndarray,
+    first: np.ndarray,
+    log_gaps: np.ndarray,
+) -> list[np.ndarray]:
+    """How the penalised mean negative log-likelihood changes with the last three arguments."""
+    scores = _scores(rows, weights)
+    ends = np.concatenate([[-np.inf], _thresholds(first, log_gaps), [np.inf]])
+    worse, better = sigmoid(ends[level] - scores), sigmoid(scores - ends[level + 1])
+    squeeze = 1 / np.expm1(np.minimum(ends[level + 1] - ends[level], 50))
+    of_ends = np.bincount(level, worse + squeeze, len(ends))
+    of_ends -= np.bincount(level + 1, better + squeeze, len(ends))
+    from_here_on = np.cumsum(of_ends[-2:0:-1])[::-1] / len(level)
+    of_entries = rows.per_entry((better - worse) / len(level)) * rows.values
+    of_weights = np.bincount(rows.columns, of_entries, len(weights)).astype(weights.dtype)
+    of_weights += _PENALTY * np.sign(weights)
+    return [of_weights, from_here_on[:1], from_here_on[1:] * np.exp(log_gaps)]
+
+
+def _thresholds(first: np.ndarray, log_gaps: np.ndarray) -> np.ndarray:
+    """Fitting the first threshold and the logarithms of the gaps keeps them all in order."""
+    return np.cumsum(np.append(first, np.exp(log_gaps)))
 
 
 def _scores(features: SparseRows, weights: np.ndarray) -> np.ndarray:

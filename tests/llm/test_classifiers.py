@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.llm import quality, toxicity
+from reelrank.llm.model_store import load_model, save_model
 from reelrank.llm.training import SampleBounds, fit_on_sample
 from tests.llm.helpers import TEXTS, prose, table
 
@@ -36,12 +37,24 @@ def essays(rng: random.Random, count: int) -> tuple[list[str], np.ndarray]:
     return texts, np.array(grades, float)
 
 
+def assert_slopes(loss, parameters: list[np.ndarray], gradients: list[np.ndarray]) -> None:
+    """A small step of each parameter changes ``loss(*parameters)`` as its gradient says."""
+    rng = np.random.default_rng(0)
+    for place, gradient in enumerate(gradients):
+        step = rng.normal(0, 1e-7, gradient.shape)
+        ahead, behind = (
+            loss(*parameters[:place], parameters[place] + one, *parameters[place + 1 :])
+            for one in (step, -step)
+        )
+        assert (ahead - behind) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4, abs=1e-14)
+
+
 def test_factors_learn_what_weights_alone_cannot():
     rng = random.Random(1)
     (texts, labels), (new_texts, new_labels) = remarks(rng, 1500), remarks(rng, 400)
     accuracy = {}
     for n_factors in (0, 8):
-        model = toxicity.fit_machine(toxicity.term_counts(pa.array(texts)), labels, n_factors, 2000)
+        model = toxicity.fit_machine(toxicity.term_counts(pa.array(texts)), labels, n_factors)
         accuracy[n_factors] = np.mean(
             (model.probabilities(pa.array(new_texts)) >= 0.5) == new_labels
         )
@@ -51,7 +64,7 @@ def test_factors_learn_what_weights_alone_cannot():
 def test_the_score_is_the_sum_over_terms_and_their_pairs():
     texts, labels = remarks(random.Random(2), 200)
     counts = toxicity.term_counts(pa.array(texts))
-    model = toxicity.fit_machine(counts, labels, 4, 500, steps=50)
+    model = toxicity.fit_machine(counts, labels, 4, steps=50)
     row = model.inputs(counts).take(np.array([5]))
     entries = list(zip(row.columns, row.values))
     alone = sum(model.weights[term] * value for term, value in entries)
@@ -61,6 +74,62 @@ def test_the_score_is_the_sum_over_terms_and_their_pairs():
     assert model.logits(row)[0] == pytest.approx(model.bias + alone + paired, abs=1e-4)
 
 
+def test_the_machine_descends_along_its_true_gradients():
+    texts, labels = remarks(random.Random(2), 60)
+    counts, rng = toxicity.term_counts(pa.array(texts)), np.random.default_rng(1)
+    start = toxicity.fit_machine(counts, labels, 3, steps=0)
+    inputs = start.inputs(counts)
+    parameters = [rng.normal(0, 1, one.shape) for one in (start.weights, start.factors, start.bias)]
+
+    def loss(weights, factors, bias) -> float:
+        logits = toxicity.ToxicityModel(start.telling, weights, factors, bias).logits(inputs)[0]
+        lengths = np.hypot(np.linalg.norm(factors, axis=1), toxicity._KNEE)
+        penalties = toxicity._WEIGHT_PENALTY * np.abs(weights) + toxicity._FACTOR_PENALTY * lengths
+        return np.mean(np.logaddexp(0, logits) - labels * logits) + penalties.sum()
+
+    model = toxicity.ToxicityModel(start.telling, *parameters)
+    assert_slopes(loss, parameters, model.gradients(inputs, labels))
+
+
+def test_every_term_and_every_repeat_reaches_the_machine():
+    texts = [" ".join(f"w{n}x{place}" for place in range(300)) for n in range(100)] * 3
+    texts += [INSULTS[0]] * 20
+    counts = toxicity.term_counts(pa.array(texts))
+    model = toxicity.fit_machine(counts, np.arange(320) >= 300, 2, steps=0)
+    assert len(set(counts.columns)) > 30_000
+    assert np.count_nonzero(model.inputs(counts).values) == len(counts.values)
+    repeated = toxicity.term_counts(pa.array([f"{INSULTS[0]} " * n for n in (1, 4, 5, 100)]))
+    assert (np.diff(repeated.row_sums(model.inputs(repeated).values)) > 0).all()
+
+
+def test_the_ordinal_model_descends_along_its_true_gradients():
+    texts, grades = essays(random.Random(5), 40)
+    rows, levels = quality.text_features(pa.array(texts)), np.unique(grades, return_inverse=True)[1]
+    weights = np.random.default_rng(1).normal(0, 1, quality._HASH_BUCKETS)
+    parameters = [weights, np.array([-1.0]), np.array([0.3, -0.5])]
+
+    def loss(weights, first, log_gaps) -> float:
+        cuts = [-np.inf, *first + np.cumsum([0, *np.exp(log_gaps)]), np.inf]
+        likelihoods = []
+        for number, level in enumerate(levels):
+            row = rows.take(np.array([number]))
+            at_least = 1 / (1 + np.exp(cuts - weights[row.columns] @ row.values))
+            likelihoods.append(at_least[level] - at_least[level + 1])
+        return quality._PENALTY * np.abs(weights).sum() - np.mean(np.log(likelihoods))
+
+    assert_slopes(loss, parameters, quality.loss_gradients(rows, levels, *parameters))
+
+
+def test_a_stored_model_scores_as_before(spark, tmp_path):
+    texts, labels = remarks(random.Random(2), 200)
+    model = toxicity.fit_machine(toxicity.term_counts(pa.array(texts)), labels, 4, steps=20)
+    save_model(spark, model, str(tmp_path))
+    loaded = load_model(spark, toxicity.ToxicityModel, str(tmp_path))
+    assert (loaded.probabilities(pa.array(texts)) == model.probabilities(pa.array(texts))).all()
+    with pytest.raises(ValueError, match="holds no QualityModel"):
+        load_model(spark, quality.QualityModel, str(tmp_path))
+
+
 def test_toxicity_reads_whole_texts_and_scores_odd_rows(spark):
     rng = random.Random(3)
 
@@ -86,13 +155,14 @@ def test_grades_are_ordered_and_predicted(spark):
     ratings = table(spark, LABELS, [(n, None, grade) for n, grade in enumerate(grades)])
     model = quality.fit_quality(table(spark, TEXTS, enumerate(texts)), ratings)
     assert model.grades.tolist() == [1, 2, 4, 5] and (np.diff(model.thresholds) > 0).all()
-    odd_texts = [prose(rng, 100_000), None, "", "twice", "twice"]
+    odd_texts = [prose(rng, 100_000), None, "", "twice", "twice", " \n\N{EM SPACE}", "?!"]
     docs = table(spark, "text string, expected_grade string", zip(new_texts + odd_texts))
     graded = quality.score_quality(docs, model, min_grade=3).toArrow()
     expected, tail = (graded[name].to_numpy() for name in ("expected_grade", "tail_probability"))
     assert np.abs(expected[:300] - new_grades).mean() < 0.25
     assert np.mean((tail[:300] >= 0.5) == (new_grades >= 3)) > 0.95
-    assert expected[300] > 4 and expected[301] == expected[302] and expected[303] == expected[304]
+    assert expected[300] > 4 and expected[303] == expected[304]
+    assert {(expected[blank], tail[blank]) for blank in (301, 302, 305, 306)} == {(1, 0)}
     assert ((expected >= 1) & (expected <= 5) & (tail >= 0) & (tail <= 1)).all()
     assert quality.score_quality(docs.limit(0), model, 3).isEmpty()
 
