@@ -5,12 +5,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.binding import once
 from reelrank.llm.batches import row_key
+from reelrank.operators.partitioning import lookup
 from reelrank.sources.storage import materialize, temporary_tables
 
 _OUTER_SPACE = " \t\r\f\v"
 # An estimate decides alone only when it is so many standard errors from the threshold.
 _STANDARD_ERRORS = 6
+# Two texts are copies if they agree in this share of the lowest hashes of their word pairs.
+_SAMPLED_PAIRS, _COPY_SHARE = 32, 0.6
 
 
 def remove_boilerplate(
@@ -20,6 +24,7 @@ def remove_boilerplate(
     id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Delete from every text the lines that occur on at least ``min_sites`` distinct sites.
 
@@ -27,14 +32,22 @@ def remove_boilerplate(
     Blank lines stay. However often one site repeats a line, it counts once; a null site is one
     site.
 
+    With ``copies_count_once``, the exact and near copies of the text that has a line most often are
+    one site too. An article that many sites reprint then keeps its body, so that a later step can
+    keep one copy, and still loses the lines that it shares with unrelated texts.
+
     Every row stays, also with a null or repeated id, and gains ``n_lines`` and ``n_removed_lines``,
     which replace columns of those names. A null text stays null and has no lines, like an empty
-    one. A text of nothing but boilerplate becomes empty.
+    one. A text of nothing but boilerplate becomes empty. No rows give no rows.
     """
     key = row_key(id_col, text_col)
     with temporary_tables(docs.sparkSession) as keep:
         lines = materialize(hashed_lines(docs, key, text_col, site_col))
         boilerplate = materialize(widespread_lines(lines, min_sites, sketch_bits))
+        if copies_count_once:
+            suspects = lines.join(boilerplate, "line", "left_semi")
+            lines = _with_copies_as_one_site(suspects, docs.select(key, text_col))
+            boilerplate = materialize(widespread_lines(lines, min_sites, sketch_bits))
         removals = keep(
             lines.join(boilerplate, "line", "left_semi")
             .groupBy("key")
@@ -92,5 +105,37 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     return estimated.unionByName(counted.withColumn("is_exact", F.lit(True)))
 
 
+def _with_copies_as_one_site(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """``lines``, where the copies of each line's model text have taken that text's site.
+
+    Most copies of a text share their lowest hash, so the model is drawn from the line's largest
+    group by that hash. Each text is compared with the model alone, never with all the others.
+    """
+    keyed = texts.toDF("key", "text")
+    samples = materialize(keyed.select("key", _pair_sample(F.col("text")).alias("sample")))
+    needed = samples.join(lines.select("key").distinct(), "key").distinct()
+    held, holder = materialize(lookup(lines, needed, "key")), F.struct("site", "sample")
+    models = (
+        held.groupBy("line", F.col("sample")[0])
+        .agg(F.count("*").alias("n"), F.min_by(holder, F.xxhash64("key", "site")).alias("model"))
+        .groupBy("line")
+        .agg(F.max(F.struct("n", "model")).model.alias("model"))
+    )
+    n_shared = F.size(F.array_intersect("sample", "model.sample"))
+    is_copy = n_shared >= _COPY_SHARE * F.greatest(F.size("sample"), F.size("model.sample"))
+    site = F.when(is_copy, F.col("model.site")).otherwise(F.col("site"))
+    return materialize(lookup(held, models, "line").withColumn("site", site).select(*lines.columns))
+
+
+def _pair_sample(text: Column) -> Column:
+    """The lowest distinct hashes of a text's pairs of adjacent words."""
+
+    def hashes(words: Column) -> Column:
+        return F.transform(words, lambda word, place: F.hash(word, F.get(words, place + 1)))
+
+    in_order = F.sort_array(F.array_distinct(once(F.split(text, r"\s+"), hashes)))
+    return F.slice(in_order, 1, _SAMPLED_PAIRS)
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")

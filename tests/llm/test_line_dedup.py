@@ -1,11 +1,12 @@
 """Lines go exactly when enough different sites have them."""
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from reelrank.llm.line_dedup import remove_boilerplate, widespread_lines
 from tests.helpers import plan_of
-from tests.llm.helpers import table
+from tests.llm.helpers import prose, table
 
 SCHEMA = "doc_id long, text string, source string, key string, lines int, n_lines string"
 
@@ -31,6 +32,34 @@ def test_only_lines_of_enough_sites_are_removed(spark):
     )
 
 
+def test_random_pages_are_cleaned_as_by_plain_sets(spark):
+    rng = random.Random(1)
+
+    def line() -> str:
+        return rng.choice(["", " ", "\t"]) + rng.choice(["", *[f"l{int(300 ** rng.random())}"] * 9])
+
+    texts = ["\n".join(line() for _ in range(rng.randrange(1, 9))) for _ in range(500)]
+    rows = [(n, text, rng.choice([None, *"aaaaaabcdefghijklmn"])) for n, text in enumerate(texts)]
+    sites = defaultdict(set)
+    for _, text, site in rows:
+        for one in text.split():
+            sites[one].add(site)
+    expected = [[one for one in text.split("\n") if len(sites[one.strip()]) < 6] for text in texts]
+    cleaned = remove_boilerplate(table(spark, SCHEMA, rows), min_sites=6).orderBy("doc_id")
+    assert [row.text for row in cleaned.collect()] == list(map("\n".join, expected))
+
+
+def test_reprints_keep_their_body_and_lose_the_footer(spark):
+    rng = random.Random(2)
+    article = "\n".join(prose(rng, 20) for _ in range(15))
+    edited = [article.replace(rng.choice(article.split()), "x", 1) for _ in range(40)]
+    bodies = [article] * 60 + edited + [prose(rng, 50) for _ in range(12)]
+    rows = [(n, f"{body}\nAll rights reserved", f"site {n}") for n, body in enumerate(bodies)]
+    docs = table(spark, SCHEMA, [*rows, rows[0], (None, None, None)])
+    cleaned = remove_boilerplate(docs, copies_count_once=True)
+    assert Counter(row.text for row in cleaned.collect()) == Counter([*bodies, article, None])
+
+
 def test_coarse_sketches_still_decide_exactly(spark):
     spreads = [*range(180, 221), 3, 40, 600, 5000]
     rows = [(line, f"site {line} {site}") for line in spreads for site in [*range(line), 0, 0]]
