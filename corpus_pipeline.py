@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
 but the last return the columns of ``documents``, with ``n_chars`` following the edited text.
+
+Every stage works on whole texts of any length, takes nulls in any column, ignores columns that
+``documents`` does not have, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,10 @@ from reelrank.sources.storage import temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity model does not reject. A null text is scored as empty."""
+    """The documents that the toxicity model does not reject.
+
+    A null text is scored as an empty one, and repeated rows stay or go together.
+    """
     labelled = jobs.read_corpus_table(spark, sf_dir, "documents")
     model = fit_toxicity(labelled, jobs.training_labels(spark, sf_dir))
     scored = score_toxicity(_as_documents(docs), model)
@@ -26,26 +32,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without their cross-site lines. One that this leaves blank goes altogether."""
-    cleaned = remove_boilerplate(_as_documents(docs))
+    """The documents without their cross-site lines. One that this leaves blank goes altogether.
+
+    An article that many sites reprint keeps its body everywhere, and the next stage keeps one copy.
+    Null and empty texts stay as they are, and so do repeated rows.
+    """
+    cleaned = remove_boilerplate(_as_documents(docs), copies_count_once=True)
     is_emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(r"\S")
     return _as_documents(cleaned.filter(~is_emptied))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the lowest id of each group of near duplicates, and those without words."""
+    """The document with the lowest id of each group of near duplicates.
+
+    Null and empty texts link with nothing and stay. Of repeated rows one stays.
+    """
     return drop_near_duplicates(_as_documents(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mask in place of each secret. A null text stays null."""
+    """All rows, repeated ones too, with a mask in place of each secret. A null text stays null."""
     docs = _as_documents(docs)
     masked = redact_secrets(docs, fit_scanner(starter_findings(docs)))
     return _as_documents(masked.withColumn("text", F.col("redacted")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their ids. A null text is packed as empty."""
+    """The pieces of the training sequences, with their ids.
+
+    A null text is packed as an empty one, and each of repeated rows is packed.
+    """
     return pack_documents(docs, load_vocabulary(jobs.PACKING_VOCABULARY), jobs.END_OF_DOCUMENT)
 
 
