@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelrank.llm.batches import offsets_of, sizes_of
-from reelrank.operators.arrays import Forest, codes, flat, owners
+from reelrank.operators.arrays import Forest, codes, flat, owners, ranges
 
 _FANOUT = 4
 _BITS_PER_SHINGLE = 8
@@ -79,39 +79,52 @@ class BlockJoin:
     """The links of the first ``n_left`` sets with the rest, or among them if there is no rest."""
 
     def __init__(self, sets: pa.Table, n_left: int, threshold: Fraction):
-        shingles, self.threshold = flat(sets["shingles"]), threshold
-        self.names, self.sizes = sets["node"].to_numpy(), sets["size"].to_numpy()
-        self.members = np.split(shingles, offsets_of(sizes_of(sets["shingles"]))[1:-1])
         # Numbering the shingles as they come keeps those of alike sets on different bits.
-        n_words = len(shingles) * _BITS_PER_SHINGLE // (64 * len(sets)) + 1
-        self.candidates = candidate_pairs(leaves(sets, codes(shingles), n_words), n_left, threshold)
+        self.shingles, self.threshold = codes(flat(sets["shingles"])), threshold
+        self.names, self.sizes = sets["node"].to_numpy(), sets["size"].to_numpy()
+        self.offsets = offsets_of(sizes_of(sets["shingles"]))
+        self.is_marked = np.zeros(len(self.shingles), bool)
+        n_words = len(self.shingles) * _BITS_PER_SHINGLE // (64 * len(sets)) + 1
+        self.candidates = candidate_pairs(leaves(sets, self.shingles, n_words), n_left, threshold)
 
     def spanning_edges(self) -> pa.Table:
         """``(source, target)`` for just enough links to connect the same nodes as all do."""
         forest = Forest(len(self.names))
-        for left, right in self.candidates:
-            apart = forest.groups[left] != forest.groups[right]
-            for a, b in zip(left[apart].tolist(), right[apart].tolist()):
-                if forest.groups[a] != forest.groups[b] and self._verified(a, b):
-                    forest.link(np.array([a]), np.array([b]))
+        for one, others in self._partners():
+            apart = others[forest.groups[others] != forest.groups[one]]
+            if apart.size:
+                linked = apart[self._verified(one, apart) > 0]
+                forest.link(np.full(len(linked), one), linked)
         lowest = forest.lowest(self.names)
         return pa.table({"source": self.names, "target": lowest}).filter(self.names != lowest)
 
     def all_links(self) -> pa.Table:
         """``(source, target, jaccard)`` for every link, from the lower node."""
         parts = [(self.names[:0], self.names[:0], np.zeros(0))]
-        for left, right in self.candidates:
-            jaccard = np.fromiter(map(self._verified, left, right), float, len(left))
-            ends = np.sort([self.names[left], self.names[right]], axis=0)
-            wanted = (jaccard > 0) & (ends[0] != ends[1])
-            parts.append((*ends[:, wanted], jaccard[wanted]))
+        for one, others in self._partners():
+            jaccard, name = self._verified(one, others), self.names[one]
+            wanted = (jaccard > 0) & (self.names[others] != name)
+            names = self.names[others[wanted]]
+            parts.append((np.minimum(name, names), np.maximum(name, names), jaccard[wanted]))
         return pa.table(list(map(np.concatenate, zip(*parts))), ["source", "target", "jaccard"])
 
-    def _verified(self, a: int, b: int) -> float:
-        """The Jaccard similarity of two sets, or 0 if it is below the threshold."""
-        overlap = np.intersect1d(self.members[a], self.members[b], assume_unique=True).size
-        is_link = is_similar(overlap, self.sizes[a], self.sizes[b], self.threshold)
-        return is_link * overlap / (self.sizes[a] + self.sizes[b] - overlap)
+    def _partners(self) -> Iterator[tuple[int, np.ndarray]]:
+        """The candidates as one set with many others, a batch of the traversal at a time."""
+        for left, right in self.candidates:
+            order = np.argsort(left, kind="stable")
+            ones, starts = np.unique(left[order], return_index=True)
+            yield from zip(ones.tolist(), np.split(right[order], starts[1:]))
+
+    def _verified(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The Jaccard similarity of a set with each of ``others``; 0 if below the threshold."""
+        own, starts = self.shingles[self.offsets[one] : self.offsets[one + 1]], self.offsets[others]
+        counts = self.offsets[others + 1] - starts
+        self.is_marked[own] = True
+        hits = offsets_of(self.is_marked[self.shingles[ranges(starts, counts)]])
+        self.is_marked[own] = False
+        overlaps, sizes = np.diff(hits[offsets_of(counts)]), self.sizes[others]
+        is_link = is_similar(overlaps, self.sizes[one], sizes, self.threshold)
+        return is_link * overlaps / (self.sizes[one] + sizes - overlaps)
 
 
 def candidate_pairs(
