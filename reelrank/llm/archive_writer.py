@@ -55,7 +55,8 @@ def write_archives(
     rows that are equal in both are written alike. A null payload is empty, and a null URL is
     written as ``about:blank``. Other columns are ignored, and no pages give no packages.
 
-    A task holds the index of one package, which has ``records_per_package`` lines at most.
+    A task holds the index of one package, which has ``records_per_package`` lines at most. A
+    payload of any length is one record, which the task holds whole.
     """
     spark = pages.sparkSession
     if list_folder(spark, folder):

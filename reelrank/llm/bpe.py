@@ -23,6 +23,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
     """Add ``ids``, the tokens of each whole text. Nothing is shuffled.
 
     A null or empty text has no ids. Every row stays, and an earlier ``ids`` column is replaced.
+    No rows give no rows.
     """
     return map_texts(
         docs, text_col, lambda texts: [encode_texts(texts, vocabulary)], "ids array<int>"
@@ -33,7 +34,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> Dat
     """Add ``decoded``, the bytes that the ids spell. Nothing is shuffled.
 
     It is null where the list is null or holds a null or unknown id. Every row stays, and an earlier
-    ``decoded`` column is replaced.
+    ``decoded`` column is replaced. No rows give no rows.
     """
     return map_column(rows, ids_col, lambda ids: [decode_ids(ids, vocabulary)], "decoded binary")
 

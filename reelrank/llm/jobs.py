@@ -20,10 +20,16 @@ from reelrank.llm.lexical_search import search
 from reelrank.llm.line_dedup import remove_boilerplate
 from reelrank.llm.model_store import stored_or_fitted
 from reelrank.llm.packing import pack_documents
-from reelrank.llm.quality import fit_quality, score_quality
+from reelrank.llm.quality import QualityModel, fit_quality, score_quality
 from reelrank.llm.secret_candidates import RULE_KINDS
-from reelrank.llm.secret_scan import find_secrets, fit_scanner, spans_text, starter_findings
-from reelrank.llm.toxicity import fit_toxicity, score_toxicity
+from reelrank.llm.secret_scan import (
+    SecretScanner,
+    find_secrets,
+    fit_scanner,
+    spans_text,
+    starter_findings,
+)
+from reelrank.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from reelrank.llm.vocabulary import load_vocabulary
 from reelrank.llm.whitening import Whitening, fit_whitening, whiten
 from reelrank.llm.winnowing import fingerprint_documents
@@ -88,10 +94,14 @@ def near_duplicate_documents(
     return near_duplicate_groups(_texts(spark, data_dir), threshold)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How likely each document is toxic, by a model that has not seen the held-out labels."""
     docs = _texts(spark, data_dir)
-    model = fit_toxicity(docs, training_labels(spark, data_dir))
+
+    def fit() -> ToxicityModel:
+        return fit_toxicity(docs, training_labels(spark, data_dir))
+
+    model = stored_or_fitted(spark, ToxicityModel, model_dir, fit)
     return score_toxicity(docs, model).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -100,14 +110,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Where each document has secrets, with counts and a digest of the rule matches among them."""
     docs = _texts(spark, data_dir)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
-    return find_secrets(docs, fit_scanner(starter_findings(docs))).select(
+    scanner = stored_or_fitted(
+        spark, SecretScanner, model_dir, lambda: fit_scanner(starter_findings(docs))
+    )
+    return find_secrets(docs, scanner).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULE_KINDS),
         F.sha2(spans_text(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),
@@ -155,14 +168,20 @@ def token_round_trip(
     )
 
 
-def quality_grades(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
+def quality_grades(
+    spark: SparkSession, data_dir: str, min_probability: float = 0.5, model_dir: str | None = None
+) -> DataFrame:
     """Each document's expected grade, and whether it is likely enough to be better than junk.
 
     The labels rate a document 0 if it is junk, 1 if it is well made but toxic, and 2 otherwise.
     """
     docs = _texts(spark, data_dir)
     grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
-    model = fit_quality(docs, training_labels(spark, data_dir).withColumn("grade", grade))
+
+    def fit() -> QualityModel:
+        return fit_quality(docs, training_labels(spark, data_dir).withColumn("grade", grade))
+
+    model = stored_or_fitted(spark, QualityModel, model_dir, fit)
     return score_quality(docs, model, min_grade=1).select(
         "doc_id",
         "expected_grade",

@@ -61,7 +61,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner, text_col: str = "text"
 
     Places are code points of the whole text, with the end exclusive; spans may overlap. A null or
     empty text has none. Every row stays, a column of that name is replaced, and nothing is
-    shuffled.
+    shuffled. No rows give no rows.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(_SECRETS))
 

@@ -19,7 +19,10 @@ _LOW_HALF = 2**32 - 1
 def fingerprint_documents(
     docs: DataFrame, k: int = 5, window: int = 8, text_col: str = "text"
 ) -> DataFrame:
-    """Add ``fingerprint`` (see :func:`winnow`) to every row, in place of a column of that name."""
+    """Add ``fingerprint`` (see :func:`winnow`) to every row, in place of a column of that name.
+
+    Equal texts get equal fingerprints, nothing is shuffled, and no rows give no rows.
+    """
     return docs.withColumn("fingerprint", winnow(F.col(text_col), k, window))
 
 

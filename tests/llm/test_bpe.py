@@ -36,6 +36,11 @@ def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def stored_ranks() -> dict[bytes, int]:
+    lines = Path(os.environ["TOKENIZER_DIR"], RANK_FILE).read_bytes().splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 def ids_of(texts: list[str], vocabulary) -> list[list[int]]:
     return bpe.encode_texts(pa.array(texts, pa.string()), vocabulary).to_pylist()
 
@@ -47,8 +52,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def encoding():
-    lines = Path(os.environ["TOKENIZER_DIR"], RANK_FILE).read_bytes().splitlines()
-    return library({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    return library(stored_ranks())
 
 
 def test_odd_texts_get_the_ids_of_tiktoken(vocabulary, encoding):

@@ -1,10 +1,11 @@
 """Each stage's decisions reach the training sequences, and clean documents come through whole."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from reelrank.llm import jobs
@@ -38,11 +39,41 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, tmp_path):
         300: clean[40], 301: f"{clean[41]} more", 302: "Accept all cookies", 303: None, 304: ""
     }
     texts[50] += " password=madeup1234 end"
+    exact, near = ("\n".join(prose(rng, 20) for _ in range(15)) for _ in range(2))
+    for site in range(20):
+        texts[400 + site] = f"{exact}\nAccept all cookies"
+        edited = near.replace(rng.choice(near.split()), "edited", 1) if site else near
+        texts[420 + site] = f"{edited}\nAccept all cookies"
     documents = [(n, text, f"site {n % 20}" if n % 50 else None) for n, text in texts.items()]
     labels = [(n, int(n in toxic)) for n in range(250)]
-    expected = clean | {50: f"{clean[50]} [SECRET] end", 303: "", 304: ""}
+    expected = clean | {50: f"{clean[50]} [SECRET] end", 303: "", 304: "", 400: exact, 420: near}
     assert run(spark, tmp_path, [*documents, documents[60]], labels) == expected
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows(spark, tmp_path, name, for_this_name):
+    long_text = "\n".join([prose(random.Random(2), 1000)] * 1000)
+    texts = [(1, long_text), (2, None), (3, ""), (None, "no id"), (5, "twice"), (5, "twice")]
+    docs = table(spark, DOCUMENTS, [(*row, None, None, None, "clash") for row in texts])
+
+    def check(stage: str) -> None:
+        folder = f"{tmp_path}/{stage}"
+        docs.write.parquet(f"{folder}/documents.parquet")
+        table(spark, "doc_id long, toxic int", [(5, 0)]).write.parquet(f"{folder}/labels.parquet")
+        result = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+        expected = set(texts) if stage == "jaccard_join" else texts
+        if stage == "packing":
+            pieces = result.collect()
+            firsts = [piece for piece in pieces if piece.start == 0]
+            assert Counter(one.doc_id for one in firsts) == Counter(row[0] for row in expected)
+            n_packed = sum(len(piece.ids) // 4 for piece in pieces)
+            assert n_packed == sum(one.doc_tokens for one in firsts) > 1_500_000
+        else:
+            rows = [(n, one, None, None, None if one is None else len(one)) for n, one in expected]
+            assert Counter(map(tuple, result.collect())) == Counter(rows)
+
+    for_this_name(check)
+
+
 def test_no_documents(spark, tmp_path):
     assert run(spark, tmp_path, [], []) == {}

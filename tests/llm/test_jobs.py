@@ -1,6 +1,7 @@
 """The corpus jobs on whole tables: against SQL where it can say, else against held-out labels."""
 
 import hashlib
+import os
 import zlib
 from pathlib import Path
 
@@ -10,9 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from reelrank.llm import jobs, jobs_sql
 from tests.helpers import assert_same_table
+from tests.llm.test_bpe import library, stored_ranks
 
 TABLES = ("documents", "labels", "embeddings", "pages", "benchmark")
 
@@ -96,14 +99,20 @@ def test_held_out_languages_are_predicted_but_never_learned(spark, tables, corpu
     assert_same_table(again.toArrow(), result)
 
 
-def test_ids_decode_to_the_text(spark, tables, corpus_dir):
+def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, tables, corpus_dir):
     rows = jobs.token_round_trip(spark, corpus_dir).toArrow().join(tables["documents"], "doc_id")
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in rows["text"].to_pylist()]
     assert rows["decoded_sha256"].to_pylist() == digests
+    encoded = library(stored_ranks()).encode_ordinary_batch(rows["text"].to_pylist())
+    spelled = (",".join(map(str, ids)).encode() for ids in encoded)
+    assert rows["ids_sha256"].to_pylist() == [hashlib.sha256(ids).hexdigest() for ids in spelled]
+    assert rows["n_tokens"].to_pylist() == list(map(len, encoded))
 
 
-def test_the_secret_report_sums_up_its_spans(spark, tables, corpus_dir):
-    rows = jobs.secret_report(spark, corpus_dir).collect()
+def test_the_secret_report_sums_up_its_spans(spark, tables, corpus_dir, tmp_path, monkeypatch):
+    rows = jobs.secret_report(spark, corpus_dir, model_dir=str(tmp_path)).collect()
+    monkeypatch.delattr(jobs, "fit_scanner")
+    assert jobs.secret_report(spark, corpus_dir, model_dir=str(tmp_path)).collect() == rows
     assert len(rows) == tables["documents"].num_rows and any(row.n_assign for row in rows)
     for row in rows:
         base = [
@@ -113,8 +122,17 @@ def test_the_secret_report_sums_up_its_spans(spark, tables, corpus_dir):
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
 
 
-def test_all_sequences_but_the_last_are_full(spark, corpus_dir):
+def test_full_sequences_hold_the_ids_of_the_library(spark, tables, corpus_dir):
     layout = jobs.packing_layout(spark, corpus_dir).toArrow()
     lengths = np.bincount(layout["sequence_id"].to_numpy(), layout["length"].to_numpy())
     assert (lengths[:-1] == 2048).all() and 0 < lengths[-1] <= 2048
     assert lengths.sum() == pc.sum(layout.filter(pc.field("start") == 0)["doc_tokens"]).as_py()
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{jobs.PACKING_VOCABULARY}")
+    ids = {
+        doc["doc_id"]: tokenizer.encode(doc["text"], add_special_tokens=False).ids + [1]
+        for doc in tables["documents"].to_pylist()
+    }
+    for piece in layout.to_pylist():
+        own = np.array(ids[piece["doc_id"]], "<u4")
+        assert piece["doc_tokens"] == len(own)
+        assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])
