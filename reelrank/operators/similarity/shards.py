@@ -17,10 +17,10 @@ from reelrank.operators.ranking import running_total, top_k
 from reelrank.operators.similarity.vectors import Vectors
 from reelrank.sources.storage import materialize
 
-# Further rounds move few vectors to another family.
-_VOTING_ROUNDS = 2
 # To find its floor, a probe looks at about so many times as many targets as it wants.
 _SCOUTED_PER_MATCH = 8
+# A probe's commonest features are not looked up while their length is this share of its floor.
+_UNLISTED = 0.25
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,55 +33,53 @@ class Shards:
 
     @classmethod
     def by_content(cls, targets: Vectors, count: int) -> Self:
-        """Line up the targets by language or subject and then by family, and cut equal shards.
+        """Line up the targets family by family, and cut shards of equal size.
 
-        A family is filed under its commonest feature. One that is too large for a shard is cut too.
+        Families are filed by their commonest feature, which parts languages and subjects, and then
+        by their highest weight, which keeps the few with heavy features from raising the bounds of
+        all shards. A family that is too large for a shard is cut like any other stretch.
         """
-        commonest = F.struct(*(_active(name, last=True) for name in ("frequencies", "features")))
+        last = (F.get(name, _n_active() - 1).alias(name) for name in ("frequencies", "features"))
         members = targets.distinct.select(
-            "item", F.size("weights").alias("size"), commonest.alias("commonest")
-        ).join(_families(targets), "item")
-        subjects = members.groupBy("family").agg(F.max("commonest").alias("subject"))
-        filed = materialize(lookup(members.drop("commonest"), subjects, "family"))
-        lined_up = running_total(filed, ["subject", "family", "item"], F.col("size"), "before")
-        shard = (F.col("before") * (count / targets.size.entries)).cast("int")
+            "item",
+            F.size("weights").alias("size"),
+            F.struct(*last).alias("subject"),
+            F.array_max("weights").alias("peak"),
+        )
+        members = materialize(members.join(_families(targets), "item"))
+        file = F.struct(F.max("subject"), F.max("peak")).alias("file")
+        filed = lookup(members.drop("subject"), members.groupBy("family").agg(file), "family")
+        lined_up = running_total(filed, ["file", "family", "item"], F.col("size"), "before")
+        shard = F.expr(f"int(before::decimal(20) * {count} div {targets.size.entries})")
         return cls(targets, lined_up.select("item", shard.alias("shard")), count)
 
     def visits(self, probes: Vectors, floors: DataFrame, tolerance: float = 0.0) -> DataFrame:
         """``(item, floor, shards)``: where each probe may find a cosine that reaches its floor.
 
-        A feature that most shards hold tells them too little apart to repay a row for each. Like a
-        passive one, it only adds to the probe's ``rest``, whose length bounds what it can gain. A
-        probe whose rest alone reaches its floor visits all shards without a look at the directory.
+        In a shard, it gains at most its weights times the best ones there. The ``rest`` of its
+        features, which are passive or too light to look up, add at most their length.
         """
-        at_home = self.targets.distinct.join(self.homes, "item")
-        held = _postings(at_home, "shard").filter("is_active")
-        directory = materialize(held.groupBy("feature", "shard").agg(F.max("weight").alias("best")))
-        widespread = directory.groupBy("feature").count().filter(2 * F.col("count") > self.count)
-        is_listed, weight = F.col("is_active") & F.col("count").isNull(), F.col("weight")
-        least = F.greatest("floor", F.lit(tolerance)) - TIE_MARGIN
-        described = materialize(
-            lookup(_postings(probes.distinct), widespread, "feature", "left")
-            .groupBy("item")
-            .agg(
-                F.collect_list(F.when(is_listed, F.struct("feature", weight))).alias("listed"),
-                F.sqrt(F.sum(F.when(is_listed, 0).otherwise(weight * weight))).alias("rest"),
-                F.count("count").alias("n_widespread"),
-            )
-            .join(floors, "item")
-            .withColumn("visits_all", (F.col("n_widespread") > 0) & (F.col("rest") >= least))
+        directory = (
+            _postings(self.targets.distinct.join(self.homes, "item"), _n_active(), "shard")
+            .groupBy("feature", "shard")
+            .agg(F.max("weight").alias("best"))
+            .groupBy("feature")
+            .agg(F.collect_list(F.struct("shard", "best")).alias("holders"))
+            .select("feature", "holders.shard", "holders.best")
         )
-        choosy = described.filter("NOT visits_all").select("*", F.inline("listed")).drop("listed")
-        chosen = (
-            spread(lookup(choosy, directory, "feature"), "item")
+        split = _split_off_rest(F.greatest(_UNLISTED * F.col("floor"), F.lit(tolerance)))
+        described = probes.distinct.join(floors, "item").select("*", F.inline(F.array(split)))
+        met = lookup(_postings(described, F.col("n_listed"), "floor", "rest"), directory, "feature")
+        # A feature's shards travel as two arrays, and become rows only where they are summed.
+        return (
+            spread(met.drop("feature"), "item")
+            .select("item", "floor", "rest", "weight", F.inline(F.arrays_zip("shard", "best")))
             .groupBy("item", "floor", "rest", "shard")
-            .agg(F.sum(weight * F.col("best")).alias("gain"))
+            .agg(F.sum(F.col("weight") * F.col("best")).alias("gain"))
             .filter(F.col("gain") + F.col("rest") >= F.col("floor") - TIE_MARGIN)
             .groupBy("item", "floor")
             .agg(F.collect_list("shard").alias("shards"))
         )
-        every_shard = F.sequence(F.lit(0), F.lit(self.count - 1))
-        return chosen.union(described.filter("visits_all").select("item", "floor", every_shard))
 
 
 def scouted_floors(probes: Vectors, targets: Vectors, k: int) -> DataFrame:
@@ -93,54 +91,57 @@ def scouted_floors(probes: Vectors, targets: Vectors, k: int) -> DataFrame:
     """
 
     def take(so_far: Column, frequency: Column) -> Column:
-        more = F.array(so_far[0] + 1, so_far[1] + F.least(frequency, F.lit(k)).cast("int"))
-        return F.when(so_far[1] < _SCOUTED_PER_MATCH * k, more).otherwise(so_far)
+        n_features, n_pairs = so_far[0], so_far[1]
+        more = F.array(n_features + 1, n_pairs + F.least(frequency, F.lit(k)).cast("int"))
+        return F.when(n_pairs < _SCOUTED_PER_MATCH * k, more).otherwise(so_far)
 
-    n_rare = F.aggregate(_active("frequencies"), F.array(F.lit(0), F.lit(0)), take)[0]
-    rarest = _postings(probes.distinct.withColumn("n_passive", F.size("weights") - n_rare))
-    held = _postings(targets.distinct).filter("is_active").select("feature", "item", "weight")
+    n_rare = F.aggregate(F.slice("frequencies", 1, _n_active()), F.lit([0, 0]), take)[0]
+    held = _postings(targets.distinct, _n_active())
     champions = top_k(held, k, [F.desc("weight"), "item"], ["feature"]).drop("rank")
-    met = lookup(rarest.filter("is_active"), champions.toDF("feature", "target", "best"), "feature")
+    champions = champions.toDF("target", "feature", "best")
+    met = lookup(_postings(probes.distinct, n_rare), champions, "feature")
     gain = F.sum(F.col("weight") * F.col("best")).alias("gain")
     kth = F.get(F.sort_array(F.collect_list("gain"), asc=False), k - 1).alias("floor")
     return spread(met, "item").groupBy("item", "target").agg(gain).groupBy("item").agg(kth)
 
 
 def _families(vectors: Vectors) -> DataFrame:
-    """``(item, family)`` by label propagation, for the vectors that have an active feature.
+    """``(item, family)`` by one round of label propagation; further ones would move few vectors.
 
     A vector starts in the family of its heaviest feature. Each feature then sides with the family
-    that weighs it most, and each vector joins the family that most of its length sides with.
+    that weighs it most, and each vector joins the family that most of its length sides with. One
+    without an active feature can match nothing, and has no family.
     """
 
     def winners(votes: DataFrame, voter: str, strength: Column) -> DataFrame:
         totals = votes.groupBy(voter, "family").agg(F.sum(strength).alias("total"))
         return top_k(totals, 1, [F.desc("total"), "family"], [voter]).select(voter, "family")
 
-    heaviest = F.array_max(F.arrays_zip(_active("weights"), _active("features"))).features
-    named, weight = vectors.distinct.withColumn("family", heaviest), F.col("weight")
-    for _ in range(_VOTING_ROUNDS):
-        postings = _postings(named, "family").filter("is_active")
-        votes = lookup(postings.drop("family"), winners(postings, "feature", weight), "feature")
-        families = materialize(winners(spread(votes, "item"), "item", weight * weight))
-        named = vectors.distinct.join(families, "item")
-    return families
-
-
-def _postings(vectors: DataFrame, *more: str) -> DataFrame:
-    """``(item, *more, feature, weight, is_active)`` for every entry of the vectors."""
-    n_active = (F.size("weights") - F.col("n_passive")).alias("n_active")
-    entries = F.posexplode(F.arrays_zip("features", "weights")).alias("place", "entry")
-    return vectors.select("item", *more, n_active, entries).select(
-        "item",
-        *more,
-        F.col("entry.features").alias("feature"),
-        F.col("entry.weights").alias("weight"),
-        (F.col("place") < F.col("n_active")).alias("is_active"),
-    )
-
-
-def _active(name: str, last: bool = False) -> Column:
-    """The part of a vector's array that is not passive, or just the ``last`` element of that."""
-    n_active = F.size(name) - F.col("n_passive")
-    return (F.get(name, n_active - 1) if last else F.slice(name, 1, n_active)).alias(name)
+    heaviest = F.array_max(F.slice(F.arrays_zip("weights", "features"), 1, _n_active())).features
+    postings = _postings(vectors.distinct.withColumn("family", heaviest), _n_active(), "family")
+    weight = F.col("weight")
+    votes = lookup(postings.drop("family"), winners(postings, "feature", weight), "feature")
+    return winners(spread(votes, "item"), "item", weight * weight)
+
+
+def _split_off_rest(most: Column) -> Column:
+    """``(n_listed, rest)``: the rest is the longest tail that is passive or below ``most``."""
+
+    def take(split: Column, place: Column) -> Column:
+        rest = F.hypot(split.rest, F.get("weights", place))
+        grows = (split.n_listed == place + 1) & ((place >= _n_active()) | (rest < most))
+        return F.when(grows, F.struct(place.alias("n_listed"), rest.alias("rest"))).otherwise(split)
+
+    size = F.size("weights")
+    whole = F.struct(size.alias("n_listed"), F.lit(0.0).alias("rest"))
+    return F.aggregate(F.sequence(size, F.lit(0), F.lit(-1)), whole, take)
+
+
+def _postings(vectors: DataFrame, n_first: Column, *more: str) -> DataFrame:
+    """``(item, *more, feature, weight)`` for the ``n_first`` entries of each vector."""
+    entries = F.slice(F.arrays_zip("features", "weights"), 1, n_first)
+    return vectors.select("item", *more, F.inline(entries).alias("feature", "weight"))
+
+
+def _n_active() -> Column:
+    return F.size("weights") - F.col("n_passive")
