@@ -11,16 +11,20 @@ both products into a square grid of tiles with a few blocks each.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from reelrank.llm.batches import as_lists
 from reelrank.operators.arrays import flat
 from reelrank.operators.partitioning import core_count
 from reelrank.operators.ranking import number_rows
@@ -31,6 +35,8 @@ BLOCK_VALUES, _BLOCKS_PER_TILE = 1 << 19, 8
 # Variance below this share of the largest is rounding noise, which whitening would only blow up.
 _LEAST_VARIANCE = 1e-11
 
+_BLOCK_SCHEMA = StructType().add("block", "integer").add("matrix", MatrixUDT())
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -147,11 +153,10 @@ def measure(vectors: DataFrame, block_values: int = BLOCK_VALUES) -> Moments:
         if commonest is None:
             return Moments(0, np.zeros(0), np.zeros((0, 0)))
         numbered = numbered.filter(size == commonest.size)
-        totals = numbered.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"))
-        sums = np.array([total for _, total in sorted(totals.collect())])
+        sums = _sum_of(numbered, "vector")
         blocks = RowBlocks(numbered, commonest.end, sums / commonest.n, block_values)
-        tiles = blocks.partial_scatters().blocks.map(lambda tile: tile[1].toArray())
-        return Moments(commonest.n, sums, tiles.treeReduce(np.add, depth=3) / commonest.n)
+        scatter = _sum_of(tiles_of(blocks.partial_scatters()), "values")
+        return Moments(commonest.n, sums, scatter.reshape(len(sums), -1) / commonest.n)
 
 
 class RowBlocks:
@@ -168,7 +173,7 @@ class RowBlocks:
             block = np.zeros((height, len(centre)))
             places = rows["row"].to_numpy() % height
             block[places] = flat(rows["vector"]).reshape(len(rows), -1) - centre
-            return pa.table({"block": rows["block"][:1], "columns": [block.tobytes("F")]})
+            return _block_row(rows, block)
 
         ship_package(self.spark)
         # MLlib also takes the number of tiles from the number of its input's partitions.
@@ -176,8 +181,7 @@ class RowBlocks:
             vectors.withColumn("block", F.expr(f"int(row div {height})"))
             .repartitionById(self.lanes**2, "block")
             .groupBy("block")
-            .applyInArrow(fill, "block int, columns binary")
-            .rdd
+            .applyInArrow(fill, _BLOCK_SCHEMA)
         )
 
     def partial_scatters(self) -> BlockMatrix:
@@ -186,37 +190,59 @@ class RowBlocks:
         The two factors choose a block's lane by different digits of its number, so every block
         meets only itself, and each tile is the scatter of an equal share of the blocks.
         """
-        lanes = self.lanes
-        left = self._in_lanes(lambda block: block % lanes)
-        right = self._in_lanes(lambda block: block // lanes % lanes)
+        left = self._in_lanes(self.blocks, self.n_blocks, self.height, self.width)
+        right = self._in_lanes(self.blocks, self.n_blocks, self.height, self.width, digit=1)
         return left.transpose().multiply(right)
 
     def times(self, matrix: np.ndarray) -> DataFrame:
         """``(row, product)``: each row times a local ``matrix``, of which every lane has a copy."""
-        lanes, height = self.lanes, self.height
-        factor = DenseMatrix(*matrix.shape, matrix.ravel("F"))
-        copies = self.spark.sparkContext.range(lanes, numSlices=lanes)
-        diagonal = BlockMatrix(
-            copies.map(lambda lane: ((lane, lane), factor)),
-            *matrix.shape,
-            *(lanes * length for length in matrix.shape),
-        )
-        product = self._in_lanes(lambda block: block % lanes).multiply(diagonal)
-        rows = product.blocks.flatMap(
-            lambda block: enumerate(block[1].toArray().tolist(), block[0][0] * height)
-        )
-        return self.spark.createDataFrame(
-            rows, "row long, product array<double>", verifySchema=False
+        height, n_columns = self.height, matrix.shape[1]
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tiles in batches:
+                rows = tiles["block"].to_numpy()[:, None] * height + np.arange(height)
+                values = flat(tiles["values"]).reshape(len(tiles), n_columns, height).swapaxes(1, 2)
+                products = as_lists(np.arange(rows.size + 1) * n_columns, values.ravel())
+                yield pa.record_batch({"row": rows.ravel(), "product": products})
+
+        lanes = self.spark.range(self.lanes, numPartitions=1).selectExpr("int(id) AS block")
+        copies = lanes.groupBy("block").applyInArrow(
+            lambda lane: _block_row(lane, matrix), _BLOCK_SCHEMA
         )
-
-    def _in_lanes(self, lane_of: Callable[[int], int]) -> BlockMatrix:
-        shape = self.height, self.width
-
-        def placed(row) -> tuple[tuple[int, int], DenseMatrix]:
-            return (row.block, lane_of(row.block)), DenseMatrix(*shape, np.frombuffer(row.columns))
-
-        whole_shape = self.n_blocks * self.height, self.lanes * self.width
-        return BlockMatrix(self.blocks.map(placed), *shape, *whole_shape)
+        left = self._in_lanes(self.blocks, self.n_blocks, height, self.width)
+        product = left.multiply(self._in_lanes(copies, self.lanes, *matrix.shape))
+        return tiles_of(product).mapInArrow(unpack, "row long, product array<double>")
+
+    def _in_lanes(
+        self, blocks: DataFrame, n_blocks: int, height: int, width: int, digit: int = 0
+    ) -> BlockMatrix:
+        """The matrix in which each block lies in the lane that a ``digit`` of its number names."""
+        place = F.expr(f"struct(bigint(block), (block div {self.lanes**digit}) % {self.lanes})")
+        shape = height, width, n_blocks * height, self.lanes * width
+        # The constructor makes the same call, but only after pickling every number of an RDD.
+        placed = callMLlibFunc("createBlockMatrix", blocks.select(place, "matrix"), *shape)
+        return BlockMatrix(placed, *shape)
+
+
+def tiles_of(product: BlockMatrix) -> DataFrame:
+    """``(block, values)``: the row of each tile in the grid, and its numbers column by column."""
+    tiles = callMLlibFunc("getMatrixBlocks", product._java_matrix_wrapper._java_model)
+    block, values = F.col("_1._1").cast("long"), F.unwrap_udt("_2")["values"]
+    return tiles.select(block, values).toDF("block", "values")
+
+
+def _block_row(rows: pa.Table, values: np.ndarray) -> pa.Table:
+    """The ``block`` of ``rows`` with a ``matrix``, in the form that MLlib gives a dense one."""
+    height, width = values.shape
+    dense = {"type": 1, "numRows": height, "numCols": width, "isTransposed": True}
+    matrix = pa.array([dense | {"values": values.ravel()}], to_arrow_type(MatrixUDT()))
+    return pa.table({"block": rows["block"][:1], "matrix": matrix})
+
+
+def _sum_of(rows: DataFrame, array_col: str) -> np.ndarray:
+    """The sum of equally long arrays, place by place."""
+    totals = rows.select(F.posexplode(array_col)).groupBy("pos").agg(F.sum("col").alias("total"))
+    return totals.toArrow().sort_by("pos")["total"].to_numpy()
 
 
 def _finite_vectors(rows: DataFrame, vector_col: str) -> DataFrame:

@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 
 from reelrank.llm.model_store import stored_or_fitted
-from reelrank.llm.whitening import RowBlocks, Whitening, fit_whitening, identity_error, whiten
+from reelrank.llm.whitening import (
+    RowBlocks,
+    Whitening,
+    fit_whitening,
+    identity_error,
+    tiles_of,
+    whiten,
+)
 from tests.llm.helpers import table
 
 SCHEMA = "vec_id long, embedding array<double>, row string, vector int, whitened string"
@@ -66,6 +73,6 @@ def test_without_variance_there_are_no_components(spark, vectors, expected):
 
 def test_no_task_multiplies_more_than_a_few_blocks(spark):
     rows = spark.range(128).selectExpr("id AS row", "array(1D) AS vector")
-    tiles = RowBlocks(rows, 128, np.zeros(1), block_values=1).partial_scatters().blocks
-    shares = tiles.map(lambda tile: tile[1].toArray().item()).glom().map(sum).collect()
-    assert sum(shares) == 128 and max(shares) <= 8
+    tiles = tiles_of(RowBlocks(rows, 128, np.zeros(1), block_values=1).partial_scatters())
+    shares = tiles.selectExpr("spark_partition_id()", "values[0]").collect()
+    assert sorted(shares) == [(task, 8) for task in range(16)]
