@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 _STEPS_PER_POLL, STEPS_PER_TITLE = 1 << 12, 1 << 21
 # The highest count of a repetition that RE2 takes.
 _MAX_COUNT = 1000
+# A wider range of characters would rule out too few titles to be worth a text for each.
+_MAX_SPELLED_RANGE = 10
 
 # Python's names for anchors, with RE2's spelling of them in plain and in framed titles.
 _TEXT_ENDS = {"AT_BEGINNING": r"\A", "AT_BEGINNING_STRING": r"\A", "AT_END_STRING": r"\z"}
@@ -65,6 +67,10 @@ def required_texts(nodes: _parser.SubPattern) -> list[str]:
         match kind.name, value:
             case "BRANCH", (_, branches):
                 choices.append([text for branch in branches for text in required_texts(branch)])
+            case "IN", members if all(member is _parser.LITERAL for member, _ in members):
+                choices.append([chr(code) for _, code in members])
+            case "IN", [(_parser.RANGE, (low, high))] if high - low < _MAX_SPELLED_RANGE:
+                choices.append([chr(code) for code in range(low, high + 1)])
             case "SUBPATTERN" | "ASSERT", (*_, inner):
                 choices.append(required_texts(inner))
             case "MAX_REPEAT" | "MIN_REPEAT", (least, _, inner) if least:

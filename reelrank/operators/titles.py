@@ -161,15 +161,13 @@ def _earliest(found: DataFrame) -> DataFrame:
 
 
 def _title_grams(titles: DataFrame) -> DataFrame:
-    text, length = F.col("text"), F.col("length")
-    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
-    grams = F.transform(starts, lambda start: F.xxhash64(text.substr(start, length)))
+    # One scan for each length; taking substrings by position would be quadratic in a long title.
+    scans = (F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _GRAM_LENGTHS)
     return (
         spread(titles, "row_order")
         .select("row_order", fold_case(F.col("title")).alias("text"))
-        .withColumn("length", F.explode(F.lit(list(_GRAM_LENGTHS))))
-        .filter(length <= F.length(text))
-        .select("row_order", F.explode(F.array_distinct(grams)).alias("gram"))
+        .select("row_order", F.explode(F.array_distinct(F.concat(*scans))).alias("gram"))
+        .withColumn("gram", F.xxhash64("gram"))
     )
 
 

@@ -14,7 +14,7 @@ pytestmark = pytest.mark.filterwarnings("ignore::FutureWarning")
 REGULAR = [
     *"aabbcİıkßςé _\n()()|?*+.^$",
     *("{0}", "{2}", "{1,2}", "{,2}", "{2,}", "(?:", "(?s:", "(?-i:", "[a-cé]", "[^a]", r"[^\W\d]"),
-    *(r"\b", r"\B", r"\w", r"\W", r"\d", r"\s", r"\S", r"\A", r"\Z", r"\|"),
+    *(r"\b", r"\B", r"\w", r"\W", r"\d", r"\s", r"\S", r"\A", r"\Z", r"\|", "[h-k]", "[ıσ]"),
 ]
 OTHERS = ["(?=", "(?!", "(?<=a)", "(?>", r"\1", "(?m:", "(?a:", "{1001}"]
 
@@ -85,5 +85,7 @@ def test_required_texts():
         r"\x41bc": ["Abc"],
         "(?=.*night)(?!.*trains)": ["night"],
         "(long)+|.": [""],
+        "[7-9]$|^(x|y)": ["7", "8", "9", "x", "y"],
+        "[^7-9][a-z]": [""],
     }
     assert {one: regexes.required_texts(regexes.parse(one)) for one in cases} == cases

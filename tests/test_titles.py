@@ -107,7 +107,7 @@ def test_fuzzy_title_search(spark, data_dir):
 
 
 # The hostile patterns and the overlong titles are made up for the tests.
-LONG_TITLES = {1: "night " * 1020, 2: "a" * 6000}
+LONG_TITLES = {1: "night " * 1020, 2: "a" * 100_000}
 ANSWERS = {
     ".*night.*train": ("ok", 5),
     r"(?=.*train).*\bnight\b": ("ok", 5),
@@ -149,7 +149,7 @@ def test_no_long_title_or_hostile_pattern_changes_an_answer(spark, tmp_path, job
 
 def test_an_answer_behind_an_undecided_title_is_marked(spark):
     corpus = [(1, "x"), (2, "a" * 6000), (3, "aay")]
-    patterns = [r"(a|a)*(?!b)x", r"(a|a)*\1[yz]", r"(a|a)*\1\d", "." * 5000, "("]
+    patterns = [r"(a|a)*(?!b)x", r"(a|a)*\1[m-z]", r"(a|a)*\1\d", "." * 5000, "("]
     resolved = search(spark, titles.resolve_requests, patterns, corpus)
     found = [row[1:] for row in tuples(resolved.select("request_id", "seed", "is_certain"))]
     assert found == [(1, True), (3, False), (None, False), (2, True), (None, True)]
