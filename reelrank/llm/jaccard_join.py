@@ -79,13 +79,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each of the :func:`near_duplicate_groups`: one with its lowest id.
 
-    Rows that are equal in id and text count as one, even if they have no words.
+    Rows that are equal in id and text count as one, even if they have no words. Only the keys that
+    lose or repeat are joined to the texts, so these stay where they are while such keys are few.
     """
     grouped = _grouped_rows(docs, threshold, width, block_shingles, id_col, text_col)
     nulls_last = F.struct(F.col("key.id").isNull(), "key")
-    winners = grouped.groupBy("group").agg(F.min_by("key", nulls_last).alias("key"))
+    winners = grouped.groupBy("group").agg(F.min_by("key", nulls_last), F.lit(0), F.lit(True))
+    roles = grouped.select("key", F.lit(1).alias("n_rows"), F.lit(False).alias("wins"))
+    special = materialize(
+        roles.union(winners.drop("group"))
+        .groupBy("key")
+        .agg(F.sum("n_rows").alias("n_rows"), F.max("wins").alias("wins"))
+        .filter("n_rows > 1 OR NOT wins")
+    )
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("doc"))
-    return first_per_key(rows, ["key"], ["key"]).join(winners, "key", "left_semi").select("doc.*")
+    kept, repeated = rows.join(broadcast_if_small(special), "key", "anti"), special.filter("wins")
+    if not repeated.isEmpty():
+        twins = rows.join(broadcast_if_small(repeated), "key", "semi")
+        kept = kept.union(first_per_key(twins, ["key"], ["key"]))
+    return kept.select("doc.*")
 
 
 def similar_pairs(
