@@ -68,10 +68,11 @@ def _labelled_texts(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataF
         .orderBy("draw")
         .limit(max_rows)
     )
-    # The broadcast has ``max_rows`` rows at most.
+    # Both broadcasts, and the one task that compares the hashes, have ``max_rows`` rows at most.
     rows = texts.join(F.broadcast(chosen), "id").withColumn("content", F.xxhash64("text"))
-    rows = first_per_key(first_per_key(rows, ["id"], ["content"]), ["content"], ["draw"])
-    return spread(rows, "id")
+    rows = materialize(first_per_key(rows, ["id"], ["content"]))
+    originals = first_per_key(rows.select("content", "draw").coalesce(1), ["content"], ["draw"])
+    return spread(rows.join(F.broadcast(originals), "draw", "left_semi"), "id")
 
 
 def _gathered(batches: Iterable[pa.RecordBatch], room: int) -> tuple[SparseRows, np.ndarray]:
