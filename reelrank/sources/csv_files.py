@@ -11,6 +11,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +19,10 @@ from reelrank.operators.partitioning import broadcast_if_small
 from reelrank.sources.storage import materialize, ship_package
 
 # A quote opens a field only at its start, and is doubled within it.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_QUOTED = r'"(?:[^"]|"")*'
+_ENDS_INSIDE = rf'^(?:(?:{_QUOTED}")?(?:[^",][^,]*)?,)*{_QUOTED}$'
 _BLANK = ("", "\r")
 
-_PLACE = ("file", "start", "range", "line_no", "line")
 _READINGS = ("if_outside", "if_inside")
 _READING = "struct<n_records: long, is_whole: boolean, ends_inside: boolean>"
 
@@ -70,30 +70,35 @@ class CsvFiles:
 
 
 def _lines_read_both_ways(spark: SparkSession, path: str) -> DataFrame:
-    line, file, start = map(F.col, ("value", "_metadata.file_path", "_metadata.file_block_start"))
-    place = (file, start, F.xxhash64(file, start), F.monotonically_increasing_id(), line)
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     lines = spark.read.text(path, lineSep="\n").select(
-        *(value.alias(name) for name, value in zip(_PLACE, place)),
-        line.isin(*_BLANK).alias("is_blank"),
-        line.rlike(_ENDS_INSIDE).alias("if_outside"),
-        F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE).alias("if_inside"),
+        file.alias("file"),
+        start.alias("start"),
+        F.xxhash64(file, start).alias("range"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
     )
     ship_package(spark)
     readings = ", ".join(f"{name} {_READING}" for name in _READINGS)
-    return lines.mapInArrow(_follow_quotes, f"{lines.select(*_PLACE).schema.toDDL()}, {readings}")
+    return lines.mapInArrow(_follow_quotes, f"{lines.schema.toDDL()}, {readings}")
 
 
 def _follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn how each line ends, given how it starts, into how it ends given how its range starts."""
+    """Add both readings to a task's lines, which come in order and range by range."""
     current, readings = None, []
     for batch in batches:
         ranges = batch["range"].to_numpy()
         for first, end in pairwise([0, *np.flatnonzero(np.diff(ranges)) + 1, len(ranges)]):
             if ranges[first] != current:
                 current, readings = ranges[first], [_Reading(False), _Reading(True)]
-            lines = batch[first:end]
-            columns = [*lines.select(_PLACE).columns, *(one.follow(lines) for one in readings)]
-            yield pa.record_batch(columns, [*_PLACE, *_READINGS])
+            rows = batch[first:end]
+            lines = rows["line"].view(pa.binary())
+            both_ways = lines, pc.binary_replace_slice(lines, 0, 0, '"')
+            ends = [pc.match_substring_regex(way, _ENDS_INSIDE) for way in both_ways]
+            steps = np.column_stack(ends).tolist()
+            is_blank = np.array(pc.is_in(lines, pa.array(_BLANK, pa.binary())))
+            added = [reading.follow(steps, is_blank) for reading in readings]
+            yield pa.record_batch([*rows.columns, *added], [*rows.column_names, *_READINGS])
 
 
 class _Reading:
@@ -102,9 +107,8 @@ class _Reading:
     def __init__(self, is_inside: bool):
         self.is_inside, self.n_records = is_inside, 0
 
-    def follow(self, lines: pa.RecordBatch) -> pa.StructArray:
-        *ends, is_blank = (np.array(lines[name]) for name in (*_READINGS, "is_blank"))
-        steps = zip(*(end.tolist() for end in ends))
+    def follow(self, steps: list[list[bool]], is_blank: np.ndarray) -> pa.StructArray:
+        """Read on. A line's step says if it ends inside when it starts outside, and when inside."""
         inside = np.array([*accumulate(steps, lambda was, end: end[was], initial=self.is_inside)])
         n_records = self.n_records + np.cumsum(~inside[:-1] & ~is_blank)
         self.is_inside, self.n_records = bool(inside[-1]), n_records[-1]
