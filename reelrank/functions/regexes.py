@@ -44,14 +44,12 @@ class NotRegular(Exception):
     """A pattern needs something that the linear matcher lacks."""
 
 
-@lru_cache(maxsize=256)
 def parse(pattern: str | None) -> _parser.SubPattern | None:
     """Python's syntax tree of ``pattern``, or None if it is null or no valid expression."""
     try:
-        re.compile(pattern, re.IGNORECASE)
+        return _compiled(pattern)[1]
     except (re.error, TypeError, ValueError, OverflowError, RecursionError):
         return None
-    return _parser.parse(pattern, re.IGNORECASE)
 
 
 def required_texts(nodes: _parser.SubPattern) -> list[str]:
@@ -63,26 +61,21 @@ def required_texts(nodes: _parser.SubPattern) -> list[str]:
     for is_text, run in groupby(nodes, lambda node: node[0] is _parser.LITERAL):
         if is_text:
             choices.append(["".join(chr(code) for _, code in run)])
-    for kind, value in nodes:
-        match kind.name, value:
-            case "BRANCH", (_, branches):
-                choices.append([text for branch in branches for text in required_texts(branch)])
-            case "IN", members if all(member is _parser.LITERAL for member, _ in members):
-                choices.append([chr(code) for _, code in members])
-            case "IN", [(_parser.RANGE, (low, high))] if high - low < _MAX_SPELLED_RANGE:
-                choices.append([chr(code) for code in range(low, high + 1)])
-            case "SUBPATTERN" | "ASSERT", (*_, inner):
-                choices.append(required_texts(inner))
-            case "MAX_REPEAT" | "MIN_REPEAT", (least, _, inner) if least:
-                choices.append(required_texts(inner))
+    # Leaving out what is nested too deeply to follow only rules out fewer titles.
+    with suppress(RecursionError):
+        choices += [_texts_within(kind, value) for kind, value in nodes]
     return max(choices, key=lambda texts: (min(map(len, texts)), -len(texts)))
 
 
 def search(pattern: str, titles: list[str]) -> pa.Array:
     """Whether a valid pattern is found in each title; null where backtracking ran out of steps."""
+    try:
+        compiled, nodes = _compiled(pattern)
+    except RecursionError:
+        # A pattern at Python's limit of nesting may have compiled only on a shorter stack.
+        return pa.nulls(len(titles), pa.bool_())
     with suppress(NotRegular):
-        return search_linearly(parse(pattern), titles)
-    compiled = re.compile(pattern, re.IGNORECASE)
+        return search_linearly(nodes, titles)
     return pa.array([_backtrack(compiled, title) for title in titles], pa.bool_())
 
 
@@ -97,6 +90,26 @@ def search_linearly(nodes: _parser.SubPattern, titles: list[str]) -> pa.Array:
     raise NotRegular
 
 
+@lru_cache(maxsize=256)
+def _compiled(pattern: str) -> tuple[re.Pattern, _parser.SubPattern]:
+    return re.compile(pattern, re.IGNORECASE), _parser.parse(pattern, re.IGNORECASE)
+
+
+def _texts_within(kind, value) -> list[str]:
+    match kind.name, value:
+        case "BRANCH", (_, branches):
+            return [text for branch in branches for text in required_texts(branch)]
+        case "IN", members if all(member is _parser.LITERAL for member, _ in members):
+            return [chr(code) for _, code in members]
+        case "IN", [(_parser.RANGE, (low, high))] if high - low < _MAX_SPELLED_RANGE:
+            return [chr(code) for code in range(low, high + 1)]
+        case "SUBPATTERN" | "ASSERT", (*_, inner):
+            return required_texts(inner)
+        case "MAX_REPEAT" | "MIN_REPEAT", (least, _, inner) if least:
+            return required_texts(inner)
+    return [""]
+
+
 @dataclass(frozen=True)
 class _Speller:
     """Spells a syntax tree for RE2, for titles that have only the characters of ``alphabet``."""

@@ -155,6 +155,13 @@ def test_an_answer_behind_an_undecided_title_is_marked(spark):
     assert found == [(1, True), (3, False), (None, False), (2, True), (None, True)]
 
 
+def test_no_depth_of_nesting_fails_the_job(spark):
+    nested = ["(" * depth + "b" + end * depth for end in (")", "|zz)") for depth in range(200, 520)]
+    resolved = search(spark, titles.resolve_requests, nested, [(1, "a"), (2, "ab")])
+    certain = resolved.filter("is_certain").select("status", "seed").distinct()
+    assert tuples(certain) == [("invalid_pattern", None), ("ok", 2)]
+
+
 def test_a_single_pattern_is_as_safe_as_a_table_of_them(spark, tmp_path):
     data_dir, hostile = title_tables(tmp_path, LONG_TITLES), r"(.*){20}\d"
     assert tuples(search_titles(spark, data_dir, pattern=hostile)) == [(6, "Train 2", None)]
