@@ -33,7 +33,7 @@ from reelrank.sources.storage import ship_package, temporary_tables
 # A block holds at most so many numbers, and a task multiplies about so many pairs of blocks.
 BLOCK_VALUES, _BLOCKS_PER_TILE = 1 << 19, 8
 # Variance below this share of the largest is rounding noise, which whitening would only blow up.
-_LEAST_VARIANCE = 1e-11
+_LEAST_VARIANCE = 1e-13
 
 _BLOCK_SCHEMA = StructType().add("block", "integer").add("matrix", MatrixUDT())
 

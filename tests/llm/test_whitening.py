@@ -56,6 +56,13 @@ def test_the_identity_error_shows_drift_and_flat_directions_are_left_out(spark):
     assert identity_error(doubled) == pytest.approx(3)
 
 
+def test_a_far_outlier_costs_no_component(spark):
+    vectors = [*(correlated(99, 3) - 1e7).tolist(), [5e6, 0.0, 0.0]]
+    model = fit_whitening(table(spark, SCHEMA, enumerate(vectors)))
+    assert model.variances[-1] < 1e-11 * model.variances[0]
+    assert np.cov((vectors @ model.matrix).T, ddof=0) == pytest.approx(np.eye(3), abs=1e-4)
+
+
 def test_equal_variances_are_still_whitened(spark):
     corners = [[1.0, 1.0], [1.0, -1.0], [-1.0, 1.0], [-1.0, -1.0]]
     model = fit_whitening(table(spark, SCHEMA, enumerate(corners)))
