@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.llm import warc
-from reelrank.llm.task_files import open_for_ranges
+from reelrank.llm.task_files import open_for_ranges, require_store
 from reelrank.llm.zip_directory import (
     Member,
     content_range,
@@ -30,7 +30,7 @@ from reelrank.llm.zip_directory import (
 )
 from reelrank.operators.partitioning import lookup, spread
 from reelrank.operators.ranking import first_per_key
-from reelrank.sources.storage import ship_package
+from reelrank.sources.storage import full_uri, ship_package
 
 _LOCATION = pa.schema(
     {
@@ -68,6 +68,7 @@ def locate_records(spark: SparkSession, path: str) -> DataFrame:
     are scanned instead, and their records have no ``url`` yet. A damaged package, or a member that
     is compressed by ZIP and so has no readable ranges, gives one row with an ``error``.
     """
+    require_store(full_uri(spark, path))
     files = spark.read.load(
         path, "binaryFile", pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True
     )

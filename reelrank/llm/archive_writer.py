@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm import warc
-from reelrank.llm.task_files import create_whole
+from reelrank.llm.task_files import create_whole, require_store
 from reelrank.operators.partitioning import broadcast_if_small
 from reelrank.sources.storage import (
+    full_uri,
     list_folder,
     make_folder,
     materialize,
@@ -59,6 +60,7 @@ def write_archives(
     payload of any length is one record, which the task holds whole.
     """
     spark = pages.sparkSession
+    require_store(full_uri(spark, folder))
     if list_folder(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))

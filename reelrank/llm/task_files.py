@@ -8,7 +8,7 @@ from typing import BinaryIO
 from urllib.parse import urlsplit
 from uuid import uuid4
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 
 # Reads that follow each other closely are served by one request of this size.
 _READ_AHEAD_BYTES = 1 << 20
@@ -16,6 +16,16 @@ _READ_AHEAD_BYTES = 1 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def require_store(uri: str) -> None:
+    """Fail before any task starts if Arrow, through which tasks open files, lacks this store."""
+    try:
+        _locate(uri)
+    except (ArrowException, OSError) as reason:
+        raise ValueError(
+            f"tasks cannot open {uri}; use a shared file system, HDFS, S3 or GCS ({reason})"
+        ) from reason
+
+
 def open_for_ranges(uri: str) -> BinaryIO:
     """A seekable view of the file at ``uri`` that fetches only what is read."""
     store, path = _locate(uri)

@@ -150,3 +150,11 @@ def test_an_interrupted_write_leaves_no_package(spark, tmp_path):
         stream.write(b"PK")
         raise OSError("made-up loss of an executor")
     assert read_records(locate_records(spark, str(tmp_path))).isEmpty()
+
+
+def test_a_store_that_tasks_cannot_open_is_refused_at_once(spark):
+    folder = "http://archives.invalid/pages"
+    with pytest.raises(ValueError, match="tasks cannot open"):
+        write_archives(spark.range(0), folder)
+    with pytest.raises(ValueError, match="tasks cannot open"):
+        locate_records(spark, folder)
