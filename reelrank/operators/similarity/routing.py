@@ -38,6 +38,10 @@ class Limits:
         """The vector entries that one task holds of the probes."""
         return self.cell_entries // 3
 
+    def shards_for(self, entries: int) -> int:
+        """How many shards targets with so many ``entries`` fill; at least one."""
+        return max(1, math.ceil(entries / self.cell_entries))
+
 
 DEFAULT_LIMITS = Limits()
 
@@ -63,11 +67,11 @@ class Schedule:
 
 def match_vectors(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits) -> DataFrame:
     """``(seed, neighbor, cosine)`` for the wanted pairs of originals."""
-    n_shards = math.ceil(targets.size.entries / limits.cell_entries)
+    n_shards = limits.shards_for(targets.size.entries)
 
     def best_of(schedule: Schedule) -> DataFrame:
         found = schedule.matches(wanted)
-        if wanted.k is None or n_shards <= 1:
+        if wanted.k is None or n_shards == 1:
             return found
         return top_k(found, wanted.k, best_first("cosine", "neighbor"), ["seed"]).drop("rank")
 
@@ -83,13 +87,15 @@ def on_a_grid(probes: Vectors, targets: Vectors, wanted: Wanted, limits: Limits)
     In a one-way search the groups sit at a round table, and each has as targets only itself and the
     half of the others that follow it. That halves the products, the lists and the shuffle.
     """
+    # Every group gets its own copy of the targets, so there are no more than keep the cores busy.
+    cores_per_shard = core_count(probes.distinct) // limits.shards_for(targets.size.entries)
     n_groups = max(
         1,
         math.ceil(probes.size.entries / limits.probe_entries),
-        min(core_count(probes.distinct), probes.size.vectors // limits.least_probes),
+        min(cores_per_shard, probes.size.vectors // limits.least_probes),
     )
     n_met = n_groups // 2 + 1 if wanted.one_way else n_groups
-    n_shards = max(1, math.ceil(targets.size.entries * n_met / n_groups / limits.cell_entries))
+    n_shards = limits.shards_for(targets.size.entries * n_met // n_groups)
     group, seats_on = F.col("group"), F.col("seats_on")
     # The constant keeps this hash from repeating the one that chose the group.
     first_cell = bucket_of(n_shards, "item", F.lit(1)) * n_groups

@@ -88,6 +88,14 @@ def test_nearest_others(collection, limits, min_cosine):
     assert_close(neighbors.nearest_others(collection.vectors, K, min_cosine, limits), expected)
 
 
+def test_a_routed_search_with_a_tolerance_keeps_the_strong_neighbours(collection):
+    found = tuples(neighbors.nearest_others(collection.vectors, K, 0, LIMITS["routed"], 0.3))
+    rows = {seed: collection.row(words) | {seed: 0} for seed, words in collection.items.items()}
+    assert [cosine for *_, cosine in found] == pytest.approx([rows[a][b] for a, _, b, _ in found])
+    strong = {(a, b) for seed in rows for a, _, b, cosine in best(seed, rows[seed]) if cosine > 0.5}
+    assert len(strong & {(a, b) for a, _, b, _ in found}) > 0.95 * len(strong)
+
+
 @PLANS
 def test_nearest_of_all_for_some_seeds(spark, collection, limits):
     seeds = [-5, 901, 902, *range(300, 600, 3)]
