@@ -4,6 +4,10 @@ A match in the JVM can backtrack without end and cannot be stopped, so these col
 titles to ``regexes``. Tasks must be able to import this package; see ``storage.ship_package``.
 """
 
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter, or_
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -11,25 +15,37 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import regexes
 
+# Looking for more texts than this in the JVM costs more than one search by RE2.
+_MAX_SCREENED_TEXTS = 8
+
 
 def title_matches(title: Column, pattern: str) -> Column:
     """Whether ``pattern`` is found anywhere in ``title``; null if that is null or undecided."""
-    if regexes.parse(pattern) is None:
-        raise ValueError(f"{pattern!r} is no valid regular expression")
+    _parse_or_refuse(pattern)
 
     def search(titles: pa.Array) -> pa.Array:
-        found = regexes.search(pattern, titles.fill_null("").to_pylist())
+        found = regexes.search(pattern, regexes.Page(_decoded(titles.fill_null(""))))
         return pc.if_else(titles.is_valid(), found, None)
 
     return F.arrow_udf(search, "boolean")(title)
 
 
+def may_match(title: Column, pattern: str) -> Column:
+    """Whether ``title`` has a text that ``pattern`` needs. It is true for every match."""
+    texts = regexes.required_texts(_parse_or_refuse(pattern))
+    if "" in texts or len(texts) > _MAX_SCREENED_TEXTS:
+        return title.isNotNull()
+    return reduce(or_, (fold_case(title).contains(fold_case(F.lit(text))) for text in texts))
+
+
 def each_matches(titles: Column, pattern: Column) -> Column:
     """:func:`title_matches` for each of an array of titles, with a valid pattern for each row."""
 
     def search(pages: pa.Array, patterns: pa.Array) -> pa.Array:
-        rows = zip(patterns.to_pylist(), pages)
-        found = [regexes.search(typed, page.as_py()) for typed, page in rows]
+        found = []
+        for titles, rows in groupby(zip(pages, _decoded(patterns)), itemgetter(0)):
+            page = regexes.Page(_decoded(titles.values))
+            found += [regexes.search(typed, page) for _, typed in rows]
         offsets = pc.subtract(pages.offsets, pages.offsets[0])
         return pa.ListArray.from_arrays(offsets, pa.concat_arrays(found))
 
@@ -40,7 +56,7 @@ def required_texts(pattern: Column) -> Column:
     """Texts of which every match contains one, in some case; null unless ``pattern`` is valid."""
 
     def read(patterns: pa.Array) -> pa.Array:
-        trees = map(regexes.parse, patterns.to_pylist())
+        trees = map(regexes.parse, _decoded(patterns))
         texts = [None if tree is None else regexes.required_texts(tree) for tree in trees]
         return pa.array(texts, pa.list_(pa.string()))
 
@@ -52,3 +68,15 @@ def fold_case(text: Column) -> Column:
     combining_dot = F.lit("\N{COMBINING DOT ABOVE}")
     # Lower-casing a dotted capital I leaves its dot behind, yet patterns take it for a plain i.
     return F.upper(F.replace(F.lower(text), combining_dot, F.lit("")))
+
+
+def _decoded(texts: pa.Array) -> list[str | None]:
+    """Bytes that are no UTF-8 become U+FFFD, so that one damaged text fails no job."""
+    stored = texts.cast(pa.binary()).to_pylist()
+    return [None if text is None else text.decode(errors="replace") for text in stored]
+
+
+def _parse_or_refuse(pattern: str):
+    if (nodes := regexes.parse(pattern)) is None:
+        raise ValueError(f"{pattern!r} is no valid regular expression")
+    return nodes

@@ -1,26 +1,30 @@
 """Searching a batch of titles for a typed regular expression, at a cost that its typist cannot set.
 
 Every pattern is read in Python's dialect, without regard to case. If it is regular, it is spelled
-out for Arrow's RE2, which takes linear time. Only look-arounds, back-references, atomic groups and
-huge counts need Python's backtracking, which gets a fixed number of steps for each title. No clock
-is involved, so a pattern and a title give the same answer on every machine and in every retry.
+out for Arrow's RE2, which takes linear time. One with look-arounds, back-references, atomic groups
+or huge counts lies between a narrower and a wider regular pattern. Only the titles on which those
+two disagree need Python's backtracking, which gets steps by the title's length. No clock is
+involved, so a pattern and a title give the same answer on every machine and in every retry.
 """
 
 import _thread
 import re
 import signal
-from collections.abc import Iterator
+from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import groupby, repeat
 from re import _parser
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Python's matcher looks for signals once in so many steps, and may take so many for one title.
-_STEPS_PER_POLL, STEPS_PER_TITLE = 1 << 12, 1 << 21
+# Python's matcher looks for signals once in so many steps.
+_STEPS_PER_POLL = 1 << 12
+# It may take so many for any title, and so many more for each of the title's characters.
+STEPS_PER_TITLE, STEPS_PER_CHARACTER = 1 << 21, 1 << 7
 # The highest count of a repetition that RE2 takes.
 _MAX_COUNT = 1000
 # A wider range of characters would rule out too few titles to be worth a text for each.
@@ -44,6 +48,34 @@ class NotRegular(Exception):
     """A pattern needs something that the linear matcher lacks."""
 
 
+class Page(tuple[str, ...]):
+    """Some titles. The forms that RE2 searches are made once for all patterns that need them."""
+
+    @cached_property
+    def alphabet(self) -> str:
+        """The characters of the titles, in order."""
+        return "".join(sorted(set("".join(self))))
+
+    @cached_property
+    def plain(self) -> pa.Array:
+        """The titles as they are."""
+        return pa.array(self, pa.string())
+
+    @cached_property
+    def framed(self) -> pa.Array:
+        """The titles with each character between two marks that RE2's anchors can see.
+
+        Those know only ASCII words, and no end before a final line break. So the marks of a word's
+        character are letters, and only a final line break has another before it.
+        """
+        frames = {ord(c): f"w{c}w" if re.match(r"\w", c) else f"-{c}-" for c in self.alphabet}
+
+        def frame(title: str) -> str:
+            return title.removesuffix("\n").translate(frames) + "\n\n-" * title.endswith("\n")
+
+        return pa.array(map(frame, self), pa.string())
+
+
 def parse(pattern: str | None) -> _parser.SubPattern | None:
     """Python's syntax tree of ``pattern``, or None if it is null or no valid expression."""
     try:
@@ -64,32 +96,74 @@ def required_texts(nodes: _parser.SubPattern) -> list[str]:
     # Leaving out what is nested too deeply to follow only rules out fewer titles.
     with suppress(RecursionError):
         choices += [_texts_within(kind, value) for kind, value in nodes]
-    return max(choices, key=lambda texts: (min(map(len, texts)), -len(texts)))
+    best = max(choices, key=lambda texts: (min(map(len, texts)), -len(texts)))
+    # An escape may name half a surrogate pair, which no title has and no column can hold.
+    return [text.encode(errors="replace").decode() for text in best]
 
 
-def search(pattern: str, titles: list[str]) -> pa.Array:
+def search(pattern: str, page: Page) -> pa.Array:
     """Whether a valid pattern is found in each title; null where backtracking ran out of steps."""
     try:
         compiled, nodes = _compiled(pattern)
     except RecursionError:
         # A pattern at Python's limit of nesting may have compiled only on a shorter stack.
-        return pa.nulls(len(titles), pa.bool_())
+        return pa.nulls(len(page), pa.bool_())
     with suppress(NotRegular):
-        return search_linearly(nodes, titles)
-    return pa.array([_backtrack(compiled, title) for title in titles], pa.bool_())
+        return search_linearly(nodes, page)
+    surely, possibly = bounds(nodes, page)
+    found = surely.tolist()
+    for place in np.flatnonzero(possibly & ~surely):
+        found[place] = _backtrack(compiled, page[place])
+    return pa.array(found, pa.bool_())
 
 
-def search_linearly(nodes: _parser.SubPattern, titles: list[str]) -> pa.Array:
+def search_linearly(nodes: _parser.SubPattern, page: Page) -> pa.Array:
     """:func:`search` by RE2 alone. Raises :class:`NotRegular` for a pattern that is beyond it."""
-    alphabet = "".join(sorted(set("".join(titles))))
     for is_framed in (False, True):
         with suppress(NotRegular, RecursionError, pa.ArrowInvalid):
-            spelled = _Speller(alphabet, is_framed).pattern(nodes)
-            texts = list(_framed(titles, alphabet)) if is_framed else titles
-            return pc.match_substring_regex(pa.array(texts, pa.string()), spelled)
+            spelled = _Speller(page.alphabet, is_framed).pattern(nodes, nodes.state.flags)
+            return pc.match_substring_regex(page.framed if is_framed else page.plain, spelled)
     raise NotRegular
 
 
+def bounds(nodes: _parser.SubPattern, page: Page) -> tuple[np.ndarray, np.ndarray]:
+    """The titles in which any pattern is surely found, and those in which it may be, by RE2 alone.
+
+    What a pattern looks for beyond its ends may as well be part of it, and the look-aheads that
+    open it are searched one by one. So the two agree on every title for patterns such as
+    ``(?<=the )night(?= train)`` and ``^(?=.*train)(?!.*ghost).*night``.
+    """
+    flags = nodes.state.flags
+    starts = {"AT_BEGINNING_STRING", *(() if flags & re.MULTILINE else ["AT_BEGINNING"])}
+
+    def found(part: Iterable, is_wide: bool, at_start: bool = False) -> np.ndarray:
+        match list(part):
+            case [(_parser.BRANCH, (_, branches))]:
+                return np.any([found(branch, is_wide, at_start) for branch in branches], axis=0)
+            case [(_parser.SUBPATTERN, (_, 0, 0, first)), *rest]:
+                return found([*first, *rest], is_wide, at_start)
+            case [*rest, (_parser.POSSESSIVE_REPEAT, (0 | 1, _, _) as last)]:
+                return found([*rest, (_parser.MAX_REPEAT, last)], is_wide, at_start)
+            case [(_parser.AT, place), *rest] if place.name in starts:
+                return found(rest, is_wide, True)
+            case [*rest, (_parser.ASSERT, (1, last)) | (_parser.ATOMIC_GROUP, last)]:
+                return found([*rest, *last], is_wide, at_start)
+            case [(_parser.ASSERT, (-1, behind)), *rest] if not at_start:
+                return found([*behind, *rest], is_wide)
+            case [(_parser.ASSERT, (1, ahead)), *rest]:
+                at_start = at_start or not is_wide
+                return found(ahead, is_wide, at_start) & found(rest, is_wide, at_start)
+            case [(_parser.ASSERT_NOT, (1, ahead)), *rest] if at_start or not is_wide:
+                return ~found(ahead, not is_wide, True) & found(rest, is_wide, True)
+        speller = (_WideSpeller if is_wide else _NarrowSpeller)(page.alphabet, is_framed=True)
+        spelled = speller.pattern(part, flags, at_start)
+        return np.array(pc.match_substring_regex(page.framed, spelled), bool)
+
+    with suppress(RecursionError, pa.ArrowInvalid):
+        return found(nodes, is_wide=False), found(nodes, is_wide=True)
+    return np.zeros(len(page), bool), np.ones(len(page), bool)
+
+
 @lru_cache(maxsize=256)
 def _compiled(pattern: str) -> tuple[re.Pattern, _parser.SubPattern]:
     return re.compile(pattern, re.IGNORECASE), _parser.parse(pattern, re.IGNORECASE)
@@ -117,11 +191,11 @@ class _Speller:
     alphabet: str
     is_framed: bool
 
-    def pattern(self, nodes: _parser.SubPattern) -> str:
+    def pattern(self, nodes: Iterable, flags: int, at_start: bool = False) -> str:
         whole_frames = r"\A(?s:...)*?" if self.is_framed else ""
-        return whole_frames + self.sequence(nodes, nodes.state.flags)
+        return (r"\A" if at_start else whole_frames) + self.sequence(nodes, flags)
 
-    def sequence(self, nodes: _parser.SubPattern, flags: int) -> str:
+    def sequence(self, nodes: Iterable, flags: int) -> str:
         return "".join(self.node(kind, value, flags) for kind, value in nodes)
 
     def node(self, kind, value, flags: int) -> str:
@@ -143,6 +217,9 @@ class _Speller:
                 anchors = _TEXT_ENDS | (_FRAMED_ANCHORS if self.is_framed else _PLAIN_ANCHORS)
                 if place.name in anchors:
                     return anchors[place.name]
+        return self.irregular(kind, value, flags)
+
+    def irregular(self, kind, value, flags: int) -> str:
         raise NotRegular
 
     def character(self, source: str, flags: int) -> str:
@@ -153,6 +230,30 @@ class _Speller:
         return f"(?s:.{one}.)" if self.is_framed else one
 
 
+class _NarrowSpeller(_Speller):
+    """Spells the matches that need nothing irregular."""
+
+    def irregular(self, kind, value, flags: int) -> str:
+        match kind.name, value:
+            case "MAX_REPEAT" | "MIN_REPEAT", (least, _, inner) if least <= _MAX_COUNT:
+                return self.node(kind, (least, least, inner), flags)
+        return r"[^\s\S]"
+
+
+class _WideSpeller(_Speller):
+    """Spells all matches and maybe more, in framed titles."""
+
+    def irregular(self, kind, value, flags: int) -> str:
+        match kind.name, value:
+            case "AT" | "ASSERT" | "ASSERT_NOT", _:
+                return ""
+            case "ATOMIC_GROUP", inner:
+                return self.sequence(inner, flags)
+            case "MAX_REPEAT" | "MIN_REPEAT" | "POSSESSIVE_REPEAT", (least, _, inner):
+                return f"(?:{self.sequence(inner, flags)}){'+' if least else '*'}"
+        return "(?s:...)*"
+
+
 def _source(kind, value) -> str:
     """Python's own syntax for a node that stands for one character."""
     match kind.name:
@@ -169,24 +270,14 @@ def _source(kind, value) -> str:
     return {"ANY": ".", "NEGATE": "^"}[kind.name]
 
 
-def _framed(titles: list[str], alphabet: str) -> Iterator[str]:
-    """The titles with each character between two marks that RE2's anchors can see.
-
-    Those know only ASCII words, and no end before a final line break. So the marks of a word's
-    character are letters, and only a final line break has another before it.
-    """
-    frames = {ord(one): f"w{one}w" if re.match(r"\w", one) else f"-{one}-" for one in alphabet}
-    for title in titles:
-        yield title.removesuffix("\n").translate(frames) + "\n\n-" * title.endswith("\n")
-
-
 def _backtrack(compiled: re.Pattern, title: str) -> bool | None:
     """Whether Python's matcher finds a match; None if it cannot tell within its steps.
 
     A signal that is pending again whenever its handler returns is seen at every poll, so the calls
     of the handler count the matcher's steps.
     """
-    signals = repeat(signal.SIGPROF, STEPS_PER_TITLE // _STEPS_PER_POLL)
+    steps = STEPS_PER_TITLE + STEPS_PER_CHARACTER * len(title)
+    signals = repeat(signal.SIGPROF, steps // _STEPS_PER_POLL)
     sending, is_searching = map(_thread.interrupt_main, signals), True
 
     def poll(*_) -> None:

@@ -10,7 +10,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.patterns import each_matches, fold_case, required_texts, title_matches
+from reelrank.functions.patterns import (
+    each_matches,
+    fold_case,
+    may_match,
+    required_texts,
+    title_matches,
+)
 from reelrank.operators.partitioning import count_up_to, lookup, page_of, spread
 from reelrank.sources.storage import materialize, ship_package, write_table
 
@@ -83,9 +89,13 @@ class TitleIndex:
 
 
 def matching_titles(catalog: DataFrame, pattern: str) -> DataFrame:
-    """The rows in whose title ``pattern`` is found. An invalid one raises ``ValueError``."""
+    """The rows in whose title ``pattern`` is found. An invalid one raises ``ValueError``.
+
+    Only the titles that have a text which the pattern needs leave the JVM to be searched.
+    """
     ship_package(catalog.sparkSession)
-    return catalog.filter(title_matches(F.col("title"), pattern))
+    title = F.col("title")
+    return catalog.filter(may_match(title, pattern) & title_matches(title, pattern))
 
 
 def resolve_title(corpus: DataFrame, pattern: str) -> int | None:

@@ -8,6 +8,7 @@ import time
 import pytest
 
 from reelrank.functions import regexes
+from reelrank.functions.regexes import Page
 
 pytestmark = pytest.mark.filterwarnings("ignore::FutureWarning")
 
@@ -32,6 +33,10 @@ def random_titles(count: int) -> list[str]:
     return ["".join(rng.choices(characters, k=rng.randrange(1, 7))) for _ in range(count)]
 
 
+def search(pattern: str, titles: list[str]) -> list[bool | None]:
+    return regexes.search(pattern, Page(titles)).to_pylist()
+
+
 def by_python(pattern: str, titles: list[str]) -> list[bool]:
     return [re.search(pattern, title, re.IGNORECASE) is not None for title in titles]
 
@@ -47,14 +52,14 @@ def test_regular_patterns_match_in_linear_time_what_python_matches():
     regular = [one for one in random_patterns(REGULAR, 4000) if not re.search(r"[*+?}]\+", one)]
     assert len(regular) > 1000
     for pattern in [*regular, "(?m)^a$", r"(?a)\bé?\w", "(?x) a b # c", "(?s)a.b"]:
-        found = regexes.search_linearly(regexes.parse(pattern), titles)
+        found = regexes.search_linearly(regexes.parse(pattern), Page(titles))
         assert found.to_pylist() == by_python(pattern, titles), pattern
 
 
 def test_all_other_patterns_match_what_python_matches():
     titles = random_titles(30)
     for pattern in [*random_patterns(REGULAR + OTHERS * 3 + [")"] * 9, 4000), "a{0,1000000000}b"]:
-        assert regexes.search(pattern, titles).to_pylist() == by_python(pattern, titles), pattern
+        assert search(pattern, titles) == by_python(pattern, titles), pattern
 
 
 @pytest.mark.parametrize(
@@ -62,16 +67,64 @@ def test_all_other_patterns_match_what_python_matches():
 )
 def test_a_long_title_costs_a_regular_pattern_little(pattern):
     long_title, started = "night " * 100_000, time.process_time()
-    assert regexes.search(pattern, [long_title, f"{long_title}train"]).to_pylist() == [False, True]
+    assert search(pattern, [long_title, f"{long_title}train"]) == [False, True]
     assert time.process_time() - started < 5
 
 
+def nested_pattern(rng: random.Random, depth: int = 3) -> str:
+    """A random pattern whose brackets are balanced, with all kinds of groups."""
+    atoms = [*"aabc. ^$|", ".*", "a+", "b?", "a*+", r"\b", r"\A", r"\w", r"\1", "\n", "a{0,1001}"]
+    groups = ["(", "(?:", "(?=", "(?=", "(?!", "(?!", "(?<=", "(?<!", "(?>", "(?m:", "(?(1)"]
+
+    def part() -> str:
+        if not depth or rng.random() < 0.55:
+            return rng.choice(atoms)
+        return f"{rng.choice(groups)}{nested_pattern(rng, depth - 1)}){rng.choice(['', '', '?'])}"
+
+    return "".join(part() for _ in range(rng.randrange(1, 4)))
+
+
+def test_the_bounds_enclose_what_python_matches_and_settle_most_titles():
+    rng, titles, settled = random.Random(3), random_titles(40), []
+    for _ in range(5000):
+        pattern = rng.choice(["", "", "^", "(?m)^", "(?s)", "(?a)"]) + nested_pattern(rng)
+        if (nodes := regexes.parse(pattern)) is not None:
+            surely, possibly = regexes.bounds(nodes, Page(titles))
+            expected = by_python(pattern, titles)
+            assert all(surely <= expected) and all(possibly >= expected), pattern
+            settled.append((surely == possibly).mean())
+    assert len(settled) > 2000 and sum(settled) > 0.8 * len(settled)
+
+
+@pytest.mark.parametrize(
+    "pattern",
+    [
+        r"(?=.*train).*\bnight\b",
+        "^(?=.*night)(?!.*ghost).*train$",
+        "^(?!.*t $)",
+        r"(.*)*\1\d|train",
+        r"(?>\w+ )*+\d|(?<!x)\d|train",
+    ],
+)
+def test_common_irregular_patterns_need_no_backtracking(monkeypatch, pattern):
+    monkeypatch.delattr(regexes, "_backtrack")
+    long_title = "night " * 100_000
+    assert search(pattern, [long_title, f"{long_title}train"]) == [False, True]
+    assert search(pattern, []) == []
+
+
+def test_backtracking_in_linear_steps_ends_on_a_title_of_any_length():
+    long_title = "night train " * 200_000
+    assert search(r"\b(\w+) \1\b", [long_title, f"{long_title}train"]) == [False, True]
+
+
 def test_backtracking_always_ends_at_the_same_step():
     titles, handler = ["a" * n + "!b" for n in range(10, 20)], signal.getsignal(signal.SIGPROF)
-    runs = {tuple(regexes.search(r"(a|a)*\1b|!", titles).to_pylist()) for _ in range(3)}
+    runs = {tuple(search(r"(a|a)*\1b|!(?!a)", titles)) for _ in range(3)}
     (found,) = runs
     assert found[0] is True and found[-1] is None and False not in found
     assert signal.getsignal(signal.SIGPROF) == handler
+    assert search(r"(a|a)*\1b|!", titles) == [True] * len(titles)
 
 
 def test_required_texts():

@@ -15,7 +15,7 @@ from reelrank.plans.recommendations import (
 from reelrank.plans.similarity_sql import LINKED_CORPUS
 from reelrank.streaming.requests import stream_title_requests
 from tests import awkward_tables
-from tests.helpers import frame, run_sql, stored_rows, tuples
+from tests.helpers import frame, plan_of, run_sql, stored_rows, tuples
 
 
 def edit_distance(a: str, b: str, most: int = 2) -> int:
@@ -147,12 +147,13 @@ def test_no_long_title_or_hostile_pattern_changes_an_answer(spark, tmp_path, job
     assert [row[1:] for row in found] == list(ANSWERS.values())
 
 
-def test_an_answer_behind_an_undecided_title_is_marked(spark):
-    corpus = [(1, "x"), (2, "a" * 6000), (3, "aay")]
+@pytest.mark.parametrize(("ending", "is_certain"), [("", True), (" z 1", False)])
+def test_an_answer_behind_an_undecided_title_is_marked(spark, ending, is_certain):
+    corpus = [(1, "x"), (2, "a" * 6000 + ending), (3, "aay")]
     patterns = [r"(a|a)*(?!b)x", r"(a|a)*\1[m-z]", r"(a|a)*\1\d", "." * 5000, "("]
     resolved = search(spark, titles.resolve_requests, patterns, corpus)
     found = [row[1:] for row in tuples(resolved.select("request_id", "seed", "is_certain"))]
-    assert found == [(1, True), (3, False), (None, False), (2, True), (None, True)]
+    assert found == [(1, True), (3, is_certain), (None, is_certain), (2, True), (None, True)]
 
 
 def test_no_depth_of_nesting_fails_the_job(spark):
@@ -162,6 +163,33 @@ def test_no_depth_of_nesting_fails_the_job(spark):
     assert tuples(certain) == [("invalid_pattern", None), ("ok", 2)]
 
 
+def test_no_broken_character_fails_the_job(spark):
+    def table(key: str, name: str, texts: list[bytes]):
+        rows = frame(spark, "key bigint, digits string", enumerate(text.hex() for text in texts))
+        return rows.selectExpr(f"key AS {key}", f"string(unhex(digits)) AS {name}")
+
+    # The half surrogate pairs and the bytes that are no UTF-8 are made up.
+    typed = [rb"\ud83c\udfac", rb"[\ud800-\ud803]|train", b"\xff", b"night", b"^caf"]
+    requests = table("request_id", "pattern", typed)
+    corpus = table("row_order", "title", [b"Caf\xe9 at night", b"Train??"])
+    resolved = titles.resolve_requests(requests, corpus).select("request_id", "seed")
+    assert [seed for _, seed in tuples(resolved)] == [None, 1, 0, 0, 0]
+    assert [titles.resolve_title(corpus, one) for one in (r"\ud83c|train", "night")] == [1, 0]
+
+
+def test_the_screen_before_a_single_pattern_loses_no_match(spark):
+    names = ["İstanbul", "ISTANBUL", "STRAẞE", "ΟΔΟΣ Α", "οδοσα", "\N{KELVIN SIGN}ing", "", None]
+    corpus = frame(spark, "row_order bigint, title string", enumerate(names))
+    for pattern in ["istanbul", "straße|οδος", "^k(ing|ong)$", "x|", "[a-j]", "(?=.*bul)ı"]:
+        hits = [(n, one) for n, one in enumerate(names[:-1]) if re.search(pattern, one, re.I)]
+        assert tuples(titles.matching_titles(corpus, pattern)) == hits, pattern
+
+
+def test_titles_are_screened_before_they_leave_the_jvm(spark, awkward_dir):
+    steps = plan_of(search_titles(spark, awkward_dir, pattern="night.*n")).split("\n\n", 1)[1]
+    assert steps.index("NIGHT") < steps.index("ArrowEvalPython")
+
+
 def test_a_single_pattern_is_as_safe_as_a_table_of_them(spark, tmp_path):
     data_dir, hostile = title_tables(tmp_path, LONG_TITLES), r"(.*){20}\d"
     assert tuples(search_titles(spark, data_dir, pattern=hostile)) == [(6, "Train 2", None)]
