@@ -135,9 +135,13 @@ def bounds(nodes: _parser.SubPattern, page: Page) -> tuple[np.ndarray, np.ndarra
     """
     flags = nodes.state.flags
     starts = {"AT_BEGINNING_STRING", *(() if flags & re.MULTILINE else ["AT_BEGINNING"])}
+    spellers = [kind(page.alphabet, is_framed=True) for kind in (_NarrowSpeller, _WideSpeller)]
 
     def found(part: Iterable, is_wide: bool, at_start: bool = False) -> np.ndarray:
+        narrow, wide = (speller.pattern(part, flags, at_start) for speller in spellers)
         match list(part):
+            case _ if narrow == wide:
+                pass
             case [(_parser.BRANCH, (_, branches))]:
                 return np.any([found(branch, is_wide, at_start) for branch in branches], axis=0)
             case [(_parser.SUBPATTERN, (_, 0, 0, first)), *rest]:
@@ -155,9 +159,7 @@ def bounds(nodes: _parser.SubPattern, page: Page) -> tuple[np.ndarray, np.ndarra
                 return found(ahead, is_wide, at_start) & found(rest, is_wide, at_start)
             case [(_parser.ASSERT_NOT, (1, ahead)), *rest] if at_start or not is_wide:
                 return ~found(ahead, not is_wide, True) & found(rest, is_wide, True)
-        speller = (_WideSpeller if is_wide else _NarrowSpeller)(page.alphabet, is_framed=True)
-        spelled = speller.pattern(part, flags, at_start)
-        return np.array(pc.match_substring_regex(page.framed, spelled), bool)
+        return np.array(pc.match_substring_regex(page.framed, wide if is_wide else narrow), bool)
 
     with suppress(RecursionError, pa.ArrowInvalid):
         return found(nodes, is_wide=False), found(nodes, is_wide=True)
