@@ -108,6 +108,28 @@ def resolve_requests(requests: DataFrame, corpus: DataFrame) -> DataFrame:
     return TitleIndex.of(corpus).resolve(requests)
 
 
+def missed_by_own_title(corpus: DataFrame) -> DataFrame:
+    """``(row_order, title, reason, seed, seed_title)`` for the rows that their title does not find.
+
+    The reason is ``no_title``, ``invalid_pattern``, ``not_found`` for a title that as a pattern
+    matches none, or ``same_title`` or ``other_title`` if another row, the ``seed``, is found.
+    """
+    films = materialize(corpus.select("row_order", "title"))
+    pattern, seed = F.col("pattern"), F.col("seed")
+    reason = (
+        F.when(pattern.isNull(), "no_title")
+        .when(seed.isNull(), F.col("status"))
+        .when(F.col("title") == pattern, "same_title")
+        .otherwise("other_title")
+    )
+    return (
+        resolve_requests(films.toDF("row_order", "pattern"), films)
+        .filter(~seed.eqNullSafe(F.col("row_order")))
+        .select("row_order", pattern, reason, seed, "title")
+        .toDF("row_order", "title", "reason", "seed", "seed_title")
+    )
+
+
 def _join_keys(patterns: DataFrame, grams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rarest required ``gram`` of each pattern's alternatives, and the titles that hold any."""
     choices = _pattern_grams(patterns)

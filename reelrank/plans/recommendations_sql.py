@@ -34,6 +34,25 @@ RESOLVE_TITLES = statement(
     FROM resolved LEFT JOIN corpus ON row_order = seed""",
 )
 
+UNREACHABLE_TITLES = statement(
+    CATALOG,
+    CORPUS,
+    """
+    patterns AS MATERIALIZED (
+      SELECT DISTINCT title AS pattern FROM corpus
+      WHERE try(regexp_matches('', title)) IS NOT NULL)""",
+    """
+    found AS (
+      SELECT pattern, min(row_order) AS seed, min_by(title, row_order) AS seed_title
+      FROM patterns LEFT JOIN corpus ON regexp_matches(title, pattern, 'i') GROUP BY pattern)""",
+    """
+    SELECT row_order, title, CASE
+      WHEN title IS NULL THEN 'no_title' WHEN pattern IS NULL THEN 'invalid_pattern'
+      WHEN seed IS NULL THEN 'not_found' WHEN seed_title = title THEN 'same_title'
+      ELSE 'other_title' END AS reason, seed, seed_title
+    FROM corpus LEFT JOIN found ON pattern = title WHERE seed IS DISTINCT FROM row_order""",
+)
+
 DESCRIPTION_SEARCH = statement(
     *_INDEX,
     f"hits AS ({best_matches('(SELECT DISTINCT * FROM title_requests)', 'request_id', 'pattern')})",

@@ -74,6 +74,18 @@ def test_requests_resolve_to_their_first_match(spark, monkeypatch):
     assert tuples(resolved.select("request_id", "status", "seed", "title")) == expected
 
 
+def test_films_that_their_own_title_does_not_find(spark):
+    names = ["Aliens", "Alien", "Heat", "Heat", "(500) Days", "*batteries", None, "Up+", "Cup"]
+    corpus = frame(spark, "row_order bigint, title string", enumerate(names))
+    assert tuples(titles.missed_by_own_title(corpus)) == [
+        (1, "Alien", "other_title", 0, "Aliens"),
+        (3, "Heat", "same_title", 2, "Heat"),
+        (4, "(500) Days", "not_found", None, None),
+        (5, "*batteries", "invalid_pattern", None, None),
+        (6, None, "no_title", None, None),
+    ]
+
+
 @pytest.mark.parametrize("titles_per_key", [0, 300])
 def test_every_title_within_two_edits_is_found(spark, monkeypatch, titles_per_key):
     monkeypatch.setattr(misspellings, "_TITLES_PER_KEY", titles_per_key)
