@@ -197,7 +197,7 @@ def whitened_embeddings(
     """Each embedding along its leading principal axes, with unit variance on every one."""
     rows = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     model = stored_or_fitted(spark, Whitening, model_dir, lambda: fit_whitening(rows, n_components))
-    return whiten(rows, model).drop("embedding")
+    return whiten(rows, model, drop_vectors=True)
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -35,6 +35,9 @@ BLOCK_VALUES, _BLOCKS_PER_TILE = 1 << 19, 8
 # Variance below this share of the largest is rounding noise, which whitening would only blow up.
 _LEAST_VARIANCE = 1e-13
 
+# Vectors of these types become doubles only in their block, so they are shuffled at half the size.
+_NARROW_TYPES = ("array<float>", "array<int>", "array<smallint>", "array<tinyint>")
+
 _BLOCK_SCHEMA = StructType().add("block", "integer").add("matrix", MatrixUDT())
 
 
@@ -77,6 +80,11 @@ def is_finite_vector(vector: Column) -> Column:
     return F.coalesce(is_finite, F.lit(False))
 
 
+def vector_digest(vector: Column) -> Column:
+    """128 bits that tell a ``vector`` from others, for steps that need nothing else of it."""
+    return F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")))
+
+
 def fit_whitening(
     rows: DataFrame,
     n_components: int | None = None,
@@ -106,28 +114,34 @@ def whiten(
     model: Whitening,
     block_values: int = BLOCK_VALUES,
     vector_col: str = "embedding",
+    drop_vectors: bool = False,
 ) -> DataFrame:
     """Add ``whitened``: the centred vector along each axis, in units of that axis's deviation.
 
     It replaces a column of that name. Every row stays, repeated ones too, and no rows give no rows.
     A vector that is null, not finite or of another length than the fitted ones gets null. Under a
     model without components the others get an empty list.
+
+    With ``drop_vectors`` the result lacks ``vector_col``, which spares one shuffle of the vectors.
     """
     dimension, n_components = model.axes.shape
-    vector = F.col(vector_col).cast("array<double>")
-    fitting = F.when(is_finite_vector(vector) & (F.size(vector) == dimension), vector)
-    whole = rows.select(fitting.alias("vector"), F.struct("*").alias("given"))
-    given = (F.col("given")[name].alias(name) for name in rows.drop("whitened").columns)
-    whitened = F.when(F.col("vector").isNotNull(), F.col("product")).alias("whitened")
+    fits = is_finite_vector(F.col(vector_col)) & (F.size(vector_col) == dimension)
+    whole = rows.select(fits.alias("fits"), F.struct("*").alias("given"))
+    given, names = F.col("given"), rows.drop("whitened", *[vector_col] * drop_vectors).columns
+    vector = given[vector_col].cast(_working_type(rows, vector_col)).alias("vector")
+    carried = F.struct(*(given[name].alias(name) for name in names)).alias("carried")
+    whitened = F.when(F.col("fits"), F.col("product")).alias("whitened")
     with temporary_tables(rows.sparkSession) as keep:
         numbered = number_rows(whole, [], "row", start=0)
-        vectors = numbered.select("row", "vector").dropna()
-        if n_components and not vectors.isEmpty():
-            blocks = RowBlocks(vectors, numbered.count(), model.moments.mean, block_values)
+        vectors = numbered.filter("fits").select("row", vector)
+        (end,) = vectors.agg(F.max("row") + 1).first()
+        if n_components and end:
+            blocks = RowBlocks(vectors, end, model.moments.mean, block_values)
             projected = blocks.times(model.matrix)
         else:
             projected = vectors.select("row", F.array().cast("array<double>").alias("product"))
-        return keep(numbered.join(projected, "row", "left").select(*given, whitened))
+        others = numbered.select("row", "fits", carried)
+        return keep(others.join(projected, "row", "left").select("carried.*", whitened))
 
 
 def identity_error(
@@ -137,8 +151,10 @@ def identity_error(
 
     It is measured anew on the result, with each distinct input vector once. Near 0 it confirms a
     fit; on new rows it shows how far they have drifted. It is 0 if there is nothing to measure.
+    Where the vectors were dropped, ``vector_col`` may name their :func:`vector_digest`.
     """
-    once_each = whitened.select(vector_col, "whitened").dropDuplicates([vector_col])
+    digests = whitened.select(vector_digest(F.col(vector_col)).alias("digest"), "whitened")
+    once_each = digests.dropDuplicates(["digest"])
     covariance = measure(_finite_vectors(once_each, "whitened"), block_values).covariance
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
@@ -241,10 +257,16 @@ def _block_row(rows: pa.Table, values: np.ndarray) -> pa.Table:
 
 def _sum_of(rows: DataFrame, array_col: str) -> np.ndarray:
     """The sum of equally long arrays, place by place."""
-    totals = rows.select(F.posexplode(array_col)).groupBy("pos").agg(F.sum("col").alias("total"))
+    entries = rows.select(F.posexplode(F.col(array_col).cast("array<double>")))
+    totals = entries.groupBy("pos").agg(F.sum("col").alias("total"))
     return totals.toArrow().sort_by("pos")["total"].to_numpy()
 
 
 def _finite_vectors(rows: DataFrame, vector_col: str) -> DataFrame:
-    vector = F.col(vector_col).cast("array<double>")
+    vector = F.col(vector_col).cast(_working_type(rows, vector_col))
     return rows.filter(is_finite_vector(vector)).select(vector.alias("vector"))
+
+
+def _working_type(rows: DataFrame, vector_col: str) -> str:
+    ((_, stored),) = rows.select(vector_col).dtypes
+    return stored if stored in _NARROW_TYPES else "array<double>"

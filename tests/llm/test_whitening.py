@@ -10,6 +10,7 @@ from reelrank.llm.whitening import (
     fit_whitening,
     identity_error,
     tiles_of,
+    vector_digest,
     whiten,
 )
 from tests.llm.helpers import table
@@ -56,6 +57,22 @@ def test_the_identity_error_shows_drift_and_flat_directions_are_left_out(spark):
     assert identity_error(doubled) == pytest.approx(3)
 
 
+@pytest.mark.parametrize("kind", ["float", "tinyint"])
+def test_narrow_vectors_lose_no_precision_and_can_be_dropped(spark, kind):
+    vectors = np.random.default_rng(2).integers(60, 128, (40, 3)).astype(float)
+    rows = table(spark, SCHEMA, enumerate([*vectors.tolist(), vectors[0].tolist(), None]))
+    narrow = rows.embedding.cast(f"array<{kind}>")
+    rows = rows.select("vec_id", narrow, vector_digest(narrow).alias("digest"))
+    model = fit_whitening(rows)
+    assert model.moments.covariance == pytest.approx(np.cov(vectors.T, ddof=0), rel=1e-12)
+
+    result = whiten(rows, model, drop_vectors=True)
+    *found, copy, unusable = (row.whitened for row in result.orderBy("vec_id").collect())
+    assert result.columns == ["vec_id", "digest", "whitened"] and unusable is None
+    assert np.abs(found - (vectors - vectors.mean(axis=0)) @ model.matrix).max() < 1e-12
+    assert copy == pytest.approx(found[0]) and identity_error(result, vector_col="digest") < 1e-12
+
+
 def test_a_far_outlier_costs_no_component(spark):
     vectors = [*(correlated(99, 3) - 1e7).tolist(), [5e6, 0.0, 0.0]]
     model = fit_whitening(table(spark, SCHEMA, enumerate(vectors)))
