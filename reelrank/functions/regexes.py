@@ -23,8 +23,8 @@ import pyarrow.compute as pc
 
 # Python's matcher looks for signals once in so many steps.
 _STEPS_PER_POLL = 1 << 12
-# It may take so many for any title, and so many more for each of the title's characters.
-STEPS_PER_TITLE, STEPS_PER_CHARACTER = 1 << 21, 1 << 7
+# It may take so many for any title and so many more for each character. Each can hold memory.
+STEPS_PER_TITLE, STEPS_PER_CHARACTER = 1 << 21, 1 << 4
 # The highest count of a repetition that RE2 takes.
 _MAX_COUNT = 1000
 # A wider range of characters would rule out too few titles to be worth a text for each.
@@ -293,7 +293,8 @@ def _backtrack(compiled: re.Pattern, title: str) -> bool | None:
     try:
         poll()
         return compiled.search(title) is not None
-    except InterruptedError:
+    except (InterruptedError, SystemError):
+        # The matcher raises the latter when it loses track of a group in a possessive repetition.
         return None
     finally:
         is_searching = False

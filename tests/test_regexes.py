@@ -4,6 +4,7 @@ import random
 import re
 import signal
 import time
+from itertools import product
 
 import pytest
 
@@ -127,6 +128,12 @@ def test_backtracking_always_ends_at_the_same_step():
     assert search(r"(a|a)*\1b|!", titles) == [True] * len(titles)
 
 
+def test_a_fault_of_the_backtracking_matcher_is_not_raised():
+    pattern = r"(((\b)(?!.?$a*?){2}+){2}+(?>b*?a?)|)*+((b++){2}(?-i:(?:a++\2))++)?+\1?+"
+    titles = ["".join(letters) for letters in product("abA \n", repeat=5)]
+    assert set(search(pattern, titles)) <= {True, None}
+
+
 def test_required_texts():
     cases = {
         "^(the )?old.*lady|seas?": ["lady", "sea"],
