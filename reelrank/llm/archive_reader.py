@@ -9,6 +9,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -66,7 +67,8 @@ def locate_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``offset`` counts from the start of the package. Archive members that no sound CDXJ index covers
     are scanned instead, and their records have no ``url`` yet. A damaged package, or a member that
-    is compressed by ZIP and so has no readable ranges, gives one row with an ``error``.
+    is compressed by ZIP and so has no readable ranges, gives one row with an ``error``. So does each
+    damaged stretch of a scanned member, and the scan goes on at the next record that is sound.
     """
     require_store(full_uri(spark, path))
     files = spark.read.load(
@@ -163,18 +165,29 @@ def _index_rows(source: BinaryIO, index: Member, ranges: dict[str, range]) -> It
 
 
 def _scan(source: BinaryIO, member: str, rest: range) -> Iterator[dict]:
+    start = warc.GZIP_START if member.endswith(".gz") else warc.PLAIN_START
     while rest:
         try:
-            length = min(len(rest), warc.stored_length(read_range(source, rest)))
+            length, error = min(len(rest), warc.stored_length(read_range(source, rest))), None
         except _DAMAGE as damage:
-            yield {
-                "member": member, "offset": rest.start, "length": len(rest), "error": str(damage)
-            }
-            return
-        yield {"member": member, "offset": rest.start, "length": length}
+            length, error = 1 + _next_record(source, start, rest[1:]), str(damage)
+        yield {"member": member, "offset": rest.start, "length": length, "error": error}
         rest = rest[length:]
 
 
+def _next_record(source: BinaryIO, start: bytes, rest: range) -> int:
+    """How far into ``rest`` the first sound record begins; its length if none does."""
+    window, end = b"", 0
+    for chunk in read_range(source, rest):
+        window, end = window[1 - len(start) :] + chunk, end + len(chunk)
+        for found in re.finditer(re.escape(start), window):
+            skipped = end - len(window) + found.start()
+            with suppress(*_DAMAGE):
+                warc.stored_length(read_range(source, rest[skipped:]))
+                return skipped
+    return len(rest)
+
+
 def _records(locations: Iterable[dict]) -> Iterator[dict]:
     for package, rows in groupby(locations, itemgetter("package")):
         with open_for_ranges(package) as source:

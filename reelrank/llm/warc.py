@@ -8,6 +8,8 @@ from collections.abc import Iterator
 from itertools import chain
 
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
+# The bytes that every compressed and every plain record starts with.
+GZIP_START, PLAIN_START = b"\x1f\x8b\x08", b"WARC/1."
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = b"\r\n\r\n"

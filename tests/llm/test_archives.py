@@ -144,6 +144,22 @@ def test_other_layouts_and_damage_affect_only_themselves(spark, tmp_path):
     assert {len(row.payload) for row in rows if not row.error} == {3, 0, 150_000}
 
 
+def test_a_scan_finds_every_sound_record_behind_damage(spark, tmp_path):
+    members, expected = {}, []
+    for name, pack in {"a.warc": bytes, "b.warc.gz": gzip.compress}.items():
+        sound = pack(plain_record(b"sound"))
+        # The damage is made up: false starts, and stretches that end around the edge of a chunk.
+        false_start = b"?" + sound[:9] + b"\xff\xff\r\n\r\n"
+        damaged = [false_start, *(b"?" * length for length in range(65_529, 65_539))]
+        parts = [part for stretch in damaged for part in (sound, stretch)]
+        members[name] = b"".join(parts)
+        expected += [(name, len(part), b"sound" if part == sound else None) for part in parts]
+    (tmp_path / "damaged.wacz").write_bytes(zipped(members))
+    rows = read_records(locate_records(spark, str(tmp_path))).orderBy("member", "offset").collect()
+    assert [(row.member, row.length, row.payload) for row in rows] == expected
+    assert all(bool(row.error) == (row.payload is None) for row in rows)
+
+
 def test_an_interrupted_write_leaves_no_package(spark, tmp_path):
     assert write_archives(table(spark, SCHEMA, []), str(tmp_path)).isEmpty()
     with pytest.raises(OSError, match="made-up"), create_whole(f"file:{tmp_path}/a.wacz") as stream:
