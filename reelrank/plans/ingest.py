@@ -19,7 +19,13 @@ from reelrank.operators.ratings import is_valid_vote, standing_ratings, vote_tot
 from reelrank.operators.repair import mend_records, with_mended
 from reelrank.operators.updates import StoredCatalog, StoredVocabulary, latest_changes
 from reelrank.plans.inputs import Inputs
-from reelrank.sources.deliveries import parse_catalog_deliveries, parse_link_deliveries
+from reelrank.sources.deliveries import (
+    LINK_COLUMNS,
+    audit_deliveries,
+    parse_catalog_deliveries,
+    parse_link_deliveries,
+)
+from reelrank.sources.schemas import CATALOG_COLUMNS
 from reelrank.sources.storage import materialize, output_folder, write_sorted, write_table
 from reelrank.sources.tables import read_table
 
@@ -63,6 +69,19 @@ def ingest_links_csv(
     return links
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered CSV file, the columns and records that loading would pad or cut.
+
+    Loading never fails on these, so this is where a changed export or broken records show.
+    """
+    files = read_table(spark, data_dir, "export_files")
+    catalogs, links = (
+        audit_deliveries(files.filter(F.col("kind") == kind), list(columns))
+        for kind, columns in {"metadata": CATALOG_COLUMNS, "links": LINK_COLUMNS}.items()
+    )
+    return files.select("file_id", "file_name", "kind").join(catalogs.union(links), "file_id")
+
+
 def clean_catalog(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

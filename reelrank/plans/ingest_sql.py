@@ -16,10 +16,45 @@ from reelrank.plans.inputs_sql import (
     typed,
     whole,
 )
+from reelrank.sources.deliveries import LINK_COLUMNS
 from reelrank.sources.schemas import CATALOG_COLUMNS
 
 _FILM = "title, genres, year, overview, tagline, popularity, vote_average, vote_count"
 
+_CSV_FIELD = r'(?:"(?:[^"]|"")*")?[^,\n]*'
+
+DELIVERY_AUDIT = statement(
+    f"""
+    files AS (
+      SELECT file_id, file_name, kind,
+        if(kind = 'links', {list(LINK_COLUMNS)}, {list(CATALOG_COLUMNS)}) AS expected,
+        replace(ltrim(coalesce(content, ''), chr(65279)), chr(13) || chr(10), chr(10)) AS body,
+        regexp_extract_all(body, '{_CSV_FIELD}(?:,{_CSV_FIELD})*') AS lines
+      FROM export_files WHERE kind IN ('metadata', 'links'))""",
+    f"""
+    records AS (
+      SELECT file_id, line, regexp_extract_all(',' || line, ',({_CSV_FIELD})', 1) AS fields,
+        row_number() OVER (PARTITION BY file_id ORDER BY line_no) = 1 AS is_header
+      FROM (
+        SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files)
+      WHERE line <> '')""",
+    """
+    headed AS (
+      SELECT file_id, file_name, kind, expected,
+        list_transform(coalesce(fields, []), lambda name: trim(name, '"')) AS names
+      FROM files LEFT JOIN (SELECT * FROM records WHERE is_header) USING (file_id))""",
+    """
+    SELECT file_id, file_name, kind, count(line) AS n_records,
+      count(*) FILTER (len(fields) < len(names)) AS n_short,
+      count(*) FILTER (len(fields) > len(names)) AS n_long,
+      count(*) FILTER (contains(line, chr(10))) AS n_multiline,
+      list_sort(list_filter(expected, lambda name: name NOT IN names)) AS missing_columns,
+      list_sort(list_distinct(list_filter(names, lambda name: name NOT IN expected)))
+        AS extra_columns
+    FROM headed LEFT JOIN (SELECT * FROM records WHERE NOT is_header) USING (file_id)
+    GROUP BY file_id, file_name, kind, expected, names""",
+)
+
 CLEAN_CATALOG = statement(
     CATALOG, f"SELECT row_order, id, {_FILM} FROM catalog WHERE id IS NOT NULL"
 )

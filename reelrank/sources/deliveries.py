@@ -7,7 +7,7 @@ source binds columns by position, so records are matched to their own file's hea
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.binding import once
@@ -22,8 +22,9 @@ NULL_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
 
 LINK_COLUMNS = ("movieId", "imdbId", "tmdbId")
 
+_QUOTED = r'"(?:[^"]++|"")*+"'
 # One non-empty record: it runs to the first line break that is not inside a quoted field.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -43,14 +44,10 @@ def parse_deliveries(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame
     Absent columns and the missing fields of a short record are null; other fields are dropped,
     however many there are. The files are scanned once.
     """
-    lines = deliveries.select(
-        "file_id",
-        _places(F.regexp_extract("content", _RECORD, 0), columns),
-        F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("lines"),
-    )
+    places = _places(F.regexp_extract("content", _RECORD, 0), columns)
     # Spreading the records keeps one large file from being parsed by one task.
     records = (
-        lines.select("file_id", "places", F.posexplode_outer("lines").alias("record_no", "line"))
+        _numbered_lines(deliveries, places)
         .filter(F.col("record_no") > 0)
         .repartition("file_id", "record_no")
         .withColumn("values", _values(F.col("line"), F.col("places")))
@@ -61,15 +58,37 @@ def parse_deliveries(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame
 def read_files(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named text ``columns`` of headed CSV files, with each record's ``row_order``.
 
-    Fields are read as by :func:`parse_deliveries`, and many tasks share a file of any size.
+    Fields are read as by :func:`parse_deliveries`, and many tasks share a file of any size. One
+    whose lines end in bare carriage returns is refused, since all of it would pass as its header.
     """
-    files = CsvFiles(spark, path)
-    headers = materialize(files.headers().select("file", _places(F.col("line"), columns)))
+    files, line = CsvFiles(spark, path), F.col("line")
+    runs_on = F.regexp_replace(line, _QUOTED, "").contains("\r").alias("runs_on")
+    headers = materialize(files.headers().select("file", _places(line, columns), runs_on))
+    if unsplit := headers.filter("runs_on").first():
+        raise ValueError(f"the lines of {unsplit.file} end without a line feed")
     records = files.records().join(broadcast_if_small(headers), "file")
-    values = _values(F.col("line"), F.col("places"))
+    values = _values(line, F.col("places"))
     return records.withColumn("values", values).select("row_order", *_named_values(columns))
 
 
+def audit_deliveries(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each ``file_id``, what :func:`parse_deliveries` pads with nulls or drops.
+
+    ``n_records`` counts its records, ``n_short`` and ``n_long`` those with fewer and more fields
+    than its header, and ``n_multiline`` those with a quoted line break. ``missing_columns`` and
+    ``extra_columns`` hold its header against ``columns``, sorted. An empty file misses them all.
+    """
+    return _audit(_numbered_lines(deliveries), columns)
+
+
+def audit_files(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """:func:`audit_deliveries` for each ``file`` at ``path`` that is not empty."""
+    files = CsvFiles(spark, path)
+    headers = files.headers().select("file", F.lit(0).alias("record_no"), "line")
+    records = files.records().select("file", F.col("row_order") + 1, "line")
+    return _audit(headers.union(records), columns)
+
+
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog CSV file, or a folder of them, in the shape of ``movies_metadata``."""
     convert = {"string": lambda text: text, "double": safe_number, "bigint": truncated_number}
@@ -99,6 +118,44 @@ def import_csv_files(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
     words.toDF("word").distinct().write.parquet(f"{data_dir}/stop_words.parquet")
 
 
+def _numbered_lines(deliveries: DataFrame, *of_file: Column) -> DataFrame:
+    """``(file_id, *of_file, record_no, line)`` from the header on; nulls for an empty file."""
+    lines = F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("lines")
+    files = deliveries.select("file_id", *of_file, lines)
+    return files.select(*files.columns[:-1], F.posexplode_outer("lines").alias("record_no", "line"))
+
+
+def _audit(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Only counts by file and number of fields are shuffled, never a record."""
+    file, line, names, width = lines.columns[0], F.col("line"), F.col("names"), F.col("width")
+    is_record, expected = F.col("record_no") > 0, F.lit(list(columns)).cast("array<string>")
+    shapes = lines.groupBy(file, F.array_size(_raw_fields(line)).alias("width")).agg(
+        F.count_if(is_record).alias("n"),
+        F.count_if(is_record & line.contains("\n")).alias("n_multiline"),
+        F.collect_list(F.when(~is_record, line)).alias("headers"),
+    )
+    header = F.max(F.get("headers", 0)).over(Window.partitionBy(file))
+    named = F.coalesce(F.transform(_raw_fields(F.col("header")), _unquoted), F.array())
+
+    def records_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return (
+        shapes.withColumn("header", header)
+        .withColumn("names", named)
+        .groupBy(file, names)
+        .agg(
+            F.sum("n").alias("n_records"),
+            records_where(width < F.size(names)).alias("n_short"),
+            records_where(width > F.size(names)).alias("n_long"),
+            F.sum("n_multiline").alias("n_multiline"),
+            F.sort_array(F.array_except(expected, names)).alias("missing_columns"),
+            F.sort_array(F.array_except(names, expected)).alias("extra_columns"),
+        )
+        .drop("names")
+    )
+
+
 def _raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
 

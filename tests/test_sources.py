@@ -166,6 +166,28 @@ def test_a_link_is_one_row_whatever_its_fields_hold(spark, tmp_path):
     assert tuples(deliveries.read_links(spark, str(path))) == []
 
 
+def test_a_file_without_line_feeds_is_not_taken_for_a_header(spark, tmp_path):
+    path = tmp_path / "links.csv"
+    path.write_bytes(b'"a\rnote",movieId\r\nx\ry,1\r\n')
+    assert tuples(deliveries.read_links(spark, str(path))) == [(1, None, None)]
+    path.write_bytes(b'"movieId","tmdbId"\r"1","2"\r')
+    with pytest.raises(ValueError, match="links.csv end without a line feed"):
+        deliveries.read_links(spark, str(path))
+
+
+def test_an_audit_counts_what_loading_pads_and_drops(spark, tmp_path):
+    ragged = '"b",z,z\r\n1,"2,\r\n3",4\r\n\r\n1\n1\n1,2,3,\n'
+    contents = [ragged, "\N{BYTE ORDER MARK}a,b", "", None]
+    expected = [(4, 2, 1, 1, ["a"], ["z"]), (0, 0, 0, 0, [], [])]
+    files = frame(spark, "file_id bigint, content string", enumerate(contents))
+    audit = tuples(deliveries.audit_deliveries(files, ["b", "a"]))
+    assert [row[1:] for row in audit] == expected + [(0, 0, 0, 0, ["a", "b"], [])] * 2
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes((content or "").encode())
+    audit = tuples(deliveries.audit_files(spark, str(tmp_path), ["b", "a"]))
+    assert [row[1:] for row in audit] == expected
+
+
 def test_a_wrong_schema_is_reported_in_full(spark, tmp_path):
     frame(
         spark, "movie_id string, imdb_id bigint", []
