@@ -67,8 +67,8 @@ def locate_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``offset`` counts from the start of the package. Archive members that no sound CDXJ index covers
     are scanned instead, and their records have no ``url`` yet. A damaged package, or a member that
-    is compressed by ZIP and so has no readable ranges, gives one row with an ``error``. So does each
-    damaged stretch of a scanned member, and the scan goes on at the next record that is sound.
+    is compressed by ZIP and so has no readable ranges, gives one row with an ``error``. So does
+    each damaged stretch of a scanned member, and the scan goes on at the next sound record.
     """
     require_store(full_uri(spark, path))
     files = spark.read.load(
