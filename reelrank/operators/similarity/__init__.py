@@ -3,6 +3,7 @@
 * ``vectors`` packs postings into unit vectors and sets copies aside.
 * ``shards`` files the targets by content and says which shards a probe has to meet.
 * ``routing`` brings probes and targets together in bounded cells.
+* ``sweep`` does so for two large sides, without copying either.
 * ``cell`` scores one cell inside a task and lets only the best matches out.
 * ``neighbors`` turns those matches into neighbour lists and edge tables.
 """
