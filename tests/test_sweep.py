@@ -71,3 +71,11 @@ def test_a_few_probes_meet_every_shard(spark, vectors, cosines):
     probes = vectors.subset(frame(spark, "item bigint", [(7,), (150,)]))
     found = neighbors.search(probes, vectors, K, SMALL_CELLS)
     assert_close(found, nearest(cosines, [7, 150], itself=True))
+
+
+def test_an_approximate_search_copies_no_vector_either(vectors, cosines, dealt_rows):
+    found = tuples(neighbors.nearest_others(vectors, K, limits=SMALL_CELLS, tolerance=0.15))
+    assert [cosine for *_, cosine in found] == pytest.approx([cosines[row[::2]] for row in found])
+    strong, all_strong = (sum(row[3] >= 0.3 for row in rows) for rows in (found, nearest(cosines)))
+    assert strong >= 0.98 * all_strong
+    assert sum(dealt_rows) < 3 * N_ITEMS + core_count(vectors.distinct)
