@@ -1,12 +1,15 @@
 """Large searches copy no vector to its cells, and their tasks hold little at a time."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.operators.partitioning import core_count
 from reelrank.operators.similarity import neighbors, sweep
 from reelrank.operators.similarity.cell import Wanted
-from reelrank.operators.similarity.routing import Limits
+from reelrank.operators.similarity.routing import DEFAULT_LIMITS, Limits
 from reelrank.operators.similarity.vectors import pack_vectors
 from tests.helpers import assert_close, frame, tuples
 
@@ -79,3 +82,33 @@ def test_an_approximate_search_copies_no_vector_either(vectors, cosines, dealt_r
     strong, all_strong = (sum(row[3] >= 0.3 for row in rows) for rows in (found, nearest(cosines)))
     assert strong >= 0.98 * all_strong
     assert sum(dealt_rows) < 3 * N_ITEMS + core_count(vectors.distinct)
+
+
+def test_the_memory_of_a_task_is_small_however_many_full_shards_pass():
+    size = 40
+    n_vectors = DEFAULT_LIMITS.cell_entries // size
+
+    def block(number: int) -> pa.Table:
+        features = np.arange(n_vectors * size)
+        offsets = pa.array(np.arange(n_vectors + 1) * size, pa.int32())
+        weights = np.full(len(features), size**-0.5 / (1 + number))
+        return pa.table(
+            {
+                "item": np.arange(n_vectors) + number * n_vectors,
+                "group": np.full(n_vectors, number),
+                "features": pa.ListArray.from_arrays(offsets, features),
+                "weights": pa.ListArray.from_arrays(offsets, weights),
+                "n_passive": np.zeros(n_vectors, int),
+            }
+        )
+
+    def peak_bytes(n_shards: int) -> int:
+        tracemalloc.start()
+        try:
+            list(sweep.score_shards(block(0), map(block, range(n_shards)), Wanted(2)))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    few, many = peak_bytes(3), peak_bytes(9)
+    assert many < 1.1 * few < 200 << 20
