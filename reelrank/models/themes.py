@@ -5,6 +5,8 @@ join. ``pyspark.ml.clustering.KMeans`` would keep them as dense vectors in one p
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
@@ -14,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first, comparable
-from reelrank.operators.partitioning import bucket_of, lookup
+from reelrank.operators.partitioning import bucket_of, core_count, lookup, spread
 from reelrank.operators.ranking import first_per_key
+from reelrank.operators.similarity.vectors import Vectors
 from reelrank.operators.tfidf import TextIndex
 from reelrank.sources.storage import materialize, temporary_tables
 
@@ -23,6 +26,8 @@ _MIN_GAIN = 0.04
 _MIN_SETTLED = 0.95
 # One vector in this many sits a step out, which stops two groups from swapping places forever.
 _RESTING = 6
+# A task holds one product with each centre for every vector of its block.
+_VECTORS_PER_BLOCK = 250_000
 
 
 @dataclass(frozen=True)
@@ -44,9 +49,8 @@ def fit_themes(index: TextIndex, k: int) -> Themes:
     copies = vectors.members.groupBy(F.col("original").alias("item")).agg(F.count("*").alias("n"))
     shared = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
     groups = vectors.distinct.select("item", shared.alias("shared")).join(copies, "item")
-    entries = vectors.distinct.select("item", F.inline(F.arrays_zip("features", "weights")))
     dealt_at_random = materialize(groups.withColumn("cluster_id", bucket_of(k, "item")))
-    with temporary_tables(groups.sparkSession) as keep:
+    with temporary_tables(groups.sparkSession) as keep, _laid_out(vectors) as entries:
         state = _settle(_Clustering(entries, dealt_at_random, k))
         choices = keep(state.choices)
 
@@ -69,6 +73,56 @@ def assign_themes(texts: DataFrame, index: TextIndex, centres: DataFrame) -> Dat
     return first_per_key(scores, [key], best_first("score", "cluster_id")).drop("score")
 
 
+@dataclass(frozen=True, eq=False)
+class _Entries:
+    """The vectors' entries, cached in blocks of whole vectors so that no step has to move them.
+
+    ``postings`` is ``(block, item, features, weights)``, with a partition for each block.
+    ``terms`` lists the ``blocks`` that hold each of the ``features``.
+    """
+
+    postings: DataFrame
+    terms: DataFrame
+    n_blocks: int
+
+    def with_items(self, rows: DataFrame) -> DataFrame:
+        """The postings, each with the row of its ``item``."""
+        placed = rows.withColumn("block", bucket_of(self.n_blocks, "item"))
+        return self._join(placed, "item", "shuffle_hash")
+
+    def with_terms(self, rows: DataFrame) -> DataFrame:
+        """The postings, each with the row of its term, which travels only once to each block."""
+        needed = self.terms.join(rows.hint("merge"), "features")
+        placed = needed.select(*rows.columns, F.explode("blocks").alias("block"))
+        return self._join(placed, "features", "merge")
+
+    def _join(self, rows: DataFrame, key: str, method: str) -> DataFrame:
+        dealt = rows.repartitionById(self.n_blocks, "block")
+        return self.postings.join(dealt.hint(method), ["block", key])
+
+
+@contextmanager
+def _laid_out(vectors: Vectors) -> Iterator[_Entries]:
+    filled = math.ceil(vectors.size.vectors / _VECTORS_PER_BLOCK)
+    n_blocks = max(core_count(vectors.distinct), filled)
+    postings = (
+        vectors.distinct.withColumn("block", bucket_of(n_blocks, "item"))
+        .repartitionById(n_blocks, "block")
+        .select("block", "item", F.inline(F.arrays_zip("features", "weights")))
+        .sortWithinPartitions("block", "features")
+        .persist()
+    )
+    held = spread(postings.select("features", "block").distinct(), "features")
+    terms = held.groupBy("features").agg(F.collect_list("block").alias("blocks")).persist()
+    try:
+        # Adaptive execution relies on a cache's partitioning only once the cache is filled.
+        terms.count()
+        yield _Entries(postings, terms, n_blocks)
+    finally:
+        terms.unpersist()
+        postings.unpersist()
+
+
 @dataclass(frozen=True, eq=False)
 class _Clustering:
     """One assignment of the distinct vectors to clusters.
@@ -78,7 +132,7 @@ class _Clustering:
     The tables of the assignment before are dropped as this one's take their place.
     """
 
-    entries: DataFrame
+    entries: _Entries
     groups: DataFrame
     k: int
     old_sums: DataFrame | None = None
@@ -88,7 +142,8 @@ class _Clustering:
     def sums(self) -> DataFrame:
         """For each term, its total weight in every cluster."""
         totals = self._per_cluster("sum(if(cluster_id = {0}, n * weights, 0)) AS sum_{0}")
-        sums = self.entries.join(self.groups, "item").groupBy("features").agg(*totals)
+        members = self.entries.with_items(self.groups)
+        sums = members.groupBy("features").agg(*totals)
         return materialize(sums, replacing=self.old_sums)
 
     @cached_property
@@ -110,8 +165,8 @@ class _Clustering:
     def choices(self) -> DataFrame:
         """``groups`` with their ``cosine``, their ``nearest`` cluster and ``best_by_others``."""
         dots = (
-            self.entries.join(self.sums, "features")
-            .groupBy("item")
+            self.entries.with_terms(self.sums)
+            .groupBy("block", "item")
             .agg(F.array(*self._per_cluster("sum(weights * sum_{0})")).alias("dots"))
         )
         n, own, shared = F.col("n").cast("double"), F.col("cluster_id"), F.col("shared")
