@@ -1,31 +1,31 @@
 """Each user's exact best unrated movies under a factor model, without scoring every movie.
 
-Movies are cut into shards from the most to the least promising. Everyone is scored against the
-first shard, and against a later one only if its bound beats the user's k-th best score so far
-(the length pruning of Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
+A task holds a group of users with their ratings while the movies pass by, one stored shelf at a
+time, so no user is copied and only the final picks leave the task. A shelf is cut into shards from
+the most to the least promising movies. A user is scored against a shard only if its bound beats
+their k-th best score so far (the length pruning of Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelrank.functions.scoring import comparable
-from reelrank.models.factors import FactorModel, dot
-from reelrank.operators.arrays import TIE_MARGIN, best_in_row, flat, owners
-from reelrank.operators.cells import Blocks, in_cells
-from reelrank.operators.partitioning import (
-    bucket_of,
-    count_up_to,
-    lookup,
-    task_count,
-)
-from reelrank.operators.ranking import number_rows, top_k
+from reelrank.functions.scoring import SCORE_PLACES
+from reelrank.models.factors import FactorModel
+from reelrank.operators.arrays import TIE_MARGIN, best_in_row, flat, ranges
+from reelrank.operators.blocks import expand_packed, packed, passed_by, unpacked
+from reelrank.operators.cells import Blocks
+from reelrank.operators.partitioning import bucket_of, core_count
 from reelrank.sources.storage import materialize
 
-_USERS_PER_CELL = 3000
+_USERS_PER_GROUP, _RATINGS_PER_GROUP = 40_000, 700_000
+_SHARDS_PER_SHELF = 20
 _USERS_PER_BLOCK = 16
 
 
@@ -33,94 +33,102 @@ def top_unrated(
     model: FactorModel, ratings: DataFrame, k: int, least_ratings: int, shard_size: int = 10_000
 ) -> DataFrame:
     """``(user_id, rank, movie_id, score)`` among the movies with at least ``least_ratings``."""
-    length = F.sqrt(dot("factors", "factors"))
-    users = model.users.select(
-        "user_id", (F.col("bias") + model.mean).alias("bias"), "factors", length.alias("length")
-    )
-    typical = users.agg(F.avg("length")).first()[0] or 0.0
-    promising = model.movies.filter(F.col("n_ratings") >= least_ratings).withColumns(
-        {"length": length, "promise": F.col("bias") + typical * length}
-    )
-    movies = materialize(
-        number_rows(promising, [F.desc("promise"), "movie_id"], "place", start=0).withColumn(
-            "shard", F.floor(F.col("place") / shard_size)
-        )
-    )
-    order = [F.desc("score"), "movie_id"]
-    everyone = users.withColumn("shard", F.lit(0).cast("long"))
-    best = top_k(_score_visits(everyone, movies, ratings, k), k, order, ["user_id"])
-    if movies.count() > shard_size:
-        best = materialize(best)
-        kth = best.filter(F.col("rank") == k).select("user_id", F.col("score").alias("to_beat"))
-        visits = _hopeful_visits(users.join(kth, "user_id", "left"), movies, typical)
-        rest = _score_visits(materialize(visits), movies, ratings, k)
-        best = top_k(best.drop("rank").unionByName(rest), k, order, ["user_id"])
-    return best.select("user_id", "rank", "movie_id", "score")
-
-
-def _hopeful_visits(users: DataFrame, movies: DataFrame, typical: float) -> DataFrame:
-    """Repeat each user with every later ``shard`` that may hold a score of at least ``to_beat``."""
-    maxima = (F.max(name).alias(name) for name in ("bias", "length", "promise"))
-    shards = movies.filter(F.col("shard") > 0).groupBy("shard").agg(*maxima)
-    length, to_beat = F.col("length"), F.col("to_beat")
-
-    def may_beat(shard: Column) -> Column:
-        beyond_typical = F.greatest(length - typical, F.lit(0.0))
-        bound = F.col("bias") + F.least(
-            shard["bias"] + length * shard["length"],
-            shard["promise"] + beyond_typical * shard["length"],
-        )
-        return to_beat.isNull() | (bound >= to_beat - TIE_MARGIN)
-
-    # The list has three numbers per shard of thousands of movies, so every task can hold it.
-    return (
-        users.withColumn("shards", shards.agg(F.collect_list(F.struct(*shards.columns))).scalar())
-        .withColumn("shard", F.explode(F.filter("shards", may_beat)["shard"]))
-        .drop("shards")
+    movies = model.movies.filter(F.col("n_ratings") >= least_ratings).drop("n_ratings")
+    n_shelves = max(1, math.ceil(movies.count() / (shard_size * _SHARDS_PER_SHELF)))
+    shelved = movies.withColumn("group", bucket_of(n_shelves, "movie_id"))
+    shelves = materialize(packed(shelved, n_shelves, "movies").drop("group"))
+
+    needed = max(model.users.count() / _USERS_PER_GROUP, ratings.count() / _RATINGS_PER_GROUP)
+    n_groups = max(core_count(ratings), math.ceil(needed))
+    users = model.users.select("user_id", (F.col("bias") + model.mean).alias("bias"), "factors")
+    rated = ratings.select("user_id", "movie_id").dropna().withColumn("factors", F.array())
+    both = users.unionByName(rated, allowMissingColumns=True)
+    groups = packed(both.withColumn("group", bucket_of(n_groups, "user_id")), n_groups, "users")
+    return expand_packed(
+        passed_by(groups, shelves),
+        partial(_pick, k=k, shard_size=shard_size),
+        "user_id long, rank int, movie_id long, score double",
     )
 
 
-def _score_visits(visits: DataFrame, movies: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best unrated movies of each ``(user_id, shard)``, in cells of bounded size."""
-    rated = (
-        ratings.join(movies.select("movie_id", "shard"), "movie_id")
-        .groupBy("user_id", "shard")
-        .agg(F.collect_list("movie_id").alias("rated"))
-    )
-    # One row per shard: how many cells its visitors need, and the number of the first.
-    loads = (
-        visits.groupBy("shard")
-        .agg(F.ceil(F.count("*") / _USERS_PER_CELL).alias("cells"))
-        .withColumn("first", F.sum("cells").over(Window.orderBy("shard")) - F.col("cells"))
-    )
-    visitors = lookup(visits.join(rated, ["user_id", "shard"], "left"), loads, "shard")
-    shelves = count_up_to(F.col("cells"), lookup(movies, loads, "shard"), "copy")
-
-    def placed(rows: DataFrame, offset: Column, *columns: str) -> DataFrame:
-        cell = (F.col("first") + offset).cast("int").alias("cell")
-        return rows.select(cell, "bias", "factors", *columns)
-
-    return in_cells(
-        placed(visitors, bucket_of(F.col("cells"), "user_id"), "user_id", "rated"),
-        placed(shelves, F.col("copy") - 1, "movie_id"),
-        partial(_score_cell, k=k),
-        "user_id long, movie_id long, score double",
-        task_count(visits),
-    ).withColumn("score", comparable("score"))
-
-
-def _score_cell(users: pa.Table, movies: pa.Table, k: int) -> Blocks:
-    movies = movies.sort_by("movie_id")
-    movie_ids, biases, factors = movies["movie_id"].to_numpy(), *_parameters(movies)
-    for first in range(0, users.num_rows, _USERS_PER_BLOCK):
-        block = users.slice(first, _USERS_PER_BLOCK)
-        own_biases, own_factors = _parameters(block)
-        scores = own_factors @ factors.T
-        scores += biases
-        scores[owners(block["rated"]), np.searchsorted(movie_ids, flat(block["rated"]))] = -np.inf
-        for user_id, bias, row in zip(block["user_id"].to_numpy(), own_biases, scores):
-            best = best_in_row(row, -np.inf, movie_ids, k)
-            yield user_id.repeat(best.size), movie_ids[best], row[best] + bias
+def _pick(cells: Iterator[Row], k: int, shard_size: int) -> Blocks:
+    groups = {}
+    for cell in cells:
+        if cell.group not in groups:
+            groups[cell.group] = _Viewers(unpacked(cell.users), k)
+        groups[cell.group].browse(unpacked(cell.movies), shard_size)
+    for viewers in groups.values():
+        rows, places = found = np.nonzero(viewers.scores > -np.inf)
+        yield viewers.ids[rows], places + 1, viewers.picks[found], viewers.scores[found]
+
+
+class _Viewers:
+    """A group of users, with the ``k`` best ``picks`` and ``scores`` of each so far."""
+
+    def __init__(self, rows: pa.Table, k: int):
+        is_rating = pc.is_valid(rows["movie_id"])
+        users, rated = rows.filter(pc.invert(is_rating)), rows.filter(is_rating)
+        self.ids, (self.biases, self.factors) = users["user_id"].to_numpy(), _parameters(users)
+        self.lengths = np.linalg.norm(self.factors, axis=1)
+        self.raters, self.rated = _places(rated["user_id"], self.ids), rated["movie_id"]
+        self.scores = np.full((len(users), max(k, 0)), -np.inf)
+        self.picks = np.zeros(self.scores.shape, np.int64)
+
+    def browse(self, shelf: pa.Table, shard_size: int) -> None:
+        """Let the unrated movies of ``shelf`` replace the picks that they beat."""
+        ids, biases, factors = shelf["movie_id"].to_numpy(), *_parameters(shelf)
+        lengths, typical = np.linalg.norm(factors, axis=1), self.lengths.mean()
+        promises, beyond_typical = biases + typical * lengths, (self.lengths - typical).clip(0)
+        order = np.argsort(-promises)
+        places = np.where(self.raters < 0, -1, _places(self.rated, ids[order]))
+        for first in range(0, len(order), shard_size):
+            shard = order[first : first + shard_size]
+            bounds = self.biases + np.minimum(
+                biases[shard].max() + self.lengths * lengths[shard].max(),
+                promises[shard].max() + beyond_typical * lengths[shard].max(),
+            )
+            to_beat = self.scores.min(axis=1, initial=np.inf) - TIE_MARGIN
+            if (visitors := np.flatnonzero(bounds >= to_beat)).size:
+                here = np.flatnonzero((places >= first) & (places < first + shard_size))
+                here = here[np.argsort(self.raters[here])]
+                rated = self.raters[here], places[here] - first
+                self._visit(visitors, rated, ids[shard], biases[shard], factors[shard])
+
+    def _visit(
+        self,
+        visitors: np.ndarray,
+        rated: tuple[np.ndarray, np.ndarray],
+        ids: np.ndarray,
+        biases: np.ndarray,
+        factors: np.ndarray,
+    ) -> None:
+        """Score one shard. ``rated`` has ascending users and the places in it that they rated."""
+        k, (raters, places) = self.scores.shape[1], rated
+        starts = raters.searchsorted(visitors)
+        sizes = raters.searchsorted(visitors, "right") - starts
+        limits = self.scores[visitors, -1] - self.biases[visitors] - TIE_MARGIN
+        scores = np.pad(self.scores[visitors], ((0, 0), (k, 0)), constant_values=-np.inf)
+        picks = np.pad(self.picks[visitors], ((0, 0), (k, 0)))
+        for first in range(0, len(visitors), _USERS_PER_BLOCK):
+            block = slice(first, first + _USERS_PER_BLOCK)
+            offers = self.factors[visitors[block]] @ factors.T
+            offers += biases
+            rows = np.arange(len(offers)).repeat(sizes[block])
+            offers[rows, places[ranges(starts[block], sizes[block])]] = -np.inf
+            for row in np.flatnonzero(offers.max(axis=1) > limits[block]):
+                at = first + row
+                best = best_in_row(offers[row], limits[at], ids, k)
+                scores[at, : best.size] = offers[row, best] + self.biases[visitors[at]]
+                picks[at, : best.size] = ids[best]
+        scores = scores.round(SCORE_PLACES)
+        order = np.lexsort((picks, -scores))[:, :k]
+        self.scores[visitors] = np.take_along_axis(scores, order, axis=1)
+        self.picks[visitors] = np.take_along_axis(picks, order, axis=1)
+
+
+def _places(values: pa.ChunkedArray, among: np.ndarray) -> np.ndarray:
+    """Where each of ``values`` is in ``among``, or -1."""
+    return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy()
 
 
 def _parameters(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:

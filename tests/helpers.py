@@ -56,6 +56,14 @@ def rows_scanned(result) -> int:
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def shuffles_of(spark, action) -> int:
+    """How many shuffles calling ``action`` sets up. Spark numbers them consecutively."""
+    context = spark.sparkContext._jsc.sc()
+    before = context.newShuffleId()
+    action()
+    return context.newShuffleId() - before - 1
+
+
 @contextmanager
 def configured(spark, settings: dict[str, str]):
     """Use other session settings for a while."""
