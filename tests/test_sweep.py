@@ -1,5 +1,6 @@
 """Large searches copy no vector to its cells, and their tasks hold little at a time."""
 
+import gc
 import tracemalloc
 
 import numpy as np
@@ -112,3 +113,26 @@ def test_the_memory_of_a_task_is_small_however_many_full_shards_pass():
 
     few, many = peak_bytes(3), peak_bytes(9)
     assert many < 1.1 * few < 200 << 20
+
+
+def test_shards_without_matches_leave_next_to_nothing_in_a_task():
+    def block(n_vectors: int, first_feature: int) -> pa.Table:
+        features = list(range(first_feature, first_feature + 100))
+        vector = {"group": 0, "features": features, "weights": [0.1] * 100, "n_passive": 0}
+        return pa.Table.from_pylist([vector | {"item": item} for item in range(n_vectors)])
+
+    probes, unrelated, held = block(2000, 0), block(1, 100), []
+
+    def shards():
+        for _ in range(20):
+            gc.collect()
+            held.append(tracemalloc.get_traced_memory()[0])
+            yield unrelated
+
+    tracemalloc.start()
+    try:
+        ((seeds, _, _),) = sweep.score_shards(probes, shards(), Wanted(2))
+    finally:
+        tracemalloc.stop()
+    assert not seeds.size
+    assert np.median(np.diff(held)) < 5000
