@@ -6,12 +6,14 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from reelrank.operators.partitioning import core_count
 from reelrank.operators.similarity import neighbors, sweep
 from reelrank.operators.similarity.cell import Wanted
 from reelrank.operators.similarity.routing import DEFAULT_LIMITS, Limits
-from reelrank.operators.similarity.vectors import pack_vectors
+from reelrank.operators.similarity.vectors import Vectors, pack_vectors
 from tests.helpers import assert_close, frame, tuples
 
 K, N_ITEMS = 4, 200
@@ -71,6 +73,17 @@ def test_the_shards_of_a_probe_may_be_shared_out_among_tasks(vectors, cosines, m
     assert_close(neighbors.nearest_others(vectors, K, limits=Limits(100)), nearest(cosines))
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_large_search_starts_no_second_set_of_workers(vectors, cosines, monkeypatch, kind):
+    monkeypatch.delattr(GroupedData.__base__, "applyInArrow")
+    features = F.col("features").cast(f"array<{kind}>")
+    probes, targets = (
+        Vectors(vectors.distinct.withColumn("features", features), vectors.members)
+        for _ in range(2)
+    )
+    assert_close(neighbors.search(probes, targets, K, SMALL_CELLS), nearest(cosines, itself=True))
+
+
 def test_a_few_probes_meet_every_shard(spark, vectors, cosines):
     probes = vectors.subset(frame(spark, "item bigint", [(7,), (150,)]))
     found = neighbors.search(probes, vectors, K, SMALL_CELLS)
