@@ -45,3 +45,7 @@ def nearest() -> list[tuple[int, int]]:
 
 def test_the_nearest_are_chosen_for_a_few_probes_at_a_time():
     assert search_in_steady_memory(Wanted(K), pairs) == [nearest()]
+
+
+def test_pairs_that_passive_features_leave_undecided_do_not_pile_up():
+    assert search_in_steady_memory(Wanted(K), pairs, n_passive=3) == [nearest()]
