@@ -4,7 +4,9 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from reelrank.operators.blocks import expand_packed
 from reelrank.operators.similarity.cell import Wanted
 from reelrank.operators.similarity.sweep import score_shards
 
@@ -49,3 +51,25 @@ def test_the_nearest_are_chosen_for_a_few_probes_at_a_time():
 
 def test_pairs_that_passive_features_leave_undecided_do_not_pile_up():
     assert search_in_steady_memory(Wanted(K), pairs, n_passive=3) == [nearest()]
+
+
+def test_all_pairs_above_a_floor_leave_a_few_at_a_time():
+    sizes = search_in_steady_memory(Wanted(floor=0.1, one_way=True), lambda seeds, *_: len(seeds))
+    assert sum(sizes) == sum(len(UNITS) - seed for seed in range(MANY))
+
+
+def test_large_pieces_after_many_small_ones_do_not_pile_up_in_a_worker(spark):
+    sizes = [1] * 2000 + [10_000] * 200
+
+    def bytes_held(_):
+        tracemalloc.start()
+        try:
+            for size in sizes:
+                yield [np.full(size, tracemalloc.get_traced_memory()[0])]
+        finally:
+            tracemalloc.stop()
+
+    held = expand_packed(spark.range(1, numPartitions=1), bytes_held, "bytes long")
+    n_rows, most = held.agg(F.count("*"), F.max("bytes")).first()
+    assert n_rows == sum(sizes)
+    assert most < 10 << 20
