@@ -49,6 +49,11 @@ def test_the_nearest_are_chosen_for_a_few_probes_at_a_time():
     assert search_in_steady_memory(Wanted(K), pairs) == [nearest()]
 
 
+def test_features_may_be_terms():
+    terms = ["heist", "bank", "bank heist", "night"]
+    assert search_in_steady_memory(Wanted(K), pairs, features=terms) == [nearest()]
+
+
 def test_pairs_that_passive_features_leave_undecided_do_not_pile_up():
     assert search_in_steady_memory(Wanted(K), pairs, n_passive=3) == [nearest()]
 
