@@ -54,6 +54,11 @@ def test_features_may_be_terms():
     assert search_in_steady_memory(Wanted(K), pairs, features=terms) == [nearest()]
 
 
+def test_a_group_is_connected_a_few_pairs_at_a_time():
+    wanted = Wanted(floor=0.2, one_way=True, spanning=True)
+    assert search_in_steady_memory(wanted, pairs) == [[(item, 0) for item in range(len(UNITS))]]
+
+
 def test_pairs_that_passive_features_leave_undecided_do_not_pile_up():
     assert search_in_steady_memory(Wanted(K), pairs, n_passive=3) == [nearest()]
 
